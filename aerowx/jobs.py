@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerowx.plans import gold
+from aerowx.plans import gold, hazards
 from aerowx.plans.layers import WeatherLayers
 
 
@@ -57,3 +57,57 @@ def airport_risk(spark: SparkSession, root: str) -> DataFrame:
     """Composite operational risk per observed airport, riskiest first."""
     layers = WeatherLayers(spark, root)
     return gold.airport_risk(layers.latest_conditions, layers.accuracy_by_station)
+
+
+# Hazards and episodes -------------------------------------------------------
+
+def hazard_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Low-visibility and high-wind flags per observation."""
+    return hazards.hazard_flags(WeatherLayers(spark, root).enriched_observations)
+
+
+def lowest_ceiling(spark: SparkSession, root: str) -> DataFrame:
+    """Lowest broken or overcast layer of every observation and forecast period."""
+    layers = WeatherLayers(spark, root)
+    return hazards.lowest_ceiling(layers.surviving_observations, layers.period_details)
+
+
+def forecast_flight_category(spark: SparkSession, root: str) -> DataFrame:
+    """Flight category of every forecast period from its ceiling and visibility."""
+    return hazards.forecast_flight_category(WeatherLayers(spark, root).period_details)
+
+
+def category_match(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each verification pair's forecast category equals the observed one."""
+    return hazards.category_match(WeatherLayers(spark, root).categorized_pairs)
+
+
+def category_confusion(spark: SparkSession, root: str) -> DataFrame:
+    """Confusion matrix of forecast against observed flight category per airport."""
+    return hazards.category_confusion(WeatherLayers(spark, root).categorized_pairs)
+
+
+def hourly_conditions(spark: SparkSession, root: str) -> DataFrame:
+    """Conditions per airport and clock hour."""
+    return WeatherLayers(spark, root).hourly_conditions
+
+
+def low_visibility_events(spark: SparkSession, root: str) -> DataFrame:
+    """Episodes of IFR or LIFR conditions per airport."""
+    return WeatherLayers(spark, root).low_visibility_events
+
+
+def wind_disruption_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Episodes of high wind per airport."""
+    return WeatherLayers(spark, root).wind_disruption_windows
+
+
+def event_was_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Whether a forecast issued by each episode's start predicted it."""
+    layers = WeatherLayers(spark, root)
+    return hazards.event_was_forecast(layers.episodes, layers.period_details)
+
+
+def monthly_episode_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Episode counts and hours per airport, kind and month."""
+    return hazards.monthly_episode_summary(WeatherLayers(spark, root).episodes)

@@ -10,7 +10,9 @@ it touches and each point falls in exactly one bucket, so an equi-join on
 (key, bucket) followed by the exact half-open test gives every matching pair
 exactly once, with work bounded by the bucket width. Intervals that touch
 more than ``max_buckets`` buckets (implausibly long ones) are matched by the
-plain join instead, so no pair is ever lost.
+plain join instead, so no pair is ever lost. Whether any exists is checked on
+the interval side (the smaller input) before planning, so the common case
+plans a single join and the point side is computed once.
 """
 
 from __future__ import annotations
@@ -56,5 +58,7 @@ def point_in_interval_join(
 
     in_range = (F.col(time) >= F.col(start)) & (F.col(time) < F.col(end))
     bucketed = exploded.join(bucketed_pts, [key, "_bucket"], "inner").where(in_range).drop("_bucket")
+    if long.limit(1).count() == 0:
+        return bucketed
     plain = long.join(pts, [key], "inner").where(in_range)
     return bucketed.unionByName(plain)

@@ -13,7 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerowx.plans import bronze, gold, silver
+from aerowx.plans import bronze, gold, hazards, silver
 from aerowx.session import configure
 from aerowx.sources import tables
 
@@ -84,3 +84,24 @@ class WeatherLayers:
     @cached_property
     def accuracy_by_station(self) -> DataFrame:
         return gold.accuracy_by_station(self.forecast_actuals)
+
+    # hazards
+    @cached_property
+    def categorized_pairs(self) -> DataFrame:
+        return hazards.categorized_pairs(self.period_details, self.enriched_observations)
+
+    @cached_property
+    def low_visibility_events(self) -> DataFrame:
+        return hazards.low_visibility_events(self.enriched_observations)
+
+    @cached_property
+    def wind_disruption_windows(self) -> DataFrame:
+        return hazards.wind_disruption_windows(self.enriched_observations)
+
+    @cached_property
+    def episodes(self) -> DataFrame:
+        return hazards.all_episodes(self.low_visibility_events, self.wind_disruption_windows)
+
+    @cached_property
+    def hourly_conditions(self) -> DataFrame:
+        return hazards.hourly_conditions(self.enriched_observations)

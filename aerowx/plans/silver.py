@@ -163,14 +163,21 @@ def lead_hours(issue: str, start: str):
     return F.floor(diff / F.lit(3600)).cast("long")
 
 
-def verification_pairs(periods: DataFrame, observations: DataFrame) -> DataFrame:
+def verification_pairs(
+    periods: DataFrame,
+    observations: DataFrame,
+    extra_period_columns: list[str] = (),
+    extra_observation_columns: list[str] = (),
+) -> DataFrame:
     """Every (period, observation) of one station with the observation inside
     the period's half-open validity interval, with wind and visibility scores.
 
     Superseded bulletins, overlapping periods and observations made before
-    the issue time all pair.
+    the issue time all pair. Keeps ``taf_period_id`` and ``_metar_id`` and
+    any extra columns asked for, besides the pair table's columns.
     """
     per = periods.select(
+        *extra_period_columns,
         "station_id", "taf_period_id", "city", "state", "airport_name",
         F.col("issue_time").alias("taf_issue_time"), "period_sequence",
         "forecast_change_type", "period_valid_from", "period_valid_to",
@@ -178,6 +185,7 @@ def verification_pairs(periods: DataFrame, observations: DataFrame) -> DataFrame
         "forecast_visibility_miles",
     )
     obs = observations.select(
+        *extra_observation_columns,
         "station_id",
         F.col("metar_id").alias("_metar_id"),
         F.col("obs_time").alias("actual_obs_time"),
@@ -224,4 +232,4 @@ FROM silver_periods
 """,
 )
 
-FORECAST_ACTUALS_SQL = with_ctes(["pairs"], "SELECT * FROM pairs")
+FORECAST_ACTUALS_SQL = with_ctes(["pairs"], "SELECT * EXCLUDE (_taf_period_id, _metar_id) FROM pairs")

@@ -180,7 +180,8 @@ pairs AS (
               WHEN p.forecast_visibility_miles IS NOT NULL AND o.visibility_miles IS NOT NULL THEN 0
               END AS visibility_accurate,
          CAST((epoch(date_trunc('hour', p.period_valid_from))
-               - epoch(date_trunc('hour', p.issue_time))) // 3600 AS BIGINT) AS forecast_lead_hours
+               - epoch(date_trunc('hour', p.issue_time))) // 3600 AS BIGINT) AS forecast_lead_hours,
+         p.taf_period_id AS _taf_period_id, o.metar_id AS _metar_id
   FROM silver_periods p
   JOIN silver_obs o
     ON o.station_id = p.station_id
@@ -220,6 +221,91 @@ accuracy AS (
   GROUP BY station_id, city, state, airport_name
 )"""
 
+CTES["period_cats"] = r"""
+period_cats AS (
+  SELECT *,
+         CASE WHEN forecast_ceiling_ft IS NULL AND forecast_visibility_miles IS NULL THEN NULL
+              WHEN forecast_ceiling_ft < 500 OR forecast_visibility_miles < 1 THEN 'LIFR'
+              WHEN forecast_ceiling_ft < 1000 OR forecast_visibility_miles < 3 THEN 'IFR'
+              WHEN forecast_ceiling_ft <= 3000 OR forecast_visibility_miles <= 5 THEN 'MVFR'
+              ELSE 'VFR' END AS forecast_flt_cat
+  FROM (
+    SELECT *,
+           list_min(list_transform(
+             list_filter(json_transform(json_extract(e, '$.clouds'), '[{"cover":"VARCHAR","base":"VARCHAR"}]'),
+                         lambda x: x.cover IN ('BKN', 'OVC')
+                              AND try_cast(round(try_cast(x.base AS DOUBLE)) AS INTEGER) IS NOT NULL),
+             lambda x: try_cast(round(try_cast(x.base AS DOUBLE)) AS INTEGER))) AS forecast_ceiling_ft
+    FROM silver_periods
+  )
+)"""
+
+CTES["pairs_cat"] = r"""
+pairs_cat AS (
+  SELECT pr.*, pc.forecast_flt_cat,
+         CASE WHEN pc.forecast_flt_cat IS NULL OR pr.actual_flt_cat IS NULL THEN NULL
+              ELSE pc.forecast_flt_cat = pr.actual_flt_cat END AS category_matched
+  FROM pairs pr JOIN period_cats pc ON pc.taf_period_id = pr._taf_period_id
+)"""
+
+
+def episode_ctes(prefix: str, flag: str, aggregates: str) -> list[str]:
+    """CTEs ``<prefix>_episodes``: runs of rows of ``silver_obs`` where ``flag``
+    holds, per station in time order, split by unflagged rows or gaps over 3
+    hours; ``aggregates`` are extra aggregate columns over the run's rows."""
+    gap = "10800000000"
+    return [
+        f"""{prefix}_nb AS (
+  SELECT *, lag(obs_time) OVER w AS pt, lag(f) OVER w AS pf,
+         lead(obs_time) OVER w AS nt, lead(f) OVER w AS nf
+  FROM (SELECT *, coalesce({flag}, false) AS f FROM silver_obs)
+  WINDOW w AS (PARTITION BY station_id ORDER BY obs_time)
+)""",
+        f"""{prefix}_runs AS (
+  SELECT *, sum(CASE WHEN pt IS NULL OR NOT pf OR epoch_us(obs_time) - epoch_us(pt) > {gap} THEN 1 ELSE 0 END)
+              OVER (PARTITION BY station_id ORDER BY obs_time ROWS UNBOUNDED PRECEDING) AS grp,
+         nt IS NULL OR NOT nf OR epoch_us(nt) - epoch_us(obs_time) > {gap} AS is_last
+  FROM {prefix}_nb WHERE f
+)""",
+        f"""{prefix}_episodes AS (
+  SELECT station_id, min(obs_time) AS event_start,
+         max(CASE WHEN is_last THEN CASE WHEN nt IS NULL THEN NULL
+                                         WHEN NOT nf AND epoch_us(nt) - epoch_us(obs_time) <= {gap} THEN nt
+                                         ELSE obs_time END END) AS event_end,
+         max(obs_time) AS last_flagged_time, CAST(count(*) AS BIGINT) AS observations,
+         {aggregates}
+  FROM {prefix}_runs GROUP BY station_id, grp
+)""",
+    ]
+
+
+LOWVIS_EPISODES = episode_ctes(
+    "lv",
+    "flt_cat IN ('IFR', 'LIFR')",
+    "min(visibility_miles) AS min_visibility_miles, "
+    "CASE WHEN bool_or(flt_cat = 'LIFR') THEN 'LIFR' ELSE 'IFR' END AS min_flight_category",
+)
+
+WIND_EPISODES = episode_ctes(
+    "wd",
+    "coalesce(wind_speed_kt >= 25, false) OR coalesce(wind_gust_kt >= 35, false)",
+    "max(wind_speed_kt) AS peak_wind_speed_kt, max(wind_gust_kt) AS peak_gust_kt",
+)
+
+EPISODE_ROWS = r"""
+episodes AS (
+  SELECT station_id || '_LOWVIS_' || strftime(event_start, '%Y%m%dT%H%M%S') AS event_id, 'LOWVIS' AS kind,
+         station_id, event_start, event_end, last_flagged_time,
+         (epoch_us(event_end) - epoch_us(event_start)) / 3600000000.0 AS duration_hours
+  FROM lv_episodes
+  UNION ALL
+  SELECT station_id || '_WIND_' || strftime(event_start, '%Y%m%dT%H%M%S'), 'WIND',
+         station_id, event_start, event_end, last_flagged_time,
+         (epoch_us(event_end) - epoch_us(event_start)) / 3600000000.0
+  FROM wd_episodes
+)"""
+
+
 # Dependencies of each CTE, so a statement names only what it reads.
 DEPENDS = {
     "obs_rows": [],
@@ -234,6 +320,8 @@ DEPENDS = {
     "pairs": ["silver_periods", "silver_obs"],
     "conditions": ["silver_obs"],
     "accuracy": ["pairs"],
+    "period_cats": ["silver_periods"],
+    "pairs_cat": ["pairs", "period_cats"],
 }
 
 

@@ -77,7 +77,7 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
 def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
     res = con.execute(sql)
     cols = [d[0] for d in res.description]
-    return cols, rows_of(res.df())
+    return cols, [tuple(_norm(v) for v in row) for row in res.fetchall()]
 
 
 def assert_same(spark_df, con, sql: str, ordered: bool = False) -> int:
