@@ -9,9 +9,13 @@ documented defaults.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from aerowx.plans import gold, hazards
+from aerowx.functions import parsing as P
+from aerowx.plans import gold, hazards, risk, verification
 from aerowx.plans.layers import WeatherLayers
 
 
@@ -111,3 +115,73 @@ def event_was_forecast(spark: SparkSession, root: str) -> DataFrame:
 def monthly_episode_summary(spark: SparkSession, root: str) -> DataFrame:
     """Episode counts and hours per airport, kind and month."""
     return hazards.monthly_episode_summary(WeatherLayers(spark, root).episodes)
+
+
+# Verification ---------------------------------------------------------------
+
+def accuracy_by_horizon(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy per airport, issue date and 6/12/18/24-hour horizon, with a score."""
+    return verification.accuracy_by_horizon(WeatherLayers(spark, root).categorized_pairs)
+
+
+def accuracy_by_change_type(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy of base, FM, TEMPO, BECMG and PROB groups per airport."""
+    return verification.accuracy_by_change_type(WeatherLayers(spark, root).forecast_actuals)
+
+
+def monthly_accuracy_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Wind accuracy per airport and month, and its change from the month before."""
+    return verification.monthly_accuracy_trend(WeatherLayers(spark, root).forecast_actuals)
+
+
+def forecast_bias(spark: SparkSession, root: str) -> DataFrame:
+    """Systematic over- or under-forecasting of wind and visibility per airport."""
+    return verification.forecast_bias(WeatherLayers(spark, root).forecast_actuals)
+
+
+def wind_error_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile wind error per airport."""
+    return verification.wind_error_quantiles(WeatherLayers(spark, root).forecast_actuals)
+
+
+def latest_bulletin_verification(spark: SparkSession, root: str) -> DataFrame:
+    """Wind accuracy against only the newest covering bulletin issued before each observation."""
+    return verification.latest_bulletin_verification(WeatherLayers(spark, root).forecast_actuals)
+
+
+def unverified_observations(spark: SparkSession, root: str) -> DataFrame:
+    """Observations inside at least one forecast period, and those in none, per airport."""
+    layers = WeatherLayers(spark, root)
+    return verification.unverified_observations(layers.enriched_observations, layers.forecast_actuals)
+
+
+def current_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Every period of each airport's most recently issued bulletin."""
+    layers = WeatherLayers(spark, root)
+    return verification.current_forecast(layers.surviving_bulletins, layers.forecast_periods)
+
+
+def newest_report_time(spark: SparkSession, root: str) -> dt.datetime | None:
+    """Greatest parsed report time of the landed observations."""
+    layers = WeatherLayers(spark, root)
+    return layers.metar_reports.agg(F.max(P.instant("reportTime"))).first()[0]
+
+
+def forecast_as_of(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Forecast periods in force at ``as_of`` (default: newest report time)."""
+    layers = WeatherLayers(spark, root)
+    as_of = newest_report_time(spark, root) if as_of is None else as_of
+    return verification.forecast_as_of(layers.surviving_bulletins, layers.forecast_periods, as_of)
+
+
+# Hourly risk ----------------------------------------------------------------
+
+def hourly_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Operational risk per airport and hour, using only forecasts verified before the hour."""
+    layers = WeatherLayers(spark, root)
+    return risk.hourly_risk(layers.enriched_observations, layers.forecast_actuals)
+
+
+def risk_level_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Hours at which an airport's hourly risk level changed."""
+    return risk.risk_level_changes(hourly_risk(spark, root))

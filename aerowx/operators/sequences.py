@@ -154,3 +154,39 @@ def detect_runs(
         F.count(F.lit(1)).alias("observations"),
         *aggregates,
     )
+
+
+def running_sums(
+    df: DataFrame,
+    by: Sequence[str],
+    order: Column,
+    values: dict[str, Column],
+    chunk: Column,
+) -> DataFrame:
+    """Add cumulative sums of ``values`` over rows up to and including this
+    one in ``order`` per ``by`` key, one output column per entry.
+
+    ``order`` must increase with ``chunk``: rows of a later chunk always come
+    after rows of an earlier one.
+    """
+    by = list(by)
+    d = df.withColumn("_chunk", chunk).withColumn("_order", order)
+    for name, col in values.items():
+        d = d.withColumn(f"_v_{name}", col)
+    w = Window.partitionBy(*by, "_chunk").orderBy("_order").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    local = d.select("*", *[F.sum(f"_v_{n}").over(w).alias(f"_l_{n}") for n in values])
+    summary = d.groupBy(*by, "_chunk").agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in values])
+    ws = Window.partitionBy(*by).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(
+        *by, "_chunk", *[F.sum(f"_t_{n}").over(ws).alias(f"_c_{n}") for n in values]
+    )
+    j = local.join(carry, [*by, "_chunk"], "left")
+    return j.select(
+        *df.columns,
+        *[
+            (F.coalesce(F.col(f"_l_{n}"), F.lit(0)) + F.coalesce(F.col(f"_c_{n}"), F.lit(0))).alias(n)
+            for n in values
+        ],
+    )

@@ -28,7 +28,7 @@ def duckdb_over(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, int) and not isinstance(v, bool):
         return float(v)
