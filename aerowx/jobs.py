@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerowx.functions import parsing as P
-from aerowx.plans import gold, hazards, risk, verification
+from aerowx.plans import gold, hazards, ingestion, quality, risk, summaries, verification
+from aerowx.session import new_work_dir
 from aerowx.plans.layers import WeatherLayers
 
 
@@ -185,3 +186,203 @@ def hourly_risk(spark: SparkSession, root: str) -> DataFrame:
 def risk_level_changes(spark: SparkSession, root: str) -> DataFrame:
     """Hours at which an airport's hourly risk level changed."""
     return risk.risk_level_changes(hourly_risk(spark, root))
+
+
+# Summaries ------------------------------------------------------------------
+
+def newest_landing_time(spark: SparkSession, root: str) -> dt.datetime | None:
+    """Greatest landing time of the observation table."""
+    return WeatherLayers(spark, root).metar_reports.agg(F.max("_meta.ingested_at")).first()[0]
+
+
+def daily_station_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Daily weather summary per airport."""
+    return summaries.daily_station_summary(WeatherLayers(spark, root).enriched_observations)
+
+
+def regional_conditions(spark: SparkSession, root: str) -> DataFrame:
+    """Daily conditions per country and state."""
+    layers = WeatherLayers(spark, root)
+    return summaries.regional_conditions(layers.enriched_observations, layers.airport_directory)
+
+
+def stale_stations(
+    spark: SparkSession, root: str, as_of: dt.datetime | None = None, max_age_hours: float = 2.0
+) -> DataFrame:
+    """Airports whose newest observation is older than ``max_age_hours`` at ``as_of``
+    (default: newest landing time)."""
+    as_of = newest_landing_time(spark, root) if as_of is None else as_of
+    return summaries.stale_stations(WeatherLayers(spark, root).latest_conditions, as_of, max_age_hours)
+
+
+def unlisted_stations(spark: SparkSession, root: str) -> DataFrame:
+    """Reporting stations missing from the directory, and listed airports that never report."""
+    layers = WeatherLayers(spark, root)
+    return summaries.unlisted_stations(layers.bronze_observations, layers.airport_directory)
+
+
+def missing_report_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Clock hours without reports per station and its longest gap."""
+    return summaries.missing_report_hours(WeatherLayers(spark, root).bronze_observations)
+
+
+def amendment_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Bulletins, amendments and corrections per airport and issue date."""
+    return summaries.amendment_frequency(WeatherLayers(spark, root).bronze_forecasts)
+
+
+def daily_active_stations_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and approximate distinct reporting stations per day."""
+    return summaries.daily_active_stations(WeatherLayers(spark, root).metar_reports)
+
+
+def landing_midpoint(spark: SparkSession, root: str) -> dt.datetime | None:
+    """Instant halfway between the first and last landing, truncated to the second."""
+    lo, hi = WeatherLayers(spark, root).metar_reports.agg(
+        F.min("_meta.ingested_at"), F.max("_meta.ingested_at")
+    ).first()
+    if lo is None:
+        return None
+    mid = lo + (hi - lo) / 2
+    return mid.replace(microsecond=0)
+
+
+def conditions_as_of(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """The conditions board as it stood at ``as_of``, from records landed by then
+    (default: midpoint of the landing period)."""
+    as_of = landing_midpoint(spark, root) if as_of is None else as_of
+    return ingestion.board_as_of(WeatherLayers(spark, root).metar_reports, as_of)
+
+
+# Ingestion ------------------------------------------------------------------
+
+def land_raw_feeds(spark: SparkSession, root: str, raw_root: str | None = None) -> DataFrame:
+    """Decode stored responses, land their records as JSON Lines partitioned by
+    feed and event date under ``raw_root`` (default: a new folder below the
+    checkpoint root), quarantine undecodable bodies beside them, and return
+    the decoded records."""
+    responses = WeatherLayers(spark, root).feed_responses
+    decoded = ingestion.decode_responses(responses)
+    raw_root = new_work_dir(spark, "raw") if raw_root is None else raw_root
+    ingestion.land_records(decoded, raw_root)
+    ingestion.quarantine(ingestion.response_rejects(responses), f"{raw_root}/_quarantine")
+    return decoded
+
+
+def response_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Stored responses whose body cannot be decoded into records, with the reason."""
+    return ingestion.response_rejects(WeatherLayers(spark, root).feed_responses)
+
+
+def check_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded records per feed missing an expected field or carrying an unexpected one."""
+    return ingestion.schema_drift(WeatherLayers(spark, root).feed_responses)
+
+
+def select_stations(spark: SparkSession, root: str, stations: str = " qxhb, QAAB ,,qaac") -> DataFrame:
+    """Landed observation rows of a requested station list (poller syntax)."""
+    layers = WeatherLayers(spark, root)
+    return ingestion.select_stations(layers.metar_reports, layers.airport_directory, stations)
+
+
+def lookback_window(
+    spark: SparkSession, root: str, hours: float = 2.0, as_of: dt.datetime | None = None
+) -> DataFrame:
+    """Deduplicated observations of the ``hours`` before ``as_of`` (default: newest report)."""
+    as_of = newest_report_time(spark, root) if as_of is None else as_of
+    return ingestion.lookback_window(WeatherLayers(spark, root).metar_reports, as_of, hours)
+
+
+def ingestion_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing batch and feed: stations, records fetched, written and unplaced."""
+    layers = WeatherLayers(spark, root)
+    return ingestion.ingestion_audit(layers.metar_reports, layers.taf_bulletins)
+
+
+def late_arrivals(spark: SparkSession, root: str, late_hours: float = ingestion.LATE_HOURS) -> DataFrame:
+    """Records landed long after their event time, per feed, station and date."""
+    layers = WeatherLayers(spark, root)
+    return ingestion.late_arrivals(layers.metar_reports, layers.taf_bulletins, late_hours)
+
+
+def delivery_redundancy(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated and changed deliveries per feed and landing date."""
+    layers = WeatherLayers(spark, root)
+    return ingestion.delivery_redundancy(layers.metar_reports, layers.taf_bulletins)
+
+
+def observation_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Observations delivered in more than one version."""
+    return ingestion.observation_corrections(WeatherLayers(spark, root).metar_reports)
+
+
+def report_date_range(spark: SparkSession, root: str) -> tuple[dt.date, dt.date] | None:
+    """First and third calendar dates of the parsed report times."""
+    first = WeatherLayers(spark, root).metar_reports.agg(F.min(F.to_date(P.instant("reportTime")))).first()[0]
+    return None if first is None else (first, first + dt.timedelta(days=2))
+
+
+def backfill_window(
+    spark: SparkSession, root: str, from_date: dt.date | None = None, to_date: dt.date | None = None
+) -> DataFrame:
+    """Surviving observations of a range of event dates, however late they landed."""
+    if from_date is None or to_date is None:
+        default = report_date_range(spark, root)
+        from_date = default[0] if from_date is None else from_date
+        to_date = default[1] if to_date is None else to_date
+    return ingestion.observations_between_dates(WeatherLayers(spark, root).metar_reports, from_date, to_date)
+
+
+# Quality --------------------------------------------------------------------
+
+def _checked_tables(layers: WeatherLayers) -> dict[str, DataFrame]:
+    return {
+        "bronze_observations": layers.bronze_observations,
+        "bronze_forecasts": layers.bronze_forecasts,
+        "enriched_observations": layers.enriched_observations,
+        "forecast_periods": layers.forecast_periods,
+        "forecast_actuals": layers.forecast_actuals,
+    }
+
+
+def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """The 31 declared not-null, unique and accepted-value checks."""
+    return quality.check_report(_checked_tables(WeatherLayers(spark, root)))
+
+
+def quality_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Whether every declared bronze check passes."""
+    layers = WeatherLayers(spark, root)
+    report = quality.check_report(
+        {"bronze_observations": layers.bronze_observations, "bronze_forecasts": layers.bronze_forecasts}
+    )
+    return quality.quality_gate(report)
+
+
+def check_row_count(spark: SparkSession, root: str) -> DataFrame:
+    """Row count of every layer table and whether it is non-empty."""
+    layers = WeatherLayers(spark, root)
+    tables = _checked_tables(layers)
+    tables["airport_conditions"] = layers.latest_conditions
+    tables["forecast_accuracy"] = layers.accuracy_by_station
+    tables["airport_risk"] = gold.risk_scores(layers.latest_conditions, layers.accuracy_by_station)
+    return quality.row_counts(tables)
+
+
+def check_valid_range(
+    spark: SparkSession, root: str, low: float = 0, high: float = 200, budget: int = 10
+) -> DataFrame:
+    """Observed wind speeds within a plausible range, allowing a small budget."""
+    return quality.valid_range(
+        WeatherLayers(spark, root).bronze_observations, "bronze_observations", "wind_speed_kt", low, high, budget
+    )
+
+
+def check_freshness(
+    spark: SparkSession, root: str, as_of: dt.datetime | None = None, max_age_hours: float = 2.0
+) -> DataFrame:
+    """Whether the newest observation is recent at ``as_of`` (default: newest landing)."""
+    as_of = newest_landing_time(spark, root) if as_of is None else as_of
+    return quality.freshness(
+        WeatherLayers(spark, root).bronze_observations, "bronze_observations", "obs_time", as_of, max_age_hours
+    )

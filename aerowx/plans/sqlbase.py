@@ -306,6 +306,49 @@ episodes AS (
 )"""
 
 
+CTES["bronze_taf"] = r"""
+bronze_taf AS (
+  SELECT station_id, issue_time, bulletin_time, ingested_at, valid_from_epoch, valid_to_epoch,
+         try_cast(round(try_cast(json_extract_string(periods_json, '$[0].wdir') AS DOUBLE)) AS INTEGER)
+           AS init_wind_dir_deg,
+         try_cast(round(try_cast(json_extract_string(periods_json, '$[0].wspd') AS DOUBLE)) AS INTEGER)
+           AS init_wind_speed_kt,
+         try_cast(round(try_cast(json_extract_string(periods_json, '$[0].wgst') AS DOUBLE)) AS INTEGER)
+           AS init_wind_gust_kt,
+         json_extract_string(periods_json, '$[0].visib') AS init_visibility,
+         forecast_periods_json, raw_taf, latitude, longitude, elevation_ft, is_most_recent
+  FROM taf_survivors
+)"""
+
+CTES["feed_rows"] = r"""
+feed_rows AS (
+  SELECT 'metar' AS data_type, icaoId, timezone('UTC', _meta.ingested_at) AS ingested_at,
+         timezone('UTC', try_cast(reportTime AS TIMESTAMPTZ)) AS event_time
+  FROM metar_reports
+  UNION ALL
+  SELECT 'taf', icaoId, timezone('UTC', _meta.ingested_at),
+         timezone('UTC', try_cast(issueTime AS TIMESTAMPTZ))
+  FROM taf_bulletins
+)"""
+
+CTES["valid_obs"] = r"""
+valid_obs AS (
+  SELECT *, icaoId AS station_id, timezone('UTC', try_cast(reportTime AS TIMESTAMPTZ)) AS obs_time,
+         timezone('UTC', _meta.ingested_at) AS ingested_at
+  FROM metar_reports
+  WHERE icaoId IS NOT NULL AND try_cast(reportTime AS TIMESTAMPTZ) IS NOT NULL
+)"""
+
+CTES["decoded"] = r"""
+decoded AS (
+  SELECT response_id, CAST(pos AS INTEGER) AS position, feed, requested_at,
+         json_extract(body, '$[' || pos || ']') AS e
+  FROM (SELECT *, unnest(range(CAST(json_array_length(body) AS BIGINT))) AS pos
+        FROM feed_responses
+        WHERE body IS NOT NULL AND json_valid(body) AND json_type(body) = 'ARRAY')
+  WHERE json_type(json_extract(body, '$[' || pos || ']')) = 'OBJECT'
+)"""
+
 # Dependencies of each CTE, so a statement names only what it reads.
 DEPENDS = {
     "obs_rows": [],
@@ -322,6 +365,10 @@ DEPENDS = {
     "accuracy": ["pairs"],
     "period_cats": ["silver_periods"],
     "pairs_cat": ["pairs", "period_cats"],
+    "bronze_taf": ["taf_survivors"],
+    "feed_rows": [],
+    "valid_obs": [],
+    "decoded": [],
 }
 
 

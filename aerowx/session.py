@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,18 +29,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Taken from ``spark.checkpoint.dir`` or the context's checkpoint folder.
     Jobs that write intermediate tables, stream checkpoints or layer tables
-    without an explicit destination put them below this folder, so it must
-    be on storage every executor and the driver can reach.
+    without an explicit destination put them below this folder, so on a
+    cluster it must be storage every executor and the driver can reach. Only
+    a local-mode session without the setting gets a fresh local folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "before running jobs that write work tables"
+            )
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="aerowx-checkpoints-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(or call SparkContext.setCheckpointDir) before running jobs "
-            "that write work tables"
-        )
     return root.rstrip("/")
 
 

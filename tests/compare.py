@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 LANDED_TABLES = ("metar_reports", "taf_bulletins", "airport_directory", "feed_responses")
@@ -30,6 +32,8 @@ def duckdb_over(root: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None or v is pd.NaT:
         return None
+    if isinstance(v, np.ndarray):
+        return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, int) and not isinstance(v, bool):
         return float(v)
     if isinstance(v, float):
@@ -80,13 +84,29 @@ def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, [tuple(_norm(v) for v in row) for row in res.fetchall()]
 
 
-def assert_same(spark_df, con, sql: str, ordered: bool = False) -> int:
+def _parse_json_columns(cols, rows, json_columns):
+    idx = [cols.index(c) for c in json_columns]
+    out = []
+    for r in rows:
+        r = list(r)
+        for i in idx:
+            if r[i] is not None:
+                r[i] = json.dumps(json.loads(r[i], parse_int=float), sort_keys=True)
+        out.append(tuple(r))
+    return out
+
+
+def assert_same(spark_df, con, sql: str, ordered: bool = False, json_columns=()) -> int:
     """Spark result equals the statement's rows (as multisets unless ``ordered``).
 
+    ``json_columns`` hold JSON text and are compared as parsed JSON.
     Returns the number of rows compared.
     """
     s_cols, s_rows = spark_rows(spark_df)
     d_cols, d_rows = duck_rows(con, sql)
+    if json_columns:
+        s_rows = _parse_json_columns(s_cols, s_rows, json_columns)
+        d_rows = _parse_json_columns(d_cols, d_rows, json_columns)
     assert s_cols == d_cols, f"columns differ:\n spark {s_cols}\n duck  {d_cols}"
     if not ordered:
         s_rows = sorted(s_rows, key=_key)
