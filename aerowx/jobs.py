@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerowx.functions import parsing as P
-from aerowx.plans import gold, hazards, ingestion, quality, risk, summaries, verification
+from aerowx.plans import gold, hazards, ingestion, quality, refresh, risk, summaries, verification
 from aerowx.session import new_work_dir
 from aerowx.plans.layers import WeatherLayers
 
@@ -386,3 +386,40 @@ def check_freshness(
     return quality.freshness(
         WeatherLayers(spark, root).bronze_observations, "bronze_observations", "obs_time", as_of, max_age_hours
     )
+
+
+# Layer runs -----------------------------------------------------------------
+
+def full_refresh(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Rebuild bronze, then (behind the bronze quality gate) silver and gold,
+    under ``warehouse`` (default: a new folder below the checkpoint root).
+    Returns one row per table: layer, name, written, rows after the run."""
+    layers = WeatherLayers(spark, root)
+    warehouse = new_work_dir(spark, "warehouse") if warehouse is None else warehouse
+    return refresh.full_refresh(
+        spark, layers.metar_reports, layers.taf_bulletins, layers.airport_directory, warehouse
+    )
+
+
+def newest_landing_hour(spark: SparkSession, root: str) -> dt.datetime | None:
+    """UTC hour holding the greatest landing time of either feed."""
+    layers = WeatherLayers(spark, root)
+    m = layers.metar_reports.agg(F.max("_meta.ingested_at")).first()[0]
+    t = layers.taf_bulletins.agg(F.max("_meta.ingested_at")).first()[0]
+    newest = max(x for x in (m, t) if x is not None)
+    return newest.replace(minute=0, second=0, microsecond=0)
+
+
+def hourly_run(
+    spark: SparkSession, root: str, warehouse: str | None = None, run_hour: dt.datetime | None = None
+) -> DataFrame:
+    """Scheduled hourly run for ``run_hour`` (default: the newest landing hour):
+    take in newly landed records, upsert touched bronze dates, gate, refresh
+    silver and gold in ``warehouse`` (default: a new folder below the
+    checkpoint root)."""
+    layers = WeatherLayers(spark, root)
+    warehouse = new_work_dir(spark, "warehouse") if warehouse is None else warehouse
+    run_hour = newest_landing_hour(spark, root) if run_hour is None else run_hour
+    return refresh.hourly_run(
+        spark, layers.metar_reports, layers.taf_bulletins, layers.airport_directory, warehouse, run_hour
+    )
