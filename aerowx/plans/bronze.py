@@ -35,11 +35,12 @@ TAF_PAYLOAD = [f.name for f in schemas.TAF_BULLETINS.fields if f.name not in ("_
 
 
 def completeness(columns: list[str]):
-    """Number of non-NULL fields among ``columns`` of a raw record."""
-    total = F.lit(0)
-    for c in columns:
-        total = total + F.col(c).isNotNull().cast("int")
-    return total
+    """Number of non-NULL fields among ``columns`` of a raw record.
+
+    Built as one SQL expression: a single parse instead of one call per
+    column operation.
+    """
+    return F.expr(" + ".join(f"CAST(`{c}` IS NOT NULL AS INT)" for c in columns))
 
 
 def presence_mask(columns: list[str]):
@@ -48,7 +49,7 @@ def presence_mask(columns: list[str]):
     Among equally complete copies the one with earlier fields present sorts
     first (descending), so the surviving copy never depends on row order.
     """
-    return F.concat(*[F.when(F.col(c).isNotNull(), "1").otherwise("0") for c in columns])
+    return F.expr("concat(" + ", ".join(f"IF(`{c}` IS NULL, '0', '1')" for c in columns) + ")")
 
 
 def newest_first() -> list:

@@ -263,9 +263,14 @@ def delivery_redundancy(metar_reports: DataFrame, taf_bulletins: DataFrame) -> D
 
 
 def _narrow_newest_first(columns: list[str]) -> list[Column]:
-    present = F.concat(*[F.when(F.col(c).isNotNull(), "1").otherwise("0") for c in columns])
-    filled = sum((F.col(c).isNotNull().cast("int") for c in columns), F.lit(0))
-    return [F.col("ingested_at").desc(), F.col("batch_pos").desc(), filled.desc(), present.desc()]
+    from aerowx.plans.bronze import completeness, presence_mask
+
+    return [
+        F.col("ingested_at").desc(),
+        F.col("batch_pos").desc(),
+        completeness(columns).desc(),
+        presence_mask(columns).desc(),
+    ]
 
 
 def valid_observation_rows(metar_reports: DataFrame) -> DataFrame:
