@@ -10,10 +10,10 @@ it touches and each point falls in exactly one bucket, so an equi-join on
 (key, bucket) followed by the exact half-open test gives every matching pair
 exactly once, with work bounded by the bucket width. Intervals that touch
 more than ``max_buckets`` buckets (implausibly long ones) are matched by a
-plain join on the key instead, so no pair is ever lost. That branch is
-always planned: when it has no intervals, adaptive execution finds its
-interval side empty at run time and drops the join, and the shuffle that
-produces the points is shared by both branches through exchange reuse.
+plain join on the key instead, so no pair is ever lost. Whether any exists
+is checked on the interval side before planning: that costs one pass over
+the smaller input, whereas always planning the second join would shuffle the
+larger point side twice.
 """
 
 from __future__ import annotations
@@ -59,5 +59,7 @@ def point_in_interval_join(
 
     in_range = (F.col(time) >= F.col(start)) & (F.col(time) < F.col(end))
     bucketed = exploded.join(bucketed_pts, [key, "_bucket"], "inner").where(in_range).drop("_bucket")
+    if long.limit(1).count() == 0:
+        return bucketed
     plain = long.join(pts, [key], "inner").where(in_range)
     return bucketed.unionByName(plain)
