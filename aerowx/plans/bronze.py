@@ -160,7 +160,7 @@ def bronze_forecasts(taf_bulletins: DataFrame) -> DataFrame:
     )
 
 
-# Reference statements (DuckDB) of what the bronze tables hold.
+# Cross-check statements (DuckDB SQL) of what the bronze tables hold.
 BRONZE_OBSERVATIONS_SQL = with_ctes(["bronze_obs"], "SELECT * FROM bronze_obs")
 
 BRONZE_FORECASTS_SQL = with_ctes(

@@ -119,7 +119,7 @@ def airport_risk(conditions: DataFrame, accuracy: DataFrame) -> DataFrame:
     )
 
 
-# Reference statements (DuckDB) of what the gold tables hold.
+# Cross-check statements (DuckDB SQL) of what the gold tables hold.
 AIRPORT_CONDITIONS_SQL = with_ctes(
     ["conditions"], "SELECT * FROM conditions ORDER BY flt_cat_rank DESC, station_id"
 )

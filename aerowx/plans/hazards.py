@@ -276,7 +276,7 @@ def monthly_episode_summary(episodes: DataFrame) -> DataFrame:
     )
 
 
-# Reference statements (DuckDB) of what the hazard analyses return.
+# Cross-check statements (DuckDB SQL) of what the hazard analyses return.
 HAZARD_FLAGS_SQL = with_ctes(
     ["silver_obs"],
     """

@@ -374,7 +374,7 @@ def select_stations(metar_reports: DataFrame, airports: DataFrame, stations: str
     )
 
 
-# Reference statements (DuckDB).
+# Cross-check statements (DuckDB SQL) of what these jobs return.
 def _lww_order(columns: list[str]) -> str:
     filled = " + ".join(f"({c} IS NOT NULL)::INT" for c in columns)
     present = " || ".join(f"CASE WHEN {c} IS NULL THEN '0' ELSE '1' END" for c in columns)

@@ -175,7 +175,7 @@ def freshness(df: DataFrame, table: str, time: str, as_of: dt.datetime, max_age_
     ).withColumn("passed", F.coalesce(F.col("age_hours") < max_age_hours, F.lit(False)))
 
 
-# Reference statements (DuckDB).
+# Cross-check statements (DuckDB SQL) of what these jobs return.
 CHECK_TABLE_CTES = {
     "bronze_observations": "bronze_obs",
     "bronze_forecasts": "bronze_taf",

@@ -109,7 +109,7 @@ def risk_level_changes(hourly: DataFrame) -> DataFrame:
     )
 
 
-# Reference statements (DuckDB).
+# Cross-check statements (DuckDB SQL) of what these jobs return.
 HOURLY_RISK_CTE = r"""
 hourly_risk AS (
   SELECT station_id, score_hour, visibility_score, ceiling_score, wind_score,

@@ -218,7 +218,7 @@ def forecast_actuals(periods: DataFrame, observations: DataFrame) -> DataFrame:
     return verification_pairs(periods, observations).select(*FORECAST_ACTUAL_COLUMNS)
 
 
-# Reference statements (DuckDB) of what the silver tables hold.
+# Cross-check statements (DuckDB SQL) of what the silver tables hold.
 ENRICHED_OBSERVATIONS_SQL = with_ctes(["silver_obs"], "SELECT * FROM silver_obs")
 
 FORECAST_PERIODS_SQL = with_ctes(

@@ -1,4 +1,4 @@
-"""Shared DuckDB SQL building blocks for the reference statements.
+"""Shared DuckDB SQL building blocks for the cross-check statements.
 
 Each report module states what it returns as a DuckDB SQL constant over
 the landed tables (``metar_reports``, ``taf_bulletins``,

@@ -159,7 +159,7 @@ def daily_active_stations(metar_reports: DataFrame, rsd: float = DISTINCT_RSD) -
     )
 
 
-# Reference statements (DuckDB).
+# Cross-check statements (DuckDB SQL) of what these jobs return.
 DAILY_STATION_SUMMARY_SQL = with_ctes(
     ["silver_obs"],
     """

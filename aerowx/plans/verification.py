@@ -8,7 +8,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerowx.plans import silver
 from aerowx.plans.hazards import category_matched
 from aerowx.plans.sqlbase import with_ctes
 
@@ -208,12 +207,7 @@ def forecast_as_of(bulletins: DataFrame, periods: DataFrame, as_of: dt.datetime)
     )
 
 
-def pairs_for_verification(period_details: DataFrame, enriched: DataFrame) -> DataFrame:
-    """Pairs with the columns these analyses need beyond the pair table."""
-    return silver.verification_pairs(period_details, enriched)
-
-
-# Reference statements (DuckDB) of what the verification analyses return.
+# Cross-check statements (DuckDB SQL) of what the verification analyses return.
 ACCURACY_BY_HORIZON_SQL = with_ctes(
     ["pairs_cat"],
     """

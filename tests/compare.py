@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference statement."""
+"""Compare a Spark result with a DuckDB cross-check statement."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Hazard and episode analyses equal their DuckDB reference statements."""
+"""Hazard and episode analyses equal their DuckDB cross-check statements."""
 
 import pytest
 
@@ -22,6 +22,6 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_hazard_matches_reference(spark, scale, name, job, sql):
+def test_hazard_matches_sql(spark, scale, name, job, sql):
     root = data_dir(scale)
     assert assert_same(job(spark, root), duckdb_over(root), sql) > 0

@@ -1,4 +1,4 @@
-"""The layered tables equal their DuckDB reference statements on the landed
+"""The layered tables equal their DuckDB cross-check statements on the landed
 test tables, including the deliberately dirty ``odd`` copy."""
 
 import pytest
@@ -21,7 +21,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
-def test_layer_matches_reference(spark, scale, name, job, sql, ordered):
+def test_layer_matches_sql(spark, scale, name, job, sql, ordered):
     root = data_dir(scale)
     n = assert_same(job(spark, root), duckdb_over(root), sql, ordered=ordered)
     assert n > 0

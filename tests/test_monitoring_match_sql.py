@@ -1,5 +1,5 @@
 """Summaries, ingestion monitoring and quality checks equal their DuckDB
-reference statements."""
+cross-check statements."""
 
 import pytest
 
@@ -33,13 +33,13 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_monitoring_matches_reference(spark, scale, name, job, sql):
+def test_monitoring_matches_sql(spark, scale, name, job, sql):
     root = data_dir(scale)
     assert assert_same(job(spark, root), duckdb_over(root), sql) >= 0
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_land_raw_feeds_matches_reference(spark, scale, scratch):
+def test_land_raw_feeds_matches_sql(spark, scale, scratch):
     root = data_dir(scale)
     decoded = jobs.land_raw_feeds(spark, root, raw_root=f"{scratch}/raw")
     n = assert_same(decoded, duckdb_over(root), ingestion.LAND_RAW_FEEDS_SQL, json_columns=["record"])
@@ -47,7 +47,7 @@ def test_land_raw_feeds_matches_reference(spark, scale, scratch):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_conditions_as_of_matches_reference(spark, scale):
+def test_conditions_as_of_matches_sql(spark, scale):
     root = data_dir(scale)
     assert assert_same(jobs.conditions_as_of(spark, root), duckdb_over(root), ingestion.CONDITIONS_AS_OF_SQL) > 0
 

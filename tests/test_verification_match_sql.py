@@ -1,4 +1,4 @@
-"""Verification and hourly-risk analyses equal their DuckDB reference statements."""
+"""Verification and hourly-risk analyses equal their DuckDB cross-check statements."""
 
 import pytest
 
@@ -23,7 +23,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_verification_matches_reference(spark, scale, name, job, sql):
+def test_verification_matches_sql(spark, scale, name, job, sql):
     root = data_dir(scale)
     assert assert_same(job(spark, root), duckdb_over(root), sql) > 0
 
