@@ -8,7 +8,9 @@ single micro-batch function owns every table it maintains:
 * pairs, rebuilt per issue date for the bulletins whose periods changed or
   cover a changed observation -- a late or corrected copy of either side
   replaces the pairs built from the version it supersedes;
-* optionally the risk board, recomputed for the stations touched.
+* integer accuracy sums per (station, issue date), rewritten with the pairs;
+* optionally the risk board, recomputed for the stations touched from
+  their latest observation and their accuracy sums.
 
 Every step rebuilds whole partitions from stored state, so replaying a
 batch leaves all tables unchanged.
@@ -19,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerowx.functions import ladders as L
 from aerowx.operators.dedup import last_write_wins
 from aerowx.operators.intervals import point_in_interval_join
 from aerowx.plans import bronze, gold, silver
@@ -60,6 +63,7 @@ class StreamTables:
         self.bulletins = f"{root}/bronze_forecasts"
         self.periods = f"{root}/forecast_periods"
         self.pairs = f"{root}/forecast_actuals"
+        self.accuracy_parts = f"{root}/accuracy_parts"
         self.board = f"{root}/risk_board"
 
 
@@ -119,10 +123,17 @@ def issue_dates_covering(spark: SparkSession, tables: StreamTables, observations
     """Issue dates of stored periods that contain any of ``observations``."""
     if not path_exists(spark, tables.periods):
         return []
-    per = read_rows(spark, tables.periods, "taf_period_id").select(
-        "station_id", "period_valid_from", "period_valid_to", F.col("issue_date").alias("_issue_date")
-    )
     obs = observations.select("station_id", F.col("obs_time").alias("_t")).distinct()
+    lo, hi = obs.agg(F.min("_t"), F.max("_t")).first()
+    if lo is None:
+        return []
+    # Only periods overlapping the batch's time range can hold its
+    # observations; the bounds reach the Parquet scan as pushed filters.
+    per = (
+        read_rows(spark, tables.periods, "taf_period_id")
+        .where((F.col("period_valid_from") <= F.lit(hi)) & (F.col("period_valid_to") > F.lit(lo)))
+        .select("station_id", "period_valid_from", "period_valid_to", F.col("issue_date").alias("_issue_date"))
+    )
     hits = point_in_interval_join(per, obs, "station_id", "period_valid_from", "period_valid_to", "_t")
     return distinct_values(hits, "_issue_date")
 
@@ -140,6 +151,27 @@ def refresh_pairs(spark: SparkSession, tables: StreamTables, airports: DataFrame
     pairs = silver.forecast_actuals(periods.select(*silver.FORECAST_PERIOD_COLUMNS), enriched)
     pairs = pairs.withColumn("issue_date", F.to_date("taf_issue_time"))
     overwrite_partitions(with_date_markers(spark, pairs, "issue_date", dates), tables.pairs, "issue_date")
+    stored = read_rows(spark, tables.pairs, "forecast_actual_id").where(F.col("issue_date").isin(*dates))
+    overwrite_partitions(
+        with_date_markers(spark, accuracy_parts(stored), "issue_date", dates), tables.accuracy_parts, "issue_date"
+    )
+
+
+def accuracy_parts(pairs: DataFrame) -> DataFrame:
+    """Integer partial sums of wind accuracy per (station, issue date).
+
+    The board adds them up per station, so a micro-batch touching a busy
+    station reads its few partial rows instead of all its pairs; integer
+    sums make the totals exact.
+    """
+    flag, err = F.col("wind_speed_accurate"), F.col("wind_speed_error_kt")
+    return pairs.groupBy("station_id", "issue_date").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.count(flag).alias("wind_n"),
+        F.sum(flag).cast("long").alias("wind_hits"),
+        F.count(err).alias("err_n"),
+        F.sum(err).cast("long").alias("err_sum"),
+    )
 
 
 def refresh_board(spark: SparkSession, tables: StreamTables, airports: DataFrame, stations: list) -> None:
@@ -149,9 +181,25 @@ def refresh_board(spark: SparkSession, tables: StreamTables, airports: DataFrame
     obs = spark.read.parquet(tables.observations).where(F.col("station_id").isin(*stations))
     enriched = silver.enrich_observations(obs.select(*bronze.BRONZE_OBSERVATION_COLUMNS), airports)
     conditions = gold.latest_conditions(enriched)
-    if path_exists(spark, tables.pairs):
-        pairs = read_rows(spark, tables.pairs, "forecast_actual_id").where(F.col("station_id").isin(*stations))
-        accuracy = gold.accuracy_by_station(pairs.select(*silver.FORECAST_ACTUAL_COLUMNS))
+    if path_exists(spark, tables.accuracy_parts):
+        parts = read_rows(spark, tables.accuracy_parts, "station_id").where(F.col("station_id").isin(*stations))
+        totals = parts.groupBy("station_id").agg(
+            F.sum("pairs").alias("total_verifications"),
+            F.sum("wind_n").alias("wind_n"),
+            F.sum("wind_hits").alias("wind_hits"),
+            F.sum("err_n").alias("err_n"),
+            F.sum("err_sum").alias("err_sum"),
+        )
+        accuracy = totals.select(
+            "station_id",
+            L.round_half_away(F.when(F.col("wind_n") > 0, F.col("wind_hits") / F.col("wind_n")), 3).alias(
+                "wind_accuracy_rate"
+            ),
+            L.round_half_away(F.when(F.col("err_n") > 0, F.col("err_sum") / F.col("err_n")), 1).alias(
+                "avg_wind_error_kt"
+            ),
+            F.col("total_verifications").cast("long").alias("total_verifications"),
+        )
     else:
         accuracy = spark.createDataFrame(
             [], "station_id string, wind_accuracy_rate double, avg_wind_error_kt double, total_verifications long"
