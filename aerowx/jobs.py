@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from aerowx.functions import parsing as P
 from aerowx.plans import gold, hazards, ingestion, quality, refresh, risk, summaries, verification
 from aerowx.session import new_work_dir
+from aerowx.sources.layerstore import LayerStore
 from aerowx.plans.layers import WeatherLayers
 
 
@@ -172,7 +173,7 @@ def forecast_as_of(spark: SparkSession, root: str, as_of: dt.datetime | None = N
     """Forecast periods in force at ``as_of`` (default: newest report time)."""
     layers = WeatherLayers(spark, root)
     as_of = newest_report_time(spark, root) if as_of is None else as_of
-    return verification.forecast_as_of(layers.surviving_bulletins, layers.forecast_periods, as_of)
+    return verification.forecast_as_of(layers.forecast_periods, as_of)
 
 
 # Hourly risk ----------------------------------------------------------------
@@ -269,9 +270,14 @@ def land_raw_feeds(spark: SparkSession, root: str, raw_root: str | None = None)
     return decoded
 
 
-def response_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Stored responses whose body cannot be decoded into records, with the reason."""
-    return ingestion.response_rejects(WeatherLayers(spark, root).feed_responses)
+def response_rejects(spark: SparkSession, root: str, quarantine_root: str | None = None) -> DataFrame:
+    """Stored responses whose body cannot be decoded into records, with the
+    reason; they are also written to ``quarantine_root`` (default: a new
+    folder below the checkpoint root)."""
+    rejects = ingestion.response_rejects(WeatherLayers(spark, root).feed_responses)
+    quarantine_root = new_work_dir(spark, "quarantine") if quarantine_root is None else quarantine_root
+    ingestion.quarantine(rejects, quarantine_root)
+    return rejects
 
 
 def check_schema_drift(spark: SparkSession, root: str) -> DataFrame:
@@ -323,14 +329,25 @@ def report_date_range(spark: SparkSession, root: str) -> tuple[dt.date, dt.date]
 
 
 def backfill_window(
-    spark: SparkSession, root: str, from_date: dt.date | None = None, to_date: dt.date | None = None
+    spark: SparkSession,
+    root: str,
+    from_date: dt.date | None = None,
+    to_date: dt.date | None = None,
+    bronze_root: str | None = None,
 ) -> DataFrame:
-    """Surviving observations of a range of event dates, however late they landed."""
+    """Rebuild the surviving observations of a range of event dates (default:
+    the first three calendar dates), however late they landed, overwriting
+    only those date partitions of the bronze table at ``bronze_root``
+    (default: a new folder below the checkpoint root). Rerunning gives the
+    same rows."""
     if from_date is None or to_date is None:
         default = report_date_range(spark, root)
         from_date = default[0] if from_date is None else from_date
         to_date = default[1] if to_date is None else to_date
-    return ingestion.observations_between_dates(WeatherLayers(spark, root).metar_reports, from_date, to_date)
+    metar = WeatherLayers(spark, root).metar_reports
+    bronze_root = new_work_dir(spark, "bronze") if bronze_root is None else bronze_root
+    ingestion.backfill_bronze(metar, from_date, to_date, bronze_root)
+    return ingestion.observations_between_dates(metar, from_date, to_date)
 
 
 # Quality --------------------------------------------------------------------
@@ -345,9 +362,14 @@ def _checked_tables(layers: WeatherLayers) -> dict[str, DataFrame]:
     }
 
 
-def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """The 31 declared not-null, unique and accepted-value checks."""
-    return quality.check_report(_checked_tables(WeatherLayers(spark, root)))
+def data_quality_report(spark: SparkSession, root: str, report_root: str | None = None) -> DataFrame:
+    """The 31 declared not-null, unique and accepted-value checks, also written
+    as a report table under ``report_root`` (default: a new folder below the
+    checkpoint root)."""
+    report = quality.check_report(_checked_tables(WeatherLayers(spark, root)))
+    report_root = new_work_dir(spark, "quality") if report_root is None else report_root
+    LayerStore(spark, report_root).write("data_quality_report", report)
+    return report
 
 
 def quality_gate(spark: SparkSession, root: str) -> DataFrame:

@@ -350,6 +350,28 @@ def board_as_of(metar_reports: DataFrame, as_of: dt.datetime) -> DataFrame:
     )
 
 
+def backfill_bronze(metar_reports: DataFrame, from_date: dt.date, to_date: dt.date, bronze_root: str) -> None:
+    """Rewrite the bronze observation partitions of [from_date, to_date] from
+    every landed record of those dates; other dates are left untouched.
+
+    Dynamic partition overwrite replaces exactly the dates present in the
+    rebuilt rows, so rerunning the backfill writes the same partitions.
+    """
+    from aerowx.plans.bronze import BRONZE_OBSERVATION_COLUMNS, surviving_observations
+
+    rows = metar_reports.where(
+        F.to_date(P.instant("reportTime")).between(F.lit(from_date), F.lit(to_date))
+    )
+    rebuilt = surviving_observations(rows).select(*BRONZE_OBSERVATION_COLUMNS)
+    (
+        rebuilt.withColumn("obs_date", F.to_date("obs_time"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("obs_date")
+        .parquet(bronze_root)
+    )
+
+
 def parse_station_list(param: str | None) -> list[str]:
     """Comma list to codes: trimmed, upper-cased, empty items dropped."""
     return [p.strip().upper() for p in (param or "").split(",") if p.strip()]

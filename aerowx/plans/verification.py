@@ -189,11 +189,12 @@ def current_forecast(bulletins: DataFrame, periods: DataFrame) -> DataFrame:
     return periods.join(newest, ["station_id", "issue_time"], "left_semi").select(*CURRENT_FORECAST_COLUMNS)
 
 
-def forecast_as_of(bulletins: DataFrame, periods: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Periods in force at ``as_of`` from each station's latest bulletin issued by then."""
+def forecast_as_of(periods: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Periods in force at ``as_of`` from each station's latest bulletin (with
+    periods) issued by then."""
     t = F.lit(as_of).cast("timestamp")
     newest = (
-        bulletins.where(F.col("issue_time") <= t)
+        periods.where(F.col("issue_time") <= t)
         .groupBy("station_id")
         .agg(F.max("issue_time").alias("issue_time"))
     )
@@ -314,7 +315,7 @@ FORECAST_AS_OF_SQL = with_ctes(
 SELECT taf_period_id, station_id, issue_time, period_valid_from, period_valid_to,
        forecast_change_type, forecast_wind_speed_kt, forecast_visibility_miles
 FROM silver_periods p, (SELECT max(obs_time) AS as_of FROM obs_rows) a
-WHERE issue_time = (SELECT max(issue_time) FROM taf_survivors t
+WHERE issue_time = (SELECT max(issue_time) FROM silver_periods t
                     WHERE t.station_id = p.station_id AND t.issue_time <= a.as_of)
   AND period_valid_from <= a.as_of AND period_valid_to > a.as_of
 """,

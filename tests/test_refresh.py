@@ -74,3 +74,22 @@ def test_hourly_runs_converge_to_full_refresh(spark, scratch):
         ("airport_risk", gold.AIRPORT_RISK_COLUMNS),
     ]:
         assert _table_rows(a, name, cols) == _table_rows(b, name, cols), name
+
+
+def test_backfill_rewrites_only_its_dates(spark, scratch):
+    import datetime as dt
+
+    root = data_dir("sf0.01")
+    target = f"{scratch}/bronze"
+    first = jobs.backfill_window(spark, root, bronze_root=target)
+    dates = sorted(r[0] for r in spark.read.parquet(target).select("obs_date").distinct().collect())
+    assert len(dates) == 3
+    later = (dates[-1] + dt.timedelta(days=1), dates[-1] + dt.timedelta(days=2))
+    jobs.backfill_window(spark, root, *later, bronze_root=target)
+    jobs.backfill_window(spark, root, bronze_root=target)
+    table = spark.read.parquet(target)
+    assert table.select("obs_date").distinct().count() == 5
+    kept = table.where(F.col("obs_date").isin(*dates)).select("station_id", "obs_time", "raw_ob")
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted(
+        map(tuple, first.select("station_id", "obs_time", "raw_ob").collect()), key=repr
+    )
