@@ -226,16 +226,20 @@ def _redundancy(df: DataFrame, data_type: str, key_cols: list[str]) -> DataFrame
     content = [c for c in df.columns if c not in ("_meta", "batch_pos")]
     d = df.withColumn("_t", F.col("_meta.ingested_at")).withColumn("landing_date", F.to_date("_t"))
     keyed = d.where(F.col(key_cols[0]).isNotNull() & F.col(key_cols[1]).isNotNull())
+    # Copies are first collapsed to (key, content, landing time) with a row
+    # count, map-side: however often one record is repeated, a key's windows
+    # below see at most one row per version and landing time.
+    groups = keyed.groupBy(*content, "_t").agg(F.count(F.lit(1)).alias("_n"))
     by_key = Window.partitionBy(*key_cols)
     # Exact content identity: versions are ranked by all content columns
     # (sorting treats NULLs as equal), within a key.
     cid = F.dense_rank().over(by_key.orderBy(*[F.col(c).asc_nulls_first() for c in content]))
     earlier = by_key.orderBy(F.unix_micros("_t")).rangeBetween(Window.unboundedPreceding, -1)
-    ranked = keyed.withColumn("_cid", cid)
+    ranked = groups.withColumn("_cid", cid)
     flagged = ranked.withColumn("_mn", F.min("_cid").over(earlier)).withColumn("_mx", F.max("_cid").over(earlier))
     changed = flagged.where(
         F.col("_mn").isNotNull() & ((F.col("_mn") != F.col("_cid")) | (F.col("_mx") != F.col("_cid")))
-    ).groupBy("landing_date").agg(F.count(F.lit(1)).alias("changed_versions"))
+    ).groupBy(F.to_date("_t").alias("landing_date")).agg(F.sum("_n").alias("changed_versions"))
     first_seen = keyed.groupBy(*key_cols).agg(F.to_date(F.min("_t")).alias("landing_date")).groupBy(
         "landing_date"
     ).agg(F.count(F.lit(1)).alias("keys"))
@@ -250,7 +254,7 @@ def _redundancy(df: DataFrame, data_type: str, key_cols: list[str]) -> DataFrame
         "rows",
         F.coalesce(F.col("keys"), F.lit(0)).alias("keys"),
         (F.col("rows") - F.col("_distinct")).alias("exact_repeats"),
-        F.coalesce(F.col("changed_versions"), F.lit(0)).alias("changed_versions"),
+        F.coalesce(F.col("changed_versions"), F.lit(0)).cast("long").alias("changed_versions"),
     )
 
 
