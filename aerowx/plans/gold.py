@@ -50,35 +50,83 @@ def airport_conditions(enriched: DataFrame) -> DataFrame:
     )
 
 
-def accuracy_by_station(pairs: DataFrame) -> DataFrame:
-    """Accuracy per airport over all verification pairs; each pair weighs equally.
+ACCURACY_KEYS = ["station_id", "city", "state", "airport_name"]
 
-    One hash aggregation with partial (map-side) combine, so a busy station
-    is reduced before the shuffle. Unordered.
+
+def accuracy_parts(pairs: DataFrame, by: list[str] = ()) -> DataFrame:
+    """Partial sums of forecast accuracy per airport and the extra keys ``by``
+    (such as the issue date), which add up to the accuracy of any set of
+    parts. Flags and wind errors are integers and visibility errors are
+    summed as decimals, so totals are exact whatever the grouping order.
     """
     lead = F.col("forecast_lead_hours")
-    wind_ok = F.col("wind_speed_accurate")
-
-    def rate(c, places=3):
-        return L.round_half_away(F.avg(c), places)
-
-    acc = pairs.groupBy("station_id", "city", "state", "airport_name").agg(
-        F.count(F.lit(1)).alias("total_verifications"),
-        F.count(wind_ok).alias("wind_verifications"),
-        F.count("visibility_accurate").alias("visibility_verifications"),
-        rate(wind_ok).alias("wind_accuracy_rate"),
-        rate(F.col("visibility_accurate")).alias("visibility_accuracy_rate"),
-        rate(F.col("wind_speed_error_kt"), 1).alias("avg_wind_error_kt"),
-        rate(F.col("visibility_error_miles"), 2).alias("avg_visibility_error_miles"),
-        rate(F.when(lead <= 6, wind_ok)).alias("wind_accuracy_0_6h"),
-        rate(F.when((lead >= 7) & (lead <= 12), wind_ok)).alias("wind_accuracy_7_12h"),
-        rate(F.when(lead > 12, wind_ok)).alias("wind_accuracy_12h_plus"),
-        F.min("wind_speed_error_kt").alias("min_wind_error_kt"),
-        F.max("wind_speed_error_kt").alias("max_wind_error_kt"),
+    w = F.col("wind_speed_accurate")
+    v = F.col("visibility_accurate")
+    we = F.col("wind_speed_error_kt")
+    ve = F.col("visibility_error_miles").cast("decimal(20,6)")
+
+    def part(name, flag):
+        return [F.count(flag).alias(f"{name}_n"), F.sum(flag).cast("long").alias(f"{name}_hits")]
+
+    return pairs.groupBy(*ACCURACY_KEYS, *by).agg(
+        F.count(F.lit(1)).alias("pairs"),
+        *part("w", w),
+        *part("v", v),
+        F.count(we).alias("we_n"),
+        F.sum(we).cast("long").alias("we_sum"),
+        F.count(ve).alias("ve_n"),
+        F.sum(ve).alias("ve_sum"),
+        *part("b06", F.when(lead <= 6, w)),
+        *part("b712", F.when((lead >= 7) & (lead <= 12), w)),
+        *part("b12p", F.when(lead > 12, w)),
+        F.min(we).alias("we_min"),
+        F.max(we).alias("we_max"),
         F.min("taf_issue_time").alias("earliest_taf"),
         F.max("actual_obs_time").alias("latest_observation"),
     )
-    return acc.select(*FORECAST_ACCURACY_COLUMNS)
+
+
+def accuracy_from_parts(parts: DataFrame) -> DataFrame:
+    """Accuracy per airport from partial sums (see ``accuracy_parts``)."""
+    sums = ["pairs", "w_n", "w_hits", "v_n", "v_hits", "we_n", "we_sum", "ve_n", "ve_sum",
+            "b06_n", "b06_hits", "b712_n", "b712_hits", "b12p_n", "b12p_hits"]
+    t = parts.groupBy(*ACCURACY_KEYS).agg(
+        *[F.sum(c).alias(c) for c in sums],
+        F.min("we_min").alias("we_min"),
+        F.max("we_max").alias("we_max"),
+        F.min("earliest_taf").alias("earliest_taf"),
+        F.max("latest_observation").alias("latest_observation"),
+    )
+
+    def mean(total, n, places):
+        return L.round_half_away(F.when(F.col(n) > 0, (F.col(total) / F.col(n)).cast("double")), places)
+
+    return t.select(
+        *ACCURACY_KEYS,
+        F.col("pairs").cast("long").alias("total_verifications"),
+        F.col("w_n").cast("long").alias("wind_verifications"),
+        F.col("v_n").cast("long").alias("visibility_verifications"),
+        mean("w_hits", "w_n", 3).alias("wind_accuracy_rate"),
+        mean("v_hits", "v_n", 3).alias("visibility_accuracy_rate"),
+        mean("we_sum", "we_n", 1).alias("avg_wind_error_kt"),
+        mean("ve_sum", "ve_n", 2).alias("avg_visibility_error_miles"),
+        mean("b06_hits", "b06_n", 3).alias("wind_accuracy_0_6h"),
+        mean("b712_hits", "b712_n", 3).alias("wind_accuracy_7_12h"),
+        mean("b12p_hits", "b12p_n", 3).alias("wind_accuracy_12h_plus"),
+        F.col("we_min").cast("int").alias("min_wind_error_kt"),
+        F.col("we_max").cast("int").alias("max_wind_error_kt"),
+        "earliest_taf",
+        "latest_observation",
+    )
+
+
+def accuracy_by_station(pairs: DataFrame) -> DataFrame:
+    """Accuracy per airport over all verification pairs; each pair weighs equally.
+
+    Two hash aggregations with partial (map-side) combine, so a busy station
+    is reduced before any shuffle. Unordered.
+    """
+    return accuracy_from_parts(accuracy_parts(pairs))
 
 
 def forecast_accuracy(pairs: DataFrame) -> DataFrame:

@@ -5,8 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerowx.plans.incremental import (  # re-exported for the streaming jobs
+    distinct_values,
+    overwrite_partitions,
+    path_exists,
+    read_if_exists,
+)
 from aerowx.sources import schemas
 
+__all__ = [
+    "distinct_values",
+    "landed_stream",
+    "overwrite_partitions",
+    "path_exists",
+    "read_if_exists",
+    "run_to_completion",
+]
+
 
 def landed_stream(
     spark: SparkSession, landing_dir: str, feed: str, max_files_per_trigger: int | None = None
@@ -28,34 +43,3 @@ def run_to_completion(writer, checkpoint: str) -> None:
     """Start a query that processes everything available, then stops."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if path_exists(spark, path) else None
-
-
-def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Replace only the partitions present in ``df``.
-
-    With dynamic partition overwrite the new files are written to a staging
-    folder and each touched partition is swapped in at job commit, so no
-    reader sees a partly written partition.
-    """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
-
-
-def distinct_values(df: DataFrame, col: str) -> list:
-    """Distinct non-NULL values of a low-cardinality column of a micro-batch
-    (the dates it touches)."""
-    return sorted(r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct().collect())

@@ -21,21 +21,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerowx.functions import ladders as L
 from aerowx.operators.dedup import last_write_wins
-from aerowx.operators.intervals import point_in_interval_join
 from aerowx.plans import bronze, gold, silver
 from aerowx.sources.layerstore import LayerStore
 from aerowx.sources.schemas import METAR_REPORTS, TAF_BULLETINS
 from aerowx.streaming.observations import merge_observations
-from aerowx.streaming.sources import (
+from aerowx.plans.incremental import (
+    PartitionedTables,
     distinct_values,
-    landed_stream,
+    issue_dates_covering,
     overwrite_partitions,
     path_exists,
     read_if_exists,
-    run_to_completion,
+    read_rows,
+    refresh_pairs,
+    refresh_periods,
 )
+from aerowx.plans.incremental import accuracy as accuracy_from_tables
+from aerowx.streaming.sources import landed_stream, run_to_completion
 
 BULLETIN_COLUMNS = [
     "station_id", "issue_time", "bulletin_time", "ingested_at", "valid_from_epoch",
@@ -54,19 +57,6 @@ LIVE_RISK_COLUMNS = [
 ]
 
 
-class StreamTables:
-    """Folders of the tables the verification stream maintains."""
-
-    def __init__(self, root: str):
-        root = root.rstrip("/")
-        self.observations = f"{root}/bronze_observations"
-        self.bulletins = f"{root}/bronze_forecasts"
-        self.periods = f"{root}/forecast_periods"
-        self.pairs = f"{root}/forecast_actuals"
-        self.accuracy_parts = f"{root}/accuracy_parts"
-        self.board = f"{root}/risk_board"
-
-
 def envelope(metar: DataFrame, taf: DataFrame) -> DataFrame:
     """Both feeds as one stream: a kind and one struct per feed."""
     m = F.struct(*[F.col(f.name) for f in METAR_REPORTS.fields])
@@ -78,19 +68,6 @@ def envelope(metar: DataFrame, taf: DataFrame) -> DataFrame:
     )
 
 
-def with_date_markers(spark: SparkSession, df: DataFrame, date_col: str, dates: list) -> DataFrame:
-    """``df`` plus one all-NULL marker row per date, so that a date whose
-    rebuilt content is empty still replaces its old partition. Readers drop
-    rows with a NULL key."""
-    markers = spark.createDataFrame([(d,) for d in dates], f"{date_col} date")
-    return df.unionByName(markers, allowMissingColumns=True)
-
-
-def read_rows(spark: SparkSession, path: str, key: str) -> DataFrame:
-    """A maintained table without its partition markers."""
-    return spark.read.parquet(path).where(F.col(key).isNotNull())
-
-
 def merge_bulletins(spark: SparkSession, batch: DataFrame, bulletin_root: str) -> list:
     """Merge landed bulletin rows into the bronze bulletin table; returns the
     issue dates touched."""
@@ -110,71 +87,7 @@ def merge_bulletins(spark: SparkSession, batch: DataFrame, bulletin_root: str) -
     return touched
 
 
-def refresh_periods(spark: SparkSession, tables: StreamTables, airports: DataFrame, dates: list) -> None:
-    if not dates:
-        return
-    b = spark.read.parquet(tables.bulletins).where(F.col("issue_date").isin(*dates))
-    b = b.withColumn("periods", bronze.parsed_periods(F.col("forecast_periods_json")))
-    periods = silver.forecast_periods(b, airports).withColumn("issue_date", F.to_date("issue_time"))
-    overwrite_partitions(with_date_markers(spark, periods, "issue_date", dates), tables.periods, "issue_date")
-
-
-def issue_dates_covering(spark: SparkSession, tables: StreamTables, observations: DataFrame) -> list:
-    """Issue dates of stored periods that contain any of ``observations``."""
-    if not path_exists(spark, tables.periods):
-        return []
-    obs = observations.select("station_id", F.col("obs_time").alias("_t")).distinct()
-    lo, hi = obs.agg(F.min("_t"), F.max("_t")).first()
-    if lo is None:
-        return []
-    # Only periods overlapping the batch's time range can hold its
-    # observations; the bounds reach the Parquet scan as pushed filters.
-    per = (
-        read_rows(spark, tables.periods, "taf_period_id")
-        .where((F.col("period_valid_from") <= F.lit(hi)) & (F.col("period_valid_to") > F.lit(lo)))
-        .select("station_id", "period_valid_from", "period_valid_to", F.col("issue_date").alias("_issue_date"))
-    )
-    hits = point_in_interval_join(per, obs, "station_id", "period_valid_from", "period_valid_to", "_t")
-    return distinct_values(hits, "_issue_date")
-
-
-def refresh_pairs(spark: SparkSession, tables: StreamTables, airports: DataFrame, dates: list) -> None:
-    """Rebuild the pairs of the periods issued on ``dates``."""
-    if not dates or not path_exists(spark, tables.periods) or not path_exists(spark, tables.observations):
-        return
-    periods = read_rows(spark, tables.periods, "taf_period_id").where(F.col("issue_date").isin(*dates))
-    lo, hi = periods.agg(F.min("period_valid_from"), F.max("period_valid_to")).first()
-    obs = spark.read.parquet(tables.observations)
-    if lo is not None:
-        obs = obs.where(F.col("obs_date").between(F.to_date(F.lit(lo)), F.to_date(F.lit(hi))))
-    enriched = silver.enrich_observations(obs.select(*bronze.BRONZE_OBSERVATION_COLUMNS), airports)
-    pairs = silver.forecast_actuals(periods.select(*silver.FORECAST_PERIOD_COLUMNS), enriched)
-    pairs = pairs.withColumn("issue_date", F.to_date("taf_issue_time"))
-    overwrite_partitions(with_date_markers(spark, pairs, "issue_date", dates), tables.pairs, "issue_date")
-    stored = read_rows(spark, tables.pairs, "forecast_actual_id").where(F.col("issue_date").isin(*dates))
-    overwrite_partitions(
-        with_date_markers(spark, accuracy_parts(stored), "issue_date", dates), tables.accuracy_parts, "issue_date"
-    )
-
-
-def accuracy_parts(pairs: DataFrame) -> DataFrame:
-    """Integer partial sums of wind accuracy per (station, issue date).
-
-    The board adds them up per station, so a micro-batch touching a busy
-    station reads its few partial rows instead of all its pairs; integer
-    sums make the totals exact.
-    """
-    flag, err = F.col("wind_speed_accurate"), F.col("wind_speed_error_kt")
-    return pairs.groupBy("station_id", "issue_date").agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.count(flag).alias("wind_n"),
-        F.sum(flag).cast("long").alias("wind_hits"),
-        F.count(err).alias("err_n"),
-        F.sum(err).cast("long").alias("err_sum"),
-    )
-
-
-def refresh_board(spark: SparkSession, tables: StreamTables, airports: DataFrame, stations: list) -> None:
+def refresh_board(spark: SparkSession, tables: PartitionedTables, airports: DataFrame, stations: list) -> None:
     """Recompute the risk board rows of ``stations``."""
     if not stations or not path_exists(spark, tables.observations):
         return
@@ -182,24 +95,7 @@ def refresh_board(spark: SparkSession, tables: StreamTables, airports: DataFrame
     enriched = silver.enrich_observations(obs.select(*bronze.BRONZE_OBSERVATION_COLUMNS), airports)
     conditions = gold.latest_conditions(enriched)
     if path_exists(spark, tables.accuracy_parts):
-        parts = read_rows(spark, tables.accuracy_parts, "station_id").where(F.col("station_id").isin(*stations))
-        totals = parts.groupBy("station_id").agg(
-            F.sum("pairs").alias("total_verifications"),
-            F.sum("wind_n").alias("wind_n"),
-            F.sum("wind_hits").alias("wind_hits"),
-            F.sum("err_n").alias("err_n"),
-            F.sum("err_sum").alias("err_sum"),
-        )
-        accuracy = totals.select(
-            "station_id",
-            L.round_half_away(F.when(F.col("wind_n") > 0, F.col("wind_hits") / F.col("wind_n")), 3).alias(
-                "wind_accuracy_rate"
-            ),
-            L.round_half_away(F.when(F.col("err_n") > 0, F.col("err_sum") / F.col("err_n")), 1).alias(
-                "avg_wind_error_kt"
-            ),
-            F.col("total_verifications").cast("long").alias("total_verifications"),
-        )
+        accuracy = accuracy_from_tables(spark, tables, stations)
     else:
         accuracy = spark.createDataFrame(
             [], "station_id string, wind_accuracy_rate double, avg_wind_error_kt double, total_verifications long"
@@ -221,9 +117,9 @@ def stream_verification(
     checkpoint: str,
     with_board: bool = False,
     max_files_per_trigger: int | None = None,
-) -> StreamTables:
+) -> PartitionedTables:
     """Run the two-feed stream to the end of the available input."""
-    tables = StreamTables(root)
+    tables = PartitionedTables(root)
     metar = landed_stream(spark, metar_dir, "metar", max_files_per_trigger)
     taf = landed_stream(spark, taf_dir, "taf", max_files_per_trigger)
 

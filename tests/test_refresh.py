@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from aerowx import jobs
 from aerowx.plans import bronze, gold, silver
-from aerowx.plans.refresh import full_refresh, hourly_run
+from aerowx.plans.refresh import full_refresh, hourly_run, hourly_tables
 from aerowx.sources.layerstore import LayerStore
 from aerowx.sources import tables
 from tests.compare import data_dir, rows_of
@@ -66,14 +66,32 @@ def test_hourly_runs_converge_to_full_refresh(spark, scratch):
     again = {r["table_name"]: r["written"] for r in hourly_run(spark, metar, taf, airports, inc, last).collect()}
     assert not any(again.values())
     full_refresh(spark, metar, taf, airports, f"{scratch}/full")
-    a, b = LayerStore(spark, inc), LayerStore(spark, f"{scratch}/full")
+    got = hourly_tables(spark, inc)
+    b = LayerStore(spark, f"{scratch}/full")
     for name, cols in [
         ("bronze_observations", bronze.BRONZE_OBSERVATION_COLUMNS),
         ("bronze_forecasts", bronze.BRONZE_FORECAST_COLUMNS),
+        ("enriched_observations", silver.ENRICHED_OBSERVATION_COLUMNS),
+        ("forecast_periods", silver.FORECAST_PERIOD_COLUMNS),
         ("forecast_actuals", silver.FORECAST_ACTUAL_COLUMNS),
+        ("airport_conditions", gold.AIRPORT_CONDITION_COLUMNS),
+        ("forecast_accuracy", gold.FORECAST_ACCURACY_COLUMNS),
         ("airport_risk", gold.AIRPORT_RISK_COLUMNS),
     ]:
-        assert _table_rows(a, name, cols) == _table_rows(b, name, cols), name
+        mine = sorted(rows_of(got[name].select(*cols).toPandas()), key=repr)
+        assert mine == _table_rows(b, name, cols), name
+
+
+def test_hourly_run_keeps_dates_pending_while_gate_fails(spark, scratch):
+    root = data_dir("sf0.001")
+    metar = tables.metar_reports(spark, root)
+    taf = tables.taf_bulletins(spark, root)
+    airports = tables.airport_directory(spark, root)
+    last = metar.agg(F.max("_meta.ingested_at")).first()[0].replace(minute=0, second=0, microsecond=0)
+    out = {r["table_name"]: r for r in hourly_run(spark, metar, taf, airports, f"{scratch}/wh", last).collect()}
+    assert out["bronze_observations"]["written"]
+    assert not out["enriched_observations"]["written"] and out["enriched_observations"]["row_count"] is None
+    assert LayerStore(spark, f"{scratch}/wh").read("_pending").count() > 0
 
 
 def test_backfill_rewrites_only_its_dates(spark, scratch):
