@@ -29,21 +29,23 @@ class LayerStore:
         fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs, p
 
-    def _versions(self, table: str) -> list[str]:
+    def current_path(self, table: str) -> str | None:
+        """Folder of the newest committed version, or None.
+
+        Versions are named by write time, so the names are walked newest
+        first and only until a committed one is found.
+        """
         fs, p = self._path(f"{self.root}/{table}")
         if not fs.exists(p):
-            return []
-        names = []
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("v="):
-                if fs.exists(self._path(f"{self.root}/{table}/{name}/_SUCCESS")[1]):
-                    names.append(name)
-        return sorted(names)
-
-    def current_path(self, table: str) -> str | None:
-        versions = self._versions(table)
-        return f"{self.root}/{table}/{versions[-1]}" if versions else None
+            return None
+        names = sorted(
+            (s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()),
+            reverse=True,
+        )
+        for name in names:
+            if name.startswith("v=") and fs.exists(self._path(f"{self.root}/{table}/{name}/_SUCCESS")[1]):
+                return f"{self.root}/{table}/{name}"
+        return None
 
     def exists(self, table: str) -> bool:
         return self.current_path(table) is not None

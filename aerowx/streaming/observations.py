@@ -28,6 +28,11 @@ from aerowx.streaming.sources import (
 # last-write-wins choice needs to compare a stored winner with a new copy.
 UPSERT_COLUMNS = bronze.BRONZE_OBSERVATION_COLUMNS + ["batch_pos", "completeness", "presence"]
 KEY = ["station_id", "obs_time"]
+HOURLY_COLUMNS = [
+    "station_id", "observation_hour", "observations", "flight_category", "avg_visibility_miles",
+    "avg_wind_speed_kt", "max_wind_gust_kt", "avg_ceiling_ft", "is_low_visibility_hour",
+    "is_high_wind_hour",
+]
 
 
 def merge_observations(spark: SparkSession, batch: DataFrame, bronze_root: str) -> list:
@@ -74,16 +79,34 @@ def read_bronze(spark: SparkSession, bronze_root: str) -> DataFrame:
 
 
 def refresh_hourly(
-    spark: SparkSession, bronze_root: str, hourly_root: str, airports: DataFrame, touched: list
+    spark: SparkSession,
+    bronze_root: str,
+    hourly_root: str,
+    airports: DataFrame,
+    touched_hours: DataFrame,
 ) -> None:
-    """Recompute hourly conditions of the touched observation dates from the
-    bronze table and swap in those date partitions."""
-    if not touched:
+    """Recompute the (station, hour) groups in ``touched_hours`` from the
+    bronze table and swap in their date partitions, keeping the other hours
+    of those dates as stored."""
+    keys = touched_hours.select("station_id", "observation_hour").distinct()
+    dates = distinct_values(keys.withColumn("obs_date", F.to_date("observation_hour")), "obs_date")
+    if not dates:
         return
-    obs = spark.read.parquet(bronze_root).where(F.col("obs_date").isin(*touched))
+    obs = spark.read.parquet(bronze_root).where(F.col("obs_date").isin(*dates))
+    obs = obs.withColumn("observation_hour", F.date_trunc("hour", F.col("obs_time"))).join(
+        keys, ["station_id", "observation_hour"], "left_semi"
+    )
     enriched = silver.enrich_observations(obs.select(*bronze.BRONZE_OBSERVATION_COLUMNS), airports)
-    hourly = hazards.hourly_conditions(enriched).withColumn("obs_date", F.to_date("observation_hour"))
-    overwrite_partitions(hourly, hourly_root, "obs_date")
+    fresh = hazards.hourly_conditions(enriched).select(*HOURLY_COLUMNS)
+    stored = read_if_exists(spark, hourly_root)
+    if stored is not None:
+        kept = stored.where(F.col("obs_date").isin(*dates)).join(
+            keys, ["station_id", "observation_hour"], "left_anti"
+        )
+        fresh = kept.select(*HOURLY_COLUMNS).unionByName(fresh)
+    # The merge reads the partitions it replaces: materialize it first.
+    merged = fresh.withColumn("obs_date", F.to_date("observation_hour")).checkpoint(eager=True)
+    overwrite_partitions(merged, hourly_root, "obs_date")
 
 
 def stream_hourly_conditions(
@@ -96,19 +119,17 @@ def stream_hourly_conditions(
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Keep hourly conditions current: each micro-batch upserts bronze and
-    rewrites the hours of the dates it touched, late and corrected reports
-    included."""
+    recomputes only the (station, hour) groups it touched, late and
+    corrected reports included."""
     stream = landed_stream(spark, landing_dir, "metar", max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        touched = merge_observations(spark, batch, bronze_root)
-        refresh_hourly(spark, bronze_root, hourly_root, airports, touched)
+        batch = batch.persist()
+        merge_observations(spark, batch, bronze_root)
+        hours = bronze.observation_records(batch).select(
+            "station_id", F.date_trunc("hour", F.col("obs_time")).alias("observation_hour")
+        )
+        refresh_hourly(spark, bronze_root, hourly_root, airports, hours)
+        batch.unpersist()
 
     run_to_completion(stream.writeStream.foreachBatch(apply), checkpoint)
-
-
-HOURLY_COLUMNS = [
-    "station_id", "observation_hour", "observations", "flight_category", "avg_visibility_miles",
-    "avg_wind_speed_kt", "max_wind_gust_kt", "avg_ceiling_ft", "is_low_visibility_hour",
-    "is_high_wind_hour",
-]
