@@ -9,7 +9,7 @@ from aerowx.functions import ladders as L
 from aerowx.operators.dimension import maybe_broadcast
 from aerowx.plans import bronze
 from aerowx.sources.layerstore import LayerStore
-from aerowx.streaming.sources import landed_stream, read_if_exists, run_to_completion
+from aerowx.streaming.sources import distinct_values, landed_stream, read_if_exists, run_to_completion
 
 LIVE_CONDITION_COLUMNS = [
     "station_id", "airport_name", "obs_time", "flt_cat", "flt_cat_rank", "max_wind_kt",
@@ -97,8 +97,9 @@ def hazard_alerts(
 
     Per micro-batch the earliest flagged copy of each observation is taken
     and observations already alerted are removed with an anti-join against
-    the alert table, so a replayed batch or a restart adds nothing twice and
-    later corrections never retract an alert.
+    the alert partitions of the batch's observation dates, so a replayed
+    batch or a restart adds nothing twice and later corrections never
+    retract an alert.
     """
     stream = landed_stream(spark, landing_dir, "metar", max_files_per_trigger)
     flagged = hazard_versions(stream)
@@ -109,10 +110,15 @@ def hazard_alerts(
                 F.struct("alerted_at", "is_low_visibility", "is_high_wind"),
                 F.struct("alerted_at", "batch_pos"),
             ).alias("a")
-        ).select("station_id", "obs_time", "a.*")
+        ).select("station_id", "obs_time", "a.*").withColumn("obs_date", F.to_date("obs_time"))
+        first = first.persist()
+        dates = distinct_values(first, "obs_date")
         existing = read_if_exists(spark, alerts_root)
-        if existing is not None:
-            first = first.join(existing.select("station_id", "obs_time"), ["station_id", "obs_time"], "left_anti")
-        first.select(*ALERT_COLUMNS).write.mode("append").parquet(alerts_root)
+        if existing is not None and dates:
+            # only the alert partitions of the batch's dates can hold a repeat
+            seen = existing.where(F.col("obs_date").isin(*dates)).select("station_id", "obs_time")
+            first = first.join(seen, ["station_id", "obs_time"], "left_anti")
+        first.select(*ALERT_COLUMNS, "obs_date").write.mode("append").partitionBy("obs_date").parquet(alerts_root)
+        first.unpersist()
 
     run_to_completion(flagged.writeStream.foreachBatch(apply), checkpoint)

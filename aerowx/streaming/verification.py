@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerowx.operators.dedup import last_write_wins
+from aerowx.operators.dedup import last_write_wins, latest_per_group
 from aerowx.plans import bronze, gold, silver
 from aerowx.sources.layerstore import LayerStore
 from aerowx.sources.schemas import METAR_REPORTS, TAF_BULLETINS
@@ -87,13 +87,32 @@ def merge_bulletins(spark: SparkSession, batch: DataFrame, bulletin_root: str) -
     return touched
 
 
-def refresh_board(spark: SparkSession, tables: PartitionedTables, airports: DataFrame, stations: list) -> None:
-    """Recompute the risk board rows of ``stations``."""
+def refresh_board(
+    spark: SparkSession, tables: PartitionedTables, airports: DataFrame, stations: list, obs_dates: list
+) -> None:
+    """Recompute the risk board rows of ``stations``.
+
+    A station's newest observation is the newest of its bronze rows on the
+    dates this batch rebuilt and its previous board row when that lies on
+    another date; accuracy comes from the partial sums. Neither reads the
+    station's whole history.
+    """
     if not stations or not path_exists(spark, tables.observations):
         return
-    obs = spark.read.parquet(tables.observations).where(F.col("station_id").isin(*stations))
+    store = LayerStore(spark, tables.board)
+    board = store.read("board")
+    obs = read_rows(spark, tables.observations, "station_id").where(F.col("station_id").isin(*stations))
+    if board is not None:
+        obs = obs.where(F.col("obs_date").isin(*obs_dates)) if obs_dates else obs.limit(0)
     enriched = silver.enrich_observations(obs.select(*bronze.BRONZE_OBSERVATION_COLUMNS), airports)
-    conditions = gold.latest_conditions(enriched)
+    latest_cols = ["station_id", "obs_time", "flt_cat_rank", "max_wind_kt"]
+    candidates = enriched.select(*latest_cols)
+    if board is not None:
+        previous = board.where(F.col("station_id").isin(*stations))
+        if obs_dates:
+            previous = previous.where(~F.to_date("obs_time").isin(*obs_dates))
+        candidates = candidates.unionByName(previous.select(*latest_cols))
+    conditions = latest_per_group(candidates, ["station_id"], "obs_time")
     if path_exists(spark, tables.accuracy_parts):
         accuracy = accuracy_from_tables(spark, tables, stations)
     else:
@@ -101,8 +120,6 @@ def refresh_board(spark: SparkSession, tables: PartitionedTables, airports: Data
             [], "station_id string, wind_accuracy_rate double, avg_wind_error_kt double, total_verifications long"
         )
     fresh = gold.risk_scores(conditions, accuracy).select(*LIVE_RISK_COLUMNS)
-    store = LayerStore(spark, tables.board)
-    board = store.read("board")
     if board is not None:
         fresh = board.join(fresh.select("station_id"), ["station_id"], "left_anti").unionByName(fresh)
     store.write("board", fresh)
@@ -136,7 +153,7 @@ def stream_verification(
         if with_board:
             stations = distinct_values(changed_obs, "station_id")
             stations += distinct_values(bronze.bulletin_records(t_rows), "station_id")
-            refresh_board(spark, tables, airports, sorted(set(stations)))
+            refresh_board(spark, tables, airports, sorted(set(stations)), obs_dates)
         batch.unpersist()
 
     run_to_completion(envelope(metar, taf).writeStream.foreachBatch(apply), checkpoint)
