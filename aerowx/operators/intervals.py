@@ -34,12 +34,18 @@ def point_in_interval_join(
     time: str,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     max_buckets: int = DEFAULT_MAX_BUCKETS,
+    bounds_superset: DataFrame | None = None,
 ) -> DataFrame:
     """Inner join of ``intervals`` and ``points`` on ``key`` and start <= time < end.
 
     Column names of the two inputs must be disjoint apart from ``key``,
     which appears once in the result. Intervals with a NULL bound or
     ``end <= start`` match nothing and are dropped first.
+
+    ``bounds_superset`` (columns ``start`` and ``end``) may hold the bounds
+    of a cheaper frame known to contain every interval, such as the periods
+    of all landed bulletins before deduplication; the long-interval check
+    then runs on it instead of on ``intervals``.
     """
     width = float(bucket_seconds) * 1_000_000.0
     iv = intervals.where(
@@ -59,7 +65,20 @@ def point_in_interval_join(
 
     in_range = (F.col(time) >= F.col(start)) & (F.col(time) < F.col(end))
     bucketed = exploded.join(bucketed_pts, [key, "_bucket"], "inner").where(in_range).drop("_bucket")
-    if long.limit(1).count() == 0:
+    check = long if bounds_superset is None else _long_only(
+        bounds_superset.withColumnRenamed("start", start).withColumnRenamed("end", end),
+        start, end, width, max_buckets,
+    )
+    if check.limit(1).count() == 0:
         return bucketed
     plain = long.join(pts, [key], "inner").where(in_range)
     return bucketed.unionByName(plain)
+
+
+def _long_only(bounds: DataFrame, start: str, end: str, width: float, max_buckets: int) -> DataFrame:
+    lo = F.floor(F.unix_micros(F.col(start)) / F.lit(width))
+    hi = F.floor((F.unix_micros(F.col(end)) - F.lit(1)) / F.lit(width))
+    return bounds.where(
+        F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(end) > F.col(start))
+        & (hi - lo >= max_buckets)
+    )

@@ -93,10 +93,14 @@ def forecast_flight_category(period_details: DataFrame) -> DataFrame:
     )
 
 
-def categorized_pairs(period_details: DataFrame, enriched: DataFrame) -> DataFrame:
+def categorized_pairs(
+    period_details: DataFrame, enriched: DataFrame, period_bounds_superset: DataFrame | None = None
+) -> DataFrame:
     """Verification pairs carrying the period's forecast flight category."""
     periods = with_forecast_category(period_details)
-    return silver.verification_pairs(periods, enriched, extra_period_columns=["forecast_flt_cat"])
+    return silver.verification_pairs(
+        periods, enriched, extra_period_columns=["forecast_flt_cat"], period_bounds_superset=period_bounds_superset
+    )
 
 
 def category_matched(forecast: str = "forecast_flt_cat", actual: str = "actual_flt_cat") -> Column:

@@ -74,7 +74,13 @@ class WeatherLayers:
 
     @cached_property
     def forecast_actuals(self) -> DataFrame:
-        return silver.forecast_actuals(self.forecast_periods, self.enriched_observations)
+        return silver.forecast_actuals(
+            self.forecast_periods, self.enriched_observations, self.landed_period_bounds
+        )
+
+    @cached_property
+    def landed_period_bounds(self) -> DataFrame:
+        return silver.landed_period_bounds(self.taf_bulletins)
 
     # gold (unordered forms; the report functions order them)
     @cached_property
@@ -88,7 +94,9 @@ class WeatherLayers:
     # hazards
     @cached_property
     def categorized_pairs(self) -> DataFrame:
-        return hazards.categorized_pairs(self.period_details, self.enriched_observations)
+        return hazards.categorized_pairs(
+            self.period_details, self.enriched_observations, self.landed_period_bounds
+        )
 
     @cached_property
     def low_visibility_events(self) -> DataFrame:

@@ -10,6 +10,7 @@ from aerowx.functions import ladders as L
 from aerowx.functions import parsing as P
 from aerowx.operators.dimension import attach
 from aerowx.operators.intervals import point_in_interval_join
+from aerowx.plans.bronze import parsed_periods
 from aerowx.plans.sqlbase import with_ctes
 
 ENRICHED_OBSERVATION_COLUMNS = [
@@ -168,6 +169,7 @@ def verification_pairs(
     observations: DataFrame,
     extra_period_columns: list[str] = (),
     extra_observation_columns: list[str] = (),
+    period_bounds_superset: DataFrame | None = None,
 ) -> DataFrame:
     """Every (period, observation) of one station with the observation inside
     the period's half-open validity interval, with wind and visibility scores.
@@ -198,7 +200,8 @@ def verification_pairs(
         F.col("ceiling_ft").alias("actual_ceiling_ft"),
     )
     pairs = point_in_interval_join(
-        per, obs, "station_id", "period_valid_from", "period_valid_to", "actual_obs_time"
+        per, obs, "station_id", "period_valid_from", "period_valid_to", "actual_obs_time",
+        bounds_superset=period_bounds_superset,
     )
     w_err = wind_error("forecast_wind_speed_kt", "actual_wind_speed_kt")
     v_err = visibility_error("forecast_visibility_miles", "actual_visibility_miles")
@@ -213,9 +216,24 @@ def verification_pairs(
     )
 
 
-def forecast_actuals(periods: DataFrame, observations: DataFrame) -> DataFrame:
+def forecast_actuals(
+    periods: DataFrame, observations: DataFrame, period_bounds_superset: DataFrame | None = None
+) -> DataFrame:
     """The silver pair table, keyed by ``forecast_actual_id``."""
-    return verification_pairs(periods, observations).select(*FORECAST_ACTUAL_COLUMNS)
+    return verification_pairs(
+        periods, observations, period_bounds_superset=period_bounds_superset
+    ).select(*FORECAST_ACTUAL_COLUMNS)
+
+
+def landed_period_bounds(taf_bulletins: DataFrame) -> DataFrame:
+    """Validity bounds (``start``, ``end``) of every period of every landed
+    bulletin, before deduplication: a superset of the silver periods' bounds
+    that needs no shuffle."""
+    periods = F.explode(parsed_periods(F.col("fcsts")))
+    return taf_bulletins.select(periods.alias("p")).select(
+        P.epoch_timestamp(F.col("p.timeFrom")).alias("start"),
+        P.epoch_timestamp(F.col("p.timeTo")).alias("end"),
+    )
 
 
 # Cross-check statements (DuckDB SQL) of what the silver tables hold.
