@@ -140,13 +140,14 @@ def surviving_bulletins(taf_bulletins: DataFrame) -> DataFrame:
     return kept.withColumn("periods", parsed_periods(F.col("forecast_periods_json")))
 
 
-def bronze_forecasts(taf_bulletins: DataFrame) -> DataFrame:
-    """The bronze forecast table: one row per station and issue time.
+def forecast_table(survivors: DataFrame) -> DataFrame:
+    """Bronze forecast columns of surviving bulletins (one per station and
+    issue time, with their period JSON).
 
     ``init_*`` describe the first element of the period array in array
     order (not necessarily the earliest period).
     """
-    b = surviving_bulletins(taf_bulletins)
+    b = survivors.withColumn("periods", parsed_periods(F.col("forecast_periods_json")))
     first = F.get(F.col("periods"), 0)
     return b.select(
         "station_id", "issue_time", "bulletin_time", "ingested_at", "valid_from_epoch",
@@ -160,6 +161,11 @@ def bronze_forecasts(taf_bulletins: DataFrame) -> DataFrame:
     )
 
 
+def bronze_forecasts(taf_bulletins: DataFrame) -> DataFrame:
+    """The bronze forecast table: one row per station and issue time."""
+    return forecast_table(surviving_bulletins(taf_bulletins).drop("periods"))
+
+
 # Cross-check statements (DuckDB SQL) of what the bronze tables hold.
 BRONZE_OBSERVATIONS_SQL = with_ctes(["bronze_obs"], "SELECT * FROM bronze_obs")
 

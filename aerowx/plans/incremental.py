@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerowx.functions import parsing as P
+from aerowx.operators.dedup import last_write_wins
 from aerowx.operators.intervals import point_in_interval_join
 from aerowx.plans import bronze, gold, silver
 
@@ -85,31 +85,57 @@ def read_rows(spark: SparkSession, path: str, key: str) -> DataFrame:
     return spark.read.parquet(path).where(F.col(key).isNotNull())
 
 
-def rebuild_bronze(
-    spark: SparkSession,
-    tables: PartitionedTables,
-    metar_reports: DataFrame,
-    taf_bulletins: DataFrame,
-    obs_dates: list,
-    issue_dates: list,
-) -> None:
-    """Rebuild the bronze partitions of the given dates from every landed
-    record of those dates."""
-    if obs_dates:
-        obs = bronze.bronze_observations(
-            metar_reports.where(F.to_date(P.instant("reportTime")).isin(*obs_dates))
-        ).withColumn("obs_date", F.to_date("obs_time"))
-        overwrite_partitions(with_date_markers(spark, obs, "obs_date", obs_dates), tables.observations, "obs_date")
-    if issue_dates:
-        taf = bronze.bronze_forecasts(
-            taf_bulletins.where(F.to_date(P.instant("issueTime")).isin(*issue_dates))
-        ).withColumn("issue_date", F.to_date("issue_time"))
-        overwrite_partitions(with_date_markers(spark, taf, "issue_date", issue_dates), tables.bulletins, "issue_date")
+# Stored bronze columns: the bronze values plus what last-write-wins needs
+# to compare a stored winner with a newly landed copy.
+OBSERVATION_COLUMNS = bronze.BRONZE_OBSERVATION_COLUMNS + ["batch_pos", "completeness", "presence"]
+BULLETIN_COLUMNS = [
+    "station_id", "issue_time", "bulletin_time", "ingested_at", "valid_from_epoch",
+    "valid_to_epoch", "forecast_periods_json", "raw_taf", "latitude", "longitude",
+    "elevation_ft", "is_most_recent", "batch_pos", "completeness", "presence",
+]
+
+
+def _merge(spark: SparkSession, records: DataFrame, path: str, key: list[str], date_col: str) -> list:
+    touched = distinct_values(records, date_col)
+    if not touched:
+        return []
+    current = read_if_exists(spark, path)
+    candidates = records
+    if current is not None:
+        stored = current.where(F.col(date_col).isin(*touched)).select(*records.columns)
+        candidates = stored.unionByName(records)
+    # The merge reads the partitions it replaces, so the result is
+    # materialized (reliable checkpoint) before the swap.
+    merged = last_write_wins(candidates, key, bronze.newest_first()).checkpoint(eager=True)
+    overwrite_partitions(merged, path, date_col)
+    return touched
+
+
+def merge_observations(spark: SparkSession, landed: DataFrame, path: str) -> list:
+    """Merge newly landed observation rows into the stored bronze winners of
+    the dates they touch; returns those dates.
+
+    Last-write-wins is associative, so merging the new copies with the
+    stored winners equals deduplicating every copy ever landed, and only the
+    new rows and the touched partitions are read.
+    """
+    records = bronze.observation_records(landed).select(*OBSERVATION_COLUMNS)
+    return _merge(spark, records.withColumn("obs_date", F.to_date("obs_time")), path,
+                  ["station_id", "obs_time"], "obs_date")
+
+
+def merge_bulletins(spark: SparkSession, landed: DataFrame, path: str) -> list:
+    """Merge newly landed bulletin rows into the stored bronze winners of the
+    issue dates they touch; returns those dates."""
+    records = bronze.bulletin_records(landed).select(*BULLETIN_COLUMNS)
+    return _merge(spark, records.withColumn("issue_date", F.to_date("issue_time")), path,
+                  ["station_id", "issue_time"], "issue_date")
 
 
 def bronze_tables(spark: SparkSession, tables: PartitionedTables) -> tuple[DataFrame, DataFrame]:
+    """The stored bronze tables with their declared columns."""
     bo = read_rows(spark, tables.observations, "station_id").select(*bronze.BRONZE_OBSERVATION_COLUMNS)
-    bf = read_rows(spark, tables.bulletins, "station_id").select(*bronze.BRONZE_FORECAST_COLUMNS)
+    bf = bronze.forecast_table(read_rows(spark, tables.bulletins, "station_id"))
     return bo, bf
 
 

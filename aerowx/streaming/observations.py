@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerowx.operators.dedup import last_write_wins
 from aerowx.plans import bronze, hazards, silver
+from aerowx.plans.incremental import OBSERVATION_COLUMNS, merge_observations
 from aerowx.streaming.sources import (
     distinct_values,
     landed_stream,
@@ -26,8 +26,7 @@ from aerowx.streaming.sources import (
 
 # Columns of the incremental bronze table: bronze columns plus what the
 # last-write-wins choice needs to compare a stored winner with a new copy.
-UPSERT_COLUMNS = bronze.BRONZE_OBSERVATION_COLUMNS + ["batch_pos", "completeness", "presence"]
-KEY = ["station_id", "obs_time"]
+UPSERT_COLUMNS = OBSERVATION_COLUMNS
 HOURLY_COLUMNS = [
     "station_id", "observation_hour", "observations", "flight_category", "avg_visibility_miles",
     "avg_wind_speed_kt", "max_wind_gust_kt", "avg_ceiling_ft", "is_low_visibility_hour",
@@ -35,29 +34,6 @@ HOURLY_COLUMNS = [
 ]
 
 
-def merge_observations(spark: SparkSession, batch: DataFrame, bronze_root: str) -> list:
-    """Merge one micro-batch of landed observation rows into the bronze table.
-
-    Returns the observation dates the batch touched.
-    """
-    records = bronze.observation_records(batch).select(*UPSERT_COLUMNS).withColumn(
-        "obs_date", F.to_date("obs_time")
-    )
-    touched = distinct_values(records, "obs_date")
-    if not touched:
-        return []
-    current = read_if_exists(spark, bronze_root)
-    candidates = records
-    if current is not None:
-        stored = current.where(F.col("obs_date").isin(*touched)).select(*UPSERT_COLUMNS, "obs_date")
-        candidates = stored.unionByName(records)
-    # The merge reads the partitions it replaces, so the result is
-    # materialized (reliable checkpoint) before the swap.
-    merged = last_write_wins(candidates, KEY, bronze.newest_first()).checkpoint(eager=True)
-    overwrite_partitions(merged, bronze_root, "obs_date")
-    return touched
-
-
 def upsert_observations(
     spark: SparkSession,
     landing_dir: str,

@@ -21,18 +21,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerowx.operators.dedup import last_write_wins, latest_per_group
+from aerowx.operators.dedup import latest_per_group
 from aerowx.plans import bronze, gold, silver
 from aerowx.sources.layerstore import LayerStore
 from aerowx.sources.schemas import METAR_REPORTS, TAF_BULLETINS
-from aerowx.streaming.observations import merge_observations
 from aerowx.plans.incremental import (
     PartitionedTables,
+    merge_bulletins,
+    merge_observations,
     distinct_values,
     issue_dates_covering,
-    overwrite_partitions,
     path_exists,
-    read_if_exists,
     read_rows,
     refresh_pairs,
     refresh_periods,
@@ -40,11 +39,6 @@ from aerowx.plans.incremental import (
 from aerowx.plans.incremental import accuracy as accuracy_from_tables
 from aerowx.streaming.sources import landed_stream, run_to_completion
 
-BULLETIN_COLUMNS = [
-    "station_id", "issue_time", "bulletin_time", "ingested_at", "valid_from_epoch",
-    "valid_to_epoch", "forecast_periods_json", "raw_taf", "latitude", "longitude",
-    "elevation_ft", "is_most_recent", "batch_pos", "completeness", "presence",
-]
 STREAM_PAIR_COLUMNS = [
     "forecast_actual_id", "station_id", "taf_issue_time", "period_sequence", "actual_obs_time",
     "forecast_wind_speed_kt", "actual_wind_speed_kt", "wind_speed_error_kt",
@@ -68,25 +62,6 @@ def envelope(metar: DataFrame, taf: DataFrame) -> DataFrame:
     )
 
 
-def merge_bulletins(spark: SparkSession, batch: DataFrame, bulletin_root: str) -> list:
-    """Merge landed bulletin rows into the bronze bulletin table; returns the
-    issue dates touched."""
-    records = bronze.bulletin_records(batch).select(*BULLETIN_COLUMNS).withColumn(
-        "issue_date", F.to_date("issue_time")
-    )
-    touched = distinct_values(records, "issue_date")
-    if not touched:
-        return []
-    current = read_if_exists(spark, bulletin_root)
-    candidates = records
-    if current is not None:
-        stored = current.where(F.col("issue_date").isin(*touched)).select(*BULLETIN_COLUMNS, "issue_date")
-        candidates = stored.unionByName(records)
-    merged = last_write_wins(candidates, ["station_id", "issue_time"], bronze.newest_first()).checkpoint(eager=True)
-    overwrite_partitions(merged, bulletin_root, "issue_date")
-    return touched
-
-
 def refresh_board(
     spark: SparkSession, tables: PartitionedTables, airports: DataFrame, stations: list, obs_dates: list
 ) -> None:
