@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from aerowx.operators.dedup import last_write_wins
 from aerowx.operators.intervals import point_in_interval_join
-from aerowx.plans import bronze, gold, silver
+from aerowx.plans import bronze, gold, quality, silver
 
 
 class PartitionedTables:
@@ -40,6 +40,8 @@ class PartitionedTables:
         self.periods = f"{root}/forecast_periods"
         self.pairs = f"{root}/forecast_actuals"
         self.accuracy_parts = f"{root}/accuracy_parts"
+        self.observation_checks = f"{root}/bronze_observation_checks"
+        self.bulletin_checks = f"{root}/bronze_forecast_checks"
         self.board = f"{root}/risk_board"
 
 
@@ -216,3 +218,37 @@ def accuracy(spark: SparkSession, tables: PartitionedTables, stations: list | No
     if stations is not None:
         parts = parts.where(F.col("station_id").isin(*stations))
     return gold.accuracy_from_parts(parts)
+
+
+def refresh_bronze_checks(spark: SparkSession, tables: PartitionedTables, obs_dates: list, issue_dates: list) -> None:
+    """Recompute the bronze check partials of the touched dates."""
+    bo, bf = bronze_tables_with_dates(spark, tables)
+    if obs_dates and bo is not None:
+        parts = quality.check_parts(bo.where(F.col("obs_date").isin(*obs_dates)), "bronze_observations", "obs_date")
+        overwrite_partitions(parts, tables.observation_checks, "obs_date")
+    if issue_dates and bf is not None:
+        parts = quality.check_parts(bf.where(F.col("issue_date").isin(*issue_dates)), "bronze_forecasts", "issue_date")
+        overwrite_partitions(parts, tables.bulletin_checks, "issue_date")
+
+
+def bronze_tables_with_dates(spark: SparkSession, tables: PartitionedTables):
+    """Stored bronze tables with their declared columns and date column."""
+    bo = bf = None
+    if path_exists(spark, tables.observations):
+        bo = read_rows(spark, tables.observations, "station_id").select(
+            *bronze.BRONZE_OBSERVATION_COLUMNS, "obs_date"
+        )
+    if path_exists(spark, tables.bulletins):
+        b = read_rows(spark, tables.bulletins, "station_id")
+        bf = bronze.forecast_table(b).withColumn("issue_date", F.to_date("issue_time"))
+    return bo, bf
+
+
+def bronze_gate(spark: SparkSession, tables: PartitionedTables) -> bool:
+    """Whether every declared bronze check passes, from the stored partials."""
+    if not (path_exists(spark, tables.observation_checks) and path_exists(spark, tables.bulletin_checks)):
+        return False
+    report = quality.checks_from_parts(
+        spark.read.parquet(tables.observation_checks), "bronze_observations"
+    ).unionByName(quality.checks_from_parts(spark.read.parquet(tables.bulletin_checks), "bronze_forecasts"))
+    return quality.quality_gate(report).first()["passed"]

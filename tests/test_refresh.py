@@ -111,3 +111,17 @@ def test_backfill_rewrites_only_its_dates(spark, scratch):
     assert sorted(map(tuple, kept.collect()), key=repr) == sorted(
         map(tuple, first.select("station_id", "obs_time", "raw_ob").collect()), key=repr
     )
+
+
+def test_check_partials_add_up_to_the_checks(spark):
+    from aerowx.plans import quality
+
+    for scale in ("sf0.01", "odd"):
+        bo = bronze.bronze_observations(tables.metar_reports(spark, data_dir(scale))).withColumn(
+            "obs_date", F.to_date("obs_time")
+        )
+        whole = quality.check_report({"bronze_observations": bo.drop("obs_date")})
+        parts = quality.checks_from_parts(
+            quality.check_parts(bo, "bronze_observations", "obs_date"), "bronze_observations"
+        )
+        assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, parts.collect()))
