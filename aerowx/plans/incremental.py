@@ -134,13 +134,6 @@ def merge_bulletins(spark: SparkSession, landed: DataFrame, path: str) -> list:
                   ["station_id", "issue_time"], "issue_date")
 
 
-def bronze_tables(spark: SparkSession, tables: PartitionedTables) -> tuple[DataFrame, DataFrame]:
-    """The stored bronze tables with their declared columns."""
-    bo = read_rows(spark, tables.observations, "station_id").select(*bronze.BRONZE_OBSERVATION_COLUMNS)
-    bf = bronze.forecast_table(read_rows(spark, tables.bulletins, "station_id"))
-    return bo, bf
-
-
 def refresh_enriched(spark: SparkSession, tables: PartitionedTables, airports: DataFrame, dates: list) -> None:
     if not dates:
         return
