@@ -1,4 +1,11 @@
-"""Sources and sinks: table readers, response decoding, raw JSON landing."""
+"""Sources and sinks.
+
+* ``tables``     -- readers for the landed Parquet tables, explicit schemas.
+* ``schemas``    -- those schemas and the raw JSON record layouts.
+* ``rawfiles``   -- recursive JSON scans with reject reporting, the airport
+  CSV, lineage stamping.
+* ``layerstore`` -- layer tables fully replaced atomically as new versions.
+"""
 
 from aerowx.sources.tables import (
     airport_directory,
