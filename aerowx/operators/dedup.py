@@ -30,13 +30,9 @@ def latest_per_group(
 ) -> DataFrame:
     """Rows holding the greatest ``order`` value of their group (top-1).
 
-    Computed as a hash aggregate of max(order) per group -- partial
-    aggregation collapses a hot group map-side, so no single task receives a
-    whole group -- joined back on (group, order). Remaining ties are broken
-    with ``tie_break`` over the fine-grained (group, order) key.
+    A ``row_number`` filter: Spark plans a partial group limit before the
+    shuffle, so each map task forwards at most one row per group and a hot
+    group (one station holding a third of all rows) is collapsed map-side;
+    only those few rows are shuffled. Ties are broken by ``tie_break``.
     """
-    newest = df.groupBy(*group).agg(F.max(order).alias(order))
-    top = df.join(newest, [*group, order], "left_semi")
-    if tie_break:
-        top = last_write_wins(top, [*group, order], tie_break)
-    return top
+    return last_write_wins(df, group, [F.col(order).desc_nulls_last(), *tie_break])
