@@ -61,3 +61,17 @@ def test_airports_csv_and_lineage(spark, scratch):
     ).first()
     assert stamped._meta.data_type == "metar" and stamped._meta.source == "noaa_awc"
     assert stamped._meta.ingested_at == dt.datetime(2026, 3, 12, 23, 21, 28)
+
+
+def test_landing_quarantines_rejected_bodies(spark, scratch):
+    from aerowx import jobs
+
+    root = data_dir("sf0.01")
+    decoded = jobs.land_raw_feeds(spark, root, raw_root=f"{scratch}/raw")
+    quarantined = spark.read.parquet(f"{scratch}/raw/_quarantine")
+    rejects = jobs.response_rejects(spark, root, quarantine_root=f"{scratch}/q")
+    assert quarantined.count() == rejects.count() > 0
+    assert set(quarantined.columns) == {"response_id", "feed", "http_status", "reason"}
+    # every decoded record landed under its feed and event-date folders
+    landed = spark.read.text(f"{scratch}/raw/data_type=*/year=*/month=*/day=*")
+    assert landed.count() == decoded.count()
