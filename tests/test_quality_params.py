@@ -44,3 +44,17 @@ def test_stale_stations_threshold(spark):
     stale = jobs.stale_stations(spark, root, as_of=newest, max_age_hours=0.5).collect()
     want = {r.station_id for r in conditions if (newest - r.obs_time).total_seconds() >= 1800}
     assert {r.station_id for r in stale} == want
+
+
+def test_lookback_window_bounds(spark):
+    root = data_dir("odd")
+    bronze = jobs.bronze_observations(spark, root).select("station_id", "obs_time").toPandas()
+    at = bronze.obs_time.quantile(0.5).to_pydatetime()
+    got = {(r.station_id, r.obs_time) for r in jobs.lookback_window(spark, root, hours=1, as_of=at).collect()}
+    lo = at - dt.timedelta(hours=1)
+    want = {
+        (r.station_id, r.obs_time.to_pydatetime())
+        for r in bronze.itertuples()
+        if lo < r.obs_time.to_pydatetime() <= at
+    }
+    assert got == want and got
