@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerowx.llm import language, quality, sharding
+from aerowx.llm import language, neardup, quality, repeats, sharding
 
 # Rows of whole texts that one Arrow batch hands to a Python task.
 TEXTS_PER_BATCH = 1000
@@ -40,3 +40,21 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The training shard of every document."""
     return sharding.place(table(spark, folder, "documents").select("doc_id"), "doc_id", TRAINING_SHARDS)
+
+
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate documents: those that share most of their
+    four-word shingles, directly or through others."""
+    return neardup.link_texts(table(spark, folder, "documents"), size=4)
+
+
+def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that occur elsewhere."""
+    left = repeats.remove_repeats(table(spark, folder, "documents"))
+    return left.select(
+        "doc_id",
+        (F.octet_length("kept_bytes") + F.col("n_removed")).alias("n_bytes"),
+        "n_removed",
+        "n_spans",
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
