@@ -14,12 +14,13 @@ it has in the language where it is most frequent.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from aerowx.llm.bytetext import blocks, mix, pair, signed
 
@@ -143,8 +144,9 @@ def learn(labelled: DataFrame) -> LanguageFilter:
     return LanguageFilter(langs, [grams[codes == at] for at in range(len(langs))])
 
 
-def identify(texts: DataFrame, model: LanguageFilter, key: str = "doc_id") -> DataFrame:
-    """Return ``key``, lang_pred string and score double for every row.
+def identify(texts: DataFrame, model: LanguageFilter, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Return lang_pred string and score double for every row, after the
+    columns to carry along.
 
     A text that is null or has no letter is undetermined, with score 0; so is
     every text if nothing was learned. The score is the winner's share of all
@@ -168,12 +170,12 @@ def identify(texts: DataFrame, model: LanguageFilter, key: str = "doc_id") -> Da
                 best, score = np.zeros(rows.num_rows, int), np.zeros(rows.num_rows)
             best = np.where(lettered, best, len(own.langs))
             yield pa.record_batch(
-                [rows.column(key), pa.array(names[best], pa.string()), pa.array(np.where(lettered, np.clip(score, 0, 1), 0.0))],
-                [key, "lang_pred", "score"],
+                [*rows.columns[1:], pa.array(names[best], pa.string()), pa.array(np.where(lettered, np.clip(score, 0, 1), 0.0))],
+                [*carry, "lang_pred", "score"],
             )
 
-    kind = texts.schema[key].dataType.simpleString()
-    return texts.select(key, "text").mapInArrow(predict, f"`{key}` {kind}, lang_pred string, score double")
+    fields = [*(texts.schema[c] for c in carry), StructField("lang_pred", StringType()), StructField("score", DoubleType())]
+    return texts.select("text", *carry).toDF("text", *(f"carried{n}" for n in range(len(carry)))).mapInArrow(predict, StructType(fields))
 
 
 def is_held_out(key: str = "doc_id"):

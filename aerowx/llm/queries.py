@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerowx.llm import language, neardup, quality, repeats, sharding
+from aerowx.llm import decontaminate, language, neardup, pieces, quality, repeats, sharding
 
 # Rows of whole texts that one Arrow batch hands to a Python task.
 TEXTS_PER_BATCH = 1000
@@ -17,9 +17,14 @@ TEXTS_PER_BATCH = 1000
 TRAINING_SHARDS = tuple(f"shard-{n:03d}" for n in range(64))
 
 
-def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of the folder; texts reach Python tasks in small batches."""
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand whole texts to Python tasks in batches that stay small."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_PER_BATCH))
+
+
+def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -58,3 +63,14 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
         "n_spans",
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, as it is or with other values."""
+    return decontaminate.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The piece ids of every document, and whether they decode to its text."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    return pieces.round_trip(documents, pieces.load_pieces()).select("doc_id", "ids", "exact")

@@ -8,8 +8,8 @@ others go on to a longer string, until it has the wanted length.
 
 A corpus has too many positions to sort them all, so the first round works on
 a sample that cannot miss anything. Each window of the wanted length has one
-string of three quarters of that length which has the smallest name in it;
-equal windows have equal such strings at the same place. Only these positions
+string ``SAMPLED_BYTES`` shorter which has the smallest name in it; equal
+windows have equal such strings at the same place. Only these positions
 are ranked, one for some fifty bytes. Neighbouring windows that share the
 position form a run, and runs that are equal as a whole are settled together.
 Windows of runs that share the string but differ as a whole go on to the second
@@ -29,6 +29,8 @@ from aerowx.llm.bytetext import BYTE_NAMES, blocks, pair, signed
 from aerowx.llm.worktable import written
 
 MIN_BYTES = 400
+# The first round ranks about one position in half as many bytes.
+SAMPLED_BYTES = 100
 
 
 def ranks(data: np.ndarray, lengths: tuple[int, ...]) -> list[np.ndarray]:
@@ -58,7 +60,7 @@ def smallest_within(names: np.ndarray, width: int) -> np.ndarray:
 
 def _sample(size: int):
     """Runs of windows that share their smallest string, for each text."""
-    part = max(1, size * 3 // 4)
+    part = max(size - SAMPLED_BYTES, (size + 1) // 2)
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, starts in blocks(batches):
