@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerowx.llm import decontaminate, language, neardup, pieces, quality, repeats, sharding
+from aerowx.llm import decontaminate, language, neardup, pieces, quality, repeats, sharding, tokenstore
+from aerowx.session import new_work_dir
 
 # Rows of whole texts that one Arrow batch hands to a Python task.
 TEXTS_PER_BATCH = 1000
@@ -74,3 +75,12 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The piece ids of every document, and whether they decode to its text."""
     documents = table(spark, folder, "documents").select("doc_id", "text")
     return pieces.round_trip(documents, pieces.load_pieces()).select("doc_id", "ids", "exact")
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token ids, written in order of doc_id and read back:
+    where they start, how many they are, and their checksum."""
+    path = new_work_dir(spark, "token-ids")
+    tokenstore.write_tokens(table(spark, folder, "documents"), path)
+    sums = tokenstore.with_checksums(tokenstore.read_tokens(spark, path))
+    return sums.select("doc_id", "start", "n_tokens", "ids_crc32")
