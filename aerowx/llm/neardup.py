@@ -6,12 +6,16 @@ earliest. So registers are minima that merge by taking the smaller, and two
 sets agree in a register about as often as their similarity. Kept are only the
 steps of an exponential scale, cut off at both ends: one byte a register.
 
-Texts whose registers agree over a whole band meet in a bucket. Two hubs of
-each bucket are compared with all its members, which links a group of copies at
-a cost in proportion to its size. Members that are still apart then meet
-pairwise, in blocks of a bounded size, so that no link is lost. Each pair is
-first estimated from its registers by likelihood, given both sizes; only pairs
-that can't well be similar enough are dropped. Then the full sets decide.
+Texts whose registers agree over a whole band meet in a bucket, where each is
+compared with two hubs; what may be similar enough joins a cluster. This takes
+a time in proportion to the members, and covers nearly all of a group of
+copies. Members of a bucket that are still in different clusters then meet
+pairwise, in blocks of a bounded size, so that no pair is missed. Pairs are
+estimated from their registers by likelihood, given both sizes.
+
+Last, the full sets decide within each cluster, again in blocks. Once two texts
+are known to be connected they aren't compared, and each block reports only as
+many links as it takes to connect its texts.
 """
 
 from __future__ import annotations
@@ -42,9 +46,10 @@ LOWEST_STEP = -30
 # similarity than at the best lower one.
 HOPELESS = 12.0
 
-# Members of a bucket compared at once, and pairs that a task verifies.
-BLOCK_MEMBERS = 1000
-BLOCK_PAIRS = 5000
+# Members of a bucket or a cluster in each of the two parts that meet in a block.
+BLOCK_MEMBERS = 500
+# Rows that a task takes at once, from as many buckets or clusters as that are.
+TASK_ROWS = 2000
 
 _GAP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -119,6 +124,9 @@ def plausible(marks_a: np.ndarray, marks_b: np.ndarray, n_a: np.ndarray, n_b: np
     """Whether pairs may reach ``percent``, by the joint likelihood of their
     registers given the sizes of both sets."""
     wanted = percent / 100
+    # Far fewer equal registers than the wanted share settle a pair at once.
+    good = (100 * np.minimum(n_a, n_b) >= percent * np.maximum(n_a, n_b)) & ((marks_a == marks_b).mean(1) > wanted - 0.35)
+    marks_a, marks_b, n_a, n_b = marks_a[good], marks_b[good], n_a[good], n_b[good]
     share_a, share_b = n_a / (n_a + n_b), n_b / (n_a + n_b)
     above = (marks_a > marks_b).sum(1)
     below = (marks_a < marks_b).sum(1)
@@ -133,67 +141,78 @@ def plausible(marks_a: np.ndarray, marks_b: np.ndarray, n_a: np.ndarray, n_b: np
 
     best = np.max([likelihood(x) for x in np.linspace(0, wanted, 17)], axis=0)
     near = np.max([likelihood(x) for x in np.linspace(wanted, 1, 5)], axis=0)
-    return (best - near < HOPELESS) & (100 * np.minimum(n_a, n_b) >= percent * np.maximum(n_a, n_b))
-
-
-def _as_marks(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, REGISTERS)
+    good[good] = best - near < HOPELESS
+    return good
 
 
 def _filter_plausible(percent: int):
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            marks = [_as_marks(rows.column(c)) for c in ("marks_a", "marks_b")]
+            marks = [np.frombuffer(b"".join(rows.column(c).to_pylist()), np.uint8).reshape(-1, REGISTERS) for c in ("marks_a", "marks_b")]
             sizes = [rows.column(c).to_numpy(zero_copy_only=False) for c in ("n_a", "n_b")]
             yield rows.select(["a", "b"]).filter(pa.array(plausible(*marks, *sizes, percent)))
 
     return keep
 
 
-def _apart(percent: int):
-    """Plausible pairs of members of a bucket that are in different components.
+def _blocks(members: DataFrame, group: str, size: str) -> DataFrame:
+    """Deal the members of each group to blocks, so that any two of them meet.
 
-    A group holds many buckets, or two parts of a large one.
+    Members are split into parts of bounded size, and a block holds two parts.
+    Adds part, low and high, and task, by which whole blocks share a task.
     """
-
-    def pairs(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("band", "ascending"), ("low", "ascending"), ("high", "ascending")]).combine_chunks()
-        column = lambda name: group.column(name).to_numpy()
-        band, low, high, part, place, n = map(column, ("band", "low", "high", "part", "place", "n_shingles"))
-        _, component = np.unique(column("component"), return_inverse=True)
-        marks = _as_marks(group.column("marks"))
-        new = (band[1:] != band[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])
-        cuts = np.concatenate([[0], np.flatnonzero(new) + 1, [len(band)]])
-        found: list[tuple[np.ndarray, np.ndarray]] = []
-
-        def settle(left: np.ndarray, right: np.ndarray) -> None:
-            # A pair that meets in several buckets counts in the first one.
-            alike = (marks[left] == marks[right]).reshape(len(left), BANDS, BAND_REGISTERS).all(2)
-            first = alike.argmax(1) == place[left]
-            left, right = left[first], right[first]
-            good = plausible(marks[left], marks[right], n[left], n[right], percent)
-            found.append((left[good], right[good]))
-
-        waiting: list[tuple[np.ndarray, np.ndarray]] = []
-        size = 0
+    parts = F.ceil(F.col(size) / BLOCK_MEMBERS).cast("int")
+    members = members.withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int"))
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+    members = members.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}).drop("other", size)
+    tasks = max(1, round(members.select(group).count() / TASK_ROWS))
+    return members.withColumn("task", F.pmod(F.xxhash64(group, "low", "high"), F.lit(tasks)))
+
+
+def _connect(group: str, connected: str, percent: int, by_sets: bool):
+    """For the blocks of a task, links (a, b) that connect those members that
+    may be similar (or are, by their full sets), unless they were connected."""
+
+    def links(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(c, "ascending") for c in (group, "low", "high")]).combine_chunks()
+        n, part = rows.column("n_shingles").to_numpy(), rows.column("part").to_numpy()
+        marks = np.frombuffer(b"".join(rows.column("marks").to_pylist()), np.uint8).reshape(-1, REGISTERS)
+        sets = [np.frombuffer(x, np.uint64) for x in rows.column("shingles").to_pylist()] if by_sets else []
+        _, label = np.unique(rows.column(connected).to_numpy(), return_inverse=True)
+        if by_sets:
+            label = np.arange(len(n))
+        new = np.zeros(len(n), bool)
+        new[:1] = True
+        for name in (group, "low", "high"):
+            _, code = np.unique(rows.column(name).to_numpy(), return_inverse=True)
+            new[1:] |= code[1:] != code[:-1]
+        cuts = np.append(np.flatnonzero(new), len(n))
+        two_parts = rows.column("low").to_numpy() != rows.column("high").to_numpy()
+        left, right = [], []
         for begin, end in zip(cuts[:-1], cuts[1:], strict=True):
             for at in range(begin, end - 1):
                 others = np.arange(at + 1, end)
-                others = others[component[others] != component[at]]
-                if low[at] != high[at]:
+                others = others[label[others] != label[at]]
+                if two_parts[at]:
                     others = others[part[others] != part[at]]
-                waiting.append((np.full(len(others), at), others))
-                size += len(others)
-                if size > 50_000:
-                    settle(*map(np.concatenate, zip(*waiting, strict=True)))
-                    waiting, size = [], 0
-        if size:
-            settle(*map(np.concatenate, zip(*waiting, strict=True)))
-        left, right = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, int),) * 2
-        ids = group.column("id")
-        return pa.table({"a": ids.take(pa.array(left)), "b": ids.take(pa.array(right))})
-
-    return pairs
+                if not len(others):
+                    continue
+                same = np.full(len(others), at)
+                others = others[plausible(marks[same], marks[others], n[same], n[others], percent)]
+                if by_sets and len(others):
+                    every = np.concatenate([sets[o] for o in others])
+                    place = np.minimum(np.searchsorted(sets[at], every), n[at] - 1)
+                    common = np.add.reduceat((sets[at][place] == every).astype(np.int64), np.cumsum(n[others]) - n[others])
+                    others = others[100 * common >= percent * (n[others] + n[at] - common)]
+                for other in others:
+                    if label[other] != label[at]:
+                        left.append(at)
+                        right.append(other)
+                        label[begin:end][label[begin:end] == label[other]] = label[at]
+        ids = rows.column("id")
+        return pa.table({"a": ids.take(pa.array(left, pa.int64())), "b": ids.take(pa.array(right, pa.int64()))})
+
+    return links
 
 
 def _shingles(size: int):
@@ -205,32 +224,6 @@ def _shingles(size: int):
     return sets
 
 
-def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough.
-
-    Pairs are dealt to tiles by both ends, so that a set travels once to each
-    tile that needs it, however many of its pairs are there.
-    """
-    pairs = written(pairs, "pairs")
-    tiles = F.lit(max(1, round((pairs.count() / BLOCK_PAIRS) ** 0.5)))
-    pairs = pairs.withColumns({"x": F.pmod(F.xxhash64("a"), tiles), "y": F.pmod(F.xxhash64("b"), tiles)})
-    needed = pairs.selectExpr("a AS id", "x AS tile_x", "y AS tile_y")
-    needed = needed.unionByName(pairs.selectExpr("b AS id", "x AS tile_x", "y AS tile_y")).distinct()
-    kind = pairs.schema["a"].dataType.simpleString()
-
-    def similar(pairs: pa.Table, given: pa.Table) -> pa.Table:
-        own = {k: np.frombuffer(s, np.uint64) for k, s in zip(given.column("id").to_pylist(), given.column("shingles").to_pylist(), strict=True)}
-        good = []
-        for a, b in zip(pairs.column("a").to_pylist(), pairs.column("b").to_pylist(), strict=True):
-            few, many = sorted((own[a], own[b]), key=len)
-            at = np.searchsorted(many, few)
-            common = int(np.count_nonzero(many[np.minimum(at, len(many) - 1)] == few))
-            good.append(100 * common >= percent * (len(few) + len(many) - common))
-        return pairs.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
-
-    return pairs.groupBy("x", "y").cogroup(needed.join(sets, "id").groupBy("tile_x", "tile_y")).applyInArrow(similar, f"a {kind}, b {kind}")
-
-
 def link_texts(texts: DataFrame, key: str = "doc_id", size: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
     """Link texts whose sets of ``size``-word shingles are similar to at least
     ``percent`` (100 times the common ones by all of both), and return for each
@@ -254,40 +247,39 @@ def link_texts(texts: DataFrame, key: str = "doc_id", size: int = SHINGLE_WORDS,
         .agg(F.min("id").alias("id"), F.min("marks").alias("marks")),
         "kinds-of-sets",
     )
-    band = F.transform(
+    bands = F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)),
-        lambda k: F.struct(k.alias("place"), F.xxhash64(k, F.substring("marks", k * BAND_REGISTERS + 1, F.lit(BAND_REGISTERS))).alias("band")),
+        lambda k: F.xxhash64(k, F.substring("marks", k * BAND_REGISTERS + 1, F.lit(BAND_REGISTERS))),
     )
-    members = kinds.where("marks is not null").select("id", F.inline(band))
+    members = kinds.where("marks is not null").select("id", F.explode(bands).alias("band"))
     order = F.struct(F.xxhash64("id").alias("by"), "id")
     buckets = members.groupBy("band").agg(F.count("*").alias("size"), F.min(order).id.alias("low"), F.max(order).id.alias("high"))
     buckets = written(buckets.where("size > 1"), "buckets")
     met = written(members.join(buckets, "band"), "members-of-buckets")
-    shingles = written(
-        texts.join(met.select("id").distinct(), "id").mapInArrow(_shingles(size), f"id {kind}, shingles binary"), "shingles"
-    )
 
     pairs = met.select("id", F.explode(F.array("low", "high")).alias("hub")).where("id <> hub")
     pairs = pairs.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
     for end in "ab":
         side = kinds.select(F.col("id").alias(end), F.col("marks").alias(f"marks_{end}"), F.col("n_shingles").alias(f"n_{end}"))
         pairs = pairs.join(side, end)
-    pairs = pairs.mapInArrow(_filter_plausible(percent), f"a {kind}, b {kind}")
-    reached = written(smallest_reachable(_verify(pairs, shingles, percent)), "components")
-
-    # Buckets whose members aren't all connected yet.
-    met = met.join(reached, met.id == reached.node, "left").withColumn("component", F.coalesce("component", "id")).drop("node")
-    met = written(met, "members-with-components")
-    split = met.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    apart = written(met.drop("low", "high").join(split.select("band"), "band").join(kinds.drop("set_name"), "id"), "members-apart")
-    parts = F.ceil(F.col("size") / BLOCK_MEMBERS).cast("int")
-    apart = apart.withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int"))
-    apart = apart.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-    apart = apart.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}).drop("other", "size")
-    groups = max(1, round(apart.count() / (10 * BLOCK_MEMBERS)))
-    late = apart.groupBy(F.pmod(F.xxhash64("band", "low", "high"), F.lit(groups))).applyInArrow(_apart(percent), f"a {kind}, b {kind}")
-    links = _verify(late, shingles, percent).unionByName(reached.select(F.col("node").alias("a"), F.col("component").alias("b")))
-    reached = smallest_reachable(links)
+    links = f"a {kind}, b {kind}"
+    clusters = smallest_reachable(pairs.mapInArrow(_filter_plausible(percent), links))
+
+    # Buckets whose members are still in different clusters.
+    met = met.join(clusters, met.id == clusters.node, "left").select("band", "id", "size", F.coalesce("component", "id").alias("cluster"))
+    met = written(met, "members-with-clusters")
+    split = met.groupBy("band").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high")).where("low <> high")
+    apart = met.join(written(split.select("band"), "split-buckets"), "band").join(kinds.drop("set_name"), "id")
+    late = _blocks(written(apart, "members-apart"), "band", "size").groupBy("task")
+    late = late.applyInArrow(_connect("band", "cluster", percent, by_sets=False), links)
+    clusters = smallest_reachable(clusters.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(late))
+
+    sizes = clusters.groupBy("component").agg(F.count("*").alias("size"))
+    members = clusters.join(sizes, "component").select(F.col("node").alias("id"), F.col("component").alias("cluster"), "size")
+    shingles = texts.join(members.select("id"), "id").mapInArrow(_shingles(size), f"id {kind}, shingles binary")
+    members = written(members.join(kinds.drop("set_name"), "id").join(shingles, "id"), "clusters")
+    confirmed = _blocks(members, "cluster", "size").groupBy("task").applyInArrow(_connect("cluster", "id", percent, by_sets=True), links)
+    reached = smallest_reachable(confirmed)
 
     names = kinds.join(reached, kinds.id == reached.node, "left").select(
         "n_shingles", "set_name", F.coalesce("component", "id").alias("component_id")

@@ -39,10 +39,10 @@ def texts():
     return found + ODD + ODD
 
 
-@pytest.mark.parametrize(("size", "block"), [(4, 1000), (5, 20)])
+@pytest.mark.parametrize(("size", "block"), [(4, 500), (5, 20)])
 def test_equals_a_comparison_of_all_pairs(spark, monkeypatch, size, block):
     monkeypatch.setattr(neardup, "BLOCK_MEMBERS", block)
-    monkeypatch.setattr(neardup, "BLOCK_PAIRS", block * 5)
+    monkeypatch.setattr(neardup, "TASK_ROWS", block * 4)
     rows = [(n * 7 % 1009, t) for n, t in enumerate(texts())]
     table = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
     got = {r.doc_id: tuple(r)[1:] for r in neardup.link_texts(table, size=size).collect()}
