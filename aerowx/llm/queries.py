@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerowx.llm import decontaminate, language, neardup, pieces, quality, repeats, sharding, tokenstore
+from aerowx.llm import decontaminate, language, neardup, pieces, quality, repeats, sharding, tokenstore, warc
 from aerowx.session import new_work_dir
 
 # Rows of whole texts that one Arrow batch hands to a Python task.
@@ -84,3 +84,17 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     tokenstore.write_tokens(table(spark, folder, "documents"), path)
     sums = tokenstore.with_checksums(tokenstore.read_tokens(spark, path))
     return sums.select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's WARC record, written to archives and read back."""
+    path = new_work_dir(spark, "archives")
+    warc.write_archives(table(spark, folder, "pages"), path)
+    number = lambda column: F.regexp_extract(column, r"(-?\d+)>$", 1).cast("long")
+    return warc.read_archives(spark, path).select(
+        number("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        number("refers_to").alias("refers_to"),
+    )
