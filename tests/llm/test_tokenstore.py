@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow.parquet as pq
 from tokenizers import Tokenizer
 
+from aerowx.llm import tokenstore
 from aerowx.llm.tokenstore import read_tokens, with_checksums, write_tokens
 from tests.llm.cases import ODD, prose
 
@@ -15,7 +16,9 @@ FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
 
 def texts():
-    return [prose(n, 90) for n in range(60)] + ODD + ["It's  <|endoftext|> ΑΣ ΌΣΟΣ é ́x İI a b c 12,5%", "\x1c\x1d x\x85y"]
+    return [prose(n, 90) for n in range(60)] + ODD + ["It's  <|endoftext|> ΑΣ ΌΣΟΣ é ́x İI a b c 12,5%", "\x1c\x1d x\x85y"] + [
+        "Fin. éa×b. c÷, ÷. #. a., É, don't. word.,word. Ñandú, x.y, ǅ. 5. ½, e\u0301. e\u0301 ,. .", "I. ’s. 's, it's, ſ. K. ÀÉ, a\u0327,"
+    ]
 
 
 def test_ids_starts_and_files(spark, scratch):
@@ -44,3 +47,14 @@ def test_equal_keys_and_empty_table(spark, scratch):
     assert sorted(r.start for r in read_tokens(spark, f"{scratch}/equal").collect()) == [0, 2, 4]
     write_tokens(spark.createDataFrame([], "doc_id long, text string"), f"{scratch}/empty", FILE)
     assert with_checksums(read_tokens(spark, f"{scratch}/empty")).collect() == []
+
+
+def test_rare_words_are_forgotten_and_learned_again():
+    words = tokenstore.WordEncoder(open(FILE, encoding="utf-8").read())
+    text = prose(1, 300).encode()
+    data, starts = np.frombuffer(text, np.uint8), np.array([0, len(text)])
+    expected, _ = words.encode(data, starts)
+    known = len(words.names)
+    words.forget_rare()
+    assert 0 < len(words.names) < known
+    assert (words.encode(data, starts)[0] == expected).all()
