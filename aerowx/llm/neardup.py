@@ -169,6 +169,21 @@ def _blocks(members: DataFrame, group: str, size: str) -> DataFrame:
     return members.withColumn("task", F.pmod(F.xxhash64(group, "low", "high"), F.lit(tasks)))
 
 
+def _pairs(ends: np.ndarray, size: int = 100_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each row with all later ones of its block, which goes up to ``ends``;
+    some ``size`` pairs at once, in order."""
+    later = ends - np.arange(len(ends)) - 1
+    total = np.cumsum(later)
+    begin = 0
+    while begin < len(ends):
+        done = total[begin] - later[begin]
+        end = max(begin + 1, int(np.searchsorted(total, done + size, "right")))
+        left = np.repeat(np.arange(begin, end), later[begin:end])
+        first = total[begin:end] - later[begin:end] - done
+        yield left, left + 1 + np.arange(len(left)) - first[left - begin]
+        begin = end
+
+
 def _connect(group: str, connected: str, percent: int, by_sets: bool):
     """For the blocks of a task, links (a, b) that connect those members that
     may be similar (or are, by their full sets), unless they were connected."""
@@ -188,29 +203,31 @@ def _connect(group: str, connected: str, percent: int, by_sets: bool):
             new[1:] |= code[1:] != code[:-1]
         cuts = np.append(np.flatnonzero(new), len(n))
         two_parts = rows.column("low").to_numpy() != rows.column("high").to_numpy()
-        left, right = [], []
-        for begin, end in zip(cuts[:-1], cuts[1:], strict=True):
-            for at in range(begin, end - 1):
-                others = np.arange(at + 1, end)
-                others = others[label[others] != label[at]]
-                if two_parts[at]:
-                    others = others[part[others] != part[at]]
-                if not len(others):
+        begins, ends = np.repeat(cuts[:-1], np.diff(cuts)), np.repeat(cuts[1:], np.diff(cuts))
+        found = []
+        for left, right in _pairs(ends):
+            good = (label[left] != label[right]) & (~two_parts[left] | (part[left] != part[right]))
+            left, right = left[good], right[good]
+            good = plausible(marks[left], marks[right], n[left], n[right], percent)
+            left, right = left[good], right[good]
+            for own in np.split(np.arange(len(left)), np.flatnonzero(np.diff(left)) + 1):
+                if not len(own):
                     continue
-                same = np.full(len(others), at)
-                others = others[plausible(marks[same], marks[others], n[same], n[others], percent)]
+                at, others = left[own[0]], right[own]
+                others = others[label[others] != label[at]]
                 if by_sets and len(others):
                     every = np.concatenate([sets[o] for o in others])
                     place = np.minimum(np.searchsorted(sets[at], every), n[at] - 1)
                     common = np.add.reduceat((sets[at][place] == every).astype(np.int64), np.cumsum(n[others]) - n[others])
                     others = others[100 * common >= percent * (n[others] + n[at] - common)]
+                near = label[begins[at] : ends[at]]
                 for other in others:
                     if label[other] != label[at]:
-                        left.append(at)
-                        right.append(other)
-                        label[begin:end][label[begin:end] == label[other]] = label[at]
+                        found.append((at, other))
+                        near[near == label[other]] = label[at]
+        left, right = np.array(found, np.int64).reshape(-1, 2).T
         ids = rows.column("id")
-        return pa.table({"a": ids.take(pa.array(left, pa.int64())), "b": ids.take(pa.array(right, pa.int64()))})
+        return pa.table({"a": ids.take(pa.array(left)), "b": ids.take(pa.array(right))})
 
     return links
 
@@ -255,7 +272,8 @@ def link_texts(texts: DataFrame, key: str = "doc_id", size: int = SHINGLE_WORDS,
     order = F.struct(F.xxhash64("id").alias("by"), "id")
     buckets = members.groupBy("band").agg(F.count("*").alias("size"), F.min(order).id.alias("low"), F.max(order).id.alias("high"))
     buckets = written(buckets.where("size > 1"), "buckets")
-    met = written(members.join(buckets, "band"), "members-of-buckets")
+    # Both sides of these joins grow with the corpus, so neither is for broadcasting.
+    met = written(members.join(buckets.hint("merge"), "band"), "members-of-buckets")
 
     pairs = met.select("id", F.explode(F.array("low", "high")).alias("hub")).where("id <> hub")
     pairs = pairs.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
@@ -276,7 +294,7 @@ def link_texts(texts: DataFrame, key: str = "doc_id", size: int = SHINGLE_WORDS,
 
     sizes = clusters.groupBy("component").agg(F.count("*").alias("size"))
     members = clusters.join(sizes, "component").select(F.col("node").alias("id"), F.col("component").alias("cluster"), "size")
-    shingles = texts.join(members.select("id"), "id").mapInArrow(_shingles(size), f"id {kind}, shingles binary")
+    shingles = texts.join(members.select("id").hint("merge"), "id").mapInArrow(_shingles(size), f"id {kind}, shingles binary")
     members = written(members.join(kinds.drop("set_name"), "id").join(shingles, "id"), "clusters")
     confirmed = _blocks(members, "cluster", "size").groupBy("task").applyInArrow(_connect("cluster", "id", percent, by_sets=True), links)
     reached = smallest_reachable(confirmed)
