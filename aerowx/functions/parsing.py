@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 # Timestamp text layout of surrogate keys, e.g. 20250101T005600.
 KEY_TIME_FORMAT = "yyyyMMdd'T'HHmmss"
+# How a full instant begins.
+DATE_AND_TIME = r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}"
+# Epoch seconds beyond this overflow a timestamp's microseconds.
+MAX_EPOCH_SECONDS = (2**63 - 1) // 1_000_000
 
 
 def _c(col: Column | str) -> Column:
@@ -16,9 +20,12 @@ def _c(col: Column | str) -> Column:
 def instant(col: Column | str) -> Column:
     """ISO-8601 text (``2025-01-01T00:56:00.000Z``) to a UTC timestamp.
 
-    Unparsable, empty or NULL text gives NULL instead of failing the job.
+    Unparsable, empty or NULL text gives NULL instead of failing the job, and
+    so does text without both a date and a time: a cast alone would take
+    ``12:30`` for half past twelve today.
     """
-    return _c(col).try_cast("timestamp")
+    c = _c(col)
+    return F.when(c.rlike(DATE_AND_TIME), c.try_cast("timestamp"))
 
 
 def rounded_int(col: Column | str) -> Column:
@@ -50,8 +57,9 @@ def forecast_visibility(col: Column | str) -> Column:
 
 
 def epoch_timestamp(col: Column | str) -> Column:
-    """Epoch seconds to a timestamp; NULL stays NULL."""
-    return F.timestamp_seconds(_c(col))
+    """Epoch seconds to a timestamp; NULL if they are NULL or out of range."""
+    c = _c(col)
+    return F.when(F.abs(c) <= F.lit(MAX_EPOCH_SECONDS), F.timestamp_seconds(c))
 
 
 def is_json_array_text(col: Column | str) -> Column:

@@ -15,54 +15,74 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerowx.functions import parsing as P
-from aerowx.plans import gold, hazards, ingestion, quality, refresh, risk, summaries, verification
+from aerowx.plans import bronze, gold, hazards, ingestion, quality, refresh, risk, summaries, verification
 from aerowx.session import new_work_dir
-from aerowx.sources.layerstore import LayerStore
 from aerowx.plans.layers import WeatherLayers
+from aerowx.sources import rawfiles
+from aerowx.sources.layerstore import DateTable, LayerStore
 
 
 # Layered tables -------------------------------------------------------------
+# Each writes its table to ``warehouse`` (default: a new folder below the
+# checkpoint root), fully replacing the previous one, and returns it as stored.
 
-def bronze_observations(spark: SparkSession, root: str) -> DataFrame:
+def _store(spark: SparkSession, warehouse: str | None) -> LayerStore:
+    return LayerStore(spark, new_work_dir(spark, "warehouse") if warehouse is None else warehouse)
+
+
+def _written_by_date(spark: SparkSession, warehouse: str | None, name: str, table: DataFrame, time: str) -> DataFrame:
+    dated = table.withColumn("event_date", F.to_date(F.col(time)))
+    return _store(spark, warehouse).write(name, dated, ("event_date",)).select(*table.columns)
+
+
+def bronze_observations(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Typed, validated, last-write-wins observations: one per station and report time."""
-    return WeatherLayers(spark, root).bronze_observations
+    table = WeatherLayers(spark, root).bronze_observations
+    return _written_by_date(spark, warehouse, "bronze_observations", table, "obs_time")
 
 
-def bronze_forecasts(spark: SparkSession, root: str) -> DataFrame:
+def bronze_forecasts(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Typed, validated, last-write-wins bulletins: one per station and issue time."""
-    return WeatherLayers(spark, root).bronze_forecasts
+    table = WeatherLayers(spark, root).bronze_forecasts
+    return _written_by_date(spark, warehouse, "bronze_forecasts", table, "issue_time")
 
 
-def enriched_observations(spark: SparkSession, root: str) -> DataFrame:
+def enriched_observations(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Observations with airport attributes, derived measures and categories."""
-    return WeatherLayers(spark, root).enriched_observations
+    table = WeatherLayers(spark, root).enriched_observations
+    return _written_by_date(spark, warehouse, "enriched_observations", table, "obs_time")
 
 
-def forecast_periods(spark: SparkSession, root: str) -> DataFrame:
+def forecast_periods(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Each bulletin's periods, typed and sequenced by start time."""
-    return WeatherLayers(spark, root).forecast_periods
+    table = WeatherLayers(spark, root).forecast_periods
+    return _written_by_date(spark, warehouse, "forecast_periods", table, "issue_time")
 
 
-def forecast_actuals(spark: SparkSession, root: str) -> DataFrame:
+def forecast_actuals(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Every (period, observation) pair of a station with the observation inside
     the period, with wind and visibility errors and the forecast lead."""
-    return WeatherLayers(spark, root).forecast_actuals
+    table = WeatherLayers(spark, root).forecast_actuals
+    return _written_by_date(spark, warehouse, "forecast_actuals", table, "taf_issue_time")
 
 
-def airport_conditions(spark: SparkSession, root: str) -> DataFrame:
+def airport_conditions(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Newest observation per airport, worst flight category first."""
-    return gold.airport_conditions(WeatherLayers(spark, root).enriched_observations)
+    table = WeatherLayers(spark, root).latest_conditions
+    return gold.worst_first(_store(spark, warehouse).write("airport_conditions", table))
 
 
-def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
+def forecast_accuracy(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Forecast accuracy per airport over all verification pairs."""
-    return gold.forecast_accuracy(WeatherLayers(spark, root).forecast_actuals)
+    table = WeatherLayers(spark, root).accuracy_by_station
+    return gold.most_accurate_first(_store(spark, warehouse).write("forecast_accuracy", table))
 
 
-def airport_risk(spark: SparkSession, root: str) -> DataFrame:
+def airport_risk(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Composite operational risk per observed airport, riskiest first."""
     layers = WeatherLayers(spark, root)
-    return gold.airport_risk(layers.latest_conditions, layers.accuracy_by_station)
+    table = gold.airport_risk(layers.latest_conditions, layers.accuracy_by_station)
+    return gold.riskiest_first(_store(spark, warehouse).write("airport_risk", table))
 
 
 # Hazards and episodes -------------------------------------------------------
@@ -111,7 +131,7 @@ def wind_disruption_windows(spark: SparkSession, root: str) -> DataFrame:
 def event_was_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Whether a forecast issued by each episode's start predicted it."""
     layers = WeatherLayers(spark, root)
-    return hazards.event_was_forecast(layers.episodes, layers.period_details)
+    return hazards.event_was_forecast(layers.episodes, layers.period_details, layers.landed_report_times)
 
 
 def monthly_episode_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -261,23 +281,61 @@ def land_raw_feeds(spark: SparkSession, root: str, raw_root: str | None = None)
     """Decode stored responses, land their records as JSON Lines partitioned by
     feed and event date under ``raw_root`` (default: a new folder below the
     checkpoint root), quarantine undecodable bodies beside them, and return
-    the decoded records."""
+    the landed records."""
     responses = WeatherLayers(spark, root).feed_responses
-    decoded = ingestion.decode_responses(responses)
     raw_root = new_work_dir(spark, "raw") if raw_root is None else raw_root
+    store = LayerStore(spark, f"{raw_root}/_landing")
+    decoded = store.write("records", ingestion.decode_responses(responses))
     ingestion.land_records(decoded, raw_root)
-    ingestion.quarantine(ingestion.response_rejects(responses), f"{raw_root}/_quarantine")
+    store.write("rejected_responses", ingestion.rejected_responses(responses))
     return decoded
 
 
 def response_rejects(spark: SparkSession, root: str, quarantine_root: str | None = None) -> DataFrame:
     """Stored responses whose body cannot be decoded into records, with the
-    reason; they are also written to ``quarantine_root`` (default: a new
-    folder below the checkpoint root)."""
-    rejects = ingestion.response_rejects(WeatherLayers(spark, root).feed_responses)
+    reason; they are written with their bodies to ``quarantine_root`` (default:
+    a new folder below the checkpoint root)."""
+    rejects = ingestion.rejected_responses(WeatherLayers(spark, root).feed_responses)
     quarantine_root = new_work_dir(spark, "quarantine") if quarantine_root is None else quarantine_root
-    ingestion.quarantine(rejects, quarantine_root)
-    return rejects
+    return LayerStore(spark, quarantine_root).write("rejected_responses", rejects).select(*ingestion.REJECT_COLUMNS)
+
+
+def _bronze_from_responses(spark: SparkSession, root: str, feed: str, raw_root: str) -> DataFrame:
+    """Bronze rows of one feed from the raw JSON landed in ``raw_root``."""
+    landed = ingestion.landed_rows(rawfiles.scan_landed(spark, raw_root, feed))
+    return bronze.bronze_observations(landed) if feed == "metar" else bronze.bronze_forecasts(landed)
+
+
+def responses_to_bronze_observations(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Stored observation responses to the bronze observation table, by way of
+    the landed raw JSON."""
+    raw_root = new_work_dir(spark, "raw")
+    land_raw_feeds(spark, root, raw_root)
+    table = _bronze_from_responses(spark, root, "metar", raw_root)
+    return _written_by_date(spark, warehouse, "bronze_observations", table, "obs_time")
+
+
+def responses_to_bronze_forecasts(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Stored forecast responses to the bronze forecast table, by way of the
+    landed raw JSON."""
+    raw_root = new_work_dir(spark, "raw")
+    land_raw_feeds(spark, root, raw_root)
+    table = _bronze_from_responses(spark, root, "taf", raw_root)
+    return _written_by_date(spark, warehouse, "bronze_forecasts", table, "issue_time")
+
+
+def responses_to_risk(
+    spark: SparkSession, root: str, warehouse: str | None = None, airports_csv: str | None = None
+) -> DataFrame:
+    """The whole path from stored responses to the risk board: raw JSON, and all
+    bronze, silver and gold tables in ``warehouse``. The airport directory may
+    be a CSV file."""
+    raw_root = new_work_dir(spark, "raw")
+    land_raw_feeds(spark, root, raw_root)
+    store = _store(spark, warehouse)
+    refresh.write_bronze(store, *(_bronze_from_responses(spark, root, feed, raw_root) for feed in ("metar", "taf")))
+    refresh.refresh_downstream(store, WeatherLayers(spark, root, airports_csv).airport_directory)
+    return gold.riskiest_first(store.read("airport_risk"))
 
 
 def check_schema_drift(spark: SparkSession, root: str) -> DataFrame:
@@ -344,10 +402,9 @@ def backfill_window(
         default = report_date_range(spark, root)
         from_date = default[0] if from_date is None else from_date
         to_date = default[1] if to_date is None else to_date
-    metar = WeatherLayers(spark, root).metar_reports
-    bronze_root = new_work_dir(spark, "bronze") if bronze_root is None else bronze_root
-    ingestion.backfill_bronze(metar, from_date, to_date, bronze_root)
-    return ingestion.observations_between_dates(metar, from_date, to_date)
+    table = DateTable(_store(spark, bronze_root), "bronze_observations", "obs_date")
+    rebuilt = ingestion.backfill_bronze(WeatherLayers(spark, root).metar_reports, from_date, to_date, table)
+    return rebuilt.select("station_id", "obs_time", "ingested_at", "raw_ob")
 
 
 # Quality --------------------------------------------------------------------
@@ -367,9 +424,7 @@ def data_quality_report(spark: SparkSession, root: str, report_root: str | None
     as a report table under ``report_root`` (default: a new folder below the
     checkpoint root)."""
     report = quality.check_report(_checked_tables(WeatherLayers(spark, root)))
-    report_root = new_work_dir(spark, "quality") if report_root is None else report_root
-    LayerStore(spark, report_root).write("data_quality_report", report)
-    return report
+    return _store(spark, report_root).write("data_quality_report", report)
 
 
 def quality_gate(spark: SparkSession, root: str) -> DataFrame:
@@ -412,14 +467,17 @@ def check_freshness(
 
 # Layer runs -----------------------------------------------------------------
 
-def full_refresh(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """Rebuild bronze, then (behind the bronze quality gate) silver and gold,
-    under ``warehouse`` (default: a new folder below the checkpoint root).
-    Returns one row per table: layer, name, written, rows after the run."""
+def full_refresh(
+    spark: SparkSession, root: str, warehouse: str | None = None, as_of: dt.datetime | None = None
+) -> DataFrame:
+    """Rebuild bronze, then (behind the quality gate, see
+    ``quality.refresh_gate``) silver and gold, under ``warehouse`` (default: a
+    new folder below the checkpoint root). Returns one row per table: layer,
+    name, written, rows after the run."""
     layers = WeatherLayers(spark, root)
     warehouse = new_work_dir(spark, "warehouse") if warehouse is None else warehouse
     return refresh.full_refresh(
-        spark, layers.metar_reports, layers.taf_bulletins, layers.airport_directory, warehouse
+        spark, layers.bronze_observations, layers.bronze_forecasts, layers.airport_directory, warehouse, as_of
     )
 
 
@@ -433,15 +491,18 @@ def newest_landing_hour(spark: SparkSession, root: str) -> dt.datetime | None:
 
 
 def hourly_run(
-    spark: SparkSession, root: str, warehouse: str | None = None, run_hour: dt.datetime | None = None
+    spark: SparkSession,
+    root: str,
+    warehouse: str | None = None,
+    run_hour: dt.datetime | None = None,
+    as_of: dt.datetime | None = None,
 ) -> DataFrame:
     """Scheduled hourly run for ``run_hour`` (default: the newest landing hour):
-    take in newly landed records, upsert touched bronze dates, gate, refresh
+    take in newly landed files, upsert touched bronze dates, gate, refresh
     silver and gold in ``warehouse`` (default: a new folder below the
     checkpoint root)."""
     layers = WeatherLayers(spark, root)
     warehouse = new_work_dir(spark, "warehouse") if warehouse is None else warehouse
     run_hour = newest_landing_hour(spark, root) if run_hour is None else run_hour
-    return refresh.hourly_run(
-        spark, layers.metar_reports, layers.taf_bulletins, layers.airport_directory, warehouse, run_hour
-    )
+    landing = [f"{root.rstrip('/')}/{name}.parquet" for name in ("metar_reports", "taf_bulletins")]
+    return refresh.hourly_run(spark, *landing, layers.airport_directory, warehouse, run_hour, as_of)

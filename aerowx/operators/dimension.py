@@ -1,4 +1,5 @@
-"""Joins to small dimension tables, broadcast only behind a size check."""
+"""Joins to dimension tables. Spark picks the join: it broadcasts a side that
+is below its size threshold, also when that only shows at run time."""
 
 from __future__ import annotations
 
@@ -7,31 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (rows) that is shipped to every task. An airport
-# directory has thousands of rows at most; past this bound the join falls
-# back to a shuffle join, which adaptive execution may still convert.
-MAX_BROADCAST_ROWS = 200_000
-
-
-_CHECKED: dict[tuple[str, int, int], bool] = {}
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1).
-
-    The answer is remembered per session and plan, so a dimension used by
-    several joins of a run is counted once.
-    """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
-    if key not in _CHECKED:
-        _CHECKED[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _CHECKED[key]
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its row count is proven small, else ``df``."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
 
 def attach(
     fact: DataFrame,
@@ -40,7 +16,6 @@ def attach(
     dim_key: str,
     columns: Sequence[str],
     how: str = "left",
-    max_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Left-join ``columns`` of ``dim`` onto ``fact`` by key.
 
@@ -49,7 +24,5 @@ def attach(
     """
     side = dim.select(F.col(dim_key).alias("_dim_key"), *columns)
     kept = [c for c in fact.columns if c not in set(columns)]
-    joined = fact.select(*kept).join(
-        maybe_broadcast(side, max_rows), F.col(fact_key) == F.col("_dim_key"), how
-    )
+    joined = fact.select(*kept).join(side, F.col(fact_key) == F.col("_dim_key"), how)
     return joined.drop("_dim_key")

@@ -8,21 +8,35 @@ number of keys, so one busy station becomes one huge task.
 Here time is cut into fixed buckets. Each interval is copied once per bucket
 it touches and each point falls in exactly one bucket, so an equi-join on
 (key, bucket) followed by the exact half-open test gives every matching pair
-exactly once, with work bounded by the bucket width. Intervals that touch
-more than ``max_buckets`` buckets (implausibly long ones) are matched by a
-plain join on the key instead, so no pair is ever lost. Whether any exists
-is checked on the interval side before planning: that costs one pass over
-the smaller input, whereas always planning the second join would shuffle the
-larger point side twice.
+exactly once, with work bounded by the bucket width. Intervals are first cut
+to the span of the points, so one that ends thousands of years from now has no
+more copies than there are buckets with data. The span is a scalar subquery of
+the same plan.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET_SECONDS = 6 * 3600
-DEFAULT_MAX_BUCKETS = 64
+BUCKET_SECONDS = 6 * 3600
+
+
+def time_span(times: DataFrame) -> Column:
+    """First and last value of the first column of ``times``, in microseconds,
+    as one struct (``first``, ``last``) for use in another frame."""
+    time = F.unix_micros(F.col(times.columns[0]))
+    return times.select(F.struct(F.min(time).alias("first"), F.max(time).alias("last"))).scalar()
+
+
+def in_buckets(df: DataFrame, first: Column, last: Column, span: Column, seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """One copy of each row per ``_bucket`` that [``first``, ``last``] (in
+    microseconds, both included) touches within ``span``."""
+    width = float(seconds) * 1_000_000.0
+    cut = df.withColumns({"_from": F.greatest(first, span["first"]), "_to": F.least(last, span["last"])})
+    cut = cut.where(first.isNotNull() & last.isNotNull() & (F.col("_from") <= F.col("_to")))
+    buckets = F.sequence(F.floor(F.col("_from") / F.lit(width)), F.floor(F.col("_to") / F.lit(width)))
+    return cut.withColumn("_bucket", F.explode(buckets)).drop("_from", "_to")
 
 
 def point_in_interval_join(
@@ -32,53 +46,23 @@ def point_in_interval_join(
     start: str,
     end: str,
     time: str,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-    max_buckets: int = DEFAULT_MAX_BUCKETS,
-    bounds_superset: DataFrame | None = None,
+    times: DataFrame | None = None,
+    bucket_seconds: int = BUCKET_SECONDS,
 ) -> DataFrame:
     """Inner join of ``intervals`` and ``points`` on ``key`` and start <= time < end.
 
     Column names of the two inputs must be disjoint apart from ``key``,
     which appears once in the result. Intervals with a NULL bound or
-    ``end <= start`` match nothing and are dropped first.
+    ``end <= start`` match nothing.
 
-    ``bounds_superset`` (columns ``start`` and ``end``) may hold the bounds
-    of a cheaper frame known to contain every interval, such as the periods
-    of all landed bulletins before deduplication; the long-interval check
-    then runs on it instead of on ``intervals``.
+    ``times`` may be a cheaper frame whose first column holds the times of
+    all points, such as the landed reports before deduplication; the span is
+    then taken from it.
     """
-    width = float(bucket_seconds) * 1_000_000.0
-    iv = intervals.where(
-        F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(end) > F.col(start))
-    )
-    lo = F.floor(F.unix_micros(F.col(start)) / F.lit(width))
-    hi = F.floor((F.unix_micros(F.col(end)) - F.lit(1)) / F.lit(width))
-    iv = iv.withColumn("_b_lo", lo).withColumn("_b_hi", hi)
-    short = iv.where(F.col("_b_hi") - F.col("_b_lo") < max_buckets)
-    long = iv.where(F.col("_b_hi") - F.col("_b_lo") >= max_buckets).drop("_b_lo", "_b_hi")
-
+    span = time_span(points.select(time) if times is None else times)
+    iv = intervals.where(F.col(end) > F.col(start))
+    iv = in_buckets(iv, F.unix_micros(F.col(start)), F.unix_micros(F.col(end)) - F.lit(1), span, bucket_seconds)
     pts = points.where(F.col(key).isNotNull() & F.col(time).isNotNull())
-    bucketed_pts = pts.withColumn("_bucket", F.floor(F.unix_micros(F.col(time)) / F.lit(width)))
-    exploded = short.withColumn(
-        "_bucket", F.explode(F.sequence(F.col("_b_lo"), F.col("_b_hi")))
-    ).drop("_b_lo", "_b_hi")
-
+    pts = pts.withColumn("_bucket", F.floor(F.unix_micros(F.col(time)) / F.lit(float(bucket_seconds) * 1_000_000.0)))
     in_range = (F.col(time) >= F.col(start)) & (F.col(time) < F.col(end))
-    bucketed = exploded.join(bucketed_pts, [key, "_bucket"], "inner").where(in_range).drop("_bucket")
-    check = long if bounds_superset is None else _long_only(
-        bounds_superset.withColumnRenamed("start", start).withColumnRenamed("end", end),
-        start, end, width, max_buckets,
-    )
-    if check.limit(1).count() == 0:
-        return bucketed
-    plain = long.join(pts, [key], "inner").where(in_range)
-    return bucketed.unionByName(plain)
-
-
-def _long_only(bounds: DataFrame, start: str, end: str, width: float, max_buckets: int) -> DataFrame:
-    lo = F.floor(F.unix_micros(F.col(start)) / F.lit(width))
-    hi = F.floor((F.unix_micros(F.col(end)) - F.lit(1)) / F.lit(width))
-    return bounds.where(
-        F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(end) > F.col(start))
-        & (hi - lo >= max_buckets)
-    )
+    return iv.join(pts, [key, "_bucket"], "inner").where(in_range).drop("_bucket")

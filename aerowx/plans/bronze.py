@@ -30,8 +30,11 @@ BRONZE_FORECAST_COLUMNS = [
     "elevation_ft", "is_most_recent",
 ]
 
-METAR_PAYLOAD = [f.name for f in schemas.METAR_REPORTS.fields if f.name not in ("_meta", "batch_pos")]
-TAF_PAYLOAD = [f.name for f in schemas.TAF_BULLETINS.fields if f.name not in ("_meta", "batch_pos")]
+# Copies of a record that also share their landing time and batch position are
+# told apart by which of these fields they have. The list is fixed and has no
+# long fields, so that every query reads few columns and picks the same copy.
+OBSERVATION_TIE_FIELDS = ["metarType", "temp", "wdir", "wspd", "visib", "altim", "cover", "fltCat", "lat", "elev"]
+BULLETIN_TIE_FIELDS = ["validTimeTo", "lat", "elev", "mostRecent"]
 
 
 def completeness(columns: list[str]):
@@ -93,8 +96,8 @@ def observation_records(metar_reports: DataFrame) -> DataFrame:
         P.rounded_int("elev").alias("elevation_ft"),
         F.col("clouds"),
         F.col("batch_pos"),
-        completeness(METAR_PAYLOAD).alias("completeness"),
-        presence_mask(METAR_PAYLOAD).alias("presence"),
+        completeness(OBSERVATION_TIE_FIELDS).alias("completeness"),
+        presence_mask(OBSERVATION_TIE_FIELDS).alias("presence"),
     ).where(F.col("station_id").isNotNull() & F.col("obs_time").isNotNull())
 
 
@@ -103,6 +106,20 @@ def surviving_observations(metar_reports: DataFrame) -> DataFrame:
     return last_write_wins(observation_records(metar_reports), ["station_id", "obs_time"], newest_first())
 
 
+def latest_observations(metar_reports: DataFrame) -> DataFrame:
+    """Each station's newest surviving record, with the bronze columns.
+
+    One aggregate: the greatest (report time, landing time, batch position,
+    completeness, presence) is the last landed copy of the newest report. It
+    combines map-side, so one row per station and task is shuffled, not the
+    history.
+    """
+    order = F.struct("obs_time", "ingested_at", "batch_pos", "completeness", "presence")
+    record = F.struct(*BRONZE_OBSERVATION_COLUMNS)
+    latest = observation_records(metar_reports).groupBy("station_id").agg(F.max_by(record, order).alias("record"))
+    return latest.select("record.*")
+
+
 def bronze_observations(metar_reports: DataFrame) -> DataFrame:
     """The bronze observation table: one row per station and report time."""
     return surviving_observations(metar_reports).select(*BRONZE_OBSERVATION_COLUMNS)
@@ -129,8 +146,8 @@ def bulletin_records(taf_bulletins: DataFrame) -> DataFrame:
         P.rounded_int("elev").alias("elevation_ft"),
         F.col("mostRecent").try_cast("int").alias("is_most_recent"),
         F.col("batch_pos"),
-        completeness(TAF_PAYLOAD).alias("completeness"),
-        presence_mask(TAF_PAYLOAD).alias("presence"),
+        completeness(BULLETIN_TIE_FIELDS).alias("completeness"),
+        presence_mask(BULLETIN_TIE_FIELDS).alias("presence"),
     ).where(F.col("station_id").isNotNull() & F.col("issue_time").isNotNull())
 
 

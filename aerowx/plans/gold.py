@@ -43,11 +43,9 @@ def latest_conditions(enriched: DataFrame) -> DataFrame:
     return latest.select(*AIRPORT_CONDITION_COLUMNS)
 
 
-def airport_conditions(enriched: DataFrame) -> DataFrame:
-    """The gold conditions table: worst flight category first, then station."""
-    return latest_conditions(enriched).orderBy(
-        F.col("flt_cat_rank").desc(), F.col("station_id").asc()
-    )
+def worst_first(conditions: DataFrame) -> DataFrame:
+    """The conditions table: worst flight category first, then station."""
+    return conditions.orderBy(F.col("flt_cat_rank").desc(), F.col("station_id").asc())
 
 
 ACCURACY_KEYS = ["station_id", "city", "state", "airport_name"]
@@ -99,7 +97,7 @@ def accuracy_from_parts(parts: DataFrame) -> DataFrame:
     )
 
     def mean(total, n, places):
-        return L.round_half_away(F.when(F.col(n) > 0, (F.col(total) / F.col(n)).cast("double")), places)
+        return L.round_half_away(F.when(F.col(n) > 0, F.col(total).cast("double") / F.col(n)), places)
 
     return t.select(
         *ACCURACY_KEYS,
@@ -129,9 +127,9 @@ def accuracy_by_station(pairs: DataFrame) -> DataFrame:
     return accuracy_from_parts(accuracy_parts(pairs))
 
 
-def forecast_accuracy(pairs: DataFrame) -> DataFrame:
-    """The gold accuracy table, best wind hit rate first (NULLs last)."""
-    return accuracy_by_station(pairs).orderBy(
+def most_accurate_first(accuracy: DataFrame) -> DataFrame:
+    """The accuracy table, best wind hit rate first (NULLs last)."""
+    return accuracy.orderBy(
         F.col("wind_accuracy_rate").desc_nulls_last(), F.col("station_id").asc()
     )
 
@@ -154,17 +152,18 @@ def risk_scores(conditions: DataFrame, accuracy: DataFrame) -> DataFrame:
     )
 
 
+def riskiest_first(risk: DataFrame) -> DataFrame:
+    """The risk table, riskiest airport first."""
+    return risk.orderBy(F.col("composite_risk_score").desc(), F.col("station_id").asc())
+
+
 def airport_risk(conditions: DataFrame, accuracy: DataFrame) -> DataFrame:
-    """Composite operational risk per observed airport, riskiest first.
+    """Composite operational risk per observed airport (unordered).
 
     0.5 x conditions (by flight category) + 0.3 x wind score + 0.2 x the
     forecast penalty, halves up; the maximum is 84.
     """
-    return (
-        risk_scores(conditions, accuracy)
-        .select(*AIRPORT_RISK_COLUMNS)
-        .orderBy(F.col("composite_risk_score").desc(), F.col("station_id").asc())
-    )
+    return risk_scores(conditions, accuracy).select(*AIRPORT_RISK_COLUMNS)
 
 
 # Cross-check statements (DuckDB SQL) of what the gold tables hold.

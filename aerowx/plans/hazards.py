@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from aerowx.functions import ladders as L
 from aerowx.functions import parsing as P
-from aerowx.operators.intervals import DEFAULT_BUCKET_SECONDS
+from aerowx.operators.intervals import in_buckets, time_span
 from aerowx.operators.sequences import detect_runs
 from aerowx.plans import silver
 from aerowx.plans.sqlbase import EPISODE_ROWS, LOWVIS_EPISODES, WIND_EPISODES, with_ctes
@@ -94,12 +94,12 @@ def forecast_flight_category(period_details: DataFrame) -> DataFrame:
 
 
 def categorized_pairs(
-    period_details: DataFrame, enriched: DataFrame, period_bounds_superset: DataFrame | None = None
+    period_details: DataFrame, enriched: DataFrame, report_times: DataFrame | None = None
 ) -> DataFrame:
     """Verification pairs carrying the period's forecast flight category."""
     periods = with_forecast_category(period_details)
     return silver.verification_pairs(
-        periods, enriched, extra_period_columns=["forecast_flt_cat"], period_bounds_superset=period_bounds_superset
+        periods, enriched, extra_period_columns=["forecast_flt_cat"], report_times=report_times
     )
 
 
@@ -201,22 +201,21 @@ def all_episodes(low_visibility: DataFrame, wind: DataFrame) -> DataFrame:
     )
 
 
-def _buckets(lo: Column, hi_inclusive: Column, width_us: float) -> Column:
-    return F.explode(
-        F.sequence(F.floor(F.unix_micros(lo) / F.lit(width_us)), F.floor(F.unix_micros(hi_inclusive) / F.lit(width_us)))
-    )
-
-
-def event_was_forecast(episodes: DataFrame, period_details: DataFrame) -> DataFrame:
+def event_was_forecast(
+    episodes: DataFrame, period_details: DataFrame, report_times: DataFrame | None = None
+) -> DataFrame:
     """Whether a period issued by an episode's start overlapped it with the
     episode's hazard forecast.
 
     Overlap of [event_start, last_flagged_time] with [valid_from, valid_to)
     is found by an equi-join on (station, kind, time bucket) of both sides
     exploded over the buckets they touch, then the exact test; matches are
-    reduced to distinct episode ids and joined back as a flag.
+    reduced to distinct episode ids and joined back as a flag. Buckets outside
+    the span of ``report_times`` (by default, the episodes' own) hold nothing.
     """
-    width = float(DEFAULT_BUCKET_SECONDS) * 1_000_000.0
+    span = time_span(
+        episodes.select(F.explode(F.array("event_start", "last_flagged_time"))) if report_times is None else report_times
+    )
     per = with_forecast_category(period_details)
     predicted = per.select(
         "station_id", "issue_time", "period_valid_from", "period_valid_to",
@@ -236,17 +235,10 @@ def event_was_forecast(episodes: DataFrame, period_details: DataFrame) -> DataFr
     # Any episode passing the test holds a point between the two bounds
     # (for a reversed period the whole span between them), so exploding
     # over that span finds every candidate.
-    last_valid = F.col("period_valid_to") - F.expr("INTERVAL 1 MICROSECOND")
-    pb = predicted.select(
-        "*",
-        _buckets(
-            F.least(F.col("period_valid_from"), last_valid),
-            F.greatest(F.col("period_valid_from"), last_valid),
-            width,
-        ).alias("_bucket"),
-    )
+    begins, ends = F.unix_micros("period_valid_from"), F.unix_micros("period_valid_to") - F.lit(1)
+    pb = in_buckets(predicted, F.least(begins, ends), F.greatest(begins, ends), span)
     ev = episodes.select("event_id", "station_id", "kind", "event_start", "last_flagged_time")
-    eb = ev.select("*", _buckets(F.col("event_start"), F.col("last_flagged_time"), width).alias("_bucket"))
+    eb = in_buckets(ev, F.unix_micros("event_start"), F.unix_micros("last_flagged_time"), span)
     hits = (
         eb.join(pb, ["station_id", "kind", "_bucket"])
         .where(

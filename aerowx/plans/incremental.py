@@ -1,21 +1,16 @@
-"""Date-partitioned layer tables maintained by rebuilding whole partitions.
+"""Date-partitioned layer tables maintained by rebuilding whole dates.
 
 Incremental jobs (the hourly run and the streams) keep bronze, silver and
-the accuracy partial sums as Parquet tables partitioned by event or issue
-date. A change to some records rebuilds exactly the partitions it can
-affect, from stored state or landed records, and swaps them in with dynamic
-partition overwrite; rebuilding is idempotent, so repeating a step after a
-failure or a replay changes nothing.
+the accuracy partial sums by event or issue date. A change to some records
+rebuilds exactly the dates it can affect, from stored state or landed records,
+and swaps them in together; rebuilding is idempotent, so repeating a step after
+a failure or a replay changes nothing.
 
 * observations and enriched observations by observation date;
 * bulletins, periods, pairs and accuracy parts by issue date. The pairs of
   an issue date depend on its periods and on the observations inside them,
   so a changed observation rebuilds the issue dates of the periods that
   contain it.
-
-A rebuilt partition that comes out empty still replaces the old one: one
-all-NULL marker row per rebuilt date is written with it, and readers drop
-rows with a NULL key (``read_rows``).
 """
 
 from __future__ import annotations
@@ -25,49 +20,22 @@ from pyspark.sql import functions as F
 
 from aerowx.operators.dedup import last_write_wins
 from aerowx.operators.intervals import point_in_interval_join
-from aerowx.plans import bronze, gold, quality, silver
-
-
-class PartitionedTables:
-    """Folders of the date-partitioned tables under one root."""
-
-    def __init__(self, root: str):
-        root = root.rstrip("/")
-        self.root = root
-        self.observations = f"{root}/bronze_observations"
-        self.bulletins = f"{root}/bronze_forecasts"
-        self.enriched = f"{root}/enriched_observations"
-        self.periods = f"{root}/forecast_periods"
-        self.pairs = f"{root}/forecast_actuals"
-        self.accuracy_parts = f"{root}/accuracy_parts"
-        self.observation_checks = f"{root}/bronze_observation_checks"
-        self.bulletin_checks = f"{root}/bronze_forecast_checks"
-        self.board = f"{root}/risk_board"
-
+from aerowx.plans import bronze, gold, silver
+from aerowx.sources.layerstore import DateTable, LayerStore
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
+class WeatherTables:
+    """The tables that incremental jobs maintain under one root. A table is
+    created by the first step that maintains it, if need be without rows."""
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if path_exists(spark, path) else None
-
-
-def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Replace only the partitions present in ``df``.
-
-    With dynamic partition overwrite the new files are written to a staging
-    folder and each touched partition is swapped in at job commit, so no
-    reader sees a partly written partition.
-    """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+    def __init__(self, spark: SparkSession, root: str):
+        self.store = LayerStore(spark, root)
+        self.observations = DateTable(self.store, "bronze_observations", "obs_date")
+        self.bulletins = DateTable(self.store, "bronze_forecasts", "issue_date")
+        self.enriched = DateTable(self.store, "enriched_observations", "obs_date")
+        self.periods = DateTable(self.store, "forecast_periods", "issue_date")
+        self.pairs = DateTable(self.store, "forecast_actuals", "issue_date")
+        self.accuracy_parts = DateTable(self.store, "accuracy_parts", "issue_date")
 
 
 def distinct_values(df: DataFrame, col: str) -> list:
@@ -76,17 +44,6 @@ def distinct_values(df: DataFrame, col: str) -> list:
     return sorted(r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct().collect())
 
 
-def with_date_markers(spark: SparkSession, df: DataFrame, date_col: str, dates: list) -> DataFrame:
-    """``df`` plus one all-NULL marker row per rebuilt date."""
-    markers = spark.createDataFrame([(d,) for d in dates], f"{date_col} date")
-    return df.unionByName(markers, allowMissingColumns=True)
-
-
-def read_rows(spark: SparkSession, path: str, key: str) -> DataFrame:
-    """A maintained table without its partition markers."""
-    return spark.read.parquet(path).where(F.col(key).isNotNull())
-
-
 # Stored bronze columns: the bronze values plus what last-write-wins needs
 # to compare a stored winner with a newly landed copy.
 OBSERVATION_COLUMNS = bronze.BRONZE_OBSERVATION_COLUMNS + ["batch_pos", "completeness", "presence"]
@@ -97,151 +54,89 @@ BULLETIN_COLUMNS = [
 ]
 
 
-def _merge(spark: SparkSession, records: DataFrame, path: str, key: list[str], date_col: str) -> list:
-    touched = distinct_values(records, date_col)
-    if not touched:
-        return []
-    current = read_if_exists(spark, path)
-    candidates = records
-    if current is not None:
-        stored = current.where(F.col(date_col).isin(*touched)).select(*records.columns)
-        candidates = stored.unionByName(records)
-    # The merge reads the partitions it replaces, so the result is
-    # materialized (reliable checkpoint) before the swap.
-    merged = last_write_wins(candidates, key, bronze.newest_first()).checkpoint(eager=True)
-    overwrite_partitions(merged, path, date_col)
+def _merge(records: DataFrame, table: DateTable, key: list[str]) -> list:
+    touched = distinct_values(records, table.date_column)
+    if touched or not table.exists():
+        stored = table.read(touched)
+        candidates = records if stored is None else stored.select(*records.columns).unionByName(records)
+        table.replace(last_write_wins(candidates, key, bronze.newest_first()), touched)
     return touched
 
 
-def merge_observations(spark: SparkSession, landed: DataFrame, path: str) -> list:
+def merge_observations(landed: DataFrame, table: DateTable) -> list:
     """Merge newly landed observation rows into the stored bronze winners of
     the dates they touch; returns those dates.
 
     Last-write-wins is associative, so merging the new copies with the
     stored winners equals deduplicating every copy ever landed, and only the
-    new rows and the touched partitions are read.
+    new rows and the touched dates are read.
     """
     records = bronze.observation_records(landed).select(*OBSERVATION_COLUMNS)
-    return _merge(spark, records.withColumn("obs_date", F.to_date("obs_time")), path,
-                  ["station_id", "obs_time"], "obs_date")
+    return _merge(records.withColumn("obs_date", F.to_date("obs_time")), table, ["station_id", "obs_time"])
 
 
-def merge_bulletins(spark: SparkSession, landed: DataFrame, path: str) -> list:
+def merge_bulletins(landed: DataFrame, table: DateTable) -> list:
     """Merge newly landed bulletin rows into the stored bronze winners of the
     issue dates they touch; returns those dates."""
     records = bronze.bulletin_records(landed).select(*BULLETIN_COLUMNS)
-    return _merge(spark, records.withColumn("issue_date", F.to_date("issue_time")), path,
-                  ["station_id", "issue_time"], "issue_date")
+    return _merge(records.withColumn("issue_date", F.to_date("issue_time")), table, ["station_id", "issue_time"])
 
 
-def refresh_enriched(spark: SparkSession, tables: PartitionedTables, airports: DataFrame, dates: list) -> None:
-    if not dates:
-        return
-    obs = read_rows(spark, tables.observations, "station_id").where(F.col("obs_date").isin(*dates))
-    enriched = silver.enriched_observations(obs.select(*bronze.BRONZE_OBSERVATION_COLUMNS), airports)
-    enriched = enriched.withColumn("obs_date", F.to_date("obs_time"))
-    overwrite_partitions(with_date_markers(spark, enriched, "obs_date", dates), tables.enriched, "obs_date")
+def refresh_enriched(tables: WeatherTables, airports: DataFrame, dates: list) -> None:
+    observations = tables.observations.read(dates)
+    if observations is not None and (dates or not tables.enriched.exists()):
+        enriched = silver.enriched_observations(observations.select(*bronze.BRONZE_OBSERVATION_COLUMNS), airports)
+        tables.enriched.replace(enriched.withColumn("obs_date", F.to_date("obs_time")), dates)
 
 
-def refresh_periods(spark: SparkSession, tables: PartitionedTables, airports: DataFrame, dates: list) -> None:
-    if not dates:
-        return
-    b = read_rows(spark, tables.bulletins, "station_id").where(F.col("issue_date").isin(*dates))
-    b = b.withColumn("periods", bronze.parsed_periods(F.col("forecast_periods_json")))
-    periods = silver.forecast_periods(b, airports).withColumn("issue_date", F.to_date("issue_time"))
-    overwrite_partitions(with_date_markers(spark, periods, "issue_date", dates), tables.periods, "issue_date")
+def refresh_periods(tables: WeatherTables, airports: DataFrame, dates: list) -> None:
+    bulletins = tables.bulletins.read(dates)
+    if bulletins is not None and (dates or not tables.periods.exists()):
+        bulletins = bulletins.withColumn("periods", bronze.parsed_periods(F.col("forecast_periods_json")))
+        periods = silver.forecast_periods(bulletins, airports).withColumn("issue_date", F.to_date("issue_time"))
+        tables.periods.replace(periods, dates)
 
 
-def issue_dates_covering(spark: SparkSession, tables: PartitionedTables, observations: DataFrame) -> list:
+def issue_dates_covering(tables: WeatherTables, observations: DataFrame) -> list:
     """Issue dates of stored periods that contain any of ``observations``
     (rows with ``station_id`` and ``obs_time``)."""
-    if not path_exists(spark, tables.periods):
+    periods = tables.periods.read()
+    if periods is None:
         return []
-    obs = observations.select("station_id", F.col("obs_time").alias("_t")).distinct()
-    lo, hi = obs.agg(F.min("_t"), F.max("_t")).first()
-    if lo is None:
-        return []
-    # Only periods overlapping the time range can hold the observations;
-    # the bounds reach the Parquet scan as pushed filters.
-    per = (
-        read_rows(spark, tables.periods, "taf_period_id")
-        .where((F.col("period_valid_from") <= F.lit(hi)) & (F.col("period_valid_to") > F.lit(lo)))
-        .select("station_id", "period_valid_from", "period_valid_to", F.col("issue_date").alias("_issue_date"))
-    )
-    hits = point_in_interval_join(per, obs, "station_id", "period_valid_from", "period_valid_to", "_t")
+    periods = periods.select("station_id", "period_valid_from", "period_valid_to", F.col("issue_date").alias("_issue_date"))
+    times = observations.select("station_id", F.col("obs_time").alias("_t")).distinct()
+    hits = point_in_interval_join(periods, times, "station_id", "period_valid_from", "period_valid_to", "_t")
     return distinct_values(hits, "_issue_date")
 
 
-def refresh_pairs(
-    spark: SparkSession, tables: PartitionedTables, airports: DataFrame, dates: list, observations: str = "bronze"
-) -> None:
+def refresh_pairs(tables: WeatherTables, airports: DataFrame, dates: list, enriched: bool = False) -> None:
     """Rebuild the pairs and accuracy parts of the periods issued on ``dates``.
 
     Observations come from the bronze table (enriched on the fly) or, with
-    ``observations="enriched"``, from the enriched table.
+    ``enriched``, from the enriched table.
     """
-    source = tables.enriched if observations == "enriched" else tables.observations
-    if not dates or not path_exists(spark, tables.periods) or not path_exists(spark, source):
+    periods = tables.periods.read(dates)
+    source = tables.enriched if enriched else tables.observations
+    if periods is None or not source.exists() or not (dates or not tables.pairs.exists()):
         return
-    periods = read_rows(spark, tables.periods, "taf_period_id").where(F.col("issue_date").isin(*dates))
-    lo, hi = periods.agg(F.min("period_valid_from"), F.max("period_valid_to")).first()
-    if observations == "enriched":
-        obs = read_rows(spark, tables.enriched, "metar_id")
-    else:
-        obs = read_rows(spark, tables.observations, "station_id")
-    if lo is not None:
-        obs = obs.where(F.col("obs_date").between(F.to_date(F.lit(lo)), F.to_date(F.lit(hi))))
-    if observations == "enriched":
-        enriched = obs.select(*silver.ENRICHED_OBSERVATION_COLUMNS)
+    # A bound in the wrong unit can lie beyond the years that dates have here.
+    latest = F.least(F.max("period_valid_to"), F.lit("9999-12-31").cast("timestamp"))
+    lo, hi = periods.agg(F.to_date(F.min("period_valid_from")), F.to_date(latest)).first()
+    observations = source.read([d for d in source.dates() if lo is not None and hi is not None and lo <= d <= hi])
+    if enriched:
+        observations = observations.select(*silver.ENRICHED_OBSERVATION_COLUMNS)
     else:
-        enriched = silver.enrich_observations(obs.select(*bronze.BRONZE_OBSERVATION_COLUMNS), airports)
-    pairs = silver.forecast_actuals(periods.select(*silver.FORECAST_PERIOD_COLUMNS), enriched)
-    pairs = pairs.withColumn("issue_date", F.to_date("taf_issue_time"))
-    overwrite_partitions(with_date_markers(spark, pairs, "issue_date", dates), tables.pairs, "issue_date")
-    stored = read_rows(spark, tables.pairs, "forecast_actual_id").where(F.col("issue_date").isin(*dates))
-    parts = gold.accuracy_parts(stored, ["issue_date"])
-    overwrite_partitions(with_date_markers(spark, parts, "issue_date", dates), tables.accuracy_parts, "issue_date")
+        observations = silver.enrich_observations(observations.select(*bronze.BRONZE_OBSERVATION_COLUMNS), airports)
+    pairs = silver.forecast_actuals(periods.select(*silver.FORECAST_PERIOD_COLUMNS), observations)
+    tables.pairs.replace(pairs.withColumn("issue_date", F.to_date("taf_issue_time")), dates)
+    tables.accuracy_parts.replace(gold.accuracy_parts(tables.pairs.read(dates), ["issue_date"]), dates)
 
 
-def accuracy(spark: SparkSession, tables: PartitionedTables, stations: list | None = None) -> DataFrame:
+def accuracy(tables: WeatherTables, stations: DataFrame | None = None) -> DataFrame | None:
     """Accuracy per airport from the stored partial sums (optionally only of
     ``stations``): a few rows per station and issue date instead of every
-    pair."""
-    parts = read_rows(spark, tables.accuracy_parts, "station_id")
-    if stations is not None:
-        parts = parts.where(F.col("station_id").isin(*stations))
-    return gold.accuracy_from_parts(parts)
-
-
-def refresh_bronze_checks(spark: SparkSession, tables: PartitionedTables, obs_dates: list, issue_dates: list) -> None:
-    """Recompute the bronze check partials of the touched dates."""
-    bo, bf = bronze_tables_with_dates(spark, tables)
-    if obs_dates and bo is not None:
-        parts = quality.check_parts(bo.where(F.col("obs_date").isin(*obs_dates)), "bronze_observations", "obs_date")
-        overwrite_partitions(parts, tables.observation_checks, "obs_date")
-    if issue_dates and bf is not None:
-        parts = quality.check_parts(bf.where(F.col("issue_date").isin(*issue_dates)), "bronze_forecasts", "issue_date")
-        overwrite_partitions(parts, tables.bulletin_checks, "issue_date")
-
-
-def bronze_tables_with_dates(spark: SparkSession, tables: PartitionedTables):
-    """Stored bronze tables with their declared columns and date column."""
-    bo = bf = None
-    if path_exists(spark, tables.observations):
-        bo = read_rows(spark, tables.observations, "station_id").select(
-            *bronze.BRONZE_OBSERVATION_COLUMNS, "obs_date"
-        )
-    if path_exists(spark, tables.bulletins):
-        b = read_rows(spark, tables.bulletins, "station_id")
-        bf = bronze.forecast_table(b).withColumn("issue_date", F.to_date("issue_time"))
-    return bo, bf
-
-
-def bronze_gate(spark: SparkSession, tables: PartitionedTables) -> bool:
-    """Whether every declared bronze check passes, from the stored partials."""
-    if not (path_exists(spark, tables.observation_checks) and path_exists(spark, tables.bulletin_checks)):
-        return False
-    report = quality.checks_from_parts(
-        spark.read.parquet(tables.observation_checks), "bronze_observations"
-    ).unionByName(quality.checks_from_parts(spark.read.parquet(tables.bulletin_checks), "bronze_forecasts"))
-    return quality.quality_gate(report).first()["passed"]
+    pair. None if no pairs were ever built."""
+    parts = tables.accuracy_parts.read()
+    if parts is not None and stations is not None:
+        parts = parts.join(stations, "station_id", "left_semi")
+    return None if parts is None else gold.accuracy_from_parts(parts)

@@ -5,13 +5,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerowx.functions import parsing as P
-from aerowx.operators.dedup import last_write_wins, latest_per_group
+from aerowx.operators.dedup import last_write_wins
+from aerowx.plans.bronze import OBSERVATION_TIE_FIELDS, bronze_observations, completeness, latest_observations, presence_mask
 from aerowx.plans.sqlbase import with_ctes
 from aerowx.sources import schemas
+from aerowx.sources.layerstore import DateTable
 
 # Lineage source name stamped on every landed record.
 LINEAGE_SOURCE = "noaa_awc"
@@ -43,8 +45,11 @@ def _body_array() -> Column:
     return F.expr("try_variant_get(try_parse_json(body), '$', 'array<variant>')")
 
 
-def response_rejects(responses: DataFrame) -> DataFrame:
-    """Responses whose body is not a JSON array, with the reason.
+REJECT_COLUMNS = ["response_id", "feed", "http_status", "reason"]
+
+
+def rejected_responses(responses: DataFrame) -> DataFrame:
+    """Responses whose body is not a JSON array, with the reason and the body.
 
     ``null_body``, ``empty_body`` (empty or blank), ``not_json`` (does not
     parse), ``not_array`` (parses, but to something else). Judged by the body
@@ -58,7 +63,7 @@ def response_rejects(responses: DataFrame) -> DataFrame:
         .when(_body_array().isNull(), "not_array")
     )
     return responses.select(
-        "response_id", "feed", "http_status", reason.alias("reason")
+        "response_id", "feed", "http_status", reason.alias("reason"), "body"
     ).where(F.col("reason").isNotNull())
 
 
@@ -124,10 +129,13 @@ def decode_responses(responses: DataFrame) -> DataFrame:
 
 def land_records(decoded: DataFrame, raw_root: str) -> None:
     """Append records as JSON Lines under data_type/year/month/day folders of
-    their event date. Empty input writes no records."""
+    their event date. Each line is the record with one more object, ``_batch``:
+    the response it came in and its position there. Empty input writes no
+    records."""
+    batch = F.to_json(F.struct("response_id", "position"))
     (
         decoded.select(
-            F.col("record").alias("value"),
+            F.concat(F.regexp_replace("record", r"\}\s*$", ',"_batch":'), batch, F.lit("}")).alias("value"),
             F.col("feed").alias("data_type"),
             F.date_format("event_date", "yyyy").alias("year"),
             F.date_format("event_date", "MM").alias("month"),
@@ -139,19 +147,13 @@ def land_records(decoded: DataFrame, raw_root: str) -> None:
     )
 
 
-def quarantine(rejects: DataFrame, path: str) -> None:
-    """Append rejected responses (id, feed, status, reason) to a quarantine folder."""
-    rejects.write.mode("append").parquet(path)
-
+def landed_rows(scanned: DataFrame) -> DataFrame:
+    """Scanned raw records as rows of the landed tables, for the bronze layer.
 
-def read_landed(spark: SparkSession, raw_root: str, feed: str) -> DataFrame:
-    """Landed records of one feed as typed raw rows (scalars as text).
-
-    Reads the JSON Lines of the raw layer with an explicit schema; the
-    folder layout gives partition columns that are not needed here.
+    Of copies that landed together, the later position in its response wins,
+    then the later response; both make up ``batch_pos``.
     """
-    schema = schemas.RAW_METAR_RECORD if feed == "metar" else schemas.RAW_TAF_RECORD
-    return spark.read.schema(schema).json(f"{raw_root.rstrip('/')}/data_type={feed}")
+    return scanned.withColumn("batch_pos", F.struct("_batch.position", "_batch.response_id"))
 
 
 def schema_drift(responses: DataFrame) -> DataFrame:
@@ -266,17 +268,6 @@ def delivery_redundancy(metar_reports: DataFrame, taf_bulletins: DataFrame) -> D
     )
 
 
-def _narrow_newest_first(columns: list[str]) -> list[Column]:
-    from aerowx.plans.bronze import completeness, presence_mask
-
-    return [
-        F.col("ingested_at").desc(),
-        F.col("batch_pos").desc(),
-        completeness(columns).desc(),
-        presence_mask(columns).desc(),
-    ]
-
-
 def valid_observation_rows(metar_reports: DataFrame) -> DataFrame:
     """Observation rows with a station and a parsable report time, keyed."""
     return metar_reports.select(
@@ -287,10 +278,10 @@ def valid_observation_rows(metar_reports: DataFrame) -> DataFrame:
     ).where(F.col("station_id").isNotNull() & F.col("obs_time").isNotNull())
 
 
-def latest_versions(rows: DataFrame, payload: list[str]) -> DataFrame:
-    """Last-write-wins over keyed observation rows; ties prefer the copy with
-    more of ``payload`` present."""
-    return last_write_wins(rows, ["station_id", "obs_time"], _narrow_newest_first(payload))
+def latest_versions(rows: DataFrame) -> DataFrame:
+    """Last-write-wins over keyed observation rows."""
+    ties = [completeness(OBSERVATION_TIE_FIELDS).desc(), presence_mask(OBSERVATION_TIE_FIELDS).desc()]
+    return last_write_wins(rows, ["station_id", "obs_time"], [F.col("ingested_at").desc(), F.col("batch_pos").desc(), *ties])
 
 
 def observation_corrections(metar_reports: DataFrame) -> DataFrame:
@@ -305,7 +296,7 @@ def observation_corrections(metar_reports: DataFrame) -> DataFrame:
         F.min("_first").alias("first_ingested_at"),
         F.max("_last").alias("last_ingested_at"),
     ).where(F.col("versions") >= 2)
-    final = latest_versions(rows, content).select(
+    final = latest_versions(rows).select(
         "station_id", "obs_time", F.col("rawOb").alias("final_raw_ob")
     )
     return versions.join(final, ["station_id", "obs_time"]).select(
@@ -320,7 +311,7 @@ def observation_window(metar_reports: DataFrame, lower_exclusive: dt.datetime, u
     lo = F.lit(lower_exclusive).cast("timestamp")
     hi = F.lit(upper_inclusive).cast("timestamp")
     rows = valid_observation_rows(metar_reports).where((F.col("obs_time") > lo) & (F.col("obs_time") <= hi))
-    return latest_versions(rows, ["rawOb"]).select(
+    return latest_versions(rows).select(
         "station_id", "obs_time", "ingested_at", F.col("rawOb").alias("raw_ob")
     )
 
@@ -330,16 +321,6 @@ def lookback_window(metar_reports: DataFrame, as_of: dt.datetime, hours: float =
     return observation_window(metar_reports, as_of - dt.timedelta(hours=hours), as_of)
 
 
-def observations_between_dates(metar_reports: DataFrame, from_date: dt.date, to_date: dt.date) -> DataFrame:
-    """Surviving observations whose UTC date lies in [from_date, to_date]."""
-    rows = valid_observation_rows(metar_reports).where(
-        F.to_date("obs_time").between(F.lit(from_date), F.lit(to_date))
-    )
-    return latest_versions(rows, ["rawOb"]).select(
-        "station_id", "obs_time", "ingested_at", F.col("rawOb").alias("raw_ob")
-    )
-
-
 def board_as_of(metar_reports: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Each station's newest observation as known at ``as_of``: only records
     landed by then count, and last-write-wins applies among them."""
@@ -347,33 +328,19 @@ def board_as_of(metar_reports: DataFrame, as_of: dt.datetime) -> DataFrame:
     rows = valid_observation_rows(metar_reports).where(
         (F.col("ingested_at") <= t) & (F.col("obs_time") <= t)
     )
-    survivors = latest_versions(rows, ["fltCat", "rawOb"])
-    latest = latest_per_group(survivors, ["station_id"], "obs_time")
-    return latest.select(
-        "station_id", "obs_time", "ingested_at", F.col("fltCat").alias("flt_cat"), F.col("rawOb").alias("raw_ob")
+    return latest_observations(rows.select(*metar_reports.columns)).select(
+        "station_id", "obs_time", "ingested_at", "flt_cat", "raw_ob"
     )
 
 
-def backfill_bronze(metar_reports: DataFrame, from_date: dt.date, to_date: dt.date, bronze_root: str) -> None:
-    """Rewrite the bronze observation partitions of [from_date, to_date] from
-    every landed record of those dates; other dates are left untouched.
-
-    Dynamic partition overwrite replaces exactly the dates present in the
-    rebuilt rows, so rerunning the backfill writes the same partitions.
-    """
-    from aerowx.plans.bronze import BRONZE_OBSERVATION_COLUMNS, surviving_observations
-
-    rows = metar_reports.where(
-        F.to_date(P.instant("reportTime")).between(F.lit(from_date), F.lit(to_date))
-    )
-    rebuilt = surviving_observations(rows).select(*BRONZE_OBSERVATION_COLUMNS)
-    (
-        rebuilt.withColumn("obs_date", F.to_date("obs_time"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("obs_date")
-        .parquet(bronze_root)
-    )
+def backfill_bronze(metar_reports: DataFrame, from_date: dt.date, to_date: dt.date, table: DateTable) -> DataFrame:
+    """Rebuild the dates from ``from_date`` to ``to_date`` of a bronze
+    observation table from every landed record of those dates, leave other
+    dates untouched, and return the rebuilt rows as stored."""
+    dates = [from_date + dt.timedelta(days=n) for n in range((to_date - from_date).days + 1)]
+    rows = metar_reports.where(F.to_date(P.instant("reportTime")).between(F.lit(from_date), F.lit(to_date)))
+    table.replace(bronze_observations(rows).withColumn("obs_date", F.to_date("obs_time")), dates)
+    return table.read(dates)
 
 
 def parse_station_list(param: str | None) -> list[str]:

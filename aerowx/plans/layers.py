@@ -21,9 +21,10 @@ from aerowx.sources import tables
 class WeatherLayers:
     """Bronze, silver and gold frames over the tables in ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, airports_csv: str | None = None):
         self.spark = configure(spark)
         self.root = root
+        self.airports_csv = airports_csv
 
     # landed tables
     @cached_property
@@ -36,7 +37,7 @@ class WeatherLayers:
 
     @cached_property
     def airport_directory(self) -> DataFrame:
-        return tables.airport_directory(self.spark, self.root)
+        return tables.airport_directory(self.spark, self.root, self.airports_csv)
 
     @cached_property
     def feed_responses(self) -> DataFrame:
@@ -75,17 +76,18 @@ class WeatherLayers:
     @cached_property
     def forecast_actuals(self) -> DataFrame:
         return silver.forecast_actuals(
-            self.forecast_periods, self.enriched_observations, self.landed_period_bounds
+            self.forecast_periods, self.enriched_observations, self.landed_report_times
         )
 
     @cached_property
-    def landed_period_bounds(self) -> DataFrame:
-        return silver.landed_period_bounds(self.taf_bulletins)
+    def landed_report_times(self) -> DataFrame:
+        return silver.landed_report_times(self.metar_reports)
 
     # gold (unordered forms; the report functions order them)
     @cached_property
     def latest_conditions(self) -> DataFrame:
-        return gold.latest_conditions(self.enriched_observations)
+        latest = bronze.latest_observations(self.metar_reports)
+        return silver.enriched_observations(latest, self.airport_directory).select(*gold.AIRPORT_CONDITION_COLUMNS)
 
     @cached_property
     def accuracy_by_station(self) -> DataFrame:
@@ -95,7 +97,7 @@ class WeatherLayers:
     @cached_property
     def categorized_pairs(self) -> DataFrame:
         return hazards.categorized_pairs(
-            self.period_details, self.enriched_observations, self.landed_period_bounds
+            self.period_details, self.enriched_observations, self.landed_report_times
         )
 
     @cached_property

@@ -126,40 +126,26 @@ def check_report(tables: dict[str, DataFrame]) -> DataFrame:
     return out.withColumn("passed", F.col("failures") == 0).select(*REPORT_COLUMNS)
 
 
-def check_parts(df: DataFrame, table: str, by: str) -> DataFrame:
-    """Row-level check partials of one table per value of ``by`` (a date):
-    NULL counts per not-null column and the sorted distinct values outside
-    each accepted set. They add up to the table's checks (``checks_from_parts``),
-    so a table maintained by partition can be checked from the partials of
-    its partitions."""
-    spec = DECLARED_CHECKS[table]
-    return df.groupBy(by).agg(
-        *[F.count_if(F.col(c).isNull()).alias(f"nn_{c}") for c in spec["not_null"]],
-        *[
-            F.array_sort(F.collect_set(F.when(~F.col(c).isin(*vals), F.col(c)))).alias(f"av_{c}")
-            for c, vals in spec["accepted_values"].items()
-        ],
-    )
-
-
-def checks_from_parts(parts: DataFrame, table: str) -> DataFrame:
-    """The table's not-null and accepted-value checks from its partials."""
-    spec = DECLARED_CHECKS[table]
-    totals = parts.agg(
-        *[F.sum(f"nn_{c}").alias(f"nn_{c}") for c in spec["not_null"]],
-        *[
-            F.size(F.array_distinct(F.flatten(F.collect_list(f"av_{c}")))).alias(f"av_{c}")
-            for c in spec["accepted_values"]
-        ],
-    )
-    entries = [_report(table, c, "not_null", F.coalesce(F.col(f"nn_{c}"), F.lit(0))) for c in spec["not_null"]]
-    entries += [_report(table, c, "accepted_values", F.col(f"av_{c}")) for c in spec["accepted_values"]]
-    return (
-        totals.select(F.explode(F.array(*entries)).alias("r"))
-        .select("r.*")
-        .withColumn("passed", F.col("failures") == 0)
-        .select(*REPORT_COLUMNS)
+def refresh_gate(
+    observations: DataFrame, as_of: dt.datetime | None = None, max_age_hours: float = 2.0, invalid_winds: int = 10
+) -> bool:
+    """Whether silver and gold may be rebuilt from these bronze observations.
+
+    There must be some, all with a station, fewer than ``invalid_winds`` with a
+    wind speed outside 0 to 200 knots, and the newest one less than
+    ``max_age_hours`` old at ``as_of`` (default: its own time, so that history
+    can be rebuilt).
+    """
+    wind = F.col("wind_speed_kt")
+    newest = F.max("obs_time")
+    age = P.hours_between(newest, newest if as_of is None else F.lit(as_of).cast("timestamp"))
+    passed = (
+        (F.count("*") > 0)
+        & (F.count_if(F.col("station_id").isNull()) == 0)
+        & (F.count_if((wind < 0) | (wind > 200)) < invalid_winds)
+        & (age < max_age_hours)
     )
+    return bool(observations.agg(F.coalesce(passed, F.lit(False))).first()[0])
 
 
 def quality_gate(report: DataFrame, tables: Sequence[str] = BRONZE_TABLES) -> DataFrame:

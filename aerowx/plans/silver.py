@@ -169,7 +169,7 @@ def verification_pairs(
     observations: DataFrame,
     extra_period_columns: list[str] = (),
     extra_observation_columns: list[str] = (),
-    period_bounds_superset: DataFrame | None = None,
+    report_times: DataFrame | None = None,
 ) -> DataFrame:
     """Every (period, observation) of one station with the observation inside
     the period's half-open validity interval, with wind and visibility scores.
@@ -201,7 +201,7 @@ def verification_pairs(
     )
     pairs = point_in_interval_join(
         per, obs, "station_id", "period_valid_from", "period_valid_to", "actual_obs_time",
-        bounds_superset=period_bounds_superset,
+        times=report_times,
     )
     w_err = wind_error("forecast_wind_speed_kt", "actual_wind_speed_kt")
     v_err = visibility_error("forecast_visibility_miles", "actual_visibility_miles")
@@ -217,23 +217,18 @@ def verification_pairs(
 
 
 def forecast_actuals(
-    periods: DataFrame, observations: DataFrame, period_bounds_superset: DataFrame | None = None
+    periods: DataFrame, observations: DataFrame, report_times: DataFrame | None = None
 ) -> DataFrame:
     """The silver pair table, keyed by ``forecast_actual_id``."""
     return verification_pairs(
-        periods, observations, period_bounds_superset=period_bounds_superset
+        periods, observations, report_times=report_times
     ).select(*FORECAST_ACTUAL_COLUMNS)
 
 
-def landed_period_bounds(taf_bulletins: DataFrame) -> DataFrame:
-    """Validity bounds (``start``, ``end``) of every period of every landed
-    bulletin, before deduplication: a superset of the silver periods' bounds
-    that needs no shuffle."""
-    periods = F.explode(parsed_periods(F.col("fcsts")))
-    return taf_bulletins.select(periods.alias("p")).select(
-        P.epoch_timestamp(F.col("p.timeFrom")).alias("start"),
-        P.epoch_timestamp(F.col("p.timeTo")).alias("end"),
-    )
+def landed_report_times(metar_reports: DataFrame) -> DataFrame:
+    """Report times of every landed record, before deduplication: they span
+    those of the silver observations and take no shuffle."""
+    return metar_reports.select(P.instant("reportTime").alias("obs_time"))
 
 
 # Cross-check statements (DuckDB SQL) of what the silver tables hold.

@@ -25,20 +25,8 @@ obs_rows AS (
          cover AS sky_cover, clouds[1].base AS ceiling_ft, fltCat AS flt_cat,
          wxString AS wx_string, rawOb AS raw_ob, lat AS latitude, lon AS longitude,
          elev AS elevation_ft, clouds, batch_pos,
-         (icaoId IS NOT NULL)::INT + (metarType IS NOT NULL)::INT + (reportTime IS NOT NULL)::INT + (receiptTime IS NOT NULL)::INT
-           + (temp IS NOT NULL)::INT + (dewp IS NOT NULL)::INT + (wdir IS NOT NULL)::INT + (wspd IS NOT NULL)::INT
-           + (wgst IS NOT NULL)::INT + (visib IS NOT NULL)::INT + (altim IS NOT NULL)::INT + (slp IS NOT NULL)::INT
-           + (precip IS NOT NULL)::INT + (cover IS NOT NULL)::INT + (clouds IS NOT NULL)::INT + (fltCat IS NOT NULL)::INT
-           + (wxString IS NOT NULL)::INT + (rawOb IS NOT NULL)::INT + (lat IS NOT NULL)::INT + (lon IS NOT NULL)::INT
-           + (elev IS NOT NULL)::INT + (qcField IS NOT NULL)::INT AS completeness,
-         CASE WHEN icaoId IS NULL THEN '0' ELSE '1' END || CASE WHEN metarType IS NULL THEN '0' ELSE '1' END || CASE WHEN reportTime IS NULL THEN '0' ELSE '1' END
-           || CASE WHEN receiptTime IS NULL THEN '0' ELSE '1' END || CASE WHEN temp IS NULL THEN '0' ELSE '1' END || CASE WHEN dewp IS NULL THEN '0' ELSE '1' END
-           || CASE WHEN wdir IS NULL THEN '0' ELSE '1' END || CASE WHEN wspd IS NULL THEN '0' ELSE '1' END || CASE WHEN wgst IS NULL THEN '0' ELSE '1' END
-           || CASE WHEN visib IS NULL THEN '0' ELSE '1' END || CASE WHEN altim IS NULL THEN '0' ELSE '1' END || CASE WHEN slp IS NULL THEN '0' ELSE '1' END
-           || CASE WHEN precip IS NULL THEN '0' ELSE '1' END || CASE WHEN cover IS NULL THEN '0' ELSE '1' END || CASE WHEN clouds IS NULL THEN '0' ELSE '1' END
-           || CASE WHEN fltCat IS NULL THEN '0' ELSE '1' END || CASE WHEN wxString IS NULL THEN '0' ELSE '1' END || CASE WHEN rawOb IS NULL THEN '0' ELSE '1' END
-           || CASE WHEN lat IS NULL THEN '0' ELSE '1' END || CASE WHEN lon IS NULL THEN '0' ELSE '1' END || CASE WHEN elev IS NULL THEN '0' ELSE '1' END
-           || CASE WHEN qcField IS NULL THEN '0' ELSE '1' END AS presence
+         (metarType IS NOT NULL)::INT + (temp IS NOT NULL)::INT + (wdir IS NOT NULL)::INT + (wspd IS NOT NULL)::INT + (visib IS NOT NULL)::INT + (altim IS NOT NULL)::INT + (cover IS NOT NULL)::INT + (fltCat IS NOT NULL)::INT + (lat IS NOT NULL)::INT + (elev IS NOT NULL)::INT AS completeness,
+         ((metarType IS NOT NULL)::INT)::VARCHAR || ((temp IS NOT NULL)::INT)::VARCHAR || ((wdir IS NOT NULL)::INT)::VARCHAR || ((wspd IS NOT NULL)::INT)::VARCHAR || ((visib IS NOT NULL)::INT)::VARCHAR || ((altim IS NOT NULL)::INT)::VARCHAR || ((cover IS NOT NULL)::INT)::VARCHAR || ((fltCat IS NOT NULL)::INT)::VARCHAR || ((lat IS NOT NULL)::INT)::VARCHAR || ((elev IS NOT NULL)::INT)::VARCHAR AS presence
   FROM metar_reports
 )"""
 
@@ -95,13 +83,8 @@ taf_rows AS (
          validTimeFrom AS valid_from_epoch, validTimeTo AS valid_to_epoch,
          fcsts AS forecast_periods_json, rawTAF AS raw_taf, lat AS latitude, lon AS longitude,
          elev AS elevation_ft, mostRecent AS is_most_recent, batch_pos,
-         (icaoId IS NOT NULL)::INT + (issueTime IS NOT NULL)::INT + (bulletinTime IS NOT NULL)::INT + (validTimeFrom IS NOT NULL)::INT
-           + (validTimeTo IS NOT NULL)::INT + (rawTAF IS NOT NULL)::INT + (lat IS NOT NULL)::INT + (lon IS NOT NULL)::INT
-           + (elev IS NOT NULL)::INT + (mostRecent IS NOT NULL)::INT + (fcsts IS NOT NULL)::INT AS completeness,
-         CASE WHEN icaoId IS NULL THEN '0' ELSE '1' END || CASE WHEN issueTime IS NULL THEN '0' ELSE '1' END || CASE WHEN bulletinTime IS NULL THEN '0' ELSE '1' END
-           || CASE WHEN validTimeFrom IS NULL THEN '0' ELSE '1' END || CASE WHEN validTimeTo IS NULL THEN '0' ELSE '1' END || CASE WHEN rawTAF IS NULL THEN '0' ELSE '1' END
-           || CASE WHEN lat IS NULL THEN '0' ELSE '1' END || CASE WHEN lon IS NULL THEN '0' ELSE '1' END || CASE WHEN elev IS NULL THEN '0' ELSE '1' END
-           || CASE WHEN mostRecent IS NULL THEN '0' ELSE '1' END || CASE WHEN fcsts IS NULL THEN '0' ELSE '1' END AS presence
+         (validTimeTo IS NOT NULL)::INT + (lat IS NOT NULL)::INT + (elev IS NOT NULL)::INT + (mostRecent IS NOT NULL)::INT AS completeness,
+         ((validTimeTo IS NOT NULL)::INT)::VARCHAR || ((lat IS NOT NULL)::INT)::VARCHAR || ((elev IS NOT NULL)::INT)::VARCHAR || ((mostRecent IS NOT NULL)::INT)::VARCHAR AS presence
   FROM taf_bulletins
 )"""
 

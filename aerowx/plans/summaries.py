@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from aerowx.functions import ladders as L
 from aerowx.functions import parsing as P
-from aerowx.operators.dimension import maybe_broadcast
 from aerowx.operators.sequences import with_neighbours
 from aerowx.plans.hazards import worst_category
 from aerowx.plans.sqlbase import with_ctes
@@ -56,7 +55,7 @@ def regional_conditions(enriched: DataFrame, airports: DataFrame) -> DataFrame:
     """Daily conditions per (country, state); unlisted stations form the NULL region."""
     region = airports.select(F.col("icao_id").alias("_icao"), "country", F.col("state").alias("_state"))
     obs = enriched.select("station_id", "obs_time", "flt_cat", "max_wind_kt").join(
-        maybe_broadcast(region), F.col("station_id") == F.col("_icao"), "left"
+        region, F.col("station_id") == F.col("_icao"), "left"
     )
     per_station = obs.groupBy(
         "country", F.col("_state").alias("state"), F.to_date("obs_time").alias("obs_date"), "station_id"

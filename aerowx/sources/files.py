@@ -1,26 +1,11 @@
-"""Streaming reads of landing folders and shared micro-batch helpers."""
+"""Streaming reads of landing folders."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerowx.plans.incremental import (  # re-exported for the streaming jobs
-    distinct_values,
-    overwrite_partitions,
-    path_exists,
-    read_if_exists,
-)
 from aerowx.sources import schemas
 
-__all__ = [
-    "distinct_values",
-    "landed_stream",
-    "overwrite_partitions",
-    "path_exists",
-    "read_if_exists",
-    "run_to_completion",
-]
-
 
 def landed_stream(
     spark: SparkSession, landing_dir: str, feed: str, max_files_per_trigger: int | None = None

@@ -1,20 +1,32 @@
-"""Layer tables under one warehouse folder, each fully replaced atomically.
+"""Layer tables under one warehouse folder, replaced whole or date by date.
 
 Every write of a table goes to a new version folder
-``<root>/<table>/v=<time>-<id>``; Spark's commit protocol writes the
-``_SUCCESS`` marker only after all files are in place, and readers take the
-newest version that has one. A reader therefore sees the previous table or
-the new one, never a half-written table, and nothing is renamed or deleted.
-Folder listing goes through the Hadoop file system of the path, so the same
+``<root>/<table>/v=<time>-<id>``. The write ends by putting the table's schema
+beside the data; only versions that have it count, and readers take the newest.
+A reader therefore sees the previous table or the new one, never a half-written
+one, an empty table can be read back, and nothing is overwritten or deleted.
+
+A ``DateTable`` keeps each date in a folder of its own. Replacing some dates
+writes new folders for them and then a new version of a small table that names
+the current folder of every date, so all of them change at once, and a run that
+stops half-way leaves the old state.
+
+Folders are listed through the Hadoop file system of the path, so the same
 code works on local disks, HDFS or object stores.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
+
+SCHEMA_FILE = "_schema.json"
 
 
 class LayerStore:
@@ -23,19 +35,34 @@ class LayerStore:
         self.root = root.rstrip("/")
 
     # file-system helpers
-    def _path(self, path: str):
+    def path(self, path: str):
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(path)
         fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs, p
 
+    def save_schema(self, folder: str, schema: StructType) -> None:
+        """Write the schema under another name first: it appears whole or not at all."""
+        fs, draft = self.path(f"{folder}/{SCHEMA_FILE}.draft")
+        out = fs.create(draft)
+        out.write(bytearray(schema.json().encode()))
+        out.close()
+        fs.rename(draft, self.path(f"{folder}/{SCHEMA_FILE}")[1])
+
+    def load_schema(self, folder: str) -> StructType:
+        fs, p = self.path(f"{folder}/{SCHEMA_FILE}")
+        source = fs.open(p)
+        text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+        source.close()
+        return StructType.fromJson(json.loads(text))
+
     def current_path(self, table: str) -> str | None:
         """Folder of the newest committed version, or None.
 
         Versions are named by write time, so the names are walked newest
         first and only until a committed one is found.
         """
-        fs, p = self._path(f"{self.root}/{table}")
+        fs, p = self.path(f"{self.root}/{table}")
         if not fs.exists(p):
             return None
         names = sorted(
@@ -43,7 +70,7 @@ class LayerStore:
             reverse=True,
         )
         for name in names:
-            if name.startswith("v=") and fs.exists(self._path(f"{self.root}/{table}/{name}/_SUCCESS")[1]):
+            if name.startswith("v=") and fs.exists(self.path(f"{self.root}/{table}/{name}/{SCHEMA_FILE}")[1]):
                 return f"{self.root}/{table}/{name}"
         return None
 
@@ -52,18 +79,70 @@ class LayerStore:
 
     def read(self, table: str) -> DataFrame | None:
         path = self.current_path(table)
-        return None if path is None else self.spark.read.parquet(path)
+        return None if path is None else self.spark.read.schema(self.load_schema(path)).parquet(path)
 
-    def write(self, table: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
-        """Write ``df`` as the table's new current version; returns its folder."""
+    def write(self, table: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
+        """Write ``df`` as the table's new current version and return it as stored."""
         version = f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{table}/{version}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return path
+        self.save_schema(path, df.schema)
+        return self.read(table)
 
     def row_count(self, table: str) -> int | None:
         df = self.read(table)
         return None if df is None else df.count()
+
+
+class DateTable:
+    """A table whose rows belong to dates, which are replaced whole."""
+
+    CURRENT = StructType([StructField("date", DateType()), StructField("version", StringType())])
+
+    def __init__(self, store: LayerStore, name: str, date_column: str):
+        self.store, self.name, self.date_column = store, name, date_column
+        self.folder = f"{store.root}/{name}/dates"
+
+    def _current(self) -> dict[dt.date, str]:
+        """The folder of each date: one row a day, so it may come to the driver."""
+        table = self.store.read(f"{self.name}/current")
+        return {} if table is None else {r.date: r.version for r in table.collect()}
+
+    def exists(self) -> bool:
+        return self.store.exists(f"{self.name}/current")
+
+    def version(self) -> str | None:
+        """What changes whenever the table does."""
+        return self.store.current_path(f"{self.name}/current")
+
+    def dates(self) -> list[dt.date]:
+        """The dates that have rows."""
+        return sorted(self._current())
+
+    def read(self, dates: list[dt.date] | None = None) -> DataFrame | None:
+        """All rows, or those of ``dates`` only; None if never written."""
+        if not self.exists():
+            return None
+        schema = self.store.load_schema(self.folder)
+        current = self._current()
+        chosen = current if dates is None else [d for d in dates if d in current]
+        paths = [f"{self.folder}/{self.date_column}={d}/version={current[d]}" for d in chosen]
+        if not paths:
+            return self.store.spark.createDataFrame([], schema)
+        reader = self.store.spark.read.schema(StructType([*schema.fields, StructField("version", StringType())]))
+        return reader.option("basePath", self.folder).parquet(*paths).select(*schema.names)
+
+    def replace(self, df: DataFrame, dates: list[dt.date]) -> None:
+        """Let ``df`` be all there is for ``dates``. It may read this table."""
+        version = uuid.uuid4().hex
+        listed = df.where(F.col(self.date_column).isin(*dates)) if dates else df.limit(0)
+        listed.withColumn("version", F.lit(version)).write.mode("append").partitionBy(self.date_column, "version").parquet(self.folder)
+        fs, p = self.store.path(f"{self.folder}/{SCHEMA_FILE}")
+        if not fs.exists(p):
+            self.store.save_schema(self.folder, df.schema)
+        filled = [d for d in dates if fs.exists(self.store.path(f"{self.folder}/{self.date_column}={d}/version={version}")[1])]
+        current = {d: v for d, v in self._current().items() if d not in set(dates)} | dict.fromkeys(filled, version)
+        self.store.write(f"{self.name}/current", self.store.spark.createDataFrame(sorted(current.items()), self.CURRENT))

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from aerowx.session import new_work_dir
 from aerowx.sources import schemas
+from aerowx.sources.layerstore import LayerStore
 
 CORRUPT = "_corrupt_record"
 
@@ -42,14 +44,23 @@ def scan_raw(
     return reader.json(path).withColumn("source_file", F.col("_metadata.file_path"))
 
 
+def scan_landed(spark: SparkSession, raw_root: str, feed: str) -> DataFrame:
+    """All records of a feed in the raw layer; none if it has no folder yet."""
+    path = f"{raw_root.rstrip('/')}/data_type={feed}"
+    fs, folder = LayerStore(spark, raw_root).path(path)
+    return scan_raw(spark, path, feed) if fs.exists(folder) else spark.createDataFrame([], raw_schema(feed))
+
+
 def tolerant_scan(
     spark: SparkSession, path: str, feed: str, multi_line: bool = False, pattern: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Split a raw scan into good records and rejects (file name and text).
 
-    The scan is cached so the two halves do not read the files twice.
+    The parsed records are stored in a work table, so the two parts don't read
+    the files twice.
     """
-    scanned = scan_raw(spark, path, feed, multi_line, pattern).cache()
+    scanned = scan_raw(spark, path, feed, multi_line, pattern)
+    scanned = LayerStore(spark, new_work_dir(spark, "scan")).write("records", scanned)
     good = scanned.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
     rejects = scanned.where(F.col(CORRUPT).isNotNull()).select("source_file", F.col(CORRUPT).alias("text"))
     return good, rejects

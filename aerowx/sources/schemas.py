@@ -119,6 +119,8 @@ FORECAST_PERIODS = ArrayType(FORECAST_PERIOD)
 # Raw JSON record layouts, as decoded from response bodies or landed files.
 # Every scalar is text so one odd value cannot spoil a record; typing happens
 # in the bronze layer.
+RAW_BATCH = _s(("response_id", LongType()), ("position", IntegerType()))
+
 RAW_METAR_RECORD = _s(
     ("icaoId", StringType()),
     ("metarType", StringType()),
@@ -143,6 +145,7 @@ RAW_METAR_RECORD = _s(
     ("elev", StringType()),
     ("qcField", StringType()),
     ("_meta", LINEAGE),
+    ("_batch", RAW_BATCH),
 )
 
 RAW_TAF_RECORD = _s(
@@ -158,4 +161,5 @@ RAW_TAF_RECORD = _s(
     ("mostRecent", StringType()),
     ("fcsts", StringType()),
     ("_meta", LINEAGE),
+    ("_batch", RAW_BATCH),
 )

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerowx.sources import schemas
+from aerowx.sources.rawfiles import read_airports_csv
 
 TABLE_SCHEMAS = {
     "metar_reports": schemas.METAR_REPORTS,
@@ -32,8 +33,9 @@ def taf_bulletins(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "taf_bulletins")
 
 
-def airport_directory(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "airport_directory")
+def airport_directory(spark: SparkSession, root: str, csv: str | None = None) -> DataFrame:
+    """The directory table, or the same columns from a headered CSV file."""
+    return read_table(spark, root, "airport_directory") if csv is None else read_airports_csv(spark, csv)
 
 
 def feed_responses(spark: SparkSession, root: str) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerowx.functions import ladders as L
-from aerowx.operators.dimension import maybe_broadcast
 from aerowx.plans import bronze
-from aerowx.sources.layerstore import LayerStore
-from aerowx.streaming.sources import distinct_values, landed_stream, read_if_exists, run_to_completion
+from aerowx.sources.layerstore import DateTable, LayerStore
+from aerowx.plans.incremental import distinct_values
+from aerowx.sources.files import landed_stream, run_to_completion
 
 LIVE_CONDITION_COLUMNS = [
     "station_id", "airport_name", "obs_time", "flt_cat", "flt_cat_rank", "max_wind_kt",
@@ -36,7 +36,7 @@ def live_condition_records(stream: DataFrame, airports: DataFrame) -> DataFrame:
     """Typed observation copies joined to the static directory (stream-static)."""
     recs = bronze.observation_records(stream)
     names = airports.select(F.col("icao_id").alias("_icao"), "airport_name")
-    joined = recs.join(maybe_broadcast(names), F.col("station_id") == F.col("_icao"), "left")
+    joined = recs.join(names, F.col("station_id") == F.col("_icao"), "left")
     return joined.select(
         "station_id", "airport_name", "obs_time", "flt_cat",
         L.flight_category_rank("flt_cat").alias("flt_cat_rank"),
@@ -85,6 +85,10 @@ def hazard_versions(stream: DataFrame) -> DataFrame:
     ).where(F.col("is_low_visibility") | F.col("is_high_wind"))
 
 
+def alert_table(spark: SparkSession, alerts_root: str) -> DateTable:
+    return DateTable(LayerStore(spark, alerts_root), "hazard_alerts", "obs_date")
+
+
 def hazard_alerts(
     spark: SparkSession,
     landing_dir: str,
@@ -97,10 +101,10 @@ def hazard_alerts(
 
     Per micro-batch the earliest flagged copy of each observation is taken
     and observations already alerted are removed with an anti-join against
-    the alert partitions of the batch's observation dates, so a replayed
-    batch or a restart adds nothing twice and later corrections never
-    retract an alert.
+    the alerts of the batch's observation dates, so a replayed batch or a
+    restart adds nothing twice and later corrections never retract an alert.
     """
+    alerts = alert_table(spark, alerts_root)
     stream = landed_stream(spark, landing_dir, "metar", max_files_per_trigger)
     flagged = hazard_versions(stream)
 
@@ -111,14 +115,12 @@ def hazard_alerts(
                 F.struct("alerted_at", "batch_pos"),
             ).alias("a")
         ).select("station_id", "obs_time", "a.*").withColumn("obs_date", F.to_date("obs_time"))
-        first = first.persist()
         dates = distinct_values(first, "obs_date")
-        existing = read_if_exists(spark, alerts_root)
-        if existing is not None and dates:
-            # only the alert partitions of the batch's dates can hold a repeat
-            seen = existing.where(F.col("obs_date").isin(*dates)).select("station_id", "obs_time")
-            first = first.join(seen, ["station_id", "obs_time"], "left_anti")
-        first.select(*ALERT_COLUMNS, "obs_date").write.mode("append").partitionBy("obs_date").parquet(alerts_root)
-        first.unpersist()
+        stored = alerts.read(dates)
+        new = first.select(*ALERT_COLUMNS, "obs_date")
+        if stored is not None:
+            new = stored.unionByName(new.join(stored, ["station_id", "obs_time"], "left_anti"))
+        if dates or stored is None:
+            alerts.replace(new, dates)
 
     run_to_completion(flagged.writeStream.foreachBatch(apply), checkpoint)

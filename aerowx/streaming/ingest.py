@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 
 from aerowx.functions import parsing as P
 from aerowx.plans.ingestion import EVENT_TIME_FIELD
-from aerowx.streaming.sources import landed_stream, path_exists, run_to_completion
+from aerowx.sources.files import landed_stream, run_to_completion
+from aerowx.sources.layerstore import LayerStore
 
 
 def raw_records(stream: DataFrame, feed: str) -> DataFrame:
     """Records with placement columns: year, month and day of the event date
     (the parsed event time, or the landing time when it is missing or
-    unparsable). The record keeps every field, its lineage block included."""
+    unparsable). The record keeps every field, with its lineage block and its
+    position in the batch, so bronze can be rebuilt from the raw layer."""
     event = F.coalesce(P.instant(EVENT_TIME_FIELD[feed]), F.col("_meta.ingested_at"))
-    payload = [c for c in stream.columns if c != "batch_pos"]
     return stream.select(
-        *payload,
+        "*",
         F.date_format(event, "yyyy").alias("year"),
         F.date_format(event, "MM").alias("month"),
         F.date_format(event, "dd").alias("day"),
@@ -70,7 +71,8 @@ def raw_layer_summary(spark: SparkSession, raw_root: str) -> DataFrame:
     parts = []
     for feed in ("metar", "taf"):
         path = f"{raw_root.rstrip('/')}/data_type={feed}"
-        if not path_exists(spark, path):
+        fs, folder = LayerStore(spark, raw_root).path(path)
+        if not fs.exists(folder):
             continue
         df = spark.read.format("json").schema("icaoId string, year int, month int, day int").load(path)
         parts.append(

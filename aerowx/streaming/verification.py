@@ -23,21 +23,17 @@ from pyspark.sql import functions as F
 
 from aerowx.operators.dedup import latest_per_group
 from aerowx.plans import bronze, gold, silver
-from aerowx.sources.layerstore import LayerStore
-from aerowx.sources.schemas import METAR_REPORTS, TAF_BULLETINS
 from aerowx.plans.incremental import (
-    PartitionedTables,
+    WeatherTables,
+    accuracy,
+    issue_dates_covering,
     merge_bulletins,
     merge_observations,
-    distinct_values,
-    issue_dates_covering,
-    path_exists,
-    read_rows,
     refresh_pairs,
     refresh_periods,
 )
-from aerowx.plans.incremental import accuracy as accuracy_from_tables
-from aerowx.streaming.sources import landed_stream, run_to_completion
+from aerowx.sources.files import landed_stream, run_to_completion
+from aerowx.sources.schemas import METAR_REPORTS, TAF_BULLETINS
 
 STREAM_PAIR_COLUMNS = [
     "forecast_actual_id", "station_id", "taf_issue_time", "period_sequence", "actual_obs_time",
@@ -62,42 +58,33 @@ def envelope(metar: DataFrame, taf: DataFrame) -> DataFrame:
     )
 
 
-def refresh_board(
-    spark: SparkSession, tables: PartitionedTables, airports: DataFrame, stations: list, obs_dates: list
-) -> None:
-    """Recompute the risk board rows of ``stations``.
+BOARD = "risk_board"
+
+
+def refresh_board(tables: WeatherTables, airports: DataFrame, stations: DataFrame, obs_dates: list) -> None:
+    """Recompute the risk board rows of ``stations`` (one column, station_id).
 
     A station's newest observation is the newest of its bronze rows on the
     dates this batch rebuilt and its previous board row when that lies on
     another date; accuracy comes from the partial sums. Neither reads the
     station's whole history.
     """
-    if not stations or not path_exists(spark, tables.observations):
-        return
-    store = LayerStore(spark, tables.board)
-    board = store.read("board")
-    obs = read_rows(spark, tables.observations, "station_id").where(F.col("station_id").isin(*stations))
-    if board is not None:
-        obs = obs.where(F.col("obs_date").isin(*obs_dates)) if obs_dates else obs.limit(0)
+    board = tables.store.read(BOARD)
+    obs = tables.observations.read(None if board is None else obs_dates)
+    obs = obs.join(stations, "station_id", "left_semi")
     enriched = silver.enrich_observations(obs.select(*bronze.BRONZE_OBSERVATION_COLUMNS), airports)
     latest_cols = ["station_id", "obs_time", "flt_cat_rank", "max_wind_kt"]
     candidates = enriched.select(*latest_cols)
     if board is not None:
-        previous = board.where(F.col("station_id").isin(*stations))
+        previous = board.join(stations, "station_id", "left_semi")
         if obs_dates:
             previous = previous.where(~F.to_date("obs_time").isin(*obs_dates))
         candidates = candidates.unionByName(previous.select(*latest_cols))
     conditions = latest_per_group(candidates, ["station_id"], "obs_time")
-    if path_exists(spark, tables.accuracy_parts):
-        accuracy = accuracy_from_tables(spark, tables, stations)
-    else:
-        accuracy = spark.createDataFrame(
-            [], "station_id string, wind_accuracy_rate double, avg_wind_error_kt double, total_verifications long"
-        )
-    fresh = gold.risk_scores(conditions, accuracy).select(*LIVE_RISK_COLUMNS)
+    fresh = gold.risk_scores(conditions, accuracy(tables, stations)).select(*LIVE_RISK_COLUMNS)
     if board is not None:
         fresh = board.join(fresh.select("station_id"), ["station_id"], "left_anti").unionByName(fresh)
-    store.write("board", fresh)
+    tables.store.write(BOARD, fresh)
 
 
 def stream_verification(
@@ -109,9 +96,9 @@ def stream_verification(
     checkpoint: str,
     with_board: bool = False,
     max_files_per_trigger: int | None = None,
-) -> PartitionedTables:
+) -> WeatherTables:
     """Run the two-feed stream to the end of the available input."""
-    tables = PartitionedTables(root)
+    tables = WeatherTables(spark, root)
     metar = landed_stream(spark, metar_dir, "metar", max_files_per_trigger)
     taf = landed_stream(spark, taf_dir, "taf", max_files_per_trigger)
 
@@ -119,16 +106,15 @@ def stream_verification(
         batch = batch.persist()
         m_rows = batch.where(F.col("kind") == "metar").select("m.*")
         t_rows = batch.where(F.col("kind") == "taf").select("t.*")
-        obs_dates = merge_observations(spark, m_rows, tables.observations)
-        issue_dates = merge_bulletins(spark, t_rows, tables.bulletins)
-        refresh_periods(spark, tables, airports, issue_dates)
-        changed_obs = bronze.observation_records(m_rows)
-        covering = issue_dates_covering(spark, tables, changed_obs) if obs_dates else []
-        refresh_pairs(spark, tables, airports, sorted(set(issue_dates) | set(covering)))
+        obs_dates = merge_observations(m_rows, tables.observations)
+        issue_dates = merge_bulletins(t_rows, tables.bulletins)
+        refresh_periods(tables, airports, issue_dates)
+        changed_obs = bronze.observation_records(m_rows).select("station_id", "obs_time")
+        covering = issue_dates_covering(tables, changed_obs) if obs_dates else []
+        refresh_pairs(tables, airports, sorted({*issue_dates, *covering}))
         if with_board:
-            stations = distinct_values(changed_obs, "station_id")
-            stations += distinct_values(bronze.bulletin_records(t_rows), "station_id")
-            refresh_board(spark, tables, airports, sorted(set(stations)), obs_dates)
+            stations = changed_obs.select("station_id").unionByName(bronze.bulletin_records(t_rows).select("station_id"))
+            refresh_board(tables, airports, stations.distinct(), obs_dates)
         batch.unpersist()
 
     run_to_completion(envelope(metar, taf).writeStream.foreachBatch(apply), checkpoint)

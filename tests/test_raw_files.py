@@ -2,13 +2,17 @@
 reported instead of failing, and the CSV directory reads with its schema."""
 
 import datetime as dt
+import json
 import os
 
 from pyspark.sql import functions as F
 
+from aerowx import jobs
 from aerowx.plans import ingestion
-from aerowx.sources import rawfiles, tables
+from aerowx.sources import rawfiles, schemas, tables
+from aerowx.sources.layerstore import LayerStore
 from tests.compare import data_dir
+from tests.rows import airports
 
 
 def test_landed_records_round_trip(spark, scratch):
@@ -57,21 +61,59 @@ def test_airports_csv_and_lineage(spark, scratch):
     row = rawfiles.read_airports_csv(spark, path).first()
     assert row.icao_id == "QAAA" and row.latitude == 40.5 and row.elevation_ft == 13
     stamped = rawfiles.stamp_lineage(
-        spark.createDataFrame([("QAAA",)], "icaoId string"), "metar", dt.datetime(2026, 3, 12, 23, 21, 28)
+        spark.createDataFrame([("QAAA",)], "icaoId string"), "metar", dt.datetime(2029, 11, 2, 4, 15, 9)
     ).first()
     assert stamped._meta.data_type == "metar" and stamped._meta.source == "noaa_awc"
-    assert stamped._meta.ingested_at == dt.datetime(2026, 3, 12, 23, 21, 28)
+    assert stamped._meta.ingested_at == dt.datetime(2029, 11, 2, 4, 15, 9)
 
 
 def test_landing_quarantines_rejected_bodies(spark, scratch):
-    from aerowx import jobs
-
     root = data_dir("sf0.01")
     decoded = jobs.land_raw_feeds(spark, root, raw_root=f"{scratch}/raw")
-    quarantined = spark.read.parquet(f"{scratch}/raw/_quarantine")
+    quarantined = LayerStore(spark, f"{scratch}/raw/_landing").read("rejected_responses")
     rejects = jobs.response_rejects(spark, root, quarantine_root=f"{scratch}/q")
     assert quarantined.count() == rejects.count() > 0
-    assert set(quarantined.columns) == {"response_id", "feed", "http_status", "reason"}
+    bodies = tables.feed_responses(spark, root).select("response_id", "body")
+    kept = quarantined.select("response_id", "body")
+    assert kept.exceptAll(bodies).count() == 0 and kept.where("body is not null").count() > 0
     # every decoded record landed under its feed and event-date folders
     landed = spark.read.text(f"{scratch}/raw/data_type=*/year=*/month=*/day=*")
     assert landed.count() == decoded.count()
+
+
+def _responses(spark, *bodies):
+    """Responses made up for the test: (id, feed, minute of the request, body)."""
+    rows = [(i, feed, dt.datetime(2030, 5, 1, 12, minute), None, 200, body) for i, feed, minute, body in bodies]
+    return spark.createDataFrame(rows, schemas.FEED_RESPONSES)
+
+
+def test_responses_become_bronze_rows_and_a_risk_board(spark, scratch):
+    first = '{"icaoId":"QAAA","reportTime":"2030-05-01T11:50:00Z","wspd":%s,"wdir":"270","visib":2.5,"clouds":[{"cover":"BKN","base":800}],"fltCat":"IFR","new":{"a":1}}'
+    period = '{"timeFrom":1903852800,"timeTo":1903874400,"wspd":10,"extra":[1]}'
+    _responses(
+        spark,
+        (1, "metar", 0, "[" + first % 5 + "," + first % 7 + "]"),
+        (2, "metar", 0, "[" + first % 9 + ',{"reportTime":"2030-05-01T11:50:00Z"},{"icaoId":"QBBB","reportTime":"12:30"}]'),
+        (3, "metar", 1, "[" + first % 3),
+        (4, "taf", 1, '[{"icaoId":"QAAA","issueTime":"2030-05-01T05:00:00Z","fcsts":[' + period + "]}]"),
+        (5, "taf", 2, None),
+    ).write.parquet(f"{scratch}/feed_responses.parquet")
+    airports(spark, "QAAA").write.parquet(f"{scratch}/airport_directory.parquet")
+    (row,) = jobs.responses_to_bronze_observations(spark, scratch).collect()
+    # Landed together: the later position wins over the later response.
+    assert (row.station_id, row.wind_speed_kt, row.wind_dir_deg, row.visibility_miles, row.ceiling_ft) == ("QAAA", 7, 270, 2.5, 800)
+    (taf,) = jobs.responses_to_bronze_forecasts(spark, scratch).collect()
+    assert json.loads(taf.forecast_periods_json) == [json.loads(period)] and taf.init_wind_speed_kt == 10
+    with open(f"{scratch}/directory.csv", "w") as f:
+        f.write("icao_id,iata_id,airport_name,city,state,country,latitude,longitude,elevation_ft,timezone,climate_notes\n")
+        f.write("QAAA,AAA,From CSV,Town,TS,US,40.5,-73.25,13,UTC,\n")
+    (risk,) = jobs.responses_to_risk(spark, scratch, f"{scratch}/wh", f"{scratch}/directory.csv").collect()
+    # 0.5 x 60 + 0.3 x 21 + 0.2 x 0 = 36.3; the forecast was 3 kt off
+    assert (risk.airport_name, risk.total_verifications, risk.avg_wind_error_kt, risk.composite_risk_score) == ("From CSV", 1, 3.0, 36)
+    assert LayerStore(spark, f"{scratch}/wh").read("forecast_actuals").count() == 1
+
+
+def test_no_usable_response_gives_empty_tables(spark, scratch):
+    _responses(spark, (1, "metar", 0, "<html>"), (2, "taf", 0, "")).write.parquet(f"{scratch}/feed_responses.parquet")
+    airports(spark, "QAAA").write.parquet(f"{scratch}/airport_directory.parquet")
+    assert jobs.responses_to_risk(spark, scratch).collect() == []

@@ -1,127 +1,165 @@
-"""Layer runs: a full refresh writes every layer behind the gate, and a
-sequence of hourly runs ends with the tables a full refresh of the same rows
-builds."""
+"""Layer runs: a full refresh writes every layer behind the gate, and hourly
+runs end with the tables that a full refresh of the same rows builds."""
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from aerowx import jobs
-from aerowx.plans import bronze, gold, silver
+from aerowx.plans import bronze, gold, quality, silver
 from aerowx.plans.refresh import full_refresh, hourly_run, hourly_tables
-from aerowx.sources.layerstore import LayerStore
 from aerowx.sources import tables
+from aerowx.sources.layerstore import DateTable, LayerStore
 from tests.compare import data_dir, rows_of
+from tests.rows import airports, at, bulletins, epoch, reports
 
-
-def _clean_inputs(spark, root):
-    """Landed tables restricted to rows every bronze check accepts, so the
-    gate passes and silver and gold are written."""
-    metar = tables.metar_reports(spark, root).where(
-        F.col("fltCat").isin("VFR", "MVFR", "IFR", "LIFR") & F.col("rawOb").isNotNull()
-    )
-    taf = tables.taf_bulletins(spark, root).where(F.col("fcsts").isNotNull() & F.col("rawTAF").isNotNull())
-    return metar, taf, tables.airport_directory(spark, root)
+COLUMNS = {
+    "bronze_observations": bronze.BRONZE_OBSERVATION_COLUMNS,
+    "bronze_forecasts": bronze.BRONZE_FORECAST_COLUMNS,
+    "enriched_observations": silver.ENRICHED_OBSERVATION_COLUMNS,
+    "forecast_periods": silver.FORECAST_PERIOD_COLUMNS,
+    "forecast_actuals": silver.FORECAST_ACTUAL_COLUMNS,
+    "airport_conditions": gold.AIRPORT_CONDITION_COLUMNS,
+    "forecast_accuracy": gold.FORECAST_ACCURACY_COLUMNS,
+    "airport_risk": gold.AIRPORT_RISK_COLUMNS,
+}
 
 
-def _table_rows(store, name, columns):
-    return sorted(rows_of(store.read(name).select(*columns).toPandas()), key=repr)
+def _rows(df, columns):
+    return sorted(rows_of(df.select(*columns).toPandas()), key=repr)
 
 
-def test_full_refresh_gate_blocks_silver_on_dirty_bronze(spark, scratch):
-    out = {r["table_name"]: r for r in jobs.full_refresh(spark, data_dir("sf0.01"), f"{scratch}/wh").collect()}
-    assert out["bronze_observations"]["written"] and out["bronze_forecasts"]["written"]
-    assert not out["enriched_observations"]["written"]
-    assert out["enriched_observations"]["row_count"] is None
-    assert out["bronze_observations"]["row_count"] > 0
+def assert_same_as_full_refresh(spark, hourly_warehouse, metar, taf, directory, scratch):
+    full_refresh(spark, bronze.bronze_observations(metar), bronze.bronze_forecasts(taf), directory, f"{scratch}/full")
+    store, mine = LayerStore(spark, f"{scratch}/full"), hourly_tables(spark, hourly_warehouse)
+    for name, columns in COLUMNS.items():
+        assert _rows(mine[name], columns) == _rows(store.read(name), columns), name
 
 
-def test_full_refresh_writes_all_layers_when_gate_passes(spark, scratch):
+def test_full_refresh_writes_all_layers(spark, scratch):
     root = data_dir("sf0.01")
-    metar, taf, airports = _clean_inputs(spark, root)
-    out = {r["table_name"]: r for r in full_refresh(spark, metar, taf, airports, f"{scratch}/wh").collect()}
-    assert all(r["written"] for r in out.values())
+    out = {r.table_name: r for r in jobs.full_refresh(spark, root, f"{scratch}/wh").collect()}
+    assert all(r.written and r.row_count > 0 for r in out.values())
     store = LayerStore(spark, f"{scratch}/wh")
-    expected = gold.airport_risk(
-        gold.latest_conditions(silver.enriched_observations(bronze.bronze_observations(metar), airports)),
-        gold.accuracy_by_station(
-            silver.forecast_actuals(
-                silver.forecast_periods(bronze.surviving_bulletins(taf), airports),
-                silver.enriched_observations(bronze.bronze_observations(metar), airports),
-            )
-        ),
+    assert _rows(store.read("airport_risk"), gold.AIRPORT_RISK_COLUMNS) == _rows(
+        jobs.airport_risk(spark, root), gold.AIRPORT_RISK_COLUMNS
     )
-    got = _table_rows(store, "airport_risk", gold.AIRPORT_RISK_COLUMNS)
-    assert got == sorted(rows_of(expected.toPandas()), key=repr)
-    assert out["forecast_actuals"]["row_count"] > 0
+    assert store.read("data_quality_report").count() == 31
 
 
-def test_hourly_runs_converge_to_full_refresh(spark, scratch):
+def test_full_refresh_leaves_silver_and_gold_if_the_gate_fails(spark, scratch):
     root = data_dir("sf0.001")
-    metar, taf, airports = _clean_inputs(spark, root)
-    last = metar.agg(F.max("_meta.ingested_at")).first()[0].replace(minute=0, second=0, microsecond=0)
-    inc = f"{scratch}/inc"
-    for hour in (last - dt.timedelta(days=2), last - dt.timedelta(hours=7), last - dt.timedelta(hours=7), last):
-        hourly_run(spark, metar, taf, airports, inc, hour)
-    again = {r["table_name"]: r["written"] for r in hourly_run(spark, metar, taf, airports, inc, last).collect()}
-    assert not any(again.values())
-    full_refresh(spark, metar, taf, airports, f"{scratch}/full")
-    got = hourly_tables(spark, inc)
-    b = LayerStore(spark, f"{scratch}/full")
-    for name, cols in [
-        ("bronze_observations", bronze.BRONZE_OBSERVATION_COLUMNS),
-        ("bronze_forecasts", bronze.BRONZE_FORECAST_COLUMNS),
-        ("enriched_observations", silver.ENRICHED_OBSERVATION_COLUMNS),
-        ("forecast_periods", silver.FORECAST_PERIOD_COLUMNS),
-        ("forecast_actuals", silver.FORECAST_ACTUAL_COLUMNS),
-        ("airport_conditions", gold.AIRPORT_CONDITION_COLUMNS),
-        ("forecast_accuracy", gold.FORECAST_ACCURACY_COLUMNS),
-        ("airport_risk", gold.AIRPORT_RISK_COLUMNS),
-    ]:
-        mine = sorted(rows_of(got[name].select(*cols).toPandas()), key=repr)
-        assert mine == _table_rows(b, name, cols), name
-
-
-def test_hourly_run_keeps_dates_pending_while_gate_fails(spark, scratch):
+    late = jobs.newest_report_time(spark, root) + dt.timedelta(hours=3)
+    out = {r.table_name: r for r in jobs.full_refresh(spark, root, f"{scratch}/wh", as_of=late).collect()}
+    assert out["bronze_observations"].written and out["bronze_forecasts"].written
+    assert not out["airport_risk"].written and out["airport_risk"].row_count is None
+
+
+def test_gate(spark):
+    row = dict(icaoId="QAAA", reportTime="2030-01-01T10:00:00Z", wspd=5, landed="2030-01-01T10:05")
+    gate = lambda *rows, **p: quality.refresh_gate(bronze.bronze_observations(reports(spark, *map(dict, rows))), **p)
+    fast = [row | {"reportTime": f"2030-01-01T09:{n:02d}:00Z", "wspd": 201} for n in range(10)]
+    assert gate(row) and gate(row, *fast[:9])
+    assert not gate(row, *fast)
+    assert not gate()
+    assert gate(row, as_of=at("2030-01-01T11:59")) and not gate(row, as_of=at("2030-01-01T12:00"))
+
+
+def test_hourly_runs_end_like_a_full_refresh(spark, scratch):
     root = data_dir("sf0.001")
-    metar = tables.metar_reports(spark, root)
-    taf = tables.taf_bulletins(spark, root)
-    airports = tables.airport_directory(spark, root)
+    metar, taf = tables.metar_reports(spark, root), tables.taf_bulletins(spark, root)
+    directory = tables.airport_directory(spark, root)
     last = metar.agg(F.max("_meta.ingested_at")).first()[0].replace(minute=0, second=0, microsecond=0)
-    out = {r["table_name"]: r for r in hourly_run(spark, metar, taf, airports, f"{scratch}/wh", last).collect()}
-    assert out["bronze_observations"]["written"]
-    assert not out["enriched_observations"]["written"] and out["enriched_observations"]["row_count"] is None
-    assert LayerStore(spark, f"{scratch}/wh").read("_pending").count() > 0
+    for hour in (last - dt.timedelta(days=2), last - dt.timedelta(hours=7), last):
+        jobs.hourly_run(spark, root, f"{scratch}/wh", hour)
+    assert not any(r.written for r in jobs.hourly_run(spark, root, f"{scratch}/wh", last).collect())
+    assert_same_as_full_refresh(spark, f"{scratch}/wh", metar, taf, directory, scratch)
+
+
+def test_hourly_run_takes_in_whatever_lands_later(spark, scratch):
+    directory = airports(spark, "QAAA", "QBBB")
+    landing = {"metar": f"{scratch}/metar", "taf": f"{scratch}/taf"}
+    landed = {"metar": [], "taf": []}
+
+    def land(feed, rows):
+        rows.write.mode("append").parquet(landing[feed])
+        landed[feed].append(rows)
+
+    def run(hour):
+        return hourly_run(spark, landing["metar"], landing["taf"], directory, f"{scratch}/wh", at(hour))
+
+    def all_of(feed, empty):
+        out = empty
+        for rows in landed[feed]:
+            out = out.unionByName(rows)
+        return out
+
+    report = dict(icaoId="QAAA", wspd=9, visib="10")
+    no_bulletins, no_reports = bulletins(spark), reports(spark)
+    no_bulletins.write.parquet(landing["taf"])
+    land("metar", reports(spark, dict(report, reportTime="2030-01-01T10:00:00Z", landed="2030-01-01T10:05")))
+    # No bulletin has landed yet: the tables exist without rows.
+    assert all(r.written for r in run("2030-01-01T10:00").collect())
+    assert_same_as_full_refresh(spark, f"{scratch}/wh", all_of("metar", no_reports), no_bulletins, directory, f"{scratch}/1")
+    # More rows for an hour already run, one with an older landing time, and one for later.
+    land("metar", reports(
+        spark,
+        dict(report, reportTime="2030-01-01T10:20:00Z", landed="2030-01-01T10:50"),
+        dict(report, icaoId="QBBB", reportTime="2030-01-01T08:00:00Z", landed="2030-01-01T08:05"),
+    ))
+    late = reports(spark, dict(report, reportTime="2030-01-01T11:00:00Z", landed="2030-01-01T12:05"))
+    late.write.mode("append").parquet(landing["metar"])
+    land("taf", bulletins(spark, dict(icaoId="QAAA", issueTime="2030-01-01T05:00:00Z", landed="2030-01-01T05:05", periods=[
+        {"timeFrom": epoch("2030-01-01T06:00"), "timeTo": epoch("2030-01-01T18:00"), "wspd": 12}])))
+    run("2030-01-01T10:00")
+    assert hourly_tables(spark, f"{scratch}/wh")["bronze_observations"].count() == 3
+    assert_same_as_full_refresh(
+        spark, f"{scratch}/wh", all_of("metar", no_reports), all_of("taf", no_bulletins), directory, f"{scratch}/2")
+    # The row held back arrives with its hour.
+    landed["metar"].append(late)
+    run("2030-01-01T12:00")
+    assert_same_as_full_refresh(
+        spark, f"{scratch}/wh", all_of("metar", no_reports), all_of("taf", no_bulletins), directory, f"{scratch}/3")
+
+
+def test_a_stopped_replacement_leaves_the_stored_dates(spark, scratch, monkeypatch):
+    table = DateTable(LayerStore(spark, scratch), "t", "day")
+    rows = lambda *r: spark.createDataFrame([(dt.date(2030, 1, d), x) for d, x in r], "day date, x int")
+    first, second = dt.date(2030, 1, 1), dt.date(2030, 1, 2)
+    table.replace(rows((1, 1), (2, 2)), [first, second])
+
+    def stop(*_):
+        raise RuntimeError("stopped between writing and committing")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(table.store, "write", stop)
+        with pytest.raises(RuntimeError):
+            table.replace(rows((1, 10)), [first])
+    assert sorted(r.x for r in table.read().collect()) == [1, 2]
+    table.replace(table.read([first]).withColumn("x", F.col("x") + 9), [first])
+    assert sorted(r.x for r in table.read().collect()) == [2, 10]
+    table.replace(rows(), [first, second])
+    assert table.read().collect() == [] and table.read().columns == ["day", "x"]
+
+
+def test_tables_read_back_as_written(spark, scratch):
+    root = data_dir("sf0.001")
+    jobs.forecast_actuals(spark, root, f"{scratch}/wh")
+    store = LayerStore(spark, f"{scratch}/wh")
+    assert store.read("forecast_actuals").count() > 0
+    empty = store.write("forecast_actuals", store.read("forecast_actuals").limit(0), ("event_date",))
+    assert empty.collect() == [] and set(silver.FORECAST_ACTUAL_COLUMNS) < set(empty.columns)
 
 
 def test_backfill_rewrites_only_its_dates(spark, scratch):
-    import datetime as dt
-
     root = data_dir("sf0.01")
-    target = f"{scratch}/bronze"
-    first = jobs.backfill_window(spark, root, bronze_root=target)
-    dates = sorted(r[0] for r in spark.read.parquet(target).select("obs_date").distinct().collect())
+    first = jobs.backfill_window(spark, root, bronze_root=scratch)
+    table = DateTable(LayerStore(spark, scratch), "bronze_observations", "obs_date")
+    dates = table.dates()
     assert len(dates) == 3
-    later = (dates[-1] + dt.timedelta(days=1), dates[-1] + dt.timedelta(days=2))
-    jobs.backfill_window(spark, root, *later, bronze_root=target)
-    jobs.backfill_window(spark, root, bronze_root=target)
-    table = spark.read.parquet(target)
-    assert table.select("obs_date").distinct().count() == 5
-    kept = table.where(F.col("obs_date").isin(*dates)).select("station_id", "obs_time", "raw_ob")
-    assert sorted(map(tuple, kept.collect()), key=repr) == sorted(
-        map(tuple, first.select("station_id", "obs_time", "raw_ob").collect()), key=repr
-    )
-
-
-def test_check_partials_add_up_to_the_checks(spark):
-    from aerowx.plans import quality
-
-    for scale in ("sf0.01", "odd"):
-        bo = bronze.bronze_observations(tables.metar_reports(spark, data_dir(scale))).withColumn(
-            "obs_date", F.to_date("obs_time")
-        )
-        whole = quality.check_report({"bronze_observations": bo.drop("obs_date")})
-        parts = quality.checks_from_parts(
-            quality.check_parts(bo, "bronze_observations", "obs_date"), "bronze_observations"
-        )
-        assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, parts.collect()))
+    jobs.backfill_window(spark, root, dates[-1] + dt.timedelta(days=1), dates[-1] + dt.timedelta(days=2), bronze_root=scratch)
+    jobs.backfill_window(spark, root, bronze_root=scratch)
+    assert len(table.dates()) == 5
+    columns = ["station_id", "obs_time", "raw_ob"]
+    assert _rows(table.read(dates), columns) == _rows(first, columns)

@@ -25,7 +25,7 @@ def test_bodies_decode_or_are_rejected_with_a_reason(spark):
         [(i, f, AT, "QAAA", 200, b) for i, f, b in bodies],
         "response_id long, feed string, requested_at timestamp, station_param string, http_status int, body string",
     )
-    reasons = {r.response_id: r.reason for r in ingestion.response_rejects(df).collect()}
+    reasons = {r.response_id: r.reason for r in ingestion.rejected_responses(df).collect()}
     assert reasons == {2: "not_array", 3: "empty_body", 4: "null_body", 5: "not_array", 6: "not_json"}
     rows = sorted(ingestion.decode_responses(df).collect(), key=lambda r: (r.response_id, r.position))
     assert [(r.response_id, r.position) for r in rows] == [(1, 0), (1, 3), (1, 4), (8, 0)]

@@ -20,7 +20,7 @@ def _slices(spark, root, table, n=3):
 
 
 def _land(df, landing, i):
-    df.coalesce(1).write.parquet(os.path.join(landing, f"slice={i:04d}"))
+    df.write.parquet(os.path.join(landing, f"slice={i:04d}"))
 
 
 def _sorted_rows(df):
@@ -42,7 +42,7 @@ def test_upsert_resumes_and_replays(spark, scratch):
     assert first == want
     # a run with no new files is a no-op; replaying an already merged batch changes nothing
     observations.upsert_observations(spark, landing, bronze_root, cp)
-    observations.merge_observations(spark, parts[1], bronze_root)
+    observations.merge_observations(parts[1], observations.WeatherTables(spark, bronze_root).observations)
     assert _sorted_rows(observations.read_bronze(spark, bronze_root).select(*cols)) == want
 
 
@@ -74,5 +74,5 @@ def test_alerts_not_repeated_after_restart(spark, scratch):
         _land(part, landing, i)
         boards.hazard_alerts(spark, landing, alerts, cp)
     boards.hazard_alerts(spark, landing, alerts, cp)
-    rows = spark.read.parquet(alerts)
+    rows = boards.alert_table(spark, alerts).read()
     assert rows.count() == rows.select("station_id", "obs_time").distinct().count() > 0

@@ -1,70 +1,51 @@
 """One observation and one forecast through every layer, checked against
 values worked out by hand."""
 
-import datetime as dt
-
-import pytest
-from pyspark.sql import functions as F
-
 from aerowx.plans import bronze, gold, quality, silver
-from aerowx.sources import schemas
-
-INGESTED = dt.datetime(2026, 3, 12, 23, 21, 28)
+from tests.rows import airports, at, bulletins, epoch, reports
 
 
-@pytest.fixture
-def sample(spark):
-    # Made up for the test: a sample observation and forecast of a station.
-    meta = (INGESTED, "metar", "noaa_awc")
-    metar_row = {f.name: None for f in schemas.METAR_REPORTS.fields}
-    metar_row.update(
-        icaoId="KJFK", reportTime="2026-03-12T23:00:00.000Z", temp=1.1, dewp=0.6, wdir="270", wspd=14,
-        visib="2.5", fltCat="IFR", wxString="-SN BR", clouds=[], _meta=meta, batch_pos=0,
+def test_worked_example(spark):
+    metar = reports(
+        spark,
+        dict(icaoId="QWZZ", reportTime="2031-07-04T05:30:00.000Z", temp=18.4, dewp=12.9, wdir="110", wspd=23, wgst=36,
+             visib="4", fltCat="MVFR", clouds=[("BKN", 1800)], landed="2031-07-04T06:02:11"),
     )
-    taf_row = {f.name: None for f in schemas.TAF_BULLETINS.fields}
-    taf_row.update(
-        icaoId="KJFK", issueTime="2026-03-12T22:26:00.000Z", rawTAF="TAF KJFK 122226Z 1222/1324 27015KT P6SM",
-        fcsts='[{"timeFrom":1773352800,"timeTo":1773360000,"fcstChange":null,"wdir":270,"wspd":15}]',
-        _meta=(INGESTED, "taf", "noaa_awc"), batch_pos=0,
+    taf = bulletins(
+        spark,
+        dict(icaoId="QWZZ", issueTime="2031-07-03T22:40:00.000Z", landed="2031-07-03T23:01:00", periods=[
+            {"timeFrom": epoch("2031-07-04T00:00"), "timeTo": epoch("2031-07-04T12:00"), "wdir": 100, "wspd": 15, "visib": 2.5}
+        ]),
     )
-    metar = spark.createDataFrame([tuple(metar_row.values())], schemas.METAR_REPORTS)
-    taf = spark.createDataFrame([tuple(taf_row.values())], schemas.TAF_BULLETINS)
-    airports = spark.createDataFrame(
-        [("KJFK", "JFK", "Test International", "New York", "NY", "US", 40.64, -73.78, 13, "America/New_York", None)],
-        schemas.AIRPORT_DIRECTORY,
-    )
-    return metar, taf, airports
-
-
-def test_worked_example(spark, sample):
-    metar, taf, airports = sample
-    enriched = silver.enriched_observations(bronze.bronze_observations(metar), airports)
+    directory = airports(spark, "QWZZ")
+    enriched = silver.enriched_observations(bronze.bronze_observations(metar), directory)
     o = enriched.first()
-    assert o.metar_id == "KJFK_20260312T230000"
-    assert o.temp_dewpoint_spread_c == 0.5 and o.max_wind_kt == 14
-    assert (o.wind_category, o.visibility_category, o.ceiling_category) == ("MODERATE", "POOR", "UNKNOWN")
-    assert o.flt_cat_rank == 3
+    assert o.metar_id == "QWZZ_20310704T053000"
+    assert round(o.temp_dewpoint_spread_c, 6) == 5.5 and o.max_wind_kt == 36
+    assert (o.wind_category, o.visibility_category, o.ceiling_category) == ("STRONG", "MODERATE", "SCATTERED")
+    assert o.flt_cat_rank == 2
 
-    periods = silver.forecast_periods(bronze.surviving_bulletins(taf), airports)
+    periods = silver.forecast_periods(bronze.surviving_bulletins(taf), directory)
     p = periods.first()
-    assert p.taf_period_id == "KJFK_20260312T222600_p01"
-    assert (p.period_valid_from, p.period_valid_to) == (dt.datetime(2026, 3, 12, 22), dt.datetime(2026, 3, 13))
-    assert p.forecast_visibility_miles is None
+    assert p.taf_period_id == "QWZZ_20310703T224000_p01"
+    assert (p.period_valid_from, p.period_valid_to) == (at("2031-07-04T00:00"), at("2031-07-04T12:00"))
+    assert p.forecast_visibility_miles == 2.5
 
     pairs = silver.forecast_actuals(periods, enriched)
     (pair,) = pairs.collect()
-    assert (pair.wind_speed_error_kt, pair.wind_speed_accurate) == (1, 1)
-    assert pair.visibility_error_miles is None and pair.visibility_accurate is None
-    assert pair.forecast_lead_hours == 0
+    assert (pair.wind_speed_error_kt, pair.wind_speed_accurate) == (8, 0)
+    assert (pair.visibility_error_miles, pair.visibility_accurate) == (1.5, 0)
+    assert pair.forecast_lead_hours == 2
 
-    acc = gold.forecast_accuracy(pairs).first()
-    assert (acc.total_verifications, acc.wind_verifications, acc.visibility_verifications) == (1, 1, 0)
-    assert acc.wind_accuracy_rate == 1.0 and acc.wind_accuracy_0_6h == 1.0
+    acc = gold.accuracy_by_station(pairs).first()
+    assert (acc.total_verifications, acc.wind_verifications, acc.visibility_verifications) == (1, 1, 1)
+    assert (acc.wind_accuracy_rate, acc.avg_wind_error_kt, acc.wind_accuracy_0_6h) == (0.0, 8.0, 0.0)
     assert acc.wind_accuracy_7_12h is None and acc.wind_accuracy_12h_plus is None
 
+    # 0.5 x 25 + 0.3 x 100 + 0.2 x 20 = 46.5, halves up
     risk = gold.airport_risk(gold.latest_conditions(enriched), gold.accuracy_by_station(pairs)).first()
-    assert (risk.conditions_score, risk.wind_score, risk.forecast_penalty) == (60, 42, 0)
-    assert risk.composite_risk_score == 43 and risk.risk_level == "HIGH"
+    assert (risk.conditions_score, risk.wind_score, risk.forecast_penalty) == (25, 100, 20)
+    assert risk.composite_risk_score == 47 and risk.risk_level == "HIGH"
 
     report = quality.check_report(
         {
@@ -75,6 +56,4 @@ def test_worked_example(spark, sample):
             "forecast_actuals": pairs,
         }
     )
-    failed = [(r.table_name, r.column_name) for r in report.where(~F.col("passed")).collect()]
-    assert failed == [("bronze_observations", "raw_ob")]
-    assert report.count() == 31
+    assert report.count() == 31 and report.where("not passed").count() == 0
