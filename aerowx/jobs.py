@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerowx.functions import parsing as P
-from aerowx.plans import bronze, gold, hazards, ingestion, quality, refresh, risk, summaries, verification
+from aerowx.plans import bronze, gold, hazards, ingestion, operations, quality, refresh, risk, summaries, verification
 from aerowx.session import new_work_dir
 from aerowx.plans.layers import WeatherLayers
-from aerowx.sources import rawfiles
+from aerowx.sources import rawfiles, tables
 from aerowx.sources.layerstore import DateTable, LayerStore
 
 
@@ -275,6 +275,48 @@ def conditions_as_of(spark: SparkSession, root: str, as_of: dt.datetime | None =
     return ingestion.board_as_of(WeatherLayers(spark, root).metar_reports, as_of)
 
 
+# Operations -----------------------------------------------------------------
+
+def runway_crosswind(spark: SparkSession, root: str) -> DataFrame:
+    """Crosswind and headwind of every observation for each runway end."""
+    runways = tables.read_table(spark, root, "runways")
+    return operations.runway_crosswind(WeatherLayers(spark, root).bronze_observations, runways)
+
+
+def runway_wind_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How often each airport has a runway within each crosswind limit."""
+    return operations.runway_wind_coverage(runway_crosswind(spark, root))
+
+
+def airport_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly weather disruption and forecast reliability, airports ranked."""
+    layers = WeatherLayers(spark, root)
+    return operations.airport_comparison(layers.hourly_conditions, layers.forecast_actuals)
+
+
+def forecast_skill(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast errors against those of persistence, by airport and lead."""
+    layers = WeatherLayers(spark, root)
+    return operations.forecast_skill(layers.forecast_actuals, layers.enriched_observations)
+
+
+def nearest_alternates(spark: SparkSession, root: str) -> DataFrame:
+    """The nearest usable airport for every hour an airport was in IFR or LIFR."""
+    layers = WeatherLayers(spark, root)
+    return operations.nearest_alternates(layers.hourly_conditions, layers.airport_directory)
+
+
+def seasonal_station_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Airports grouped by their weather pattern in each season."""
+    return operations.seasonal_station_clusters(WeatherLayers(spark, root).bronze_observations)
+
+
+def delay_risk_predictor(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted departure delay risk of every observed airport hour."""
+    departures = tables.read_table(spark, root, "departures")
+    return operations.delay_risk(WeatherLayers(spark, root).hourly_conditions, departures)
+
+
 # Ingestion ------------------------------------------------------------------
 
 def land_raw_feeds(spark: SparkSession, root: str, raw_root: str | None = None) -> DataFrame:
@@ -439,10 +481,10 @@ def quality_gate(spark: SparkSession, root: str) -> DataFrame:
 def check_row_count(spark: SparkSession, root: str) -> DataFrame:
     """Row count of every layer table and whether it is non-empty."""
     layers = WeatherLayers(spark, root)
-    tables = _checked_tables(layers)
-    tables["airport_conditions"] = layers.latest_conditions
-    tables["forecast_accuracy"] = layers.accuracy_by_station
-    tables["airport_risk"] = gold.risk_scores(layers.latest_conditions, layers.accuracy_by_station)
+    found = _checked_tables(layers)
+    found["airport_conditions"] = layers.latest_conditions
+    found["forecast_accuracy"] = layers.accuracy_by_station
+    found["airport_risk"] = gold.risk_scores(layers.latest_conditions, layers.accuracy_by_station)
     return quality.row_counts(tables)
 
 

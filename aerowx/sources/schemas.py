@@ -98,6 +98,24 @@ FEED_RESPONSES = _s(
     ("body", StringType()),
 )
 
+RUNWAYS = _s(
+    ("runway_id", LongType()),
+    ("icao_id", StringType()),
+    ("runway_end", StringType()),
+    ("heading_deg", IntegerType()),
+    ("length_ft", IntegerType()),
+    ("surface", StringType()),
+)
+
+DEPARTURES = _s(
+    ("departure_id", LongType()),
+    ("icao_id", StringType()),
+    ("flight", StringType()),
+    ("destination", StringType()),
+    ("scheduled_at", TimestampType()),
+    ("departed_at", TimestampType()),
+)
+
 # One element of a bulletin's period array. Scalars that the feed sends as
 # either numbers or text (wdir "VRB", visib "6+") are read as text: a JSON
 # number read into a string field keeps its literal text.

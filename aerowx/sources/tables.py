@@ -17,6 +17,8 @@ TABLE_SCHEMAS = {
     "taf_bulletins": schemas.TAF_BULLETINS,
     "airport_directory": schemas.AIRPORT_DIRECTORY,
     "feed_responses": schemas.FEED_RESPONSES,
+    "runways": schemas.RUNWAYS,
+    "departures": schemas.DEPARTURES,
 }
 
 
