@@ -485,7 +485,7 @@ def check_row_count(spark: SparkSession, root: str) -> DataFrame:
     found["airport_conditions"] = layers.latest_conditions
     found["forecast_accuracy"] = layers.accuracy_by_station
     found["airport_risk"] = gold.risk_scores(layers.latest_conditions, layers.accuracy_by_station)
-    return quality.row_counts(tables)
+    return quality.row_counts(found)
 
 
 def check_valid_range(
