@@ -23,6 +23,14 @@ def _with_smallest(links: DataFrame) -> DataFrame:
     return dealt.join(least, (dealt.a == least.node) & (dealt.at == least.part)).select("a", "b", "least")
 
 
+def _all_stars(links: DataFrame) -> bool:
+    """Whether each node either has one smaller neighbour and no larger one, or
+    only larger ones."""
+    ends = F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("below")), F.struct(F.col("b").alias("node"), F.lit(0).alias("below")))
+    nodes = links.select(F.inline(ends)).groupBy("node").agg(F.sum("below").alias("below"), F.min("below").alias("least"))
+    return nodes.where("below > 1 or (below = 1 and least = 0)").isEmpty()
+
+
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """The smallest node that each node of ``links`` (a, b) can reach.
 
@@ -34,16 +42,11 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     """
     links = links.toDF("a", "b").where("a <> b")
     links = written(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    state = None
-    while True:
+    while not _all_stars(links):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _with_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         small = _with_smallest(large)
         small = small.select("a", F.col("least").alias("b")).unionByName(small.select(F.col("b").alias("a"), F.col("least").alias("b")))
         links = written(small.where("a <> b").distinct(), "links")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if now == state:
-            break
-        state = now
     roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
