@@ -82,8 +82,8 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     where they start, how many they are, and their checksum."""
     path = new_work_dir(spark, "token-ids")
     tokenstore.write_tokens(table(spark, folder, "documents"), path)
-    sums = tokenstore.with_checksums(tokenstore.read_tokens(spark, path))
-    return sums.select("doc_id", "start", "n_tokens", "ids_crc32")
+    tokens = tokenstore.read_tokens(spark, path)
+    return tokenstore.checksums(tokens).join(tokenstore.token_starts(tokens), "place").select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:

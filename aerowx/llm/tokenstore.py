@@ -170,23 +170,28 @@ def write_tokens(texts: DataFrame, path: str, tokenizer_file: str | None = None,
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """The written rows, with start long: the ids of all texts before each.
+    """The written rows: place, the key, n_tokens and ids."""
+    return spark.read.parquet(path)
 
-    The starts come from the counts alone. They add up within each file, whose
-    rows share the upper bits of their places, and over the files before.
+
+def token_starts(tokens: DataFrame) -> DataFrame:
+    """(place, start): the number of ids of all texts before each.
+
+    The starts come from the counts alone, so no ids are read. They add up
+    within each file, whose rows share the upper bits of their places, and over
+    the files before.
     """
-    tokens = spark.read.parquet(path)
     counts = tokens.select("place", "n_tokens", F.shiftright("place", 33).alias("part"))
     parts = counts.groupBy("part").agg(F.sum("n_tokens").alias("size"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
     within = Window.partitionBy("part").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.withColumn("inside", F.coalesce(F.sum("n_tokens").over(within), F.lit(0))).join(F.broadcast(parts), "part")
-    return tokens.join(starts.select("place", (F.col("before") + F.col("inside")).alias("start")), "place")
+    return starts.select("place", (F.col("before") + F.col("inside")).alias("start"))
 
 
-def with_checksums(tokens: DataFrame, key: str = "doc_id") -> DataFrame:
-    """(``key``, n_tokens, start, ids_crc32): the CRC-32 of each row's ids as
+def checksums(tokens: DataFrame, key: str = "doc_id") -> DataFrame:
+    """(place, ``key``, n_tokens, ids_crc32): the CRC-32 of each row's ids as
     little-endian 32-bit integers."""
     kind = tokens.schema[key].dataType.simpleString()
 
@@ -196,6 +201,6 @@ def with_checksums(tokens: DataFrame, key: str = "doc_id") -> DataFrame:
             ids = lists.flatten().to_numpy(zero_copy_only=False).astype("<u4").tobytes()
             ends = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))]) * 4
             sums = [zlib.crc32(ids[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
-            yield pa.record_batch([*rows.columns[:3], pa.array(sums, pa.int64())], [key, "n_tokens", "start", "ids_crc32"])
+            yield pa.record_batch([*rows.columns[:3], pa.array(sums, pa.int64())], ["place", key, "n_tokens", "ids_crc32"])
 
-    return tokens.select(key, "n_tokens", "start", "ids").mapInArrow(run, f"`{key}` {kind}, n_tokens long, start long, ids_crc32 long")
+    return tokens.select("place", key, "n_tokens", "ids").mapInArrow(run, f"place long, `{key}` {kind}, n_tokens long, ids_crc32 long")

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from tokenizers import Tokenizer
 
 from aerowx.llm import tokenstore
-from aerowx.llm.tokenstore import read_tokens, with_checksums, write_tokens
+from aerowx.llm.tokenstore import checksums, read_tokens, token_starts, write_tokens
 from tests.llm.cases import ODD, prose
 
 FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -31,8 +31,9 @@ def test_ids_starts_and_files(spark, scratch):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
         expected.append((key, len(ids), start, zlib.crc32(np.array(ids, "<u4").tobytes())))
         start += len(ids)
-    found = read_tokens(spark, f"{scratch}/ids")
-    assert [tuple(r) for r in with_checksums(found.orderBy("place")).collect()] == expected
+    tokens = read_tokens(spark, f"{scratch}/ids")
+    found = checksums(tokens).join(token_starts(tokens), "place").orderBy("place")
+    assert [tuple(r) for r in found.select("doc_id", "n_tokens", "start", "ids_crc32").collect()] == expected
 
     meta = pq.ParquetFile(glob.glob(f"{scratch}/ids/*.parquet")[0]).metadata.row_group(0)
     columns = {c.path_in_schema: c for c in map(meta.column, range(meta.num_columns))}
@@ -44,9 +45,9 @@ def test_ids_starts_and_files(spark, scratch):
 def test_equal_keys_and_empty_table(spark, scratch):
     rows = [(1, "b"), (1, "a"), (1, "a")]
     write_tokens(spark.createDataFrame(rows, "doc_id long, text string"), f"{scratch}/equal", FILE)
-    assert sorted(r.start for r in read_tokens(spark, f"{scratch}/equal").collect()) == [0, 2, 4]
+    assert sorted(r.start for r in token_starts(read_tokens(spark, f"{scratch}/equal")).collect()) == [0, 2, 4]
     write_tokens(spark.createDataFrame([], "doc_id long, text string"), f"{scratch}/empty", FILE)
-    assert with_checksums(read_tokens(spark, f"{scratch}/empty")).collect() == []
+    assert checksums(read_tokens(spark, f"{scratch}/empty")).collect() == []
 
 
 def test_rare_words_are_forgotten_and_learned_again():
