@@ -6,6 +6,7 @@ import re
 import pytest
 
 from aerowx import jobs
+from aerowx.plans.layers import WeatherLayers
 from tests.compare import data_dir
 
 JOBS = [
@@ -39,3 +40,29 @@ def test_episode_windows_are_chunked_by_day(spark):
         # summary rows (ordered by the day chunk), never over the observations
         if len(partition) == 1 and partition[0].startswith("station_id"):
             assert "_chunk" in line.split("windowspecdefinition(")[1].split(")")[0], line
+
+
+def scanned_columns(spark, df) -> set[str]:
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        text = df._jdf.queryExecution().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    found = set()
+    for fields in re.findall(r"ReadSchema: struct<(.*)>", text):
+        found |= set(re.findall(r"(\w+):", fields))
+    return found
+
+
+def test_queries_scan_only_what_they_need(spark):
+    root = data_dir("sf0.001")
+    hazards = scanned_columns(spark, jobs.hazard_flags(spark, root))
+    assert hazards and not hazards & {"rawOb", "wxString", "clouds", "receiptTime", "qcField", "dewp", "slp", "precip"}
+    bulletins = scanned_columns(spark, jobs.amendment_frequency(spark, root))
+    assert "rawTAF" in bulletins and not bulletins & {"fcsts", "bulletinTime", "validTimeFrom", "lon"}
+
+
+def test_newest_observations_take_one_row_per_station_through_the_shuffle(spark):
+    text = plan_text(WeatherLayers(spark, data_dir("sf0.001")).latest_conditions)
+    keys = re.findall(r"hashpartitioning\((.*?), \d+\)", text)
+    assert keys and not any("obs_time" in k for k in keys)
