@@ -6,6 +6,8 @@ Each function takes a session and the folder that holds ``documents``,
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,14 +20,16 @@ TEXTS_PER_BATCH = 1000
 TRAINING_SHARDS = tuple(f"shard-{n:03d}" for n in range(64))
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Hand whole texts to Python tasks in batches that stay small."""
+def prepare(spark: SparkSession) -> None:
+    """Hand whole texts to Python tasks in batches that stay small, and let the
+    tasks also look for this package where the driver has it."""
+    spark.sparkContext.environment["PYTHONPATH"] = str(Path(__file__).parents[2])
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_PER_BATCH))
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of the folder."""
-    use_small_batches(spark)
+    prepare(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerowx.llm import decontaminate, language, neardup, pieces, repeats
-from aerowx.llm.queries import table, use_small_batches
+from aerowx.llm.queries import prepare, table
 from aerowx.llm.worktable import written
 
 # Below this score a text is in none of the known languages.
@@ -27,7 +27,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     labelled ones; if no document has a label, nothing can be told and every
     text with a letter stays.
     """
-    use_small_batches(spark)
+    prepare(spark)
     model = language.learn(docs)
     found = language.identify(docs, model, docs.columns).where(F.col("lang_pred") != language.UNDETERMINED)
     if not model.langs:
@@ -39,7 +39,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document, the one with the smallest id, of each group of near
     duplicates. Documents without an id or a word are in no group and stay."""
-    use_small_batches(spark)
+    prepare(spark)
     copies = neardup.link_texts(docs).where("not kept").select("doc_id")
     return docs.join(written(copies, "copies"), "doc_id", "left_anti").select(*docs.columns)
 
@@ -47,7 +47,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that occur more than once out of the texts. Documents with
     nothing else go; those without such a passage stay as they are."""
-    use_small_batches(spark)
+    prepare(spark)
     left = repeats.remove_repeats(docs, size=PASSAGE_BYTES)
     cut = F.col("n_removed") > 0
     # A cut through a character leaves bytes that are none: they go too.
@@ -65,7 +65,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The piece ids of every document: doc_id, lang, source, ids."""
-    use_small_batches(spark)
+    prepare(spark)
     return pieces.encode(docs, pieces.load_pieces()).select("doc_id", "lang", "source", "ids")
 
 
