@@ -146,7 +146,7 @@ def learn(labelled: DataFrame) -> LanguageFilter:
 
 def identify(texts: DataFrame, model: LanguageFilter, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Return lang_pred string and score double for every row, after the
-    columns to carry along.
+    columns to carry along; older columns of these two names stay behind.
 
     A text that is null or has no letter is undetermined, with score 0; so is
     every text if nothing was learned. The score is the winner's share of all
@@ -154,6 +154,7 @@ def identify(texts: DataFrame, model: LanguageFilter, carry: Sequence[str] = ("d
     go to the language that sorts first.
     """
     shared = texts.sparkSession.sparkContext.broadcast(model)
+    carry = [c for c in carry if c.lower() not in ("lang_pred", "score")]
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value

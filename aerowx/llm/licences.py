@@ -136,9 +136,10 @@ def file_licences(files: DataFrame, templates: dict[str, tuple[str, ...]] = TEMP
     )
     rows = files.select(F.struct(*[files[c] for c in columns]).alias("row"), files["path"], above.alias("directory"))
     found = rows.join(own, "path", "left").join(nearest, "directory", "left")
-    return found.select(
-        *[F.col("row").getField(c).alias(c) for c in columns],
+    found = found.select(
+        "row",
         F.coalesce("licence", "inherited").alias("licence"),
         F.when(F.col("licence").isNotNull(), F.col("path")).otherwise(F.col("top")).alias("licence_from"),
         F.col("score").alias("licence_score"),
     )
+    return found.select("row.*", *added)

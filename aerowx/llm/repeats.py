@@ -210,9 +210,6 @@ def remove_repeats(texts: DataFrame, key: str = "doc_id", size: int = MIN_BYTES)
     )
     whole = F.coalesce(F.col("row.text"), F.lit("")).cast("binary")
     pieces = F.aggregate("kept", F.lit(b""), lambda done, gap: F.concat(done, F.substring(whole, gap["at"] + 1, gap["n"])))
-    return rows.join(cuts, "unit", "left").select(
-        *[F.col("row").getField(c).alias(c) for c in columns],
-        F.when(F.col("kept").isNull(), whole).otherwise(pieces).alias("kept_bytes"),
-        F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
-        F.coalesce("n_spans", F.lit(0)).cast("long").alias("n_spans"),
-    )
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
+    left = F.when(F.col("kept").isNull(), whole).otherwise(pieces).alias("kept_bytes")
+    return rows.join(cuts, "unit", "left").select("row", left, count("n_removed"), count("n_spans")).select("row.*", *added)

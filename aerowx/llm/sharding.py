@@ -70,7 +70,7 @@ def place(rows: DataFrame, key: str, shards: Sequence[str], size: int = TABLE_SI
     kept = [c for c in rows.columns if c.lower() != "shard"]
     placed = rows.select(F.struct(*[rows[c] for c in kept]).alias("row"), slot.alias("slot"))
     placed = placed.join(table, placed.slot == table.slot_of_key, "left")
-    return placed.select(*[F.col("row").getField(c).alias(c) for c in kept], F.col("shard_of_slot").alias("shard"))
+    return placed.select("row", F.col("shard_of_slot").alias("shard")).select("row.*", "shard")
 
 
 def write_shards(placed: DataFrame, path: str, files_per_shard: int = 8) -> None:

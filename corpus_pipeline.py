@@ -29,11 +29,13 @@ def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     """
     prepare(spark)
     model = language.learn(docs)
-    found = language.identify(docs, model, docs.columns).where(F.col("lang_pred") != language.UNDETERMINED)
-    if not model.langs:
-        return found.select(*docs.columns)
-    found = found.where(F.col("score") >= MIN_LANGUAGE_SCORE)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    # Whole rows travel as one column, so none of theirs meets the new names.
+    rows = docs.select("text", F.struct(*docs.columns).alias("row"))
+    found = language.identify(rows, model, ["row"]).where(F.col("lang_pred") != language.UNDETERMINED)
+    if model.langs:
+        found = found.where(F.col("score") >= MIN_LANGUAGE_SCORE)
+        found = found.withColumn("row", F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred")))
+    return found.select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The whole pipeline on made-up documents, each with one known fault."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.cases import edited, prose
 
@@ -36,6 +38,19 @@ def test_each_stage_takes_out_its_faults(spark, scratch):
     assert docs.columns == ["doc_id", "lang", "source", "ids"]
 
 
+def test_extra_columns_with_names_that_stages_use(spark, scratch):
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    rows = spark.createDataFrame(documents(), schema)
+    extra = {c: F.lit(f"own {c}") for c in ("score", "lang_pred", "id", "unit", "row", "component_id", "band", "item_id")}
+    docs = rows.withColumns(extra)
+    spark.createDataFrame([(1, QUESTION)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, scratch).cache()
+        assert docs.columns == [*rows.columns, *extra]
+        assert {tuple(r) for r in docs.select(*extra).distinct().collect()} == {tuple(f"own {c}" for c in extra)}
+    assert corpus_pipeline.encode_texts(spark, docs, scratch).count() == docs.count() > 0
+
+
 def test_empty_tables(spark, scratch):
     schema = "doc_id long, text string, lang string, source string, n_chars long"
     spark.createDataFrame([], schema).write.parquet(f"{scratch}/documents.parquet")
