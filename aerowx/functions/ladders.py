@@ -14,9 +14,6 @@ FLIGHT_CATEGORY_RANKS = {"VFR": 1, "MVFR": 2, "IFR": 3, "LIFR": 4}
 FLIGHT_CATEGORIES = tuple(FLIGHT_CATEGORY_RANKS)
 LOW_CATEGORIES = ("IFR", "LIFR")
 
-# Conditions score of the airport risk by flight category rank.
-CONDITIONS_SCORES = {1: 0, 2: 25, 3: 60, 4: 100}
-
 # Hazard thresholds: visibility below 3 miles; sustained wind from 25 kt or
 # gusts from 35 kt.
 LOW_VISIBILITY_MILES = 3.0

@@ -10,7 +10,6 @@ from aerowx.functions import ladders as L
 from aerowx.functions import parsing as P
 from aerowx.operators.dimension import attach
 from aerowx.operators.intervals import point_in_interval_join
-from aerowx.plans.bronze import parsed_periods
 from aerowx.plans.sqlbase import with_ctes
 
 ENRICHED_OBSERVATION_COLUMNS = [
