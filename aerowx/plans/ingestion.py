@@ -226,12 +226,13 @@ def late_arrivals(metar_reports: DataFrame, taf_bulletins: DataFrame, late_hours
 
 def _redundancy(df: DataFrame, data_type: str, key_cols: list[str]) -> DataFrame:
     content = [c for c in df.columns if c not in ("_meta", "batch_pos")]
-    d = df.withColumn("_t", F.col("_meta.ingested_at")).withColumn("landing_date", F.to_date("_t"))
-    keyed = d.where(F.col(key_cols[0]).isNotNull() & F.col(key_cols[1]).isNotNull())
-    # Copies are first collapsed to (key, content, landing time) with a row
-    # count, map-side: however often one record is repeated, a key's windows
-    # below see at most one row per version and landing time.
-    groups = keyed.groupBy(*content, "_t").agg(F.count(F.lit(1)).alias("_n"))
+    dated = df.withColumns({"_t": F.col("_meta.ingested_at"), "landing_date": F.to_date("_meta.ingested_at")})
+    # Repeats are first collapsed, map-side, to one row with a count; all that
+    # follows works on these. However often one record is repeated, a key's
+    # windows below see at most one row per version and landing time.
+    distinct = dated.groupBy(*dated.columns).agg(F.count(F.lit(1)).alias("_n"))
+    keyed = distinct.where(F.col(key_cols[0]).isNotNull() & F.col(key_cols[1]).isNotNull())
+    groups = keyed.groupBy(*content, "_t").agg(F.sum("_n").alias("_n"))
     by_key = Window.partitionBy(*key_cols)
     # Exact content identity: versions are ranked by all content columns
     # (sorting treats NULLs as equal), within a key.
@@ -242,20 +243,17 @@ def _redundancy(df: DataFrame, data_type: str, key_cols: list[str]) -> DataFrame
     changed = flagged.where(
         F.col("_mn").isNotNull() & ((F.col("_mn") != F.col("_cid")) | (F.col("_mx") != F.col("_cid")))
     ).groupBy(F.to_date("_t").alias("landing_date")).agg(F.sum("_n").alias("changed_versions"))
-    first_seen = keyed.groupBy(*key_cols).agg(F.to_date(F.min("_t")).alias("landing_date")).groupBy(
+    first_seen = groups.groupBy(*key_cols).agg(F.to_date(F.min("_t")).alias("landing_date")).groupBy(
         "landing_date"
     ).agg(F.count(F.lit(1)).alias("keys"))
-    distinct_rows = d.drop("_t").distinct().groupBy("landing_date").agg(F.count(F.lit(1)).alias("_distinct"))
-    rows = d.groupBy("landing_date").agg(F.count(F.lit(1)).alias("rows"))
-    out = rows.join(distinct_rows, ["landing_date"]).join(first_seen, ["landing_date"], "left").join(
-        changed, ["landing_date"], "left"
-    )
+    rows = distinct.groupBy("landing_date").agg(F.sum("_n").alias("rows"), F.sum(F.col("_n") - 1).alias("exact_repeats"))
+    out = rows.join(first_seen, ["landing_date"], "left").join(changed, ["landing_date"], "left")
     return out.select(
         F.lit(data_type).alias("data_type"),
         "landing_date",
         "rows",
         F.coalesce(F.col("keys"), F.lit(0)).alias("keys"),
-        (F.col("rows") - F.col("_distinct")).alias("exact_repeats"),
+        "exact_repeats",
         F.coalesce(F.col("changed_versions"), F.lit(0)).cast("long").alias("changed_versions"),
     )
 
