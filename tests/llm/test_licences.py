@@ -1,6 +1,6 @@
 """Licence notices and inheritance on a made-up source tree."""
 
-from aerowx.llm.licences import file_licences, heavy_terms
+from aerowx.llm.licences import file_licences, heavy_terms, licence_texts
 from tests.llm.cases import ODD, prose
 
 APACHE = "Licensed under the Apache License, Version 2.0."
@@ -40,6 +40,26 @@ def test_notices_and_inheritance(spark):
     }
 
 
+def test_whole_licence_texts(spark):
+    texts = {name: found[0] for name, found in licence_texts().items()}
+    comment = lambda text: "".join(f"# {line}\n" for line in text.split("\n"))
+    mit = texts["MIT"].removeprefix("MIT License").replace("<year> <copyright holders>", "2020 Some People")
+    files = {f"{name}/LICENSE": (text, name) for name, text in texts.items()} | {
+        "mit/LICENSE": (mit, "MIT"),
+        "mit/plain.py": (prose(1, 50), "MIT"),
+        # The line 'All rights reserved.' of a BSD text, or of a file beside it, doesn't make it proprietary.
+        "bsd/LICENSE": (texts["BSD-3-Clause"], "BSD-3-Clause"),
+        "bsd/NOTICE": ("Copyright Some People.\nAll rights reserved.", "proprietary"),
+        "bsd/plain.py": (prose(2, 50), "BSD-3-Clause"),
+        "bsd/isc.py": (f"#!/bin/python\n\n{comment(texts['ISC'])}\n{prose(3, 400)}", "ISC"),
+        "bsd/two.c": (f"/*\n{texts['BSD-2-Clause']}\n*/\n/* {prose(4, 400)} */\nint x;", "BSD-2-Clause"),
+        "bsd/lesser.py": (comment(licence_texts()["LGPL-3.0"][1]) + prose(5, 90), "LGPL-3.0"),
+        "bsd/affero.py": (comment(licence_texts()["AGPL-3.0"][1]) + prose(6, 90), "AGPL-3.0"),
+    }
+    found = file_licences(spark.createDataFrame([(p, t) for p, (t, _) in files.items()], "path string, text string"))
+    assert {r.path: r.licence for r in found.collect()} == {path: licence for path, (_, licence) in files.items()}
+
+
 def test_odd_texts_repeated_rows_and_empty_table(spark):
     rows = [(f"d/{n}", t) for n, t in enumerate(ODD)] + [("d/LICENSE", APACHE)] * 2
     found = file_licences(spark.createDataFrame(rows, "path string, text string")).collect()
