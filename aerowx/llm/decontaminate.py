@@ -2,10 +2,10 @@
 
 Numbers, names and units become typed placeholders, so that a question and its
 copy with other figures or people share a template. Windows of the texts'
-templates are hash-joined with those of the benchmark. A match then has to fill
-the slots consistently: along one occurrence, whatever stands for a value of
-the question must be the same each time, so that lines that only look alike
-drop out.
+templates are hash-joined with those of the benchmark. Windows with the
+question's own values always count. Those with others have to fill the slots
+consistently: along one occurrence, whatever stands for a value of the question
+must be the same each time, so that lines that only look alike drop out.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ UNITS = (
 CELLS = 1 << 22
 
 _PLAIN, _NUMBER, _NAME, _UNIT = range(4)
+# Keeps the names of literal windows apart from those of templates.
+_LITERAL = np.uint64(1 << 32)
 _HOLDERS = mix(np.arange(1, 5, dtype=np.uint64))
 _WORDLIKE = np.zeros(256, bool)
 _WORDLIKE[0x30:0x3A] = _WORDLIKE[0x41:0x5B] = _WORDLIKE[0x61:0x7B] = _WORDLIKE[0x80:] = True
@@ -77,7 +79,8 @@ def _windows(size: int, lengths: list[int] | None, filled: object = None):
     """Template windows: those that may be in the benchmark, given its filter;
     else one length for each text, ``size`` or all its words if they are fewer.
 
-    Windows of mostly placeholders say too little and are left out.
+    The template of a window of mostly placeholders says too little: such a
+    window goes by its literal words.
     """
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,7 +95,9 @@ def _windows(size: int, lengths: list[int] | None, filled: object = None):
                 if n <= 0:
                     continue
                 window = mix(shingle_names(names, length) + np.uint64(length))
-                good = (text[:n] == text[length - 1 :]) & (2 * (plain[length:] - plain[:n]) >= length)
+                literal = 2 * (plain[length:] - plain[:n]) < length
+                window = np.where(literal, mix(shingle_names(own, length) + np.uint64(length) + _LITERAL), window)
+                good = text[:n] == text[length - 1 :]
                 if cells is None:
                     good &= np.minimum(count, size)[text[:n]] == length
                 else:
@@ -109,9 +114,10 @@ def _windows(size: int, lengths: list[int] | None, filled: object = None):
                         pa.array((at - begin[text[at]]).astype(np.int32)),
                         pa.array(count[text[at]].astype(np.int32)),
                         pa.array(signed(window[at])),
+                        pa.array(literal[at]),
                         pa.ListArray.from_arrays(pa.array(ends), pa.array(signed(own[spots][slot]))),
                     ],
-                    ["id", "place", "n_words", "name", "slots"],
+                    ["id", "place", "n_words", "name", "literal", "slots"],
                 )
 
     return windows
@@ -120,18 +126,21 @@ def _windows(size: int, lengths: list[int] | None, filled: object = None):
 def find_leaks(
     texts: DataFrame, benchmark: DataFrame, key: str = "doc_id", item: str = "item_id", size: int = WINDOW_WORDS, share: float = MIN_SHARE
 ) -> DataFrame:
-    """Texts that hold at least ``share`` of the windows of a benchmark item.
+    """Texts that hold at least ``share`` of the windows of a benchmark item, or
+    of those among them that can be told with other values too.
 
     Returns one row for each such text and item: ``key``, ``item``,
     shared double (share of the item's windows found) and changed boolean
     (whether slots hold other values than the item's). Texts without a leak
     have no row. Null or empty texts match nothing, an empty table gives an
-    empty result, and rows that share a key count as one text.
+    empty result, and rows of ``texts`` that share a key count as one text. Repeated
+    benchmark rows count once; different texts of one item are looked for one by one.
     """
     spark = texts.sparkSession
-    fields = "place int, n_words int, name long, slots array<long>"
+    fields = "place int, n_words int, name long, literal boolean, slots array<long>"
     kinds = {c: t.schema[k].dataType.simpleString() for c, t, k in (("text", texts, key), ("item", benchmark, item))}
-    items = benchmark.select(F.col(item).alias("id"), "text").mapInArrow(_windows(size, None), f"id {kinds['item']}, {fields}")
+    items = benchmark.where(F.col(item).isNotNull()).select(F.struct(F.col(item).alias("item"), F.xxhash64("text").alias("wording")).alias("id"), "text")
+    items = items.distinct().mapInArrow(_windows(size, None), f"id struct<item: {kinds['item']}, wording: long>, {fields}")
     used = items.select(F.pmod("name", F.lit(CELLS)).alias("cell")).distinct().toArrow().column("cell").to_numpy()
     lengths = items.select(F.least("n_words", F.lit(size)).alias("n")).distinct().toArrow().column("n").to_pylist()
     cells = np.zeros(CELLS, bool)
@@ -140,22 +149,35 @@ def find_leaks(
     found = texts.select(F.col(key).alias("id"), "text").mapInArrow(
         _windows(size, sorted(lengths), spark.sparkContext.broadcast(cells)), f"id {kinds['text']}, {fields}"
     )
-    sizes = items.groupBy("id").agg(F.count("*").alias("windows"))
-    items = items.select(F.col("id").alias("item"), F.col("place").alias("at"), "name", F.col("slots").alias("wanted"))
-    met = found.join(items, "name").select(
-        "id", "item", "at", (F.col("place") - F.col("at")).alias("shift"), F.arrays_zip("wanted", "slots").alias("filled")
+    sizes = items.groupBy("id.item", "id.wording").agg(F.count("*").alias("windows"), F.count_if(~F.col("literal")).alias("templates"))
+    items = items.select("id.item", "id.wording", F.struct(F.col("place").alias("at"), "literal").alias("at"), "name", F.col("slots").alias("wanted"))
+    same = F.col("wanted") == F.col("slots")
+    met = found.drop("literal").join(items, "name").select(
+        "id",
+        "item",
+        "wording",
+        (F.col("place") - F.col("at.at")).alias("shift"),
+        F.when(same, F.col("at")).alias("verbatim"),
+        F.when(~same, F.col("at")).alias("varied"),
+        F.when(~same, F.arrays_zip("wanted", "slots")).alias("filled"),
     )
     # One occurrence lies along one shift between the places in both.
-    runs = met.groupBy("id", "item", "shift").agg(
-        F.collect_set("at").alias("places"), F.array_distinct(F.flatten(F.collect_set("filled"))).alias("filled")
+    runs = met.groupBy("id", "item", "wording", "shift").agg(
+        F.collect_set("verbatim").alias("verbatim"),
+        F.collect_set("varied").alias("varied"),
+        F.array_distinct(F.flatten(F.collect_set("filled"))).alias("filled"),
     )
     steady = F.size("filled") == F.size(F.array_distinct(F.col("filled.wanted")))
-    changed = F.exists("filled", lambda slot: slot["wanted"] != slot["slots"])
+    together = lambda places: F.array_distinct(F.flatten(F.collect_list(places)))
     leaks = (
-        runs.where(steady)
-        .groupBy("id", "item")
-        .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("places"), F.min(changed).alias("changed"))
-        .join(sizes.withColumnRenamed("id", "item"), "item")
-        .withColumn("shared", F.col("places") / F.col("windows"))
+        runs.groupBy("id", "item", "wording")
+        .agg(together("verbatim").alias("verbatim"), together(F.when(steady, F.col("varied"))).alias("varied"))
+        .withColumn("places", F.array_union("verbatim", "varied"))
+        .join(sizes, ["item", "wording"])
+        .withColumn("told", F.size(F.filter("places", lambda at: ~at["literal"])))
+        .withColumn("shared", F.greatest(F.size("places") / F.col("windows"), F.try_divide("told", "templates")))
+        .where(F.col("shared") >= share)
+        .withColumn("changed", F.size("places") > F.size("verbatim"))
     )
-    return leaks.where(F.col("shared") >= share).select(F.col("id").alias(key), F.col("item").alias(item), "shared", "changed")
+    best = leaks.groupBy("id", "item").agg(F.min(F.struct((-F.col("shared")).alias("rank"), "changed")).alias("best"))
+    return best.select(F.col("id").alias(key), F.col("item").alias(item), (-F.col("best.rank")).alias("shared"), "best.changed")

@@ -44,6 +44,13 @@ def test_slots_must_be_filled_consistently(spark):
     assert leaks(spark, [(1, other)]) == {}
 
 
+def test_items_of_mostly_names_and_numbers(spark):
+    items = [(1, "What is 15% of 200?"), (2, "Convert 5 km to miles."), (3, "Who wrote Hamlet?")]
+    texts = [(n, f"{prose(n, 60)} {text} {prose(n + 9, 60)}") for n, text in items]
+    texts += [(4, "What is 20% of 300?"), (5, "Who wrote Faust?")]
+    assert leaks(spark, texts, items) == {(n, n): (1.0, False) for n, _ in items}
+
+
 def test_odd_texts_and_empty_tables(spark):
     texts = [(n, t) for n, t in enumerate([*ODD, prose(3, 500), prose(4, 9000)])] + [(None, None)]
     assert leaks(spark, texts) == {}
