@@ -51,6 +51,15 @@ def test_items_of_mostly_names_and_numbers(spark):
     assert leaks(spark, texts, items) == {(n, n): (1.0, False) for n, _ in items}
 
 
+def test_one_inconsistent_slot_costs_only_its_windows(spark):
+    item = (
+        "Maria and Maria went to the market to buy some fresh bread for the whole family "
+        "and then walked slowly back home along the old river"
+    )
+    found = leaks(spark, [(1, item.replace("and Maria", "and Mary")), (2, item)], [(1, item)])
+    assert found == {(1, 1): (0.84, False), (2, 1): (1.0, False)}
+
+
 def test_odd_texts_and_empty_tables(spark):
     texts = [(n, t) for n, t in enumerate([*ODD, prose(3, 500), prose(4, 9000)])] + [(None, None)]
     assert leaks(spark, texts) == {}
