@@ -60,6 +60,12 @@ def test_one_inconsistent_slot_costs_only_its_windows(spark):
     assert found == {(1, 1): (0.84, False), (2, 1): (1.0, False)}
 
 
+def test_repeated_benchmark_rows(spark):
+    texts = [(1, QUESTIONS[0][1]), (2, QUESTIONS[1][1])]
+    assert leaks(spark, texts, [QUESTIONS[0]] * 3) == {(1, 1): (1.0, False)}
+    assert leaks(spark, texts, [(1, q) for _, q in QUESTIONS[:2]]) == {(1, 1): (1.0, False), (2, 1): (1.0, False)}
+
+
 def test_odd_texts_and_empty_tables(spark):
     texts = [(n, t) for n, t in enumerate([*ODD, prose(3, 500), prose(4, 9000)])] + [(None, None)]
     assert leaks(spark, texts) == {}
