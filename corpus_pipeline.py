@@ -25,7 +25,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
     Null texts and texts without a letter go. So does a text too unlike all
     labelled ones; if no document has a label, nothing can be told and every
-    text with a letter stays.
+    text with a letter stays. Texts too short to tell stay as they are.
     """
     prepare(spark)
     model = language.learn(docs)
@@ -33,8 +33,12 @@ def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     rows = docs.select("text", F.struct(*docs.columns).alias("row"))
     found = language.identify(rows, model, ["row"]).where(F.col("lang_pred") != language.UNDETERMINED)
     if model.langs:
-        found = found.where(F.col("score") >= MIN_LANGUAGE_SCORE)
-        found = found.withColumn("row", F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred")))
+        # Without a single n-gram nothing speaks for or against a language.
+        letters = F.regexp_replace("row.text", r"[^A-Za-z\x{80}-\x{10FFFF}]+", " ")
+        undecided = F.octet_length(letters) < language.NGRAM_BYTES
+        found = found.where(undecided | (F.col("score") >= MIN_LANGUAGE_SCORE))
+        told = F.when(~undecided, F.col("lang_pred"))
+        found = found.withColumn("row", F.col("row").withField("lang", F.coalesce("row.lang", told)))
     return found.select("row.*")
 
 

@@ -38,6 +38,13 @@ def test_each_stage_takes_out_its_faults(spark, scratch):
     assert docs.columns == ["doc_id", "lang", "source", "ids"]
 
 
+def test_texts_too_short_to_tell_a_language_stay(spark, scratch):
+    rows = [*documents(), (600, "Re.", "en", "src", 3), (601, "A.", None, "src", 2), (602, "1.", "en", "src", 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = {r.doc_id: r.lang for r in corpus_pipeline.identify_languages(spark, docs, scratch).where("doc_id >= 500").collect()}
+    assert kept == {500: "en", 600: "en", 601: None}
+
+
 def test_extra_columns_with_names_that_stages_use(spark, scratch):
     schema = "doc_id long, text string, lang string, source string, n_chars long"
     rows = spark.createDataFrame(documents(), schema)
