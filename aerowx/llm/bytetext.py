@@ -116,6 +116,17 @@ def shingle_names(words: np.ndarray, size: int) -> np.ndarray:
     return names
 
 
+def window_names(words: np.ndarray, size: int) -> np.ndarray:
+    """A rolling (Rabin-Karp) hash of each run of ``size`` words, given the words'
+    own names: the sum of a run's names times powers of a base, as the difference
+    of two running sums. The work doesn't depend on ``size``."""
+    n = max(0, len(words) - size + 1)
+    up, down = _powers(max(len(words) + 1, BLOCK_BYTES + 1))
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * up[: len(words)], out=sums[1:])
+    return mix((sums[size:] - sums[:n]) * down[:n]) if n else words[:0]
+
+
 def lower_ascii(data: np.ndarray) -> np.ndarray:
     """The bytes with A to Z made small; other letters stay."""
     return LOWER[data]

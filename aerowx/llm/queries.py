@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerowx.llm import decontaminate, language, neardup, pieces, quality, repeats, sharding, tokenstore, warc
+from aerowx.llm import decontaminate, infill, language, neardup, pieces, quality, repeats, sharding, substrings, tokenstore, warc
 from aerowx.session import new_work_dir
 
 # Rows of whole texts that one Arrow batch hands to a Python task.
@@ -70,6 +70,29 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without windows of 50 words that an
+    earlier document has."""
+    left = substrings.remove_seen(table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"), F.col("kept_text").alias("text"))
+
+
+def document_infills(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as training text for filling in a missing middle, and the
+    text rebuilt from that."""
+    moved = infill.rearrange(table(spark, folder, "documents").select("doc_id", "text"))
+    digest = lambda text: F.sha2(text, 256)
+    return moved.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        digest(F.col("output")).alias("output_sha256"),
+        digest(infill.restored("output", "form")).alias("restored_sha256"),
+    )
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, as it is or with other values."""
     return decontaminate.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
