@@ -11,17 +11,35 @@ a failure or a replay changes nothing.
   an issue date depend on its periods and on the observations inside them,
   so a changed observation rebuilds the issue dates of the periods that
   contain it.
+
+What a run asks of a whole table (check results, the gate, row counts, which issue
+dates have periods on a day) comes from summaries by date, so its work follows what
+is new and not the history.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerowx.operators.dedup import last_write_wins
 from aerowx.operators.intervals import point_in_interval_join
-from aerowx.plans import bronze, gold, silver
-from aerowx.sources.layerstore import DateTable, LayerStore
+from aerowx.plans import bronze, gold, quality, silver
+from aerowx.sources.layerstore import DateSummary, DateTable, LayerStore
+
+
+# Years above this have no date here; a bound in the wrong unit can lie beyond.
+LAST_DAY = "9999-12-31"
+
+
+def _validity_days(periods: DataFrame, by: list[str]) -> DataFrame:
+    """The first and last days on which the periods of an issue date are valid: a
+    row for each different pair, of which a bulletin's periods have few."""
+    day = lambda time: F.to_date(F.least(time, F.lit(LAST_DAY).cast("timestamp")))
+    first, last = day("period_valid_from").alias("first"), day("period_valid_to").alias("last")
+    return periods.select(*by, first, last).distinct()
 
 
 class WeatherTables:
@@ -36,6 +54,13 @@ class WeatherTables:
         self.periods = DateTable(self.store, "forecast_periods", "issue_date")
         self.pairs = DateTable(self.store, "forecast_actuals", "issue_date")
         self.accuracy_parts = DateTable(self.store, "accuracy_parts", "issue_date")
+        self.validity = DateSummary(self.periods, "validity", _validity_days)
+        self.gate = DateSummary(self.observations, "gate", quality.gate_counts)
+
+    def checks(self) -> dict[str, DataFrame | None]:
+        """The declared checks' results by date, for each table (None if never written)."""
+        checked = (self.observations, self.bulletins, self.enriched, self.periods, self.pairs)
+        return {t.name: DateSummary(t, "checks", partial(quality.check_counts, table=t.name)).read() for t in checked}
 
 
 def distinct_values(df: DataFrame, col: str) -> list:
@@ -99,12 +124,18 @@ def refresh_periods(tables: WeatherTables, airports: DataFrame, dates: list) ->
 
 def issue_dates_covering(tables: WeatherTables, observations: DataFrame) -> list:
     """Issue dates of stored periods that contain any of ``observations``
-    (rows with ``station_id`` and ``obs_time``)."""
-    periods = tables.periods.read()
-    if periods is None:
+    (rows with ``station_id`` and ``obs_time``).
+
+    Only issue dates with a period valid on the day of an observation are read.
+    """
+    validity = tables.validity.read()
+    if validity is None:
         return []
-    periods = periods.select("station_id", "period_valid_from", "period_valid_to", F.col("issue_date").alias("_issue_date"))
     times = observations.select("station_id", F.col("obs_time").alias("_t")).distinct()
+    days = times.select(F.to_date("_t").alias("day")).distinct()
+    possible = distinct_values(validity.join(days, F.col("day").between(F.col("first"), F.col("last"))), "issue_date")
+    periods = tables.periods.read(possible)
+    periods = periods.select("station_id", "period_valid_from", "period_valid_to", F.col("issue_date").alias("_issue_date"))
     hits = point_in_interval_join(periods, times, "station_id", "period_valid_from", "period_valid_to", "_t")
     return distinct_values(hits, "_issue_date")
 
@@ -119,8 +150,7 @@ def refresh_pairs(tables: WeatherTables, airports: DataFrame, dates: list, enric
     source = tables.enriched if enriched else tables.observations
     if periods is None or not source.exists() or not (dates or not tables.pairs.exists()):
         return
-    # A bound in the wrong unit can lie beyond the years that dates have here.
-    latest = F.least(F.max("period_valid_to"), F.lit("9999-12-31").cast("timestamp"))
+    latest = F.least(F.max("period_valid_to"), F.lit(LAST_DAY).cast("timestamp"))
     lo, hi = periods.agg(F.to_date(F.min("period_valid_from")), F.to_date(latest)).first()
     observations = source.read([d for d in source.dates() if lo is not None and hi is not None and lo <= d <= hi])
     if enriched:

@@ -13,6 +13,7 @@ from aerowx.operators.dedup import last_write_wins
 from aerowx.plans.bronze import OBSERVATION_TIE_FIELDS, bronze_observations, completeness, latest_observations, presence_mask
 from aerowx.plans.sqlbase import with_ctes
 from aerowx.sources import schemas
+from aerowx.sources.files import gathered
 from aerowx.sources.layerstore import DateTable
 
 # Lineage source name stamped on every landed record.
@@ -133,18 +134,15 @@ def land_records(decoded: DataFrame, raw_root: str) -> None:
     the response it came in and its position there. Empty input writes no
     records."""
     batch = F.to_json(F.struct("response_id", "position"))
-    (
-        decoded.select(
-            F.concat(F.regexp_replace("record", r"\}\s*$", ',"_batch":'), batch, F.lit("}")).alias("value"),
-            F.col("feed").alias("data_type"),
-            F.date_format("event_date", "yyyy").alias("year"),
-            F.date_format("event_date", "MM").alias("month"),
-            F.date_format("event_date", "dd").alias("day"),
-        )
-        .write.mode("append")
-        .partitionBy("data_type", "year", "month", "day")
-        .text(raw_root)
+    folders = ("data_type", "year", "month", "day")
+    lines = decoded.select(
+        F.concat(F.regexp_replace("record", r"\}\s*$", ',"_batch":'), batch, F.lit("}")).alias("value"),
+        F.col("feed").alias("data_type"),
+        F.date_format("event_date", "yyyy").alias("year"),
+        F.date_format("event_date", "MM").alias("month"),
+        F.date_format("event_date", "dd").alias("day"),
     )
+    gathered(lines, *folders).write.mode("append").partitionBy(*folders).text(raw_root)
 
 
 def landed_rows(scanned: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 Every check reports ``(table_name, column_name, check_name, failures,
 passed)``. Row-level checks of one table (not-null, accepted values) share a
-single aggregation pass; uniqueness is one grouped count per key.
+single aggregation pass; uniqueness is one grouped count per key. The same
+results can be put together from counts per date, so that a run that changes a few
+dates needn't read the others.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerowx.functions import ladders as L
@@ -126,26 +128,91 @@ def check_report(tables: dict[str, DataFrame]) -> DataFrame:
     return out.withColumn("passed", F.col("failures") == 0).select(*REPORT_COLUMNS)
 
 
-def refresh_gate(
-    observations: DataFrame, as_of: dt.datetime | None = None, max_age_hours: float = 2.0, invalid_winds: int = 10
-) -> bool:
-    """Whether silver and gold may be rebuilt from these bronze observations.
+def check_counts(df: DataFrame, by: list[str], table: str) -> DataFrame:
+    """Results of a table's declared checks for each group of ``by``, to be merged
+    by ``merged_report``, and its rows.
+
+    One row per result: the columns ``by``, column_name, check_name, n, and for
+    unexpected values the value, each of which has a row of its own. The rows of
+    one value of a unique key must share their group.
+    """
+    spec = DECLARED_CHECKS[table]
+    result = lambda column, check, n: F.struct(
+        F.lit(column).alias("column_name"), F.lit(check).alias("check_name"), n.alias("n"), F.lit(None).cast("string").alias("value")
+    )
+    # All aggregates of a group first, then one row for each.
+    counts = df.groupBy(*by).agg(F.count("*").alias("rows"), *(F.count_if(F.col(c).isNull()).alias(f"no_{c}") for c in spec["not_null"]))
+    entries = [result("*", "rows", F.col("rows")), *(result(c, "not_null", F.col(f"no_{c}")) for c in spec["not_null"])]
+    found = counts.select(*by, F.inline(F.array(*entries)))
+    for c, values in spec["accepted_values"].items():
+        other = df.where(~F.col(c).isin(*values)).groupBy(*by, F.col(c).alias("value")).agg(F.count("*").alias("n"))
+        found = found.unionByName(other.withColumns({"column_name": F.lit(c), "check_name": F.lit("accepted_values")}))
+    for c in spec["unique"]:
+        repeated = df.where(F.col(c).isNotNull()).groupBy(*by, c).count().where("count > 1").groupBy(*by).agg(F.count("*").alias("n"))
+        repeated = repeated.withColumns({"column_name": F.lit(c), "check_name": F.lit("unique"), "value": F.lit(None).cast("string")})
+        found = found.unionByName(repeated)
+    return found
+
+
+def merged_report(spark: SparkSession, counts: dict[str, DataFrame]) -> DataFrame:
+    """What ``check_report`` says of whole tables, from the ``check_counts`` of their parts."""
+    declared = [
+        (table, column, check)
+        for table in counts
+        for check in ("not_null", "accepted_values", "unique")
+        for column in DECLARED_CHECKS[table][check]
+    ]
+    out = spark.createDataFrame(declared, "table_name string, column_name string, check_name string")
+    found = None
+    for table, part in counts.items():
+        part = part.select(F.lit(table).alias("table_name"), "column_name", "check_name", "n", "value")
+        found = part if found is None else found.unionByName(part)
+    failures = F.when(F.col("check_name") == "accepted_values", F.count_distinct("value")).otherwise(F.sum("n"))
+    found = found.groupBy("table_name", "column_name", "check_name").agg(failures.alias("failures"))
+    out = out.join(found, ["table_name", "column_name", "check_name"], "left")
+    out = out.withColumn("failures", F.coalesce("failures", F.lit(0)).cast("long"))
+    return out.withColumn("passed", F.col("failures") == 0).select(*REPORT_COLUMNS)
+
+
+def merged_rows(counts: DataFrame) -> int:
+    """The number of rows of a table, from the ``check_counts`` of its parts."""
+    return counts.where("check_name = 'rows'").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+
+
+def gate_counts(observations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """What the gate looks at, for all bronze observations or each group of ``by``."""
+    wind = F.col("wind_speed_kt")
+    return observations.groupBy(*by).agg(
+        F.count("*").alias("observations"),
+        F.count_if(F.col("station_id").isNull()).alias("without_station"),
+        F.count_if((wind < 0) | (wind > 200)).alias("invalid_winds"),
+        F.max("obs_time").alias("newest"),
+    )
+
+
+def passes_gate(counts: DataFrame, as_of: dt.datetime | None = None, max_age_hours: float = 2.0, invalid_winds: int = 10) -> bool:
+    """Whether silver and gold may be rebuilt from bronze observations with these
+    ``gate_counts``, of the whole table or of all its parts.
 
     There must be some, all with a station, fewer than ``invalid_winds`` with a
     wind speed outside 0 to 200 knots, and the newest one less than
     ``max_age_hours`` old at ``as_of`` (default: its own time, so that history
     can be rebuilt).
     """
-    wind = F.col("wind_speed_kt")
-    newest = F.max("obs_time")
+    newest = F.max("newest")
     age = P.hours_between(newest, newest if as_of is None else F.lit(as_of).cast("timestamp"))
     passed = (
-        (F.count("*") > 0)
-        & (F.count_if(F.col("station_id").isNull()) == 0)
-        & (F.count_if((wind < 0) | (wind > 200)) < invalid_winds)
+        (F.sum("observations") > 0)
+        & (F.sum("without_station") == 0)
+        & (F.sum("invalid_winds") < invalid_winds)
         & (age < max_age_hours)
     )
-    return bool(observations.agg(F.coalesce(passed, F.lit(False))).first()[0])
+    return bool(counts.agg(F.coalesce(passed, F.lit(False))).first()[0])
+
+
+def refresh_gate(observations: DataFrame, as_of: dt.datetime | None = None) -> bool:
+    """Whether silver and gold may be rebuilt from these bronze observations."""
+    return passes_gate(gate_counts(observations), as_of)
 
 
 def quality_gate(report: DataFrame, tables: Sequence[str] = BRONZE_TABLES) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Streaming reads of landing folders."""
+"""Streaming reads of landing folders, and writes into folders by date."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerowx.sources import schemas
 
@@ -27,3 +28,14 @@ def run_to_completion(writer, checkpoint: str) -> None:
     """Start a query that processes everything available, then stops."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
+
+
+def gathered(rows: DataFrame, *folders: str) -> DataFrame:
+    """Rows of the same folder together, for a write partitioned by ``folders``.
+
+    Every task writes a file into each folder it has rows for. Gathered first, a
+    folder gets one file, however many tasks computed its rows. At run time,
+    folders with much data are split into files of
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` and small ones share a task.
+    """
+    return rows.hint("rebalance", *(F.col(c) for c in folders))

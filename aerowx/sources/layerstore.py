@@ -9,7 +9,8 @@ one, an empty table can be read back, and nothing is overwritten or deleted.
 A ``DateTable`` keeps each date in a folder of its own. Replacing some dates
 writes new folders for them and then a new version of a small table that names
 the current folder of every date, so all of them change at once, and a run that
-stops half-way leaves the old state.
+stops half-way leaves the old state. A ``DateSummary`` keeps a few rows about each
+date of such a table, so that questions about all of it don't read all of it.
 
 Folders are listed through the Hadoop file system of the path, so the same
 code works on local disks, HDFS or object stores.
@@ -21,11 +22,14 @@ import datetime as dt
 import json
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
+from aerowx.sources.files import gathered
+
 SCHEMA_FILE = "_schema.json"
 
 
@@ -85,7 +89,7 @@ class LayerStore:
         """Write ``df`` as the table's new current version and return it as stored."""
         version = f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{table}/{version}"
-        writer = df.write.mode("errorifexists")
+        writer = (gathered(df, *partition_by) if partition_by else df).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
@@ -106,8 +110,9 @@ class DateTable:
         self.store, self.name, self.date_column = store, name, date_column
         self.folder = f"{store.root}/{name}/dates"
 
-    def _current(self) -> dict[dt.date, str]:
-        """The folder of each date: one row a day, so it may come to the driver."""
+    def versions(self) -> dict[dt.date, str]:
+        """The current folder of each date that has rows, which changes whenever the
+        date is replaced: one row a day, so it may come to the driver."""
         table = self.store.read(f"{self.name}/current")
         return {} if table is None else {r.date: r.version for r in table.collect()}
 
@@ -120,29 +125,63 @@ class DateTable:
 
     def dates(self) -> list[dt.date]:
         """The dates that have rows."""
-        return sorted(self._current())
+        return sorted(self.versions())
 
-    def read(self, dates: list[dt.date] | None = None) -> DataFrame | None:
-        """All rows, or those of ``dates`` only; None if never written."""
+    def read(self, dates: list[dt.date] | None = None, with_version: bool = False) -> DataFrame | None:
+        """All rows, or those of ``dates`` only, on demand with the column version;
+        None if never written."""
         if not self.exists():
             return None
         schema = self.store.load_schema(self.folder)
-        current = self._current()
+        stored = StructType([*schema.fields, StructField("version", StringType())])
+        wanted = stored if with_version else schema
+        current = self.versions()
         chosen = current if dates is None else [d for d in dates if d in current]
         paths = [f"{self.folder}/{self.date_column}={d}/version={current[d]}" for d in chosen]
         if not paths:
-            return self.store.spark.createDataFrame([], schema)
-        reader = self.store.spark.read.schema(StructType([*schema.fields, StructField("version", StringType())]))
-        return reader.option("basePath", self.folder).parquet(*paths).select(*schema.names)
+            return self.store.spark.createDataFrame([], wanted)
+        reader = self.store.spark.read.schema(stored)
+        return reader.option("basePath", self.folder).parquet(*paths).select(*wanted.names)
 
     def replace(self, df: DataFrame, dates: list[dt.date]) -> None:
         """Let ``df`` be all there is for ``dates``. It may read this table."""
         version = uuid.uuid4().hex
         listed = df.where(F.col(self.date_column).isin(*dates)) if dates else df.limit(0)
-        listed.withColumn("version", F.lit(version)).write.mode("append").partitionBy(self.date_column, "version").parquet(self.folder)
+        rows = gathered(listed, self.date_column).withColumn("version", F.lit(version))
+        rows.write.mode("append").partitionBy(self.date_column, "version").parquet(self.folder)
         fs, p = self.store.path(f"{self.folder}/{SCHEMA_FILE}")
         if not fs.exists(p):
             self.store.save_schema(self.folder, df.schema)
         filled = [d for d in dates if fs.exists(self.store.path(f"{self.folder}/{self.date_column}={d}/version={version}")[1])]
-        current = {d: v for d, v in self._current().items() if d not in set(dates)} | dict.fromkeys(filled, version)
+        current = {d: v for d, v in self.versions().items() if d not in set(dates)} | dict.fromkeys(filled, version)
         self.store.write(f"{self.name}/current", self.store.spark.createDataFrame(sorted(current.items()), self.CURRENT))
+
+
+class DateSummary:
+    """A few rows for each date of a ``DateTable``, computed again only for dates
+    that were replaced since.
+
+    ``summarise`` gets rows of the table and the columns that name their date and
+    its version, and returns one or more rows for each such group, with these
+    columns. All summaries together are small, and are stored as one table.
+    """
+
+    def __init__(self, source: DateTable, name: str, summarise: Callable[[DataFrame, list[str]], DataFrame]):
+        self.source, self.summarise = source, summarise
+        self.name = f"{source.name}/{name}"
+
+    def read(self) -> DataFrame | None:
+        """The summaries of all dates as they are now; None if the table was never written."""
+        if not self.source.exists():
+            return None
+        store, date = self.source.store, self.source.date_column
+        stored, current = store.read(self.name), self.source.versions()
+        known = {} if stored is None else dict(stored.select(date, "version").distinct().collect())
+        changed = sorted(d for d in current if current[d] != known.get(d))
+        if stored is not None and not changed and known.keys() <= current.keys():
+            return stored
+        fresh = self.summarise(self.source.read(changed, with_version=True), [date, "version"])
+        if stored is not None:
+            kept = sorted(d for d in current if current[d] == known.get(d))
+            fresh = fresh.unionByName(stored.where(F.col(date).isin(*kept)) if kept else stored.limit(0))
+        return store.write(self.name, fresh.coalesce(1))

@@ -2,6 +2,7 @@
 runs end with the tables that a full refresh of the same rows builds."""
 
 import datetime as dt
+import glob
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +36,8 @@ def assert_same_as_full_refresh(spark, hourly_warehouse, metar, taf, directory,
     store, mine = LayerStore(spark, f"{scratch}/full"), hourly_tables(spark, hourly_warehouse)
     for name, columns in COLUMNS.items():
         assert _rows(mine[name], columns) == _rows(store.read(name), columns), name
+    report = LayerStore(spark, f"{hourly_warehouse}/incremental").read("data_quality_report")
+    assert _rows(report, quality.REPORT_COLUMNS) == _rows(store.read("data_quality_report"), quality.REPORT_COLUMNS)
 
 
 def test_full_refresh_writes_all_layers(spark, scratch):
@@ -123,6 +126,32 @@ def test_hourly_run_takes_in_whatever_lands_later(spark, scratch):
         spark, f"{scratch}/wh", all_of("metar", no_reports), all_of("taf", no_bulletins), directory, f"{scratch}/3")
 
 
+def test_hourly_run_reads_only_what_changed(spark, scratch):
+    """The files of older dates are made unreadable, and the next run still works."""
+    directory = airports(spark, "QAAA")
+    report = lambda time: dict(icaoId="QAAA", wspd=9, visib="10", reportTime=f"{time}:00Z", landed=time)
+    bulletin = lambda day: dict(icaoId="QAAA", issueTime=f"2030-01-{day:02d}T05:00:00Z", landed=f"2030-01-{day:02d}T05:05", periods=[
+        {"timeFrom": epoch(f"2030-01-{day:02d}T06:00"), "timeTo": epoch(f"2030-01-{day:02d}T18:00"), "wspd": 12}])
+    metar, taf = f"{scratch}/metar", f"{scratch}/taf"
+    run = lambda hour: {r.table_name: r.row_count for r in hourly_run(spark, metar, taf, directory, f"{scratch}/wh", at(hour)).collect()}
+    reports(spark, *(report(f"2030-01-{day:02d}T{hour}:00") for day in (1, 2, 3, 4) for hour in (10, 11))).write.parquet(metar)
+    bulletins(spark, *(bulletin(day) for day in (1, 2, 3, 4))).write.parquet(taf)
+    before = run("2030-01-04T11:00")
+    assert before["bronze_observations"] == before["forecast_actuals"] == 8
+    for table in ("bronze_observations", "bronze_forecasts", "enriched_observations", "forecast_periods", "forecast_actuals"):
+        for day in (1, 2):
+            (folder,) = glob.glob(f"{scratch}/wh/incremental/{table}/dates/*=2030-01-{day:02d}")
+            for file in glob.glob(f"{folder}/*/*.parquet"):
+                with open(file, "wb") as f:
+                    f.write(b"made unreadable for the test")
+    reports(spark, report("2030-01-04T12:00"), dict(report("2030-01-03T12:00"), landed="2030-01-04T12:05")).write.mode("append").parquet(metar)
+    after = run("2030-01-04T12:00")
+    assert after["bronze_observations"] == after["enriched_observations"] == after["forecast_actuals"] == 10
+    assert after["forecast_periods"] == 4
+    risk = hourly_tables(spark, f"{scratch}/wh")["airport_risk"].first()
+    assert (risk.obs_time, risk.total_verifications) == (at("2030-01-04T12:00"), 10)
+
+
 def test_a_stopped_replacement_leaves_the_stored_dates(spark, scratch, monkeypatch):
     table = DateTable(LayerStore(spark, scratch), "t", "day")
     rows = lambda *r: spark.createDataFrame([(dt.date(2030, 1, d), x) for d, x in r], "day date, x int")
