@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from aerowx.functions import parsing as P
 from aerowx.plans import bronze, gold, hazards, ingestion, operations, quality, refresh, risk, summaries, verification
-from aerowx.session import new_work_dir
+from aerowx.session import configure, new_work_dir
 from aerowx.plans.layers import WeatherLayers
 from aerowx.sources import rawfiles, tables
 from aerowx.sources.layerstore import DateTable, LayerStore
@@ -342,28 +342,43 @@ def response_rejects(spark: SparkSession, root: str, quarantine_root: str | None
     return LayerStore(spark, quarantine_root).write("rejected_responses", rejects).select(*ingestion.REJECT_COLUMNS)
 
 
-def _bronze_from_responses(spark: SparkSession, root: str, feed: str, raw_root: str) -> DataFrame:
-    """Bronze rows of one feed from the raw JSON landed in ``raw_root``."""
-    landed = ingestion.landed_rows(rawfiles.scan_landed(spark, raw_root, feed))
+def _bronze_from_raw(spark: SparkSession, feed: str, raw_root: str, store: LayerStore) -> DataFrame:
+    """Bronze rows of one feed from the raw JSON in ``raw_root``. Lines that can't
+    be read are kept as the table ``rejected_<feed>_lines``."""
+    records, rejects = rawfiles.scan_landed(spark, raw_root, feed)
+    store.write(f"rejected_{feed}_lines", rejects)
+    return _bronze_rows(feed, records)
+
+
+def _bronze_rows(feed: str, records: DataFrame) -> DataFrame:
+    landed = ingestion.landed_rows(records)
     return bronze.bronze_observations(landed) if feed == "metar" else bronze.bronze_forecasts(landed)
 
 
-def responses_to_bronze_observations(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+def responses_to_bronze_observations(
+    spark: SparkSession, root: str, warehouse: str | None = None, raw_root: str | None = None
+) -> DataFrame:
     """Stored observation responses to the bronze observation table, by way of
-    the landed raw JSON."""
-    raw_root = new_work_dir(spark, "raw")
+    the raw JSON layer in ``raw_root`` (default: a new folder below the checkpoint
+    root). What the layer held before counts too; its unreadable lines go to the
+    warehouse's table ``rejected_metar_lines``."""
+    raw_root = new_work_dir(spark, "raw") if raw_root is None else raw_root
     land_raw_feeds(spark, root, raw_root)
-    table = _bronze_from_responses(spark, root, "metar", raw_root)
-    return _written_by_date(spark, warehouse, "bronze_observations", table, "obs_time")
+    store = _store(spark, warehouse)
+    table = _bronze_from_raw(spark, "metar", raw_root, store)
+    return _written_by_date(spark, store.root, "bronze_observations", table, "obs_time")
 
 
-def responses_to_bronze_forecasts(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """Stored forecast responses to the bronze forecast table, by way of the
-    landed raw JSON."""
-    raw_root = new_work_dir(spark, "raw")
+def responses_to_bronze_forecasts(
+    spark: SparkSession, root: str, warehouse: str | None = None, raw_root: str | None = None
+) -> DataFrame:
+    """Stored forecast responses to the bronze forecast table, as above; unreadable
+    lines go to ``rejected_taf_lines``."""
+    raw_root = new_work_dir(spark, "raw") if raw_root is None else raw_root
     land_raw_feeds(spark, root, raw_root)
-    table = _bronze_from_responses(spark, root, "taf", raw_root)
-    return _written_by_date(spark, warehouse, "bronze_forecasts", table, "issue_time")
+    store = _store(spark, warehouse)
+    table = _bronze_from_raw(spark, "taf", raw_root, store)
+    return _written_by_date(spark, store.root, "bronze_forecasts", table, "issue_time")
 
 
 def responses_to_risk(
@@ -375,11 +390,31 @@ def responses_to_risk(
     raw_root = new_work_dir(spark, "raw")
     land_raw_feeds(spark, root, raw_root)
     store = _store(spark, warehouse)
-    refresh.write_bronze(store, *(_bronze_from_responses(spark, root, feed, raw_root) for feed in ("metar", "taf")))
+    refresh.write_bronze(store, *(_bronze_from_raw(spark, feed, raw_root, store) for feed in ("metar", "taf")))
     refresh.refresh_downstream(store, WeatherLayers(spark, root, airports_csv).airport_directory)
     return gold.riskiest_first(store.read("airport_risk"))
 
 
+def restore_raw_layer(spark: SparkSession, raw_root: str, airports_csv: str, warehouse: str | None = None) -> DataFrame:
+    """Rebuild both bronze tables in ``warehouse`` from a raw JSON layer alone.
+
+    Broken lines are set aside with their file name, as the tables
+    ``rejected_metar_lines`` and ``rejected_taf_lines``. Returns for each feed and
+    event date of the layer: lines, broken_lines, restored_rows (bronze rows) and
+    unlisted_rows (those of stations missing from the airport CSV).
+    """
+    configure(spark)
+    store = _store(spark, warehouse)
+    airports = tables.read_airports_csv(spark, airports_csv)
+    reports = []
+    for feed, name, time in (("metar", "bronze_observations", "obs_time"), ("taf", "bronze_forecasts", "issue_time")):
+        records, rejects = rawfiles.scan_landed(spark, raw_root, feed)
+        rejects = store.write(f"rejected_{feed}_lines", rejects)
+        rows = _written_by_date(spark, store.root, name, _bronze_rows(feed, records), time)
+        reports.append(ingestion.restored_dates(feed, records, rejects, rows, time, airports))
+    return reports[0].unionByName(reports[1])
+
+
 def check_schema_drift(spark: SparkSession, root: str) -> DataFrame:
     """Decoded records per feed missing an expected field or carrying an unexpected one."""
     return ingestion.schema_drift(WeatherLayers(spark, root).feed_responses)

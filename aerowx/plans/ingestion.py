@@ -15,6 +15,7 @@ from aerowx.plans.sqlbase import with_ctes
 from aerowx.sources import schemas
 from aerowx.sources.files import gathered
 from aerowx.sources.layerstore import DateTable
+from aerowx.sources.rawfiles import landed_date
 
 # Lineage source name stamped on every landed record.
 LINEAGE_SOURCE = "noaa_awc"
@@ -154,6 +155,25 @@ def landed_rows(scanned: DataFrame) -> DataFrame:
     return scanned.withColumn("batch_pos", F.struct("_batch.position", "_batch.response_id"))
 
 
+def restored_dates(
+    feed: str, records: DataFrame, rejects: DataFrame, rows: DataFrame, time: str, airports: DataFrame
+) -> DataFrame:
+    """What became of a raw layer's lines, for each event date: all and broken ones,
+    the bronze ``rows`` built from them, and those of stations not in ``airports``."""
+    lines = records.select("source_file", F.lit(0).alias("broken")).unionByName(rejects.select("source_file", F.lit(1).alias("broken")))
+    lines = lines.groupBy("source_file").agg(F.count("*").alias("lines"), F.sum("broken").alias("broken_lines"))
+    lines = lines.groupBy(landed_date().alias("event_date")).agg(F.sum("lines").alias("lines"), F.sum("broken_lines").alias("broken_lines"))
+    listed = airports.select(F.col("icao_id").alias("station_id"), F.lit(1).alias("listed")).distinct()
+    by_station = rows.groupBy("station_id", F.to_date(time).alias("event_date")).agg(F.count("*").alias("n"))
+    restored = by_station.join(listed, "station_id", "left").groupBy("event_date").agg(
+        F.sum("n").alias("restored_rows"), F.sum(F.when(F.col("listed").isNull(), F.col("n"))).alias("unlisted_rows")
+    )
+    return lines.join(restored, "event_date", "left").select(
+        F.lit(feed).alias("feed"), "event_date", "lines", "broken_lines",
+        *(F.coalesce(c, F.lit(0)).alias(c) for c in ("restored_rows", "unlisted_rows")),
+    )
+
+
 def schema_drift(responses: DataFrame) -> DataFrame:
     """Decoded records per feed lacking an expected key or carrying another one."""
     el = decoded_elements(responses)

@@ -1,11 +1,9 @@
-"""Raw JSON files: scanning landed records (tolerantly), the airport CSV, and
-stamping lineage on record frames."""
+"""Raw JSON files: scanning landed records, with unreadable ones set aside, and
+the airport CSV."""
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -44,13 +42,6 @@ def scan_raw(
     return reader.json(path).withColumn("source_file", F.col("_metadata.file_path"))
 
 
-def scan_landed(spark: SparkSession, raw_root: str, feed: str) -> DataFrame:
-    """All records of a feed in the raw layer; none if it has no folder yet."""
-    path = f"{raw_root.rstrip('/')}/data_type={feed}"
-    fs, folder = LayerStore(spark, raw_root).path(path)
-    return scan_raw(spark, path, feed) if fs.exists(folder) else spark.createDataFrame([], raw_schema(feed))
-
-
 def tolerant_scan(
     spark: SparkSession, path: str, feed: str, multi_line: bool = False, pattern: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
@@ -66,21 +57,22 @@ def tolerant_scan(
     return good, rejects
 
 
+def scan_landed(spark: SparkSession, raw_root: str, feed: str) -> tuple[DataFrame, DataFrame]:
+    """The records of a feed in the raw layer, and its unreadable lines (file name
+    and text); both are empty if the feed has no folder yet."""
+    path = f"{raw_root.rstrip('/')}/data_type={feed}"
+    fs, folder = LayerStore(spark, raw_root).path(path)
+    if fs.exists(folder):
+        return tolerant_scan(spark, path, feed)
+    named = StructType([*raw_schema(feed).fields, StructField("source_file", StringType())])
+    return spark.createDataFrame([], named), spark.createDataFrame([], "source_file string, text string")
+
+
+def landed_date(source_file: Column | str = "source_file") -> Column:
+    """The event date of a raw-layer file, from its year, month and day folders."""
+    return F.to_date(F.regexp_replace(source_file, r"^.*/year=(\d+)/month=(\d+)/day=(\d+)/.*$", "$1-$2-$3"))
+
+
 def read_airports_csv(spark: SparkSession, path: str) -> DataFrame:
     """The airport directory from a headered CSV file."""
     return spark.read.schema(schemas.AIRPORT_DIRECTORY).option("header", True).csv(path)
-
-
-def stamp_lineage(
-    records: DataFrame, feed: str, ingested_at: dt.datetime, key: str = "_meta", source: str = "noaa_awc"
-) -> DataFrame:
-    """Add the lineage block ``{ingested_at, data_type, source}`` to every
-    record of one batch; the payload is left as it is."""
-    return records.withColumn(
-        key,
-        F.struct(
-            F.lit(ingested_at).cast("timestamp").alias("ingested_at"),
-            F.lit(feed).alias("data_type"),
-            F.lit(source).alias("source"),
-        ),
-    )

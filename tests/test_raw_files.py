@@ -53,18 +53,13 @@ def test_tolerant_scan_reports_corrupt_file(spark, scratch):
     assert len(bad) == 1 and bad[0].source_file.endswith("QAAB_20250101T000000.json")
 
 
-def test_airports_csv_and_lineage(spark, scratch):
+def test_airports_csv(spark, scratch):
     path = f"{scratch}/airports.csv"
     with open(path, "w") as f:
         f.write("icao_id,iata_id,airport_name,city,state,country,latitude,longitude,elevation_ft,timezone,climate_notes\n")
         f.write("QAAA,AAA,Test Field,Testville,TS,US,40.5,-73.25,13,America/New_York,\n")
     row = rawfiles.read_airports_csv(spark, path).first()
     assert row.icao_id == "QAAA" and row.latitude == 40.5 and row.elevation_ft == 13
-    stamped = rawfiles.stamp_lineage(
-        spark.createDataFrame([("QAAA",)], "icaoId string"), "metar", dt.datetime(2029, 11, 2, 4, 15, 9)
-    ).first()
-    assert stamped._meta.data_type == "metar" and stamped._meta.source == "noaa_awc"
-    assert stamped._meta.ingested_at == dt.datetime(2029, 11, 2, 4, 15, 9)
 
 
 def test_landing_quarantines_rejected_bodies(spark, scratch):
@@ -117,3 +112,26 @@ def test_no_usable_response_gives_empty_tables(spark, scratch):
     _responses(spark, (1, "metar", 0, "<html>"), (2, "taf", 0, "")).write.parquet(f"{scratch}/feed_responses.parquet")
     airports(spark, "QAAA").write.parquet(f"{scratch}/airport_directory.parquet")
     assert jobs.responses_to_risk(spark, scratch).collect() == []
+
+
+def test_broken_lines_of_the_raw_layer_are_kept_as_rejects(spark, scratch):
+    body = '[{"icaoId":"QAAA","reportTime":"2030-05-01T11:50:00Z"}]'
+    _responses(spark, (1, "metar", 0, body)).write.parquet(f"{scratch}/feed_responses.parquet")
+    folder = f"{scratch}/raw/data_type=metar/year=2030/month=05/day=01"
+    os.makedirs(folder)
+    with open(f"{folder}/older.txt", "w") as f:
+        # made up for the test: a line cut short, and a whole one
+        f.write('{"icaoId":"QBBB","repor\n{"icaoId":"QCCC","reportTime":"2030-05-01T10:00:00Z"}\n')
+    rows = jobs.responses_to_bronze_observations(spark, scratch, f"{scratch}/wh", f"{scratch}/raw").collect()
+    assert sorted(r.station_id for r in rows) == ["QAAA", "QCCC"]
+    (reject,) = LayerStore(spark, f"{scratch}/wh").read("rejected_metar_lines").collect()
+    assert reject.text == '{"icaoId":"QBBB","repor' and reject.source_file.endswith("day=01/older.txt")
+
+    with open(f"{scratch}/airports.csv", "w") as f:
+        f.write("icao_id,iata_id,airport_name,city,state,country,latitude,longitude,elevation_ft,timezone,climate_notes\n")
+        f.write("QAAA,AAA,Test Field,Testville,TS,US,40.5,-73.25,13,America/New_York,\n")
+    (day,) = jobs.restore_raw_layer(spark, f"{scratch}/raw", f"{scratch}/airports.csv", f"{scratch}/new").collect()
+    assert tuple(day) == ("metar", dt.date(2030, 5, 1), 3, 1, 2, 1)
+    store = LayerStore(spark, f"{scratch}/new")
+    assert store.read("bronze_observations").count() == 2 and store.read("bronze_forecasts").count() == 0
+    assert store.read("rejected_metar_lines").count() == 1
