@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerowx.functions import parsing as P
-from aerowx.plans import bronze, gold, hazards, ingestion, operations, quality, refresh, risk, summaries, verification
+from aerowx.plans import (
+    bronze, calibration, climate, gold, hazards, ingestion, network, operations, quality, refresh, risk, summaries, verification,
+)
 from aerowx.session import configure, new_work_dir
 from aerowx.plans.layers import WeatherLayers
 from aerowx.sources import rawfiles, tables
@@ -317,6 +319,37 @@ def delay_risk_predictor(spark: SparkSession, root: str) -> DataFrame:
     return operations.delay_risk(WeatherLayers(spark, root).hourly_conditions, departures)
 
 
+def weather_delay_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Delay minutes and cancellations that adverse weather cost each airport each month."""
+    departures = tables.read_table(spark, root, "departures")
+    return operations.weather_delay_cost(WeatherLayers(spark, root).enriched_observations, departures)
+
+
+# Long records and the network -----------------------------------------------
+
+def neighbour_check(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly readings that disagree with those of nearby airports, as faulty sensors give."""
+    layers = WeatherLayers(spark, root)
+    return network.neighbour_check(layers.enriched_observations, layers.airport_directory)
+
+
+def gust_return_levels(spark: SparkSession, root: str) -> DataFrame:
+    """The wind speed each airport must expect once in 1, 10 and 50 years."""
+    return climate.gust_return_levels(WeatherLayers(spark, root).enriched_observations)
+
+
+def wind_regime_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Dates on which an airport's usual wind level shifted for good."""
+    return climate.wind_regime_changes(WeatherLayers(spark, root).enriched_observations)
+
+
+def probability_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """How often forecast groups with a stated probability come true, and the
+    chance to expect instead."""
+    layers = WeatherLayers(spark, root)
+    return calibration.probability_calibration(layers.period_details, layers.enriched_observations, layers.bronze_forecasts)
+
+
 # Ingestion ------------------------------------------------------------------
 
 def land_raw_feeds(spark: SparkSession, root: str, raw_root: str | None = None) -> DataFrame:

@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerowx.functions import ladders as L
+from aerowx.operators.intervals import point_in_interval_join
+from aerowx.operators.nearby import EARTH_RADIUS_KM, distance_km
 from aerowx.operators.sequences import running_max
+from aerowx.plans.sqlbase import with_ctes
 
 CROSSWIND_LIMITS_KT = (10.5, 13.0, 16.0, 20.0)
-EARTH_RADIUS_KM = 6371.0
 # Alternates are first sought within one latitude band north and south.
 BAND_DEGREES = 5.0
 DELAY_MINUTES = 15
@@ -115,13 +117,6 @@ def forecast_skill(pairs: DataFrame, observations: DataFrame) -> DataFrame:
     return found.withColumn("skill", F.when(F.col("persistence_mae") > 0, 1 - F.col("forecast_mae") / F.col("persistence_mae")))
 
 
-def _distance_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
-    """Great-circle distance on a sphere."""
-    a, b = F.radians(lat_a), F.radians(lat_b)
-    half = F.pow(F.sin((b - a) / 2), 2) + F.cos(a) * F.cos(b) * F.pow(F.sin(F.radians(lon_b - lon_a) / 2), 2)
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
-
-
 def nearest_alternates(hourly: DataFrame, airports: DataFrame) -> DataFrame:
     """For each hour of low visibility at a listed airport, the nearest listed
     airport with VFR or MVFR conditions in that hour.
@@ -130,7 +125,8 @@ def nearest_alternates(hourly: DataFrame, airports: DataFrame) -> DataFrame:
     the band is wide can't be beaten from outside; the few hours without such a
     one are compared with all airports usable at that hour.
     """
-    places = airports.select(F.col("icao_id").alias("station_id"), "latitude", "longitude")
+    # An airport without a position has no distance, so it can't be chosen.
+    places = airports.select(F.col("icao_id").alias("station_id"), "latitude", "longitude").where("latitude is not null and longitude is not null")
     listed = hourly.select("station_id", "observation_hour", "flight_category", "is_low_visibility_hour").join(places, "station_id")
     low = listed.where("is_low_visibility_hour").select("station_id", "observation_hour", "latitude", "longitude")
     usable = listed.where(F.col("flight_category").isin("VFR", "MVFR")).select(
@@ -141,7 +137,7 @@ def nearest_alternates(hourly: DataFrame, airports: DataFrame) -> DataFrame:
     keys = ["station_id", "observation_hour"]
 
     def nearest(pairs: DataFrame) -> DataFrame:
-        distance = _distance_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon")).alias("distance_km")
+        distance = distance_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon")).alias("distance_km")
         best = F.min(F.struct(distance, "alternate_id", "alternate_category"))
         return pairs.where("station_id <> alternate_id").groupBy(*keys).agg(best.alias("best")).select(*keys, "best.*")
 
@@ -154,6 +150,50 @@ def nearest_alternates(hourly: DataFrame, airports: DataFrame) -> DataFrame:
     )
 
 
+def weather_delay_cost(observations: DataFrame, departures: DataFrame) -> DataFrame:
+    """Delay minutes and cancellations of departures in adverse weather, per airport
+    and month, beside what the same number of fair-weather departures would have had.
+
+    A departure is judged by the airport's newest observation of the two hours up to
+    its schedule: adverse from MVFR down or in high wind, fair in VFR without. Its
+    norms are those of the airport's fair departures in the same hour of the day,
+    or of all of them where that hour has none.
+    """
+    seen = observations.select(
+        "station_id", "obs_time", F.struct("flt_cat_rank", L.is_high_wind("wind_speed_kt", "wind_gust_kt").alias("windy")).alias("weather")
+    )
+    hours = lambda n: F.make_dt_interval(hours=F.lit(n))
+    asked = departures.select(
+        "departure_id", F.col("icao_id").alias("station_id"), (F.col("scheduled_at") - hours(2)).alias("since"),
+        F.timestamp_micros(F.unix_micros("scheduled_at") + 1).alias("until"),
+    )
+    weather = point_in_interval_join(asked, seen, "station_id", "since", "until", "obs_time")
+    weather = weather.groupBy("departure_id").agg(F.max_by("weather", "obs_time").alias("weather")).select("departure_id", "weather.*")
+    minutes = F.greatest((F.unix_micros("departed_at") - F.unix_micros("scheduled_at")) / 60_000_000, F.lit(0.0))
+    flights = departures.join(weather, "departure_id", "left").select(
+        "icao_id",
+        F.to_date(F.date_trunc("month", "scheduled_at")).alias("month"),
+        F.hour("scheduled_at").alias("hour"),
+        F.when(F.col("departed_at").isNotNull(), minutes).alias("delay"),
+        F.col("departed_at").isNull().cast("int").alias("cancelled"),
+        F.coalesce((F.col("flt_cat_rank") >= 2) | F.col("windy"), F.lit(False)).alias("adverse"),
+        F.coalesce((F.col("flt_cat_rank") == 1) & ~F.col("windy"), F.lit(False)).alias("fair"),
+    )
+    norms = lambda keys, name: flights.where("fair").groupBy(*keys).agg(F.avg("delay").alias(f"{name}_delay"), F.avg("cancelled").alias(f"{name}_cancelled"))
+    flights = flights.join(norms(["icao_id", "hour"], "hourly"), ["icao_id", "hour"], "left").join(norms(["icao_id"], "usual"), "icao_id", "left")
+    left = F.col("adverse") & F.col("delay").isNotNull()
+    total = lambda which, value: F.when(F.count_if(which) == 0, 0).otherwise(F.sum(F.when(which, value)))
+    norm = lambda what: F.coalesce(f"hourly_{what}", f"usual_{what}")
+    return flights.groupBy("icao_id", "month").agg(
+        F.count("*").alias("departures"),
+        F.count_if("adverse").alias("adverse_departures"),
+        total(left, F.col("delay")).cast("double").alias("delay_minutes"),
+        total(left, norm("delay")).cast("double").alias("expected_delay_minutes"),
+        F.count_if(F.col("adverse") & (F.col("cancelled") == 1)).alias("cancelled"),
+        total(F.col("adverse"), norm("cancelled")).cast("double").alias("expected_cancelled"),
+    )
+
+
 SEASON_FEATURES = ("temp_c", "wind_speed_kt", "visibility_miles", "gust_share", "low_visibility_share", "precipitation_share")
 
 
@@ -246,3 +286,40 @@ def delay_risk(hourly: DataFrame, departures: DataFrame) -> DataFrame:
         F.count("*").alias("tested_departures"), F.sum("delayed").cast("long").alias("tested_delayed")
     )
     return rated.select(*hours, "delay_risk").join(tested, hours, "left").na.fill(0, ["tested_departures", "tested_delayed"])
+
+
+# Cross-check statement (DuckDB SQL) of the weather's cost in delays.
+WEATHER_DELAY_COST_SQL = with_ctes(
+    ["silver_obs"],
+    """
+SELECT icao_id, CAST(date_trunc('month', scheduled_at) AS DATE) AS month, count(*) AS departures,
+       count(*) FILTER (WHERE adverse) AS adverse_departures,
+       coalesce(sum(delay) FILTER (WHERE adverse), 0) AS delay_minutes,
+       CASE WHEN count(delay) FILTER (WHERE adverse) = 0 THEN 0
+            ELSE sum(coalesce(hour_delay, all_delay)) FILTER (WHERE adverse AND delay IS NOT NULL) END AS expected_delay_minutes,
+       count(*) FILTER (WHERE adverse AND gone = 1) AS cancelled,
+       CASE WHEN count(*) FILTER (WHERE adverse) = 0 THEN 0
+            ELSE sum(coalesce(hour_gone, all_gone)) FILTER (WHERE adverse) END AS expected_cancelled
+FROM (
+  SELECT *, avg(delay) FILTER (WHERE fair) OVER by_hour AS hour_delay, avg(delay) FILTER (WHERE fair) OVER by_airport AS all_delay,
+         avg(gone) FILTER (WHERE fair) OVER by_hour AS hour_gone, avg(gone) FILTER (WHERE fair) OVER by_airport AS all_gone
+  FROM flights WINDOW by_hour AS (PARTITION BY icao_id, hour(scheduled_at)), by_airport AS (PARTITION BY icao_id)
+)
+GROUP BY 1, 2
+""",
+    [
+        """flights AS (
+  SELECT icao_id, scheduled_at,
+         CASE WHEN departed_at IS NOT NULL THEN greatest(epoch_us(departed_at) - epoch_us(scheduled_at), 0) / 60000000.0 END AS delay,
+         CAST(departed_at IS NULL AS INTEGER) AS gone,
+         coalesce(flt_cat_rank >= 2 OR windy, false) AS adverse, coalesce(flt_cat_rank = 1 AND NOT windy, false) AS fair
+  FROM (
+    SELECT d.icao_id, timezone('UTC', d.scheduled_at) AS scheduled_at, timezone('UTC', d.departed_at) AS departed_at, o.flt_cat_rank,
+           coalesce(o.wind_speed_kt >= 25, false) OR coalesce(o.wind_gust_kt >= 35, false) AS windy
+    FROM departures d LEFT JOIN silver_obs o ON o.station_id = d.icao_id
+     AND o.obs_time BETWEEN timezone('UTC', d.scheduled_at) - INTERVAL 2 HOUR AND timezone('UTC', d.scheduled_at)
+    QUALIFY row_number() OVER (PARTITION BY d.departure_id ORDER BY o.obs_time DESC) = 1
+  )
+)""",
+    ],
+)

@@ -11,7 +11,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-LANDED_TABLES = ("metar_reports", "taf_bulletins", "airport_directory", "feed_responses")
+LANDED_TABLES = ("metar_reports", "taf_bulletins", "airport_directory", "feed_responses", "departures")
 
 
 def data_dir(scale: str) -> str:
