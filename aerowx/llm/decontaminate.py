@@ -29,6 +29,14 @@ UNITS = (
     "month months year years cent cents dollar dollars euro euros percent degrees mph kmh kph"
 ).split()
 
+# Numbers written out; those between the tens follow by rule.
+_ONES = "one two three four five six seven eight nine".split()
+_TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+NUMBER_WORDS = [
+    *"zero ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen hundred thousand million billion".split(),
+    *_ONES, *_TENS, *(f"{tens}-{ones}" for tens in _TENS for ones in _ONES),
+]
+
 # Cells of the filter that keeps unmatched windows inside the tasks. Its size
 # doesn't depend on the benchmark's.
 CELLS = 1 << 22
@@ -41,8 +49,8 @@ _WORDLIKE = np.zeros(256, bool)
 _WORDLIKE[0x30:0x3A] = _WORDLIKE[0x41:0x5B] = _WORDLIKE[0x61:0x7B] = _WORDLIKE[0x80:] = True
 
 
-def _unit_names() -> np.ndarray:
-    data = np.frombuffer(" ".join(UNITS).encode(), np.uint8)
+def _names_of(words: list[str]) -> np.ndarray:
+    data = np.frombuffer(" ".join(words).encode(), np.uint8)
     return np.sort(string_names(data, *word_bounds(data, np.array([0, len(data)]))))
 
 
@@ -50,8 +58,8 @@ def template_words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np
     """Each word's name in the template, its own name, its type and its text.
 
     Signs around a word don't count, nor does the case of ASCII letters in
-    plain words. A word with a digit is a number, one with a capital first
-    letter a name.
+    plain words. A word with a digit is a number, and so is a number written out; one
+    with a capital first letter is a name.
     """
     first, last = word_bounds(data, starts)
     while len(first):
@@ -70,7 +78,8 @@ def template_words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np
     head, then = data[first], data[np.minimum(first + 1, max(len(data) - 1, 0))] if len(data) else data[first]
     capital = (head >= 0x41) & (head < 0x5B) | (head == 0xC3) & (then >= 0x80) & (then < 0x9F)
     kind = np.where(capital, _NAME, _PLAIN)
-    kind[np.isin(own, _unit_names())] = _UNIT
+    kind[np.isin(own, _names_of(UNITS))] = _UNIT
+    kind[np.isin(own, _names_of(NUMBER_WORDS))] = _NUMBER
     kind[digits[last] > digits[first]] = _NUMBER
     return np.where(kind == _PLAIN, own, _HOLDERS[kind]), own, kind, np.searchsorted(starts, first, "right") - 1
 

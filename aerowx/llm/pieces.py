@@ -6,8 +6,11 @@ may improve the best score of a segmentation that ends here (Viterbi). A
 character that no piece holds falls back to one piece for each of its bytes.
 
 No piece goes on after a word into the next space, so a text's best
-segmentation is that of its words, each with the spaces before it. The distinct
-words of a block run through the automaton side by side, a byte at a time.
+segmentation is that of its words, each with the spaces before it. Long words, such as
+sentences in Chinese or encoded data, are also cut between two characters that stand
+next to each other in no piece, as no piece can cross such a place. The distinct
+words of a block run through the automaton side by side, a byte at a time, so only a
+long run of the same few characters still takes a step for each of its bytes.
 
 Pieces are matched as bytes, with a plain space for the meta symbol. A meta
 symbol in the text itself is spelled in bytes, so decoding gives back any text.
@@ -28,10 +31,24 @@ from aerowx.llm.bytetext import blocks, flat, string_names
 
 META = "▁"
 BLOCK_BYTES = 1 << 20
+# Words of more bytes than this are cut where no piece can lie.
+LONG_WORD = 64
 # What a character costs that no piece holds, below the lowest score.
 UNKNOWN_PENALTY = 10.0
 
 
+def char_pairs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of all characters but the first, and a number for each of them
+    and the one before it together."""
+    at = np.flatnonzero((data & 0xC0) != 0x80)
+    size = np.diff(np.append(at, len(data)))
+    char = data[at].astype(np.uint64)
+    for k in range(1, 4):
+        more = np.flatnonzero(size > k)
+        char[more] |= data[at[more] + k].astype(np.uint64) << np.uint64(8 * k)
+    return at[1:], char[:-1] << np.uint64(32) | char[1:]
+
+
 class Pieces:
     """A vocabulary: the bytes and score of each piece, and the ids of the 256
     byte pieces. ``texts`` has None for pieces that no text matches."""
@@ -41,6 +58,8 @@ class Pieces:
             raise ValueError("a piece goes on after a word into the next space")
         self.texts, self.scores, self.byte_ids = texts, np.array(scores), np.array(byte_ids, np.int32)
         self._tables: tuple[np.ndarray, ...] | None = None
+        joined = [char_pairs(np.frombuffer(t, np.uint8))[1] for t in texts if t]
+        self.pairs = np.unique(np.concatenate([np.zeros(0, np.uint64), *joined]))
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"_tables": None}
@@ -191,6 +210,11 @@ def encode_block(pieces: Pieces, data: np.ndarray, starts: np.ndarray) -> tuple[
     new[starts[:-1][filled]] = True
     first = np.flatnonzero(new)
     bounds = np.append(first, len(data))
+    places, _ = _gather(bounds, np.flatnonzero(np.diff(bounds) > LONG_WORD))
+    if len(places):
+        at, pairs = char_pairs(data[places])
+        first = np.union1d(first, places[at[~np.isin(pairs, pieces.pairs)]])
+        bounds = np.append(first, len(data))
     _, once, which = np.unique(string_names(data, first, bounds[1:]), return_index=True, return_inverse=True)
     places, size = _gather(bounds, once)
     ids, begin = pieces.segment(data[places], np.concatenate([[0], np.cumsum(size)]))
@@ -206,7 +230,8 @@ def _with(rows: DataFrame, name: str, kind: DataType) -> StructType:
 def encode(texts: DataFrame, pieces: Pieces) -> DataFrame:
     """Add the column ``ids`` array<int> to every row; an older one goes.
 
-    A null text has null ids, an empty one none. Equal texts have equal ids.
+    A null text has null ids, an empty one none. Equal texts have equal ids. Of two
+    segmentations with the same score, the one whose last differing piece is longer counts.
     """
     shared = texts.sparkSession.sparkContext.broadcast(pieces)
     rows = texts.drop(*[c for c in texts.columns if c.lower() == "ids"])

@@ -2,8 +2,9 @@
 
 A text's character classes and common words are counted and compared with the
 same counts over all texts of each language, by Jensen-Shannon distance (0:
-equal shares, 1: nothing in common). The nearest language decides, so a wrong
-or missing language label doesn't matter. Symbols, capitals, digits or word
+equal shares, 1: nothing in common). The language with the nearest words decides, so
+a wrong or missing label of a known language doesn't matter. Texts labelled with a
+language that has too few texts to be known aren't judged by distance. Symbols, capitals, digits or word
 lists in unusual shares lie far from every language. Texts of fewer than
 ``MIN_JUDGED_WORDS`` words have too few counts to compare and aren't judged by
 distance.
@@ -15,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -191,8 +193,13 @@ def judge(texts: DataFrame, norms: Norms, key: str = "doc_id") -> DataFrame:
     Returns ``key``, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words (long), base_failed, kept (boolean), and the distances
     class_distance and word_distance (double; null for texts that aren't
-    judged by distance, or if there are no norms). Null and empty texts have
-    no words, so they fail the base rules. Repeated rows are judged alike.
+    judged by distance, or if there are no norms). Both are the distances to the
+    language whose common words are nearest. Null and empty texts have no words, so
+    they fail the base rules. Repeated rows are judged alike.
+
+    A text whose column ``lang`` names a language without a norm is only judged by
+    the base rules. One without a label, or if there is no such column, is held
+    against all norms; so an unlabelled text in a language without one may fail.
     """
     shared = texts.sparkSession.sparkContext.broadcast(norms)
     kind = texts.schema[key].dataType.simpleString()
@@ -204,7 +211,9 @@ def judge(texts: DataFrame, norms: Norms, key: str = "doc_id") -> DataFrame:
             found = text_counts(data, starts)
             classes = class_counts(data, starts)
             found["n_symbols"] = classes[:, 4]
-            judged = found["n_words"] >= MIN_JUDGED_WORDS
+            label = rows.column("lang")
+            known = pc.or_(pc.is_null(label), pc.is_in(label, pa.array(own.langs, pa.string())))
+            judged = (found["n_words"] >= MIN_JUDGED_WORDS) & known.to_numpy(zero_copy_only=False)
             nearest = np.full((2, rows.num_rows), np.nan)
             if own.langs and judged.any():
                 small = lower_ascii(data)
@@ -214,15 +223,19 @@ def judge(texts: DataFrame, norms: Norms, key: str = "doc_id") -> DataFrame:
                 cell = np.where(own.words[cell] == words, cell, len(own.words))
                 width = len(own.words) + 1
                 by_word = np.bincount(found["owner"] * width + cell, minlength=rows.num_rows * width).reshape(-1, width)
-                for at, (have, norm) in enumerate(((classes, own.by_class), (by_word, own.by_word))):
-                    shares = have[judged] / have[judged].sum(1, keepdims=True)
-                    nearest[at, judged] = np.min([distance(shares, n) for n in norm], axis=0)
+                by_lang = [
+                    np.array([distance(have[judged] / have[judged].sum(1, keepdims=True), n) for n in norm])
+                    for have, norm in ((classes, own.by_class), (by_word, own.by_word))
+                ]
+                best = by_lang[1].argmin(0)
+                nearest[:, judged] = [d[best, np.arange(len(best))] for d in by_lang]
             yield pa.record_batch(
                 [rows.column(key), *(pa.array(found[c].astype(np.int64)) for c in counts), *(pa.array(x, mask=np.isnan(x)) for x in nearest)],
                 [key, *counts, "class_distance", "word_distance"],
             )
 
-    measured = texts.select(key, "text").mapInArrow(
+    label = texts["lang"].cast("string") if "lang" in texts.columns else F.lit(None).cast("string")
+    measured = texts.select(key, "text", label.alias("lang")).mapInArrow(
         measure, f"`{key}` {kind}, {', '.join(f'{c} long' for c in counts)}, class_distance double, word_distance double"
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))

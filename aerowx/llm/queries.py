@@ -67,6 +67,7 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
         "n_removed",
         "n_spans",
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        repeats.left_text().alias("text"),
     )
 
 

@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerowx.llm.bytetext import BYTE_NAMES, blocks, pair, signed
@@ -185,6 +185,12 @@ def repeated_runs(units: DataFrame, size: int) -> DataFrame:
     return settled.unionByName(found)
 
 
+def left_text(kept_bytes: str = "kept_bytes") -> Column:
+    """What is left of a text as a string. A cut through a character leaves bytes
+    that are none: they go too."""
+    return F.replace(F.make_valid_utf8(F.col(kept_bytes).cast("string")), F.lit("\ufffd"), F.lit(""))
+
+
 def remove_repeats(texts: DataFrame, key: str = "doc_id", size: int = MIN_BYTES) -> DataFrame:
     """Remove each byte covered by a string of ``size`` bytes that also begins
     anywhere else, in the same text or another; overlaps count.

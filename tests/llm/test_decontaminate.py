@@ -38,6 +38,13 @@ def test_copies_and_changed_parameters(spark):
     assert set(found) == {(10, 1), (11, 1), (12, 2), (14, 1)}
 
 
+def test_numbers_written_out(spark):
+    item = "A farmer has three barns with nine cows in each of them and sells four cows. How many cows are left?"
+    texts = [(1, item.replace("three", "seven").replace("nine", "twenty-two").replace("four", "eleven")), (2, item.replace("three", "3"))]
+    texts.append((3, f"{prose(3, 90)} three barns {prose(4, 90)} nine cows and four more"))
+    assert leaks(spark, texts, [(1, item)]) == {(1, 1): (1.0, True), (2, 1): (1.0, True)}
+
+
 def test_slots_must_be_filled_consistently(spark):
     # Maria becomes two different people, so this is another text.
     other = "Anna buys 12 apples and gives 5 apples to Oleg. How many apples does Vera have left after 3 days?"

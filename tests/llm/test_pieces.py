@@ -2,11 +2,13 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from aerowx.llm import pieces as pieces_module
 from aerowx.llm.pieces import Pieces, decode, encode, load_pieces, round_trip
 from tests.llm.cases import ODD, prose
 
@@ -105,3 +107,31 @@ def test_round_trip(spark):
     back = decode(encode(table, pieces), pieces).collect()
     assert all(r.text == r.decoded for r in back)
     assert encode(table.limit(0), pieces).collect() == []
+
+
+def test_long_words_are_cut_without_changing_the_best_score(monkeypatch):
+    """Made-up words without spaces, in several scripts, against the uncut search."""
+    own = load_pieces(MODEL)
+    rng = random.Random(3)
+    letters = ["abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/", "的一是不了人我在有他这中大来上国", "กขคงจฉชซญดตถทนบปผ", "aé文🙂xß"]
+    words = ["".join(rng.choice(alphabet) for _ in range(3000)) for alphabet in letters]
+    data = np.frombuffer("".join(words).encode(), np.uint8)
+    starts = np.cumsum([0, *(len(w.encode()) for w in words)])
+    cut, begin = pieces_module.encode_block(own, data, starts)
+    monkeypatch.setattr(pieces_module, "LONG_WORD", 10**9)
+    whole, begin_whole = pieces_module.encode_block(own, data, starts)
+    for k in range(len(words)):
+        a, b = cut[begin[k] : begin[k + 1]], whole[begin_whole[k] : begin_whole[k + 1]]
+        assert own.scores[a].sum() == pytest.approx(own.scores[b].sum())
+
+
+def test_text_without_spaces_takes_little_time():
+    rng = random.Random(4)
+    own = load_pieces(MODEL)
+    own.tables()
+    word = "".join(rng.choice("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/") for _ in range(1_200_000))
+    begin = time.process_time()
+    ids, _ = pieces_module.encode_block(own, np.frombuffer(word.encode(), np.uint8), np.array([0, len(word)]))
+    # Step by step, this would take minutes.
+    assert time.process_time() - begin < 20
+    assert b"".join(own.texts[i] or b"?" for i in ids) == b" " + word.encode()
