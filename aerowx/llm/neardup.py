@@ -9,13 +9,16 @@ steps of an exponential scale, cut off at both ends: one byte a register.
 Texts whose registers agree over a whole band meet in a bucket, where each is
 compared with two hubs; what may be similar enough joins a cluster. This takes
 a time in proportion to the members, and covers nearly all of a group of
-copies. Members of a bucket that are still in different clusters then meet
-pairwise, in blocks of a bounded size, so that no pair is missed. Pairs are
+copies. Members of a bucket outside its largest cluster then meet all others, in
+blocks of a bounded size, so that no pair is missed. Pairs are
 estimated from their registers by likelihood, given both sizes.
 
 Last, the full sets decide within each cluster, again in blocks. Once two texts
 are known to be connected they aren't compared, and each block reports only as
-many links as it takes to connect its texts.
+many links as it takes to connect its texts. In large clusters each text first meets
+two hubs and one block of others, which connects nearly all true copies; only those
+left over are compared with everything else. So the rows sent grow with the number
+of copies, and faster only with those that are similar to few others.
 """
 
 from __future__ import annotations
@@ -155,18 +158,48 @@ def _filter_plausible(percent: int):
     return keep
 
 
-def _blocks(members: DataFrame, group: str, size: str) -> DataFrame:
-    """Deal the members of each group to blocks, so that any two of them meet.
+def _to_tasks(members: DataFrame, group: str) -> DataFrame:
+    """Add task, by which whole blocks (group, low, high) share a task."""
+    tasks = max(1, round(members.select(group).count() / TASK_ROWS))
+    return members.withColumn("task", F.pmod(F.xxhash64(group, "low", "high"), F.lit(tasks)))
+
+
+def _parts(members: DataFrame, group: str, size: str) -> DataFrame:
+    """Deal the members of each group to blocks of a bounded size. The members low
+    and high of a group are its hubs and go to each of its blocks.
 
-    Members are split into parts of bounded size, and a block holds two parts.
-    Adds part, low and high, and task, by which whole blocks share a task.
+    Adds part, low and high (here all the same), and task.
     """
     parts = F.ceil(F.col(size) / BLOCK_MEMBERS).cast("int")
-    members = members.withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int"))
-    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-    members = members.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}).drop("other", size)
-    tasks = max(1, round(members.select(group).count() / TASK_ROWS))
-    return members.withColumn("task", F.pmod(F.xxhash64(group, "low", "high"), F.lit(tasks)))
+    own = F.array(F.pmod(F.xxhash64("id"), parts).cast("int"))
+    everywhere = F.when(F.col("id").isin(F.col("low"), F.col("high")), F.sequence(F.lit(0), parts - 1)).otherwise(own)
+    members = members.withColumn("part", F.explode(everywhere)).drop(size)
+    return _to_tasks(members.withColumns({"low": F.col("part"), "high": F.col("part")}), group)
+
+
+def _left_over(members: DataFrame, group: str, connected: str) -> DataFrame:
+    """Deal the members of each group to blocks, so that each one outside the
+    group's largest connected set meets all others.
+
+    A block holds a part of those outside and a part of all. So a member is copied
+    as often as there are parts outside, and a group of copies that are connected
+    already takes no block at all. Adds part, low and high, and task.
+    """
+    sets = members.groupBy(group, connected).agg(F.count("*").alias("n"))
+    sets = sets.groupBy(group).agg(
+        F.max_by(connected, F.struct("n", connected)).alias("main"), F.sum("n").alias("all"), (F.sum("n") - F.max("n")).alias("outside")
+    )
+    sets = written(sets.where("outside > 0"), "sets-to-connect")
+    parts = lambda n: F.ceil(F.col(n) / BLOCK_MEMBERS).cast("int")
+    own = lambda n: F.pmod(F.xxhash64("id"), parts(n)).cast("int")
+    rows = members.join(sets, group)
+    every = rows.withColumn("part", own("all") + parts("outside")).withColumns(
+        {"low": F.explode(F.sequence(F.lit(0), parts("outside") - 1)), "high": F.col("part")}
+    )
+    outside = rows.where(F.col(connected) != F.col("main")).withColumn("part", own("outside")).withColumns(
+        {"low": F.col("part"), "high": F.explode(F.sequence(parts("outside"), parts("outside") + parts("all") - 1))}
+    )
+    return _to_tasks(every.unionByName(outside).drop("main", "all", "outside"), group)
 
 
 def _pairs(ends: np.ndarray, size: int = 100_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -194,8 +227,6 @@ def _connect(group: str, connected: str, percent: int, by_sets: bool):
         marks = np.frombuffer(b"".join(rows.column("marks").to_pylist()), np.uint8).reshape(-1, REGISTERS)
         sets = [np.frombuffer(x, np.uint64) for x in rows.column("shingles").to_pylist()] if by_sets else []
         _, label = np.unique(rows.column(connected).to_numpy(), return_inverse=True)
-        if by_sets:
-            label = np.arange(len(n))
         new = np.zeros(len(n), bool)
         new[:1] = True
         for name in (group, "low", "high"):
@@ -288,16 +319,24 @@ def link_texts(texts: DataFrame, key: str = "doc_id", size: int = SHINGLE_WORDS,
     met = written(met, "members-with-clusters")
     split = met.groupBy("band").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high")).where("low <> high")
     apart = met.join(written(split.select("band"), "split-buckets"), "band").join(kinds.drop("set_name"), "id")
-    late = _blocks(written(apart, "members-apart"), "band", "size").groupBy("task")
+    late = _left_over(written(apart.drop("size"), "members-apart"), "band", "cluster").groupBy("task")
     late = late.applyInArrow(_connect("band", "cluster", percent, by_sets=False), links)
     clusters = smallest_reachable(clusters.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(late))
 
-    sizes = clusters.groupBy("component").agg(F.count("*").alias("size"))
-    members = clusters.join(sizes, "component").select(F.col("node").alias("id"), F.col("component").alias("cluster"), "size")
+    members = clusters.select(F.col("node").alias("id"), F.col("component").alias("cluster"))
+    sizes = members.groupBy("cluster").agg(F.count("*").alias("size"), F.min(order).id.alias("low"), F.max(order).id.alias("high"))
+    members = members.join(sizes, "cluster")
     shingles = texts.join(members.select("id").hint("merge"), "id").mapInArrow(_shingles(size), f"id {kind}, shingles binary")
     members = written(members.join(kinds.drop("set_name"), "id").join(shingles, "id"), "clusters")
-    confirmed = _blocks(members, "cluster", "size").groupBy("task").applyInArrow(_connect("cluster", "id", percent, by_sets=True), links)
+    confirmed = _parts(members, "cluster", "size").groupBy("task").applyInArrow(_connect("cluster", "id", percent, by_sets=True), links)
     reached = smallest_reachable(confirmed)
+    large = members.where(F.col("size") > BLOCK_MEMBERS)
+    if not large.isEmpty():
+        large = large.drop("size", "low", "high").join(reached, members.id == reached.node, "left")
+        large = large.withColumn("connected", F.coalesce("component", "id")).drop("node", "component")
+        late = _left_over(written(large, "large-clusters"), "cluster", "connected").groupBy("task")
+        late = late.applyInArrow(_connect("cluster", "connected", percent, by_sets=True), links)
+        reached = smallest_reachable(reached.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(late))
 
     names = kinds.join(reached, kinds.id == reached.node, "left").select(
         "n_shingles", "set_name", F.coalesce("component", "id").alias("component_id")

@@ -68,3 +68,20 @@ def test_repeated_rows_null_keys_and_empty_table(spark):
         (0, 0, True), (0, 0, True), (3, 3, True), (3, 3, True), (4, 3, False)
     ]
     assert neardup.link_texts(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_rows_sent_grow_in_proportion_to_a_group_of_copies(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "BLOCK_MEMBERS", 50)
+    deal, sent = neardup._to_tasks, []
+
+    def counted(members, group):
+        sent[-1] += members.count()
+        return deal(members, group)
+
+    monkeypatch.setattr(neardup, "_to_tasks", counted)
+    base = prose(7, 200)
+    for copies in (200, 800):
+        sent.append(0)
+        table = spark.createDataFrame([(n, edited(base, n, 1)) for n in range(copies)], "doc_id long, text string")
+        assert {r.component_id for r in neardup.link_texts(table).collect()} == {0}
+    assert sent[1] < 5 * sent[0]
