@@ -56,9 +56,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     prepare(spark)
     left = repeats.remove_repeats(docs, size=PASSAGE_BYTES)
     cut = F.col("n_removed") > 0
-    # A cut through a character leaves bytes that are none: they go too.
-    text = F.replace(F.make_valid_utf8(F.col("kept_bytes").cast("string")), F.lit("�"), F.lit(""))
-    left = left.withColumn("text", F.when(cut, text).otherwise(F.col("text")))
+    left = left.withColumn("text", F.when(cut, repeats.left_text()).otherwise(F.col("text")))
     left = left.withColumn("n_chars", F.when(cut, F.char_length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
     return left.where(~cut | (F.trim("text") != "")).select(*docs.columns)
 
