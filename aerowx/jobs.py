@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from aerowx.functions import parsing as P
 from aerowx.plans import (
-    bronze, calibration, climate, gold, hazards, ingestion, network, operations, quality, refresh, risk, summaries, verification,
+    briefings, bronze, calibration, climate, gold, hazards, ingestion, network, operations, quality, refresh, risk, summaries, verification,
 )
 from aerowx.session import configure, new_work_dir
 from aerowx.plans.layers import WeatherLayers
@@ -325,8 +325,21 @@ def weather_delay_cost(spark: SparkSession, root: str) -> DataFrame:
     return operations.weather_delay_cost(WeatherLayers(spark, root).enriched_observations, departures)
 
 
+def departure_briefings(spark: SparkSession, root: str) -> DataFrame:
+    """What was known about the weather an hour before each scheduled departure."""
+    layers = WeatherLayers(spark, root)
+    departures = tables.read_table(spark, root, "departures")
+    return briefings.departure_briefings(departures, layers.metar_reports, layers.taf_bulletins, layers.airport_directory)
+
+
 # Long records and the network -----------------------------------------------
 
+def weather_systems(spark: SparkSession, root: str) -> DataFrame:
+    """Low-visibility and wind episodes joined into the weather systems behind them."""
+    layers = WeatherLayers(spark, root)
+    return network.weather_systems(layers.episodes, layers.airport_directory)
+
+
 def neighbour_check(spark: SparkSession, root: str) -> DataFrame:
     """Hourly readings that disagree with those of nearby airports, as faulty sensors give."""
     layers = WeatherLayers(spark, root)

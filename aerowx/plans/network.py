@@ -1,14 +1,17 @@
-"""Readings of airports held against those around them."""
+"""Readings and episodes of airports held against those around them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerowx.operators.components import smallest_reachable
+from aerowx.operators.intervals import in_buckets, time_span
 from aerowx.operators.nearby import near_airports
-from aerowx.plans.sqlbase import with_ctes
+from aerowx.plans.sqlbase import EPISODE_ROWS, LOWVIS_EPISODES, WIND_EPISODES, with_ctes
 from aerowx.session import new_work_dir
 from aerowx.sources.layerstore import LayerStore
+from aerowx.sources.worktable import written
 
 NEIGHBOUR_KM = 1000.0
 NEIGHBOURS = 5
@@ -18,6 +21,8 @@ ASKED_FIRST = 15
 # Measure, column, and how far a reading may be from what its neighbours suggest.
 CHECKED_MEASURES = (("temp", "temp_c", 10.0), ("altimeter", "altimeter_hpa", 15.0))
 
+SYSTEM_KM = 500.0
+
 
 def hourly_deviations(observations: DataFrame) -> DataFrame:
     """How far each station's hourly mean of a measure is from the median of all
@@ -69,6 +74,52 @@ def neighbour_check(observations: DataFrame, airports: DataFrame) -> DataFrame:
     )
 
 
+def weather_systems(episodes: DataFrame, airports: DataFrame) -> DataFrame:
+    """Episodes joined into the weather systems behind them.
+
+    Episodes of one kind at listed airports up to ``SYSTEM_KM`` apart belong together
+    if they share an instant, and so do all that are connected by way of others. A
+    system is named after its first episode. Adds to each episode its system's
+    start, end, distinct stations and episodes; one without a link, or at an
+    airport without a position, is a system of its own.
+    """
+    # An episode's start leads its name, so the smallest name reachable is the system's first episode.
+    name = F.struct("event_start", "event_id").alias("episode")
+    episodes = written(episodes.select(name, "kind", "station_id", "last_flagged_time"), "episodes")
+    begin, end = F.col("episode.event_start"), F.col("last_flagged_time")
+    span = time_span(episodes.select(F.explode(F.array(begin, end))))
+    placed = in_buckets(episodes, F.unix_micros(begin), F.unix_micros(end), span)
+    near = near_airports(airports, SYSTEM_KM).where("station_id < other_id").select("station_id", "other_id")
+    others = placed.select(
+        F.col("station_id").alias("other_id"), "kind", "_bucket", F.col("episode").alias("other"), end.alias("other_end")
+    )
+    links = placed.join(near, "station_id").join(others, ["other_id", "kind", "_bucket"])
+    links = links.where((begin <= F.col("other_end")) & (F.col("other.event_start") <= end)).select("episode", "other")
+
+    found = smallest_reachable(links).toDF("episode", "system")
+    episodes = episodes.join(found, "episode", "left").withColumn("system", F.coalesce("system", "episode"))
+    stations = episodes.groupBy("system", "station_id").agg(F.count("*").alias("episodes"), F.max(end).alias("until"))
+    systems = stations.groupBy("system").agg(
+        F.max("until").alias("system_end"), F.count("*").alias("system_stations"), F.sum("episodes").alias("system_episodes")
+    )
+    return episodes.join(systems, "system").select(
+        "episode.event_id", "kind", "station_id", F.col("system.event_id").alias("system_id"),
+        F.col("system.event_start").alias("system_start"), "system_end", "system_stations", "system_episodes",
+    )
+
+
+def km_between_airports(limit: int) -> str:
+    """Common table expression (DuckDB SQL) ``km``: all pairs of airports up to ``limit`` km apart."""
+    return f"""km AS (
+  SELECT * FROM (
+    SELECT a.icao_id AS a, b.icao_id AS b,
+           2 * 6371 * asin(sqrt(least(1, sin(radians(b.latitude - a.latitude) / 2) ** 2
+             + cos(radians(a.latitude)) * cos(radians(b.latitude)) * sin(radians(b.longitude - a.longitude) / 2) ** 2))) AS km
+    FROM airport_directory a JOIN airport_directory b ON a.icao_id <> b.icao_id
+  ) WHERE km <= {limit}
+)"""
+
+
 # Cross-check statement (DuckDB SQL): every pair of stations in every hour.
 NEIGHBOUR_CHECK_SQL = with_ctes(
     ["silver_obs"],
@@ -97,13 +148,38 @@ HAVING count(*) >= 2 AND abs(any_value(deviation) - expected_deviation) > any_va
   SELECT station_id, observation_hour, measure, max_off, v - median(v) OVER (PARTITION BY station_id, measure) AS deviation
   FROM readings WHERE station_id IN (SELECT icao_id FROM airport_directory)
 )""",
-        """km AS (
-  SELECT * FROM (
-    SELECT a.icao_id AS a, b.icao_id AS b,
-           2 * 6371 * asin(sqrt(least(1, sin(radians(b.latitude - a.latitude) / 2) ** 2
-             + cos(radians(a.latitude)) * cos(radians(b.latitude)) * sin(radians(b.longitude - a.longitude) / 2) ** 2))) AS km
-    FROM airport_directory a JOIN airport_directory b ON a.icao_id <> b.icao_id
-  ) WHERE km <= 1000
-)""",
+        km_between_airports(1000),
     ],
 )
+
+# Cross-check statement (DuckDB SQL): follows the links from every episode to all it can reach.
+WEATHER_SYSTEMS_SQL = with_ctes(
+    ["silver_obs"],
+    """
+SELECT event_id, kind, station_id, first(system_id) AS system_id, first(system_start) AS system_start,
+       max(other_end) AS system_end, count(DISTINCT other_station) AS system_stations, count(*) AS system_episodes
+FROM (
+  SELECT e.event_id, e.kind, e.station_id, o.last_flagged_time AS other_end, o.station_id AS other_station,
+         first_value(o.event_id) OVER w AS system_id, first_value(o.event_start) OVER w AS system_start
+  FROM reached r JOIN episodes e ON e.event_id = r.a JOIN episodes o ON o.event_id = r.b
+  WINDOW w AS (PARTITION BY e.event_id ORDER BY o.event_start, o.event_id)
+)
+GROUP BY event_id, kind, station_id
+""",
+    [
+        *LOWVIS_EPISODES,
+        *WIND_EPISODES,
+        EPISODE_ROWS,
+        km_between_airports(500),
+        """links AS (
+  SELECT e.event_id AS a, o.event_id AS b
+  FROM episodes e JOIN km ON km.a = e.station_id JOIN episodes o ON o.station_id = km.b
+   AND o.kind = e.kind AND e.event_start <= o.last_flagged_time AND o.event_start <= e.last_flagged_time
+)""",
+        """reached AS (
+  SELECT event_id AS a, event_id AS b FROM episodes
+  UNION
+  SELECT r.a, l.b FROM reached r JOIN links l ON l.a = r.b
+)""",
+    ],
+).replace("WITH", "WITH RECURSIVE", 1)

@@ -9,11 +9,13 @@ import pytest
 
 from aerowx import jobs
 from aerowx.operators.nearby import near_airports
-from aerowx.plans import calibration, climate, network, operations
+from aerowx.plans import briefings, calibration, climate, network, operations
 from tests.compare import assert_same, data_dir, duckdb_over
 
 CASES = [
     ("neighbour_check", jobs.neighbour_check, network.NEIGHBOUR_CHECK_SQL),
+    ("weather_systems", jobs.weather_systems, network.WEATHER_SYSTEMS_SQL),
+    ("departure_briefings", jobs.departure_briefings, briefings.DEPARTURE_BRIEFINGS_SQL),
     ("gust_return_levels", jobs.gust_return_levels, climate.GUST_RETURN_LEVELS_SQL),
     ("weather_delay_cost", jobs.weather_delay_cost, operations.WEATHER_DELAY_COST_SQL),
     ("probability_calibration", jobs.probability_calibration, calibration.PROBABILITY_CALIBRATION_SQL),
