@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from aerowx.functions import parsing as P
 from aerowx.plans import (
-    briefings, bronze, calibration, climate, gold, hazards, ingestion, network, operations, quality, refresh, risk, summaries, verification,
+    analogs, briefings, bronze, calibration, climate, gold, hazards, ingestion, network, operations, quality, refresh, risk, summaries, verification,
 )
 from aerowx.session import configure, new_work_dir
 from aerowx.plans.layers import WeatherLayers
@@ -346,6 +346,11 @@ def neighbour_check(spark: SparkSession, root: str) -> DataFrame:
     return network.neighbour_check(layers.enriched_observations, layers.airport_directory)
 
 
+def analog_days(spark: SparkSession, root: str) -> DataFrame:
+    """The earlier days, of any airport, most like each airport's day."""
+    return analogs.analog_days(WeatherLayers(spark, root).enriched_observations)
+
+
 def gust_return_levels(spark: SparkSession, root: str) -> DataFrame:
     """The wind speed each airport must expect once in 1, 10 and 50 years."""
     return climate.gust_return_levels(WeatherLayers(spark, root).enriched_observations)

@@ -38,14 +38,14 @@ def newest_known(records: DataFrame, event_time: str, asked: DataFrame, extra: t
     return series.where("departure_id is not null").select("departure_id", "newest")
 
 
-def lowest_forecast(periods: Column, since: Column, until: Column) -> Column:
-    """Lowest ceiling and visibility of the periods valid between two times, and
-    how many there are, from a bulletin's period array."""
-    valid = F.filter(periods, lambda p: (P.epoch_timestamp(p["timeFrom"]) <= until) & (P.epoch_timestamp(p["timeTo"]) > since))
-    return F.struct(
-        F.size(valid).alias("periods"),
-        F.array_min(F.transform(valid, lambda p: lowest_ceiling_of(p["clouds"]))).alias("min_ceiling_ft"),
-        F.array_min(F.transform(valid, lambda p: P.forecast_visibility(p["visib"]))).alias("min_visibility_miles"),
+def typed_periods(periods: Column) -> Column:
+    """What matters here of a bulletin's periods: their validity, ceiling and visibility."""
+    return F.transform(
+        periods,
+        lambda p: F.struct(
+            P.epoch_timestamp(p["timeFrom"]).alias("valid_from"), P.epoch_timestamp(p["timeTo"]).alias("valid_to"),
+            lowest_ceiling_of(p["clouds"]).alias("ceiling_ft"), P.forecast_visibility(p["visib"]).alias("visibility_miles"),
+        ),
     )
 
 
@@ -75,17 +75,20 @@ def departure_briefings(departures: DataFrame, metar_reports: DataFrame, taf_bul
     bulletins = bronze.bulletin_records(taf_bulletins)
     version = ["station_id", "issue_time", "ingested_at", "batch_pos", "completeness", "presence"]
     texts = bulletins.groupBy(*version).agg(F.max("forecast_periods_json").alias("text"))
-    texts = texts.select(*version, bronze.parsed_periods(F.col("text")).alias("periods"))
+    texts = texts.select(*version, typed_periods(bronze.parsed_periods(F.col("text"))).alias("periods"))
     issued = newest_known(bulletins, "issue_time", asked("destination")).select("departure_id", "newest.*")
     around = flights.select("departure_id", F.col("destination").alias("station_id"), "arrival_time")
     hour = minutes(F.lit(60))
+    valid = F.filter("periods", lambda p: (p["valid_from"] <= F.col("arrival_time") + hour) & (p["valid_to"] > F.col("arrival_time") - hour))
     forecast = issued.join(around, "departure_id").join(texts, version, "left").select(
-        "departure_id", F.col("issue_time").alias("forecast_issue_time"),
-        lowest_forecast(F.col("periods"), F.col("arrival_time") - hour, F.col("arrival_time") + hour).alias("lowest"),
+        "departure_id", F.col("issue_time").alias("forecast_issue_time"), valid.alias("valid")
+    )
+    forecast = forecast.select(
+        "departure_id", "forecast_issue_time", F.size("valid").alias("periods"),
+        F.array_min("valid.ceiling_ft").alias("min_ceiling_ft"), F.array_min("valid.visibility_miles").alias("min_visibility_miles"),
     )
     low = lambda column, limit: F.coalesce(F.col(column) < limit, F.lit(False))
     alternate = low("min_ceiling_ft", ALTERNATE_CEILING_FT) | low("min_visibility_miles", ALTERNATE_VISIBILITY_MILES)
-    forecast = forecast.select("departure_id", "forecast_issue_time", "lowest.*")
     return flights.join(seen, "departure_id", "left").join(forecast, "departure_id", "left").select(
         "departure_id", "icao_id", "destination", "briefing_time", "origin_obs_time", "origin_flt_cat", "arrival_time",
         "forecast_issue_time", "min_ceiling_ft", "min_visibility_miles",
