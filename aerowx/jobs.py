@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from aerowx.functions import parsing as P
 from aerowx.plans import (
-    analogs, briefings, bronze, calibration, climate, gold, hazards, ingestion, network, operations, quality, refresh, risk, summaries, verification,
+    analogs, briefings, bronze, calibration, climate, gold, hazards, ingestion, network, operations, outlook, quality, refresh, risk, summaries, verification,
 )
 from aerowx.session import configure, new_work_dir
 from aerowx.plans.layers import WeatherLayers
@@ -319,6 +319,17 @@ def delay_risk_predictor(spark: SparkSession, root: str) -> DataFrame:
     return operations.delay_risk(WeatherLayers(spark, root).hourly_conditions, departures)
 
 
+def low_visibility_outlook(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """The chance of IFR or LIFR for every airport hour of the last fifth of the dates,
+    told three hours ahead. How well it did, beside each airport's usual share of such
+    hours, is written to the warehouse's table ``low_visibility_outlook_errors``."""
+    layers = WeatherLayers(spark, root)
+    store = _store(spark, warehouse)
+    found = store.write("low_visibility_outlook", outlook.low_visibility_outlook(layers.enriched_observations, layers.period_details))
+    store.write("low_visibility_outlook_errors", outlook.outlook_errors(found))
+    return found.drop("usual_share")
+
+
 def weather_delay_cost(spark: SparkSession, root: str) -> DataFrame:
     """Delay minutes and cancellations that adverse weather cost each airport each month."""
     departures = tables.read_table(spark, root, "departures")
