@@ -30,6 +30,8 @@ from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, Stru
 from aerowx.llm.bytetext import blocks, flat, string_names
 
 META = "▁"
+# Ids decoded at a time, and bytes encoded.
+DECODED_IDS = 250_000
 BLOCK_BYTES = 1 << 20
 # Words of more bytes than this are cut where no piece can lie.
 LONG_WORD = 64
@@ -246,6 +248,17 @@ def encode(texts: DataFrame, pieces: Pieces) -> DataFrame:
     return rows.mapInArrow(run, _with(rows, "ids", ArrayType(IntegerType())))
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch, in parts of at most ``DECODED_IDS`` ids or one row."""
+    sizes = batch.column("ids").value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    at = 0
+    while at < batch.num_rows:
+        to = max(at + 1, int(np.searchsorted(ends, ends[at] + DECODED_IDS, "right")) - 1)
+        yield batch.slice(at, to - at)
+        at = to
+
+
 def decode(encoded: DataFrame, pieces: Pieces) -> DataFrame:
     """Add the column ``decoded`` string, the text that ``ids`` stand for; an
     older one goes. Null ids give null, no ids an empty text."""
@@ -258,7 +271,7 @@ def decode(encoded: DataFrame, pieces: Pieces) -> DataFrame:
         for byte, at in enumerate(own.byte_ids):
             texts[at] = bytes([byte])
         data, starts = flat(pa.array(texts, pa.binary()))
-        for batch in batches:
+        for batch in (part for whole in batches for part in _parts(whole)):
             lists = batch.column("ids")
             n = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
             places, size = _gather(starts, lists.flatten().to_numpy(zero_copy_only=False))
