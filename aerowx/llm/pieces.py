@@ -25,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, IntegerType, StringType, StructField, StructType
 
 from aerowx.llm.bytetext import blocks, flat, string_names
 
@@ -227,6 +227,11 @@ def _with(rows: DataFrame, name: str, kind: DataType) -> StructType:
     return StructType([*rows.schema.fields, StructField(name, kind)])
 
 
+def _id_lists(rows: pa.RecordBatch, ids: np.ndarray, begin: np.ndarray) -> pa.ListArray:
+    """Each row's ids as a list, null where the text is."""
+    return pa.ListArray.from_arrays(pa.array(begin.astype(np.int32)), pa.array(ids), mask=rows.column("text").is_null())
+
+
 def encode(texts: DataFrame, pieces: Pieces) -> DataFrame:
     """Add the column ``ids`` array<int> to every row; an older one goes.
 
@@ -239,13 +244,32 @@ def encode(texts: DataFrame, pieces: Pieces) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for own, data, starts in blocks(batches, size=BLOCK_BYTES):
             ids, begin = encode_block(shared.value, data, starts)
-            missing = own.column("text").is_null()
-            lists = pa.ListArray.from_arrays(pa.array(begin.astype(np.int32)), pa.array(ids), mask=missing)
-            yield pa.RecordBatch.from_arrays([*own.columns, lists], names=[*own.schema.names, "ids"])
+            yield pa.RecordBatch.from_arrays([*own.columns, _id_lists(own, ids, begin)], names=[*own.schema.names, "ids"])
 
     return rows.mapInArrow(run, _with(rows, "ids", ArrayType(IntegerType())))
 
 
+def _byte_texts(pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """What each id stands for: all bytes in a row, and where each id's begin."""
+    texts = [t or b"" for t in pieces.texts]
+    for byte, at in enumerate(pieces.byte_ids):
+        texts[at] = bytes([byte])
+    return flat(pa.array(texts, pa.binary()))
+
+
+def decode_block(data: np.ndarray, starts: np.ndarray, ids: np.ndarray, begin: np.ndarray) -> pa.StringArray:
+    """The texts of lists of ids; ``begin`` has one entry more than there are lists."""
+    places, size = _gather(starts, ids)
+    ends = np.concatenate([[0], np.cumsum(size)])[begin]
+    # The first space of each text was put there by the encoder.
+    filled = np.diff(begin) > 0
+    kept = np.ones(len(places), bool)
+    kept[ends[:-1][filled]] = False
+    ends = ends - np.concatenate([[0], np.cumsum(filled)])
+    buffers = [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data[places[kept]])]
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(filled), buffers).cast(pa.large_string()).cast(pa.string())
+
+
 def decode(encoded: DataFrame, pieces: Pieces) -> DataFrame:
     """Add the column ``decoded`` string, the text that ``ids`` stand for; an
     older one goes. Null ids give null, no ids an empty text."""
@@ -253,31 +277,35 @@ def decode(encoded: DataFrame, pieces: Pieces) -> DataFrame:
     rows = encoded.drop(*[c for c in encoded.columns if c.lower() == "decoded"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
-        texts = [t or b"" for t in own.texts]
-        for byte, at in enumerate(own.byte_ids):
-            texts[at] = bytes([byte])
-        data, starts = flat(pa.array(texts, pa.binary()))
+        known = _byte_texts(shared.value)
         for batch in batches:
             lists = batch.column("ids")
             n = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            places, size = _gather(starts, lists.flatten().to_numpy(zero_copy_only=False))
-            ends = np.concatenate([[0], np.cumsum(size)])[np.concatenate([[0], np.cumsum(n)])]
-            # The first space of each text was put there by the encoder.
-            kept = np.ones(len(places), bool)
-            kept[ends[:-1][n > 0]] = False
-            ends = ends - np.concatenate([[0], np.cumsum(n > 0)])
-            out = pa.LargeBinaryArray.from_buffers(
-                pa.large_binary(), len(n), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data[places[kept]])]
-            )
-            text = pa.compute.if_else(lists.is_null(), None, out.cast(pa.large_string())).cast(pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, text], names=[*batch.schema.names, "decoded"])
+            ids = lists.flatten().to_numpy(zero_copy_only=False)
+            texts = decode_block(*known, ids, np.concatenate([[0], np.cumsum(n)]))
+            texts = pa.compute.if_else(lists.is_null(), None, texts)
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, "decoded"])
 
     return rows.mapInArrow(run, _with(rows, "decoded", StringType()))
 
 
 def round_trip(texts: DataFrame, pieces: Pieces) -> DataFrame:
     """Encode and decode every row: all columns, ids, and exact boolean (null
-    for null texts), whether decoding gives the text back."""
-    decoded = decode(encode(texts, pieces), pieces)
-    return decoded.withColumn("exact", F.col("decoded") == F.col("text")).drop("decoded")
+    for null texts), whether decoding gives the text back. Older columns of these names go.
+
+    A task decodes each block right after encoding it, so it never holds more than a
+    block or one text, and the ids don't travel to a second Python worker.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(pieces)
+    rows = texts.drop(*[c for c in texts.columns if c.lower() in ("ids", "exact")])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _byte_texts(shared.value)
+        for own, data, starts in blocks(batches, size=BLOCK_BYTES):
+            ids, begin = encode_block(shared.value, data, starts)
+            exact = pa.compute.equal(decode_block(*known, ids, begin), own.column("text"))
+            lists = _id_lists(own, ids, begin)
+            yield pa.RecordBatch.from_arrays([*own.columns, lists, exact], names=[*own.schema.names, "ids", "exact"])
+
+    encoded = _with(rows, "ids", ArrayType(IntegerType()))
+    return rows.mapInArrow(run, StructType([*encoded.fields, StructField("exact", BooleanType())]))
