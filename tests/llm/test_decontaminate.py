@@ -1,6 +1,11 @@
 """Benchmark leaks, with questions made up for the tests."""
 
-from aerowx.llm.decontaminate import find_leaks
+import random
+import re
+import string
+from collections import defaultdict
+
+from aerowx.llm.decontaminate import MIN_SHARE, NUMBER_WORDS, UNITS, WINDOW_WORDS, find_leaks
 from tests.llm.cases import ODD, prose
 
 QUESTIONS = [
@@ -78,3 +83,69 @@ def test_odd_texts_and_empty_tables(spark):
     assert leaks(spark, texts) == {}
     assert leaks(spark, [], QUESTIONS) == {}
     assert leaks(spark, texts, []) == {}
+
+
+def by_every_place(texts, items):
+    """Lay every item along every place of every text."""
+
+    def parse(text):
+        for word in re.findall(r"[^\x20\x09-\x0D]+", text):
+            if word := word.strip(string.punctuation):
+                low = word.lower()
+                number = low in NUMBER_WORDS or re.search("[0-9]", word)
+                yield low, "NUMBER" if number else "UNIT" if low in UNITS else "NAME" if word[0].isupper() else None
+
+    def windows(words, size):
+        for i in range(len(words) - size + 1):
+            part = words[i : i + size]
+            literal = 2 * sum(kind is None for _, kind in part) < size
+            yield literal, [w if literal else kind or w for w, kind in part], [w for w, kind in part if kind]
+
+    found = {}
+    parsed = [(key, list(parse(text))) for key, text in texts]
+    for item, question in items:
+        words = list(parse(question))
+        size = min(WINDOW_WORDS, len(words))
+        wanted = list(windows(words, size))
+        for key, own in parsed:
+            runs = defaultdict(list)
+            for j, (literal, name, slots) in enumerate(windows(own, size)):
+                for i, (also, other, values) in enumerate(wanted):
+                    if (literal, name) == (also, other):
+                        runs[j - i].append((i, values, slots))
+            verbatim = {i for run in runs.values() for i, values, slots in run if values == slots}
+            places = set(verbatim)
+            for run in runs.values():
+                varied = [(i, set(zip(values, slots, strict=True))) for i, values, slots in run if values != slots]
+                filled = {pair for _, pairs in varied for pair in pairs}
+                if len(filled) == len({value for value, _ in filled}):
+                    places |= {i for i, _ in varied}
+            templates = [i for i, (literal, _, _) in enumerate(wanted) if not literal]
+            shared = max(len(places) / len(wanted), len(places & set(templates)) / max(1, len(templates)))
+            if shared >= MIN_SHARE:
+                found[key, item] = (round(shared, 2), places > verbatim)
+    return found
+
+
+def test_equals_a_search_of_every_place(spark):
+    rng = random.Random(6)
+    slots = {"NAME": ["Maria", "Oleg", "Vera", "Chen"], "NUMBER": ["12", "3.5", "seven", "90"], "UNIT": ["km", "hours", "days"]}
+    kinds = {value: kind for kind, values in slots.items() for value in values}
+    items = []
+    for n in range(12):
+        words = prose(n, rng.randrange(5, 30)).split()
+        for at in rng.sample(range(len(words)), len(words) * (n % 4) // 5):
+            words[at] = rng.choice(list(kinds))
+        items.append((n, " ".join(words)))
+    texts = []
+    for n in range(160):
+        words = items[n % 12][1].split()
+        swap = {value: rng.choice(slots[kind]) for value, kind in kinds.items()}
+        if n % 3:
+            words = [swap.get(w, w) for w in words]
+        for _ in range(n % 5):
+            words[rng.randrange(len(words))] = rng.choice(["other", "Anna", "4"])
+        texts.append((n, f"{prose(100 + n, 30)} {' '.join(words)} {prose(300 + n, 30)}"))
+    expected = by_every_place(texts, items)
+    assert 40 < len(expected) < 160 and len({changed for _, changed in expected.values()}) == 2
+    assert leaks(spark, texts, items) == expected

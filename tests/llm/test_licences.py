@@ -1,5 +1,7 @@
 """Licence notices and inheritance on a made-up source tree."""
 
+import random
+
 from aerowx.llm.licences import file_licences, heavy_terms, licence_texts
 from tests.llm.cases import ODD, prose
 
@@ -72,3 +74,24 @@ def test_lines_without_heavy_terms_stay_below_the_cosine():
     weights = {"a": 0.8, "b": 0.5, "c": 0.3317}
     assert heavy_terms(weights, 0.7) == ["a"]
     assert heavy_terms(weights, 0.5) == ["a", "b"]
+
+
+def test_inheritance_equals_a_walk_up_the_tree(spark):
+    rng = random.Random(8)
+    notices = {"MIT": "Released under the MIT License.", "Apache-2.0": APACHE, "GPL-3.0": GPL}
+    directories = {"/".join(rng.choices("abc", k=rng.randrange(6))) for _ in range(150)}
+    speaking = {d: rng.choice(list(notices)) for d in sorted(directories) if rng.random() < 0.25}
+    path = lambda directory, name: f"{directory}/{name}".lstrip("/")
+    files = [(path(d, f"{n}.py"), prose(n, 30)) for d in directories for n in range(2)]
+    files += [(path(d, "LICENSE"), notices[name]) for d, name in speaking.items()]
+
+    def by_walking(file):
+        directory = file
+        while directory:
+            directory = directory.rpartition("/")[0]
+            if directory in speaking:
+                return speaking[directory], file if file.endswith("LICENSE") else directory
+        return None, None
+
+    found = file_licences(spark.createDataFrame(files, "path string, text string")).collect()
+    assert {r.path: (r.licence, r.licence_from) for r in found} == {file: by_walking(file) for file, _ in files}

@@ -1,8 +1,11 @@
 """Shard placement: equal shares, few moves, and defined odd cases."""
 
+import struct
 from collections import Counter
+from hashlib import blake2b
 
 import pytest
+import xxhash
 
 from aerowx.llm.sharding import TABLE_SIZE, claim_slots, place, write_shards
 
@@ -43,3 +46,23 @@ def test_every_row_gets_one_shard(spark, scratch):
     assert place(table.limit(0), "key", SHARDS).collect() == []
     write_shards(placed, f"{scratch}/shards", files_per_shard=2)
     assert spark.read.parquet(f"{scratch}/shards").count() == len(rows)
+
+
+def test_placement_equals_whole_orders_of_preference(spark):
+    size = 101
+    orders = {}
+    for name in SHARDS:
+        digest = blake2b(name.encode(), digest_size=16).digest()
+        first, step = (int.from_bytes(part, "big") for part in (digest[:8], digest[8:]))
+        orders[name] = [(first + k * (step % (size - 1) + 1)) % size for k in range(size)]
+        assert sorted(orders[name]) == list(range(size))
+    owner = {}
+    while len(owner) < size:
+        for name in sorted(SHARDS):
+            if len(owner) < size:
+                owner[next(slot for slot in orders[name] if slot not in owner)] = name
+    keys = [*range(-50, 950), 2**62]
+    placed = place(spark.createDataFrame([(k,) for k in keys], "key long"), "key", SHARDS, size)
+    for key, shard in placed.collect():
+        hashed = struct.unpack("<q", struct.pack("<Q", xxhash.xxh64_intdigest(struct.pack("<q", key), seed=42)))[0]
+        assert shard == owner[hashed % size]
