@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 
 from aerowx.sources.worktable import written
 
+# Stretches of a file in which broken payloads look for their pieces.
+STRETCH_BYTES = 1 << 16
 MAGIC = "WARC/1.0\r\n"
 END = "\r\n\r\n"
 _FIELDS = re.compile(rb"^([A-Za-z-]+): *([^\r\n]*)$", re.M)
@@ -178,9 +180,13 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     records = found.join(chained(found.where("succ is not null and at >= 0")), ["file", "at"])
     records = written(records, "records")
 
-    # Payloads with a magic line inside are in several pieces: join those.
+    # Payloads with a magic line inside are in several pieces: join those. A record
+    # only meets the pieces in the stretches of its file that it covers.
+    stretch = lambda at: F.floor(F.col(at) / STRETCH_BYTES)
     broken = records.where("digest is null").select("file", F.col("at").alias("record"), "succ", "body", "length")
-    pieces = broken.join(found.select("file", "part", "place", "at"), "file").where("at >= record and at < succ")
+    broken = broken.withColumn("stretch", F.explode(F.sequence(stretch("record"), stretch("succ"))))
+    pieces = found.select("file", "part", "place", "at", stretch("at").alias("stretch"))
+    pieces = broken.join(pieces, ["file", "stretch"]).where("at >= record and at < succ")
     pieces = written(pieces.select("file", "part", "place", "at", "record", "body", "length"), "broken-payloads")
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
