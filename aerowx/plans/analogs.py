@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,14 +14,18 @@ from aerowx.sources.worktable import written
 
 ANALOGS = 5
 MEASURES = ("temp_c", "wind_speed_kt", "visibility_miles", "altimeter_hpa")
-# Days are divided into cells of some CELL_DAYS each, but at most MAX_CELLS: their centres go to every task.
-CELL_DAYS = 200
-MAX_CELLS = 2048
+# Days are divided into cells of some CELL_DAYS each, but at most MAX_CELLS: their centres go to every
+# task. A day is sent to each cell it has to search, so few large cells move far less than many small ones.
+CELL_DAYS = 2000
+MAX_CELLS = 128
 # Cells searched first, for a bound on how far the analogs can be.
 SEARCHED_FIRST = 4
 # At most so many days, on either side, are compared in one piece of work.
-BLOCK_DAYS = 4000
+BLOCK_DAYS = 50_000
+# Distances held in memory at once.
+PAIRS_AT_ONCE = 2_000_000
 SLACK = 1e-9
+FOUND = pa.schema([("station_id", pa.string()), ("day", pa.int32()), ("distance", pa.float64()), ("other_id", pa.string()), ("other_day", pa.int32())])
 
 
 def day_profiles(observations: DataFrame) -> DataFrame:
@@ -46,29 +52,55 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(total)
 
 
-def _search_block(asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-    """The nearest earlier days of each day of ``asked`` among those of ``known``."""
-    found = []
-    if len(known):
-        vectors, days = np.stack(known["vector"]), known["day"].to_numpy()
-        stations = known["station_id"].to_numpy()
-        for at in range(0, len(asked), 500):
-            some = asked.iloc[at : at + 500]
-            far = _distances(np.stack(some["vector"]), vectors)
-            far[days[None, :] >= some["day"].to_numpy()[:, None]] = np.inf
-            near = np.argpartition(far, ANALOGS - 1, axis=1)[:, :ANALOGS] if len(days) > ANALOGS else np.tile(np.arange(len(days)), (len(some), 1))
-            row, place = np.nonzero(np.isfinite(np.take_along_axis(far, near, axis=1)))
-            chosen = near[row, place]
-            found.append(pd.DataFrame({
-                "station_id": some["station_id"].to_numpy()[row], "day": some["day"].to_numpy()[row],
-                "distance": far[row, chosen], "other_id": stations[chosen], "other_day": days[chosen],
-            }))
-    columns = ["station_id", "day", "distance", "other_id", "other_day"]
-    return pd.concat(found) if found else pd.DataFrame(columns=columns)
+def _by_day(days: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """``days`` in order, with their numbers and vectors."""
+    days = days.sort_by("day").combine_chunks()
+    return days, days["day"].to_numpy(), pc.list_flatten(days["vector"]).to_numpy().reshape(len(days), -1)
+
+
+def _search_block(asked: pa.Table, known: pa.Table) -> pa.Table:
+    """The nearest earlier days of each day of ``asked`` among those of ``known``,
+    as far as they are within its ``bound``.
+
+    Squares of all distances come from one matrix product. It is off by rounding
+    errors, so it only chooses the days whose distances are then computed exactly.
+    """
+    found = [FOUND.empty_table()]
+    if not len(asked) or not len(known):
+        return found[0]
+    (asked, today, own), (known, days, vectors) = _by_day(asked), _by_day(known)
+    middle = vectors.mean(axis=0)
+    own, vectors = own - middle, vectors - middle
+    own_sizes, sizes = (own**2).sum(axis=1), (vectors**2).sum(axis=1)
+    limits = asked["bound"].to_numpy() ** 2
+    step = max(1, PAIRS_AT_ONCE // len(known))
+    for at in range(0, len(asked), step):
+        part = slice(at, at + step)
+        # Days before ``surely`` are earlier than all asked ones, those from ``perhaps`` on than none.
+        surely, perhaps = np.searchsorted(days, [today[part][0], today[part][-1]])
+        if not perhaps:
+            continue
+        squares = own[part] @ (-2 * vectors[:perhaps].T)
+        squares += sizes[:perhaps]
+        squares += own_sizes[part, None]
+        squares[:, surely:][days[None, surely:perhaps] >= today[part, None]] = np.inf
+        limit = limits[part].copy()
+        free = np.isinf(limit)
+        if free.any() and perhaps > ANALOGS:
+            limit[free] = np.partition(squares[free], ANALOGS - 1, axis=1)[:, ANALOGS - 1]
+        limit = np.minimum(limit + SLACK * (1 + own_sizes[part] + sizes.max()), np.finfo(float).max)
+        row, place = np.nonzero(squares <= limit[:, None])
+        far = np.sqrt(sum((x[row] - y[place]) ** 2 for x, y in zip(own[part].T, vectors.T, strict=True)))
+        order = np.lexsort((far, row))
+        order = order[np.arange(len(row)) - np.searchsorted(row, row) < ANALOGS]
+        row, place = row[order] + at, place[order]
+        found.append(pa.table([asked["station_id"].take(row), today[row], far[order], known["station_id"].take(place), days[place]], schema=FOUND))
+    return pa.concat_tables(found)
 
 
 def _search(asked: DataFrame, known: DataFrame) -> DataFrame:
-    """The ``ANALOGS`` nearest earlier days of each asked day in the cells it asks for.
+    """The ``ANALOGS`` nearest earlier days of each asked day in the cells it asks for,
+    without those beyond its ``bound``.
 
     A cell with many days, or that many ask for, is cut into blocks on either side,
     so that no task has more than a block of each.
@@ -82,7 +114,7 @@ def _search(asked: DataFrame, known: DataFrame) -> DataFrame:
     left = asked.join(sizes, "cell").withColumn("a", own("asked_blocks")).withColumn("k", each("known_blocks"))
     right = known.join(sizes, "cell").withColumn("k", own("known_blocks")).withColumn("a", each("asked_blocks"))
     columns = [*key, "station_id", "day", "vector"]
-    found = left.select(*columns).groupBy(*key).cogroup(right.select(*columns).groupBy(*key)).applyInPandas(
+    found = left.select(*columns, "bound").groupBy(*key).cogroup(right.select(*columns).groupBy(*key)).applyInArrow(
         _search_block, "station_id string, day int, distance double, other_id string, other_day int"
     )
     return _nearest(found.withColumn("analogs", F.array(F.struct("distance", "other_id", "other_day"))))
@@ -137,8 +169,9 @@ def analog_days(observations: DataFrame) -> DataFrame:
     def cells_left(vector: pd.Series, day: pd.Series, bound: pd.Series) -> pd.Series:
         return to_search(vector, day, bound)
 
-    ask = lambda table, which: table.select("station_id", "day", "vector", F.explode(which).alias("cell"))
-    first = written(_search(ask(days, cells_first("vector", "day")), known), "first-analogs")
+    ask = lambda table, which: table.select("station_id", "day", "vector", "bound", F.explode(which).alias("cell"))
+    unbounded = days.withColumn("bound", F.lit(float("inf")))
+    first = written(_search(ask(unbounded, cells_first("vector", "day")), known), "first-analogs")
     last = F.get(F.col("analogs"), ANALOGS - 1)["distance"]
     bounded = days.join(first, ["station_id", "day"], "left").withColumn("bound", F.coalesce(last, F.lit(float("inf"))))
     rest = _search(ask(bounded, cells_left("vector", "day", "bound")), known)

@@ -1,5 +1,6 @@
 """Analog days against a comparison of every day with all earlier ones."""
 
+import pyarrow as pa
 import pytest
 
 from aerowx import jobs
@@ -35,3 +36,9 @@ def test_measures_that_never_vary_count_as_nothing(spark):
 
 def test_no_days(spark):
     assert made_up(spark, 0).collect() == []
+
+
+def test_days_beyond_the_bound_are_left_out():
+    days = lambda numbers, **more: pa.table({"station_id": ["QA"] * len(numbers), "day": pa.array(numbers, pa.int32()), "vector": [[float(n)] * 16 for n in numbers], **more})
+    found = analogs._search_block(days([9, 5], bound=[8.0, float("inf")]), days([1, 3, 7, 8, 9]))
+    assert sorted((r["day"], r["other_day"], r["distance"]) for r in found.to_pylist()) == [(5, 1, 16.0), (5, 3, 8.0), (9, 7, 8.0), (9, 8, 4.0)]
