@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerowx.operators.components import smallest_reachable
@@ -18,6 +18,8 @@ NEIGHBOURS = 5
 MIN_NEIGHBOURS = 2
 # So many of the nearest airports are asked first; further ones only where too few of these have a value.
 ASKED_FIRST = 15
+# Hourly readings that one task compares with those around them.
+READINGS_A_TASK = 500_000
 # Measure, column, and how far a reading may be from what its neighbours suggest.
 CHECKED_MEASURES = (("temp", "temp_c", 10.0), ("altimeter", "altimeter_hpa", 15.0))
 
@@ -52,26 +54,51 @@ def neighbour_check(observations: DataFrame, airports: DataFrame) -> DataFrame:
     listed = airports.select(F.col("icao_id").alias("station_id"))
     store = LayerStore(spark, new_work_dir(spark, "neighbour-check"))
     own = store.write("deviations", hourly_deviations(observations.join(listed, "station_id", "left_semi")))
-    near = store.write("near_airports", near_airports(airports, NEIGHBOUR_KM))
+    reporting = airports.join(own.select(F.col("station_id").alias("icao_id")).distinct(), "icao_id", "left_semi")
+    near = store.write("near_airports", near_airports(reporting, NEIGHBOUR_KM))
     reading = ["station_id", "observation_hour", "measure"]
-    others = own.select(F.col("station_id").alias("other_id"), "observation_hour", "measure", F.col("deviation").alias("other"))
-    known = F.array_sort(F.collect_list(F.struct("place", "distance_km", "other")))
+    others = own.select(F.col("station_id").alias("other_id"), "observation_hour", "measure", "limit", F.col("deviation").alias("other"))
+
+    # Each reading goes to the airports that ask for it, its own (place 0) included. With an hour's readings
+    # in one task, these many copies are put together where they are made, and only the readings travel.
+    first = near.where(F.col("place") <= ASKED_FIRST)
+    itself = near.select("station_id", F.col("station_id").alias("other_id"), F.lit(0.0).alias("distance_km"), F.lit(0).alias("place")).distinct()
+    by_hour = others.repartition(own.count() // READINGS_A_TASK + 1, "observation_hour")
+    at = lambda place: F.max(F.when(F.col("place") == place, F.col("other")))
+    asked = by_hour.join(F.broadcast(first.unionByName(itself)), "other_id").groupBy(*reading, "limit").agg(
+        at(0).alias("deviation"), *(at(place).alias(f"at_{place}") for place in range(1, ASKED_FIRST + 1))
+    )
+    distances = near.groupBy("station_id").agg(
+        F.transform(F.array_sort(F.collect_list(F.when(F.col("place") <= ASKED_FIRST, F.struct("place", "distance_km")))), lambda n: n["distance_km"]).alias("km"),
+        (F.count("*") > ASKED_FIRST).alias("has_further"),
+    )
+    values = F.array(*(f"at_{place}" for place in range(1, ASKED_FIRST + 1)))
+    known = F.filter(F.transform("km", lambda km, i: F.struct(km.alias("distance_km"), F.get(values, i).alias("other"))), lambda n: n["other"].isNotNull())
+    asked = asked.where("deviation is not null").join(F.broadcast(distances), "station_id")
+    asked = asked.select(*reading, "limit", "deviation", "has_further", F.slice(known, 1, NEIGHBOURS).alias("near"))
+
+    short = F.col("has_further") & (F.size("near") < NEIGHBOURS)
+    asked = store.write("asked_first", _expected(asked).where(short | _disagrees()))
+    further = asked.where(short).select(*reading).join(near.where(F.col("place") > ASKED_FIRST), "station_id")
+    further = further.join(others.drop("limit"), ["other_id", "observation_hour", "measure"]).groupBy(*reading).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("place", "distance_km", "other"))), lambda n: n.dropFields("place")).alias("further")
+    )
+    both = F.when(F.col("further").isNull(), F.col("near")).otherwise(F.concat("near", "further"))
+    completed = asked.where(short).join(further, reading, "left").withColumn("near", F.slice(both, 1, NEIGHBOURS)).drop("further")
+    judged = asked.where(~short).unionByName(_expected(completed))
+    return judged.where(_disagrees()).select(*reading, "deviation", "expected_deviation", F.size("near").alias("neighbours"))
 
-    first = near.where(F.col("place") <= ASKED_FIRST).join(others, "other_id").groupBy(*reading).agg(known.alias("first"))
-    judged = store.write("judged", own.join(first, reading, "left").withColumn("first", F.coalesce("first", F.array().cast(first.schema["first"].dataType))))
-    short = judged.where(F.size("first") < NEIGHBOURS).select(*reading)
-    further = short.join(near.where(F.col("place") > ASKED_FIRST), "station_id").join(others, ["other_id", "observation_hour", "measure"])
-    further = further.groupBy(*reading).agg(known.alias("further"))
 
-    both = F.when(F.col("further").isNull(), F.col("first")).otherwise(F.concat("first", "further"))
-    judged = judged.join(further, reading, "left").withColumn("near", F.slice(both, 1, NEIGHBOURS)).where(F.size("near") >= MIN_NEIGHBOURS)
+def _expected(readings: DataFrame) -> DataFrame:
+    """Readings with the deviation to expect from those ``near``."""
     weight = lambda n: 1 / F.pow(F.greatest(n["distance_km"], F.lit(1.0)), 2)
     total = lambda value: F.aggregate("near", F.lit(0.0), lambda done, n: done + value(n))
     expected = total(lambda n: weight(n) * n["other"]) / total(weight)
-    judged = judged.withColumn("expected_deviation", expected)
-    return judged.where(F.abs(F.col("deviation") - F.col("expected_deviation")) > F.col("limit")).select(
-        *reading, "deviation", "expected_deviation", F.size("near").alias("neighbours")
-    )
+    return readings.withColumn("expected_deviation", F.when(F.size("near") >= MIN_NEIGHBOURS, expected))
+
+
+def _disagrees() -> Column:
+    return F.coalesce(F.abs(F.col("deviation") - F.col("expected_deviation")) > F.col("limit"), F.lit(False))
 
 
 def weather_systems(episodes: DataFrame, airports: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from aerowx import jobs
 from aerowx.operators.nearby import near_airports
 from aerowx.plans import briefings, calibration, climate, network, operations
+from aerowx.sources.layerstore import LayerStore
 from tests.compare import assert_same, data_dir, duckdb_over
 
 CASES = [
@@ -83,3 +84,10 @@ def test_a_planted_shift_is_found(spark):
     (found,) = climate.wind_regime_changes(rows).collect()
     assert (str(found.change_date), found.days_before, found.days_after) == ("2030-04-09", 97, 102)
     assert found.mean_after_kt - found.mean_before_kt == pytest.approx(7, abs=0.1)
+
+
+def test_only_readings_still_in_question_are_stored(spark, monkeypatch, scratch):
+    monkeypatch.setattr(network, "new_work_dir", lambda *_: scratch)
+    found = jobs.neighbour_check(spark, data_dir("sf0.01")).count()
+    store = LayerStore(spark, scratch)
+    assert store.row_count("asked_first") == found < store.row_count("deviations")
