@@ -28,6 +28,7 @@ from aerowx.operators.dedup import last_write_wins
 from aerowx.operators.intervals import point_in_interval_join
 from aerowx.plans import bronze, gold, quality, silver
 from aerowx.sources.layerstore import DateSummary, DateTable, LayerStore
+from aerowx.sources.worktable import written
 
 
 # Years above this have no date here; a bound in the wrong unit can lie beyond.
@@ -88,23 +89,56 @@ def _merge(records: DataFrame, table: DateTable, key: list[str]) -> list:
     return touched
 
 
-def merge_observations(landed: DataFrame, table: DateTable) -> list:
-    """Merge newly landed observation rows into the stored bronze winners of
-    the dates they touch; returns those dates.
+def _observation_records(landed: DataFrame) -> DataFrame:
+    records = bronze.observation_records(landed).select(*OBSERVATION_COLUMNS)
+    return records.withColumn("obs_date", F.to_date("obs_time"))
+
+
+def _bulletin_records(landed: DataFrame) -> DataFrame:
+    records = bronze.bulletin_records(landed).select(*BULLETIN_COLUMNS)
+    return records.withColumn("issue_date", F.to_date("issue_time"))
+
+
+def merge_observation_records(records: DataFrame, table: DateTable) -> list:
+    """Merge typed observation records into the stored bronze winners of the
+    dates they touch; returns those dates.
 
     Last-write-wins is associative, so merging the new copies with the
     stored winners equals deduplicating every copy ever landed, and only the
     new rows and the touched dates are read.
     """
-    records = bronze.observation_records(landed).select(*OBSERVATION_COLUMNS)
-    return _merge(records.withColumn("obs_date", F.to_date("obs_time")), table, ["station_id", "obs_time"])
+    return _merge(records, table, ["station_id", "obs_time"])
+
+
+def merge_bulletin_records(records: DataFrame, table: DateTable) -> list:
+    """Merge typed bulletin records into the stored bronze winners of the issue
+    dates they touch; returns those dates."""
+    return _merge(records, table, ["station_id", "issue_time"])
+
+
+def merge_observations(landed: DataFrame, table: DateTable) -> list:
+    """Type newly landed observation rows and merge them."""
+    return merge_observation_records(_observation_records(landed), table)
 
 
 def merge_bulletins(landed: DataFrame, table: DateTable) -> list:
-    """Merge newly landed bulletin rows into the stored bronze winners of the
-    issue dates they touch; returns those dates."""
-    records = bronze.bulletin_records(landed).select(*BULLETIN_COLUMNS)
-    return _merge(records.withColumn("issue_date", F.to_date("issue_time")), table, ["station_id", "issue_time"])
+    """Type newly landed bulletin rows and merge them."""
+    return merge_bulletin_records(_bulletin_records(landed), table)
+
+
+def stored_observation_records(landed: DataFrame) -> DataFrame:
+    """Newly landed observation rows as a work table of typed records.
+
+    A stream asks several things of each batch: its dates, its keys, the records
+    themselves. From here each reads only its columns, in parts of bounded size,
+    and no row is typed twice.
+    """
+    return written(_observation_records(landed), "reports")
+
+
+def stored_bulletin_records(landed: DataFrame) -> DataFrame:
+    """Newly landed bulletin rows as a work table of typed records."""
+    return written(_bulletin_records(landed), "bulletins")
 
 
 def refresh_enriched(tables: WeatherTables, airports: DataFrame, dates: list) -> None:

@@ -27,10 +27,12 @@ from aerowx.plans.incremental import (
     WeatherTables,
     accuracy,
     issue_dates_covering,
-    merge_bulletins,
-    merge_observations,
+    merge_bulletin_records,
+    merge_observation_records,
     refresh_pairs,
     refresh_periods,
+    stored_bulletin_records,
+    stored_observation_records,
 )
 from aerowx.sources.files import landed_stream, run_to_completion
 from aerowx.sources.schemas import METAR_REPORTS, TAF_BULLETINS
@@ -71,7 +73,7 @@ def refresh_board(tables: WeatherTables, airports: DataFrame, stations: DataFram
     """
     board = tables.store.read(BOARD)
     obs = tables.observations.read(None if board is None else obs_dates)
-    obs = obs.join(stations, "station_id", "left_semi")
+    obs = latest_per_group(obs.join(stations, "station_id", "left_semi"), ["station_id"], "obs_time")
     enriched = silver.enrich_observations(obs.select(*bronze.BRONZE_OBSERVATION_COLUMNS), airports)
     latest_cols = ["station_id", "obs_time", "flt_cat_rank", "max_wind_kt"]
     candidates = enriched.select(*latest_cols)
@@ -103,19 +105,16 @@ def stream_verification(
     taf = landed_stream(spark, taf_dir, "taf", max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        m_rows = batch.where(F.col("kind") == "metar").select("m.*")
-        t_rows = batch.where(F.col("kind") == "taf").select("t.*")
-        obs_dates = merge_observations(m_rows, tables.observations)
-        issue_dates = merge_bulletins(t_rows, tables.bulletins)
+        reports = stored_observation_records(batch.where(F.col("kind") == "metar").select("m.*"))
+        bulletins = stored_bulletin_records(batch.where(F.col("kind") == "taf").select("t.*"))
+        obs_dates = merge_observation_records(reports, tables.observations)
+        issue_dates = merge_bulletin_records(bulletins, tables.bulletins)
         refresh_periods(tables, airports, issue_dates)
-        changed_obs = bronze.observation_records(m_rows).select("station_id", "obs_time")
-        covering = issue_dates_covering(tables, changed_obs) if obs_dates else []
+        covering = issue_dates_covering(tables, reports) if obs_dates else []
         refresh_pairs(tables, airports, sorted({*issue_dates, *covering}))
         if with_board:
-            stations = changed_obs.select("station_id").unionByName(bronze.bulletin_records(t_rows).select("station_id"))
+            stations = reports.select("station_id").unionByName(bulletins.select("station_id"))
             refresh_board(tables, airports, stations.distinct(), obs_dates)
-        batch.unpersist()
 
     run_to_completion(envelope(metar, taf).writeStream.foreachBatch(apply), checkpoint)
     return tables

@@ -3,11 +3,13 @@ and replaying input changes nothing."""
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from aerowx.plans import bronze
 from aerowx.sources import tables
-from aerowx.streaming import boards, ingest, observations
+from aerowx.sources.layerstore import DateTable
+from aerowx.streaming import boards, ingest, observations, verification
 from tests.compare import data_dir
 
 
@@ -76,3 +78,32 @@ def test_alerts_not_repeated_after_restart(spark, scratch):
     boards.hazard_alerts(spark, landing, alerts, cp)
     rows = boards.alert_table(spark, alerts).read()
     assert rows.count() == rows.select("station_id", "obs_time").distinct().count() > 0
+
+
+@pytest.mark.parametrize("job", ["pairs"])
+def test_a_batch_is_typed_once_and_not_held_in_memory(spark, scratch, monkeypatch, job):
+    root = data_dir("sf0.001")
+    landing = {t: f"{scratch}/{t}" for t in ("metar_reports", "taf_bulletins")}
+    for table, folder in landing.items():
+        tables.read_table(spark, root, table).write.parquet(folder)
+    typed, held = [], []
+    typing, replace = bronze.observation_records, DateTable.replace
+
+    def noted_typing(landed):
+        typed.append(landed)
+        return typing(landed)
+
+    def noted_replace(self, rows, dates):
+        held.append(spark.sparkContext._jsc.getPersistentRDDs().size())
+        replace(self, rows, dates)
+
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    monkeypatch.setattr(bronze, "observation_records", noted_typing)
+    monkeypatch.setattr(DateTable, "replace", noted_replace)
+    airports, store, checkpoint = tables.airport_directory(spark, root), f"{scratch}/tables", f"{scratch}/cp"
+    if job == "hours":
+        observations.stream_hourly_conditions(spark, landing["metar_reports"], airports, store, checkpoint)
+    else:
+        verification.stream_verification(spark, *landing.values(), airports, store, checkpoint, with_board=True)
+    assert len(typed) == 1
+    assert held and max(held) <= before
