@@ -15,7 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerowx.plans import bronze, hazards, silver
-from aerowx.plans.incremental import OBSERVATION_COLUMNS, WeatherTables, distinct_values, merge_observations
+from aerowx.plans.incremental import (
+    OBSERVATION_COLUMNS,
+    WeatherTables,
+    distinct_values,
+    merge_observation_records,
+    merge_observations,
+    stored_observation_records,
+)
 from aerowx.sources.files import landed_stream, run_to_completion
 from aerowx.sources.layerstore import DateTable
 
@@ -85,12 +92,9 @@ def stream_hourly_conditions(
     stream = landed_stream(spark, landing_dir, "metar", max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        merge_observations(batch, tables.observations)
-        hours = bronze.observation_records(batch).select(
-            "station_id", F.date_trunc("hour", F.col("obs_time")).alias("observation_hour")
-        )
+        reports = stored_observation_records(batch)
+        merge_observation_records(reports, tables.observations)
+        hours = reports.select("station_id", F.date_trunc("hour", F.col("obs_time")).alias("observation_hour"))
         refresh_hourly(tables, hourly, airports, hours)
-        batch.unpersist()
 
     run_to_completion(stream.writeStream.foreachBatch(apply), checkpoint)

@@ -80,7 +80,7 @@ def test_alerts_not_repeated_after_restart(spark, scratch):
     assert rows.count() == rows.select("station_id", "obs_time").distinct().count() > 0
 
 
-@pytest.mark.parametrize("job", ["pairs"])
+@pytest.mark.parametrize("job", ["hours", "pairs"])
 def test_a_batch_is_typed_once_and_not_held_in_memory(spark, scratch, monkeypatch, job):
     root = data_dir("sf0.001")
     landing = {t: f"{scratch}/{t}" for t in ("metar_reports", "taf_bulletins")}
