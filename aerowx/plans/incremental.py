@@ -156,18 +156,23 @@ def refresh_periods(tables: WeatherTables, airports: DataFrame, dates: list) ->
         tables.periods.replace(periods, dates)
 
 
-def issue_dates_covering(tables: WeatherTables, observations: DataFrame) -> list:
-    """Issue dates of stored periods that contain any of ``observations``
-    (rows with ``station_id`` and ``obs_time``).
+def issue_dates_covering(tables: WeatherTables, observations: DataFrame, besides: list) -> list:
+    """Issue dates, other than those of ``besides``, of stored periods that contain
+    any of ``observations`` (rows with ``station_id`` and ``obs_time``).
 
-    Only issue dates with a period valid on the day of an observation are read.
+    Only issue dates with a period valid on the day of an observation are read. A
+    run that rebuilds the pairs of some dates anyway names them in ``besides``, and
+    their periods aren't searched.
     """
     validity = tables.validity.read()
     if validity is None:
         return []
     times = observations.select("station_id", F.col("obs_time").alias("_t")).distinct()
     days = times.select(F.to_date("_t").alias("day")).distinct()
+    validity = validity.where(~F.col("issue_date").isin(*besides)) if besides else validity
     possible = distinct_values(validity.join(days, F.col("day").between(F.col("first"), F.col("last"))), "issue_date")
+    if not possible:
+        return []
     periods = tables.periods.read(possible)
     periods = periods.select("station_id", "period_valid_from", "period_valid_to", F.col("issue_date").alias("_issue_date"))
     hits = point_in_interval_join(periods, times, "station_id", "period_valid_from", "period_valid_to", "_t")

@@ -110,7 +110,7 @@ def stream_verification(
         obs_dates = merge_observation_records(reports, tables.observations)
         issue_dates = merge_bulletin_records(bulletins, tables.bulletins)
         refresh_periods(tables, airports, issue_dates)
-        covering = issue_dates_covering(tables, reports) if obs_dates else []
+        covering = issue_dates_covering(tables, reports, issue_dates) if obs_dates else []
         refresh_pairs(tables, airports, sorted({*issue_dates, *covering}))
         if with_board:
             stations = reports.select("station_id").unionByName(bulletins.select("station_id"))

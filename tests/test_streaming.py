@@ -6,11 +6,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from aerowx.plans import bronze
+from aerowx.plans import bronze, incremental
 from aerowx.sources import tables
 from aerowx.sources.layerstore import DateTable
 from aerowx.streaming import boards, ingest, observations, verification
 from tests.compare import data_dir
+from tests.rows import airports, bulletins, epoch, reports
 
 
 def _slices(spark, root, table, n=3):
@@ -107,3 +108,32 @@ def test_a_batch_is_typed_once_and_not_held_in_memory(spark, scratch, monkeypatc
         verification.stream_verification(spark, *landing.values(), airports, store, checkpoint, with_board=True)
     assert len(typed) == 1
     assert held and max(held) <= before
+
+
+def test_only_periods_of_other_issue_dates_are_searched(spark, scratch, monkeypatch):
+    """A batch rebuilds the pairs of its bulletins anyway, so only what its
+    observations reach besides those needs a search."""
+    searched, search = [], incremental.point_in_interval_join
+
+    def noted_search(periods, *rest):
+        searched.append(sorted(str(r[0]) for r in periods.select("_issue_date").distinct().collect()))
+        return search(periods, *rest)
+
+    monkeypatch.setattr(incremental, "point_in_interval_join", noted_search)
+    metar, taf = f"{scratch}/metar", f"{scratch}/taf"
+    report = lambda time: dict(icaoId="QAAA", wspd=9, visib="10", reportTime=f"{time}:00Z", landed=time)
+    bulletin = lambda day: dict(icaoId="QAAA", issueTime=f"2030-01-0{day}T05:00:00Z", landed=f"2030-01-0{day}T05:05", periods=[
+        {"timeFrom": epoch(f"2030-01-0{day}T06:00"), "timeTo": epoch(f"2030-01-0{day + 1}T12:00"), "wspd": 12}])
+
+    def pairs_after(reported, issued):
+        reports(spark, *map(report, reported)).write.mode("append").parquet(metar)
+        bulletins(spark, *map(bulletin, issued)).write.mode("append").parquet(taf)
+        done = verification.stream_verification(spark, metar, taf, airports(spark, "QAAA"), f"{scratch}/tables", f"{scratch}/cp")
+        return sorted((str(r.issue_date), str(r.actual_obs_time)[:13]) for r in done.pairs.read().collect())
+
+    first = [("2030-01-01", "2030-01-01 10")]
+    assert pairs_after(["2030-01-01T10:00"], [1]) == first
+    assert searched == []
+    second = [*first, ("2030-01-01", "2030-01-02 11"), ("2030-01-02", "2030-01-02 11")]
+    assert pairs_after(["2030-01-02T11:00"], [2]) == second
+    assert searched == [["2030-01-01"]]
