@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from aerowx.llm.repeats import remove_repeats
+from aerowx.llm.repeats import left_text, remove_repeats
 from tests.llm.cases import ODD, edited, prose
 
 
@@ -56,5 +56,16 @@ def test_repeated_rows_null_keys_and_clashing_columns(spark):
     assert found == [(0, 0, len(rows[2][1].encode())), (1, 0, len(rows[4][1].encode())), (1, size, 0), (1, size, 0), (2, 0, 0)]
 
 
+def test_only_bytes_of_split_characters_are_lost(spark):
+    """Made-up texts with replacement characters of their own. The last two end
+    alike from the second byte of é and ĩ on, so the cut goes through these."""
+    passage, odd = prose(8, 120), "a\0b \0a\ufffd\0b\ufffd "
+    texts = ["un\ufffdtouched", f"{odd}é{passage}", f"\ufffdĩ{passage}"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = remove_repeats(table).select("doc_id", "n_removed", left_text().alias("left")).collect()
+    size = len(passage.encode()) + 1
+    assert sorted(map(tuple, got)) == [(0, 0, texts[0]), (1, size, odd), (2, size, "\ufffd")]
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
