@@ -201,11 +201,8 @@ def refresh_pairs(tables: WeatherTables, airports: DataFrame, dates: list, enric
     tables.accuracy_parts.replace(gold.accuracy_parts(tables.pairs.read(dates), ["issue_date"]), dates)
 
 
-def accuracy(tables: WeatherTables, stations: DataFrame | None = None) -> DataFrame | None:
-    """Accuracy per airport from the stored partial sums (optionally only of
-    ``stations``): a few rows per station and issue date instead of every
-    pair. None if no pairs were ever built."""
+def accuracy(tables: WeatherTables) -> DataFrame | None:
+    """Accuracy per airport from the stored partial sums: a few rows per station
+    and issue date instead of every pair. None if no pairs were ever built."""
     parts = tables.accuracy_parts.read()
-    if parts is not None and stations is not None:
-        parts = parts.join(stations, "station_id", "left_semi")
     return None if parts is None else gold.accuracy_from_parts(parts)

@@ -9,8 +9,8 @@ single micro-batch function owns every table it maintains:
   cover a changed observation -- a late or corrected copy of either side
   replaces the pairs built from the version it supersedes;
 * integer accuracy sums per (station, issue date), rewritten with the pairs;
-* optionally the risk board, recomputed for the stations touched from
-  their latest observation and their accuracy sums.
+* optionally the risk board, scored anew from each station's latest
+  observation and its accuracy sums.
 
 Every step rebuilds whole partitions from stored state, so replaying a
 batch leaves all tables unchanged.
@@ -63,30 +63,26 @@ def envelope(metar: DataFrame, taf: DataFrame) -> DataFrame:
 BOARD = "risk_board"
 
 
-def refresh_board(tables: WeatherTables, airports: DataFrame, stations: DataFrame, obs_dates: list) -> None:
-    """Recompute the risk board rows of ``stations`` (one column, station_id).
+def refresh_board(tables: WeatherTables, airports: DataFrame, obs_dates: list) -> None:
+    """Bring the risk board up to date after a batch that rebuilt the observations of ``obs_dates``.
 
-    A station's newest observation is the newest of its bronze rows on the
-    dates this batch rebuilt and its previous board row when that lies on
-    another date; accuracy comes from the partial sums. Neither reads the
-    station's whole history.
+    A station's newest observation is the newest of its bronze rows on those
+    dates and its previous board row when that lies on another date; accuracy
+    comes from the partial sums. Neither reads the station's whole history. All
+    rows are scored anew: the sums are stored by date, so picking out the stations
+    of the batch would read as much and take a join more.
     """
     board = tables.store.read(BOARD)
     obs = tables.observations.read(None if board is None else obs_dates)
-    obs = latest_per_group(obs.join(stations, "station_id", "left_semi"), ["station_id"], "obs_time")
+    obs = latest_per_group(obs, ["station_id"], "obs_time")
     enriched = silver.enrich_observations(obs.select(*bronze.BRONZE_OBSERVATION_COLUMNS), airports)
     latest_cols = ["station_id", "obs_time", "flt_cat_rank", "max_wind_kt"]
     candidates = enriched.select(*latest_cols)
     if board is not None:
-        previous = board.join(stations, "station_id", "left_semi")
-        if obs_dates:
-            previous = previous.where(~F.to_date("obs_time").isin(*obs_dates))
+        previous = board.where(~F.to_date("obs_time").isin(*obs_dates)) if obs_dates else board
         candidates = candidates.unionByName(previous.select(*latest_cols))
     conditions = latest_per_group(candidates, ["station_id"], "obs_time")
-    fresh = gold.risk_scores(conditions, accuracy(tables, stations)).select(*LIVE_RISK_COLUMNS)
-    if board is not None:
-        fresh = board.join(fresh.select("station_id"), ["station_id"], "left_anti").unionByName(fresh)
-    tables.store.write(BOARD, fresh)
+    tables.store.write(BOARD, gold.risk_scores(conditions, accuracy(tables)).select(*LIVE_RISK_COLUMNS))
 
 
 def stream_verification(
@@ -113,8 +109,7 @@ def stream_verification(
         covering = issue_dates_covering(tables, reports, issue_dates) if obs_dates else []
         refresh_pairs(tables, airports, sorted({*issue_dates, *covering}))
         if with_board:
-            stations = reports.select("station_id").unionByName(bulletins.select("station_id"))
-            refresh_board(tables, airports, stations.distinct(), obs_dates)
+            refresh_board(tables, airports, obs_dates)
 
     run_to_completion(envelope(metar, taf).writeStream.foreachBatch(apply), checkpoint)
     return tables

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from aerowx.plans import bronze, incremental
 from aerowx.sources import tables
-from aerowx.sources.layerstore import DateTable
+from aerowx.sources.layerstore import DateTable, LayerStore
 from aerowx.streaming import boards, ingest, observations, verification
 from tests.compare import data_dir
 from tests.rows import airports, bulletins, epoch, reports
@@ -137,3 +137,38 @@ def test_only_periods_of_other_issue_dates_are_searched(spark, scratch, monkeypa
     second = [*first, ("2030-01-01", "2030-01-02 11"), ("2030-01-02", "2030-01-02 11")]
     assert pairs_after(["2030-01-02T11:00"], [2]) == second
     assert searched == [["2030-01-01"]]
+
+
+def test_the_board_reads_each_stored_table_once(spark, scratch, monkeypatch):
+    """Stations without news in a batch keep their row, also where their newest report
+    lies on a date that the batch rebuilds."""
+    boards_written, write = [], LayerStore.write
+
+    def noted_write(self, table, rows, *rest):
+        if table == verification.BOARD:
+            boards_written.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return write(self, table, rows, *rest)
+
+    monkeypatch.setattr(LayerStore, "write", noted_write)
+    metar, taf = f"{scratch}/metar", f"{scratch}/taf"
+
+    def board_after(*reported, issued=()):
+        rows = [dict(icaoId=station, wspd=wind, visib="10", fltCat="VFR", reportTime=f"{time}:00Z", landed=landed) for station, time, wind, landed in reported]
+        reports(spark, *rows).write.mode("append").parquet(metar)
+        bulletins(spark, *issued).write.mode("append").parquet(taf)
+        listed = airports(spark, "QAAA", "QBBB", "QCCC")
+        done = verification.stream_verification(spark, metar, taf, listed, f"{scratch}/tables", f"{scratch}/cp", with_board=True)
+        return sorted((r.station_id, str(r.obs_time)[8:13], r.max_wind_kt, r.total_verifications) for r in done.store.read(verification.BOARD).collect())
+
+    period = {"timeFrom": epoch("2030-01-01T06:00"), "timeTo": epoch("2030-01-02T12:00"), "wspd": 12}
+    bulletin = dict(icaoId="QAAA", issueTime="2030-01-01T05:00:00Z", landed="2030-01-01T05:05", periods=[period])
+    first = board_after(
+        ("QAAA", "2030-01-01T10:00", 9, "2030-01-01T10:05"), ("QBBB", "2030-01-02T10:00", 7, "2030-01-02T10:05"),
+        ("QCCC", "2030-01-01T09:00", 5, "2030-01-01T09:05"), issued=[bulletin],
+    )
+    assert first == [("QAAA", "01 10", 9, 1), ("QBBB", "02 10", 7, None), ("QCCC", "01 09", 5, None)]
+    # A later report of QAAA, and an older one of QCCC that doesn't replace its row.
+    second = board_after(("QAAA", "2030-01-02T11:00", 20, "2030-01-02T11:05"), ("QCCC", "2029-12-31T09:00", 30, "2030-01-02T11:05"))
+    assert second == [("QAAA", "02 11", 20, 2), ("QBBB", "02 10", 7, None), ("QCCC", "01 09", 5, None)]
+    # The observations, the accuracy sums and, from the second batch on, the board before.
+    assert [plan.count("parquet") for plan in boards_written] == [2, 3]
