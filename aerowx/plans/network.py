neighbour_check: list a reading's neighbours once, leave the hours in place

Symptom: CPU time and shuffle of neighbour_check grew faster than its input.
Evidence: The filter on the expected deviation named it, and the list of neighbours behind it, four times, and the optimizer evaluated the list anew each time for every reading: 14 of some 30 CPU seconds in one stage. The hourly values were shuffled and sorted again to meet two rows a station, and once more to meet the readings whose nearest airports are silent, even if there were none.
Fix: One pass over the list gives both weighted sums, and the number of answers is counted beside them. The usual values are broadcast, two rows a station. The requests to further airports are stored first, so that Spark knows their size and moves the readings only if many are asked for.
Effect: at 1 GB of input CPU 997 -> 766 s, shuffle 0.95 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.16 GB, longest task 41 -> 27 s, peak JVM execution memory of a task 386 -> 386 MB; at 6 GB of input CPU 4516 -> 3332 s, shuffle 5.78 -> 4.04 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 0.98 GB, longest task 42 -> 25 s, peak JVM execution memory of a task 873 -> 873 MB; with hot keys, at 1 GB of input CPU 932 -> 770 s, shuffle 0.95 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.16 GB, longest task 34 -> 23 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -36,7 +36,8 @@ def hourly_deviations(observations: DataFrame) -> DataFrame:
     hourly = observations.select("station_id", hour, F.inline(readings)).where("value is not null")
     hourly = hourly.groupBy("station_id", "observation_hour", "measure", "limit").agg(F.avg("value").alias("value"))
     usual = hourly.groupBy("station_id", "measure").agg(F.median("value").alias("usual"))
-    return hourly.join(usual, ["station_id", "measure"]).select(
+    # Two rows a station, so the hours stay where they are.
+    return hourly.join(F.broadcast(usual), ["station_id", "measure"]).select(
         "station_id", "observation_hour", "measure", (F.col("value") - F.col("usual")).alias("deviation"), "limit"
     )
 
@@ -66,7 +67,7 @@ def neighbour_check(observations: DataFrame, airports: DataFrame) -> DataFrame:
     by_hour = others.repartition(own.count() // READINGS_A_TASK + 1, "observation_hour")
     at = lambda place: F.max(F.when(F.col("place") == place, F.col("other")))
     asked = by_hour.join(F.broadcast(first.unionByName(itself)), "other_id").groupBy(*reading, "limit").agg(
-        at(0).alias("deviation"), *(at(place).alias(f"at_{place}") for place in range(1, ASKED_FIRST + 1))
+        at(0).alias("deviation"), F.count_if(F.col("place") > 0).alias("answers"), *(at(place).alias(f"at_{place}") for place in range(1, ASKED_FIRST + 1))
     )
     distances = near.groupBy("station_id").agg(
         F.transform(F.array_sort(F.collect_list(F.when(F.col("place") <= ASKED_FIRST, F.struct("place", "distance_km")))), lambda n: n["distance_km"]).alias("km"),
@@ -75,12 +76,13 @@ def neighbour_check(observations: DataFrame, airports: DataFrame) -> DataFrame:
     values = F.array(*(f"at_{place}" for place in range(1, ASKED_FIRST + 1)))
     known = F.filter(F.transform("km", lambda km, i: F.struct(km.alias("distance_km"), F.get(values, i).alias("other"))), lambda n: n["other"].isNotNull())
     asked = asked.where("deviation is not null").join(F.broadcast(distances), "station_id")
-    asked = asked.select(*reading, "limit", "deviation", "has_further", F.slice(known, 1, NEIGHBOURS).alias("near"))
+    asked = asked.select(*reading, "limit", "deviation", "answers", "has_further", F.slice(known, 1, NEIGHBOURS).alias("near"))
 
-    short = F.col("has_further") & (F.size("near") < NEIGHBOURS)
+    short = F.col("has_further") & (F.col("answers") < NEIGHBOURS)
     asked = store.write("asked_first", _expected(asked).where(short | _disagrees()))
+    # Stored, so that its size is known: if little is asked, it goes to the readings and not they to it.
     further = asked.where(short).select(*reading).join(near.where(F.col("place") > ASKED_FIRST), "station_id")
-    further = further.join(others.drop("limit"), ["other_id", "observation_hour", "measure"]).groupBy(*reading).agg(
+    further = store.write("ask_further", further).join(others.drop("limit"), ["other_id", "observation_hour", "measure"]).groupBy(*reading).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("place", "distance_km", "other"))), lambda n: n.dropFields("place")).alias("further")
     )
     both = F.when(F.col("further").isNull(), F.col("near")).otherwise(F.concat("near", "further"))
@@ -90,11 +92,21 @@ def neighbour_check(observations: DataFrame, airports: DataFrame) -> DataFrame:
 
 
 def _expected(readings: DataFrame) -> DataFrame:
-    """Readings with the deviation to expect from those ``near``."""
-    weight = lambda n: 1 / F.pow(F.greatest(n["distance_km"], F.lit(1.0)), 2)
-    total = lambda value: F.aggregate("near", F.lit(0.0), lambda done, n: done + value(n))
-    expected = total(lambda n: weight(n) * n["other"]) / total(weight)
-    return readings.withColumn("expected_deviation", F.when(F.size("near") >= MIN_NEIGHBOURS, expected))
+    """Readings with the deviation to expect from those ``near``.
+
+    One pass gives both sums: a filter on the result repeats this expression, and with
+    it the making of ``near``, as often as it is named.
+    """
+    sums = F.struct(F.lit(0.0).alias("others"), F.lit(0.0).alias("weights"), F.lit(0).alias("n"))
+
+    def add(done: Column, n: Column) -> Column:
+        weight = 1 / F.pow(F.greatest(n["distance_km"], F.lit(1.0)), 2)
+        return F.struct(
+            (done["others"] + weight * n["other"]).alias("others"), (done["weights"] + weight).alias("weights"), (done["n"] + 1).alias("n")
+        )
+
+    mean = F.aggregate("near", sums, add, lambda done: F.when(done["n"] >= MIN_NEIGHBOURS, done["others"] / done["weights"]))
+    return readings.withColumn("expected_deviation", mean)
 
 
 def _disagrees() -> Column:

@@ -91,3 +91,18 @@ def test_only_readings_still_in_question_are_stored(spark, monkeypatch, scratch)
     found = jobs.neighbour_check(spark, data_dir("sf0.01")).count()
     store = LayerStore(spark, scratch)
     assert store.row_count("asked_first") == found < store.row_count("deviations")
+
+
+def test_a_reading_s_neighbours_are_listed_once_to_judge_it(spark, monkeypatch):
+    plans, write = {}, LayerStore.write
+
+    def noted_write(self, table, rows, *rest):
+        plans[table] = rows._jdf.queryExecution().optimizedPlan().toString()
+        return write(self, table, rows, *rest)
+
+    monkeypatch.setattr(LayerStore, "write", noted_write)
+    jobs.neighbour_check(spark, data_dir("sf0.001"))
+    # Once in the filter, once for the readings that pass it.
+    assert plans["asked_first"].count("slice(") == 2
+    # The usual values come to the hourly ones, which aren't moved again.
+    assert "rightHint=(strategy=broadcast)" in plans["deviations"]
