@@ -156,26 +156,34 @@ def refresh_periods(tables: WeatherTables, airports: DataFrame, dates: list) ->
         tables.periods.replace(periods, dates)
 
 
-def issue_dates_covering(tables: WeatherTables, observations: DataFrame, besides: list) -> list:
+def _bounds(spark: SparkSession, days: list) -> DataFrame:
+    """The instants between which all times on ``days`` lie, so that a join by time
+    needn't read the times themselves to know their span."""
+    ends = F.array(F.lit(min(days)), F.date_add(F.lit(max(days)), 1)).cast("array<timestamp>")
+    return spark.range(0, 1, 1, 1).select(F.explode(ends))
+
+
+def issue_dates_covering(tables: WeatherTables, observations: DataFrame, days: list, besides: list) -> list:
     """Issue dates, other than those of ``besides``, of stored periods that contain
-    any of ``observations`` (rows with ``station_id`` and ``obs_time``).
+    any of ``observations`` (rows with ``station_id`` and ``obs_time``, all on ``days``).
 
     Only issue dates with a period valid on the day of an observation are read. A
     run that rebuilds the pairs of some dates anyway names them in ``besides``, and
     their periods aren't searched.
     """
-    validity = tables.validity.read()
+    validity = tables.validity.read() if days else None
     if validity is None:
         return []
-    times = observations.select("station_id", F.col("obs_time").alias("_t")).distinct()
-    days = times.select(F.to_date("_t").alias("day")).distinct()
     validity = validity.where(~F.col("issue_date").isin(*besides)) if besides else validity
-    possible = distinct_values(validity.join(days, F.col("day").between(F.col("first"), F.col("last"))), "issue_date")
+    valid_on_any = F.exists(F.lit(days), lambda day: day.between(F.col("first"), F.col("last")))
+    possible = distinct_values(validity.where(valid_on_any), "issue_date")
     if not possible:
         return []
     periods = tables.periods.read(possible)
     periods = periods.select("station_id", "period_valid_from", "period_valid_to", F.col("issue_date").alias("_issue_date"))
-    hits = point_in_interval_join(periods, times, "station_id", "period_valid_from", "period_valid_to", "_t")
+    times = observations.select("station_id", F.col("obs_time").alias("_t")).distinct()
+    span = _bounds(tables.store.spark, days)
+    hits = point_in_interval_join(periods, times, "station_id", "period_valid_from", "period_valid_to", "_t", span)
     return distinct_values(hits, "_issue_date")
 
 
@@ -191,12 +199,14 @@ def refresh_pairs(tables: WeatherTables, airports: DataFrame, dates: list, enric
         return
     latest = F.least(F.max("period_valid_to"), F.lit(LAST_DAY).cast("timestamp"))
     lo, hi = periods.agg(F.to_date(F.min("period_valid_from")), F.to_date(latest)).first()
-    observations = source.read([d for d in source.dates() if lo is not None and hi is not None and lo <= d <= hi])
+    days = [d for d in source.dates() if lo is not None and hi is not None and lo <= d <= hi]
+    observations = source.read(days)
     if enriched:
         observations = observations.select(*silver.ENRICHED_OBSERVATION_COLUMNS)
     else:
         observations = silver.enrich_observations(observations.select(*bronze.BRONZE_OBSERVATION_COLUMNS), airports)
-    pairs = silver.forecast_actuals(periods.select(*silver.FORECAST_PERIOD_COLUMNS), observations)
+    span = _bounds(tables.store.spark, days) if days else None
+    pairs = silver.forecast_actuals(periods.select(*silver.FORECAST_PERIOD_COLUMNS), observations, span)
     tables.pairs.replace(pairs.withColumn("issue_date", F.to_date("taf_issue_time")), dates)
     tables.accuracy_parts.replace(gold.accuracy_parts(tables.pairs.read(dates), ["issue_date"]), dates)
 

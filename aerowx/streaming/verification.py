@@ -106,7 +106,7 @@ def stream_verification(
         obs_dates = merge_observation_records(reports, tables.observations)
         issue_dates = merge_bulletin_records(bulletins, tables.bulletins)
         refresh_periods(tables, airports, issue_dates)
-        covering = issue_dates_covering(tables, reports, issue_dates) if obs_dates else []
+        covering = issue_dates_covering(tables, reports, obs_dates, issue_dates)
         refresh_pairs(tables, airports, sorted({*issue_dates, *covering}))
         if with_board:
             refresh_board(tables, airports, obs_dates)

@@ -172,3 +172,32 @@ def test_the_board_reads_each_stored_table_once(spark, scratch, monkeypatch):
     assert second == [("QAAA", "02 11", 20, 2), ("QBBB", "02 10", 7, None), ("QCCC", "01 09", 5, None)]
     # The observations, the accuracy sums and, from the second batch on, the board before.
     assert [plan.count("parquet") for plan in boards_written] == [2, 3]
+
+
+def test_observations_are_read_once_to_pair_them(spark, scratch, monkeypatch):
+    """The dates of a batch are known, so no join reads the times to learn their span."""
+    plans, search, replace = {"search": [], "forecast_actuals": []}, incremental.point_in_interval_join, DateTable.replace
+    tables_read = lambda rows: rows._jdf.queryExecution().optimizedPlan().toString().count("parquet")
+
+    def noted_search(*asked):
+        plans["search"].append(tables_read(found := search(*asked)))
+        return found
+
+    def noted_replace(self, rows, dates):
+        plans.setdefault(self.name, []).append(tables_read(rows))
+        replace(self, rows, dates)
+
+    monkeypatch.setattr(incremental, "point_in_interval_join", noted_search)
+    monkeypatch.setattr(DateTable, "replace", noted_replace)
+    metar, taf = f"{scratch}/metar", f"{scratch}/taf"
+    period = {"timeFrom": epoch("2030-01-01T06:00"), "timeTo": epoch("2030-01-03T00:00"), "wspd": 12}
+    issued = [dict(icaoId="QAAA", issueTime="2030-01-01T05:00:00Z", landed="2030-01-01T05:05", periods=[period])]
+    # The first and the last instant of a day, and one at which the period is over.
+    for times in (["2030-01-01T10:00:00"], ["2030-01-02T00:00:00", "2030-01-02T23:59:59", "2030-01-03T00:00:00"]):
+        reports(spark, *(dict(icaoId="QAAA", wspd=9, visib="10", reportTime=f"{t}Z", landed=t) for t in times)).write.mode("append").parquet(metar)
+        bulletins(spark, *issued).write.mode("append").parquet(taf)
+        done, issued = verification.stream_verification(spark, metar, taf, airports(spark, "QAAA"), f"{scratch}/tables", f"{scratch}/cp"), []
+    assert sorted(str(r.actual_obs_time) for r in done.pairs.read().collect()) == ["2030-01-01 10:00:00", "2030-01-02 00:00:00", "2030-01-02 23:59:59"]
+    # Periods and observations, each once.
+    assert plans["search"] == [2]
+    assert plans["forecast_actuals"] == [2, 2]
